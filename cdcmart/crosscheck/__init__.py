@@ -15,11 +15,10 @@ from string import Template
 def expected_sql(query: Callable) -> str | None:
     """The statement for a query function; None if its result is approximate or open."""
     statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    shared = {
-        part.name.removesuffix(".sql"): part.read_text().strip()
-        for part in files(__name__).iterdir()
-        if part.name.endswith(".sql")
-    }
-    return Template(statement.read_text()).safe_substitute(shared)
+    return with_shared_sql(statement.read_text()) if statement.is_file() else None
+
+
+def with_shared_sql(statement: str) -> str:
+    """Fill in the shared parts that a statement names."""
+    parts = (part for part in files(__name__).iterdir() if part.name.endswith(".sql"))
+    return Template(statement).safe_substitute({p.name.removesuffix(".sql"): p.read_text().strip() for p in parts})

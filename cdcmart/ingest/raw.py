@@ -15,7 +15,7 @@ from cdcmart.parallel import together
 from cdcmart.schema import ARRIVAL_ORDER, TABLES, SourceTable
 from cdcmart.storage.files import Files
 from cdcmart.storage.table import Table
-from cdcmart.streaming.runner import start_stream
+from cdcmart.streaming.runner import await_all, start_stream
 
 # What a raw row records beside `v`: its place in a flat file or in the feed, and how it was loaded.
 _LINEAGE = {
@@ -69,7 +69,7 @@ class RawZone:
 
     def load(self, landing_root: str, load_no: int | None = None) -> None:
         """Append the files that no earlier load took. Safe to repeat and to retry."""
-        together(self.spark, [query.awaitTermination for query in self.start(landing_root, load_no)])
+        await_all(self.start(landing_root, load_no))
 
     def start(self, landing_root: str, load_no: int | None = None, every: str | None = None) -> list[StreamingQuery]:
         """Start a load of each table that has a landing folder, once or at an interval.

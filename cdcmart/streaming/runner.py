@@ -1,17 +1,29 @@
-"""Start streaming queries with stored progress."""
+"""Start streaming queries with stored progress, and wait for them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# Used for each stream unless the session says otherwise. State is kept off the heap. The jobs emit
+# nothing when a watermark passes, so a batch without data would only cost time.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STREAM_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_starting = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
     checkpoint: str,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to `on_batch`, resuming from `checkpoint`.
@@ -21,4 +33,29 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    with _stream_defaults(stream.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back right after."""
+    with _starting:
+        unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STREAM_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
