@@ -3,29 +3,37 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime
+import textwrap
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cdcmart.ingest.drift import load_drifted
 from cdcmart.ingest.landing import DEFAULT_FILE_ROWS, Landing
 from cdcmart.plans.daily import LAYERS, run_daily, run_report
+from cdcmart.plans.flow import catch_up
 from cdcmart.registry import packaged_queries
-from cdcmart.schema import TABLES, TOPIC_PREFIX
+from cdcmart.schema import ACCOUNTS, CUSTOMERS, TABLES, TOPIC_PREFIX
 from cdcmart.session import build_session
 from cdcmart.sources.datasets import read_extract
 from cdcmart.sources.feed import folder_feed, kafka_feed
 from cdcmart.streaming.activity import AccountSessions, HourlyTotals
 from cdcmart.streaming.alerts import PostingMatch, StuckPending, VelocityAlerts
 from cdcmart.streaming.dedupe import DedupedChanges
-from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts
+from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts, TransactionFacts
 from cdcmart.streaming.runner import await_all
+from cdcmart.warehouse import facts
 from cdcmart.warehouse.catalog import Warehouse
+from cdcmart.warehouse.staging import current_rows
 
 STREAM_JOBS = {
     "latest-accounts": LatestAccounts,
     "deduped-changes": DedupedChanges,
+    "transaction-facts": TransactionFacts,
     "customer-history": CustomerHistory,
     "hourly-totals": HourlyTotals,
     "account-sessions": AccountSessions,
@@ -34,40 +42,68 @@ STREAM_JOBS = {
     "velocity-alerts": VelocityAlerts,
 }
 
-
-def land(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Land the change feed's row images in dated folders."""
-    landing = Landing(spark, f"{options.root}/landing", options.batch_rows)
-    landing.start(_feed(spark, options), every=options.every).awaitTermination()
+Options = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 
-def seed(spark: SparkSession, options: argparse.Namespace) -> None:
+def seed(spark: SparkSession, options: Options) -> None:
     """Land a database extract, as the starting point for the changes that follow it."""
     extracts = {table: read_extract(spark, options.data, table) for table in TABLES}
-    print(Landing(spark, f"{options.root}/landing").seed(extracts, options.day))
+    print(_landing(spark, options).seed(extracts, options.day))
 
 
-def load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append newly landed files to the raw tables."""
-    await_all(Warehouse(spark, options.root).raw.start(f"{options.root}/landing", every=options.every))
+def land(spark: SparkSession, options: Options) -> None:
+    """Land the change feed's row images in dated folders."""
+    landing, feed = _landing(spark, options), _feed(spark, options)
+    await_all([landing.start(feed, every=options.every)])
 
 
-def daily(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Update histories, facts and marts, publish them in the catalog and print their figures."""
-    warehouse = Warehouse(spark, options.root, options.namespace)
-    run_daily(warehouse, options.run_time, options.layers, full_refresh=options.full_refresh, retries=options.retries)
-    warehouse.publish()
-    if any(table.exists() for table in warehouse.tables.values()):
-        run_report(warehouse, options.run_time).show(truncate=False)
+def load(spark: SparkSession, options: Options) -> None:
+    """Append newly landed files to the raw tables."""
+    raw, landing = Warehouse(spark, options.root).raw, Landing(spark, f"{options.root}/landing")
+    if options.drifting:
+        for table in TABLES:
+            load_drifted(raw, table, f"{landing.root}/{table.name}")
+    else:
+        await_all(raw.start(landing.root, every=options.every))
+    if options.show_skipped:
+        for table in TABLES:
+            raw.skipped_files(landing.root, table).show(truncate=False)
 
 
-def stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def daily(spark: SparkSession, options: Options) -> None:
+    """Update histories, facts and marts, publish them in the catalog and print their figures."""
+    warehouse = _warehouse(spark, options)
+    run_daily(
+        warehouse,
+        options.run_time,
+        options.layers,
+        load_facts=_fact_load(options),
+        retries=options.retries,
+        retry_delay=timedelta(seconds=options.retry_seconds),
+    )
+    _publish(warehouse, options.run_time)
+
+
+def flow(spark: SparkSession, options: Options) -> None:
+    """Land, load and make the daily run in one go, going on from wherever the last call stopped."""
+    warehouse = _warehouse(spark, options)
+    catch_up(_feed(spark, options), _landing(spark, options), warehouse, options.run_time)
+    _publish(warehouse, options.run_time)
+
+
+def stream(spark: SparkSession, options: Options) -> None:
     """Run one of the jobs that keep a table up to date straight from the feed."""
-    job = STREAM_JOBS[options.job](spark, f"{options.root}/streams/{options.job}")
-    job.start(_feed(spark, options), options.every).awaitTermination()
+    make_job = STREAM_JOBS[options.job]
+    if make_job is TransactionFacts:
+        warehouse = Warehouse(spark, options.root)
+        accounts, customers = (current_rows(warehouse.images(table), table) for table in (ACCOUNTS, CUSTOMERS))
+        make_job = partial(make_job, accounts=accounts, customers=customers)
+    job = make_job(spark, f"{options.root}/streams/{options.job}")
+    await_all([job.start(_feed(spark, options), options.every)])
 
 
-def query(spark: SparkSession, options: argparse.Namespace) -> None:
+def query(spark: SparkSession, options: Options) -> None:
     """Run a packaged query over a folder of datasets, and store its result or print the first rows."""
     result = packaged_queries()[options.name](spark, options.data)
     if options.output:
@@ -76,52 +112,123 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    rooted, repeating, fed, with_data = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    rooted.add_argument("--root", required=True, help="shared folder that holds landing, raw and analytics")
-    repeating.add_argument("--every", help='keep running at an interval such as "1 minute"; else catch up and end')
-    with_data.add_argument("--data", required=True, help="folder of Parquet datasets")
-    source = fed.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", metavar="SERVERS", help="the broker's bootstrap servers")
-    source.add_argument("--feed-folder", help="folder in which Parquet files of messages appear")
-    fed.add_argument("--topic-prefix", default=TOPIC_PREFIX, help="what comes before the table in Kafka topics")
-    fed.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (folder) per batch")
+def describe_queries() -> str:
+    """Every packaged query's name and description."""
+    entries = packaged_queries().items()
+    return "\n\n".join(f"{name}\n{textwrap.indent(inspect.getdoc(run), '    ')}" for name, run in entries)
 
-    parser = argparse.ArgumentParser(prog="cdcmart", description=__doc__)
+
+def build_parser() -> Parser:
+    parser = Parser(prog="cdcmart", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="Describe the packaged queries.").set_defaults(run=None)
 
-    def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        arguments = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(run: Callable, *shared: Callable[[Parser], None]) -> Parser:
+        arguments = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         arguments.set_defaults(run=run)
+        for add_options in shared:
+            add_options(arguments)
         return arguments
 
-    arguments = command(land, rooted, fed, repeating)
-    arguments.add_argument("--batch-rows", type=int, default=DEFAULT_FILE_ROWS, help="most images per file")
-    arguments = command(seed, rooted, with_data)
+    arguments = command(seed, _root_option, _landing_options, _data_option)
     arguments.add_argument("--day", type=date.fromisoformat, required=True, help="the day of the extract")
-    command(load, rooted, repeating)
-    arguments = command(daily, rooted)
-    arguments.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="UTC, without a zone")
-    arguments.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-    arguments.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of merging")
-    arguments.add_argument("--retries", type=int, default=1)
-    arguments.add_argument("--namespace", default="analytics")
-    arguments = command(stream, rooted, fed, repeating)
-    arguments.add_argument("job", choices=STREAM_JOBS)
-    arguments = command(query, with_data)
-    arguments.add_argument("name", choices=packaged_queries(), metavar="NAME", help="one of %(choices)s")
+
+    command(land, _root_option, _landing_options, _feed_options, _interval_option)
+
+    arguments = command(load, _root_option)
+    mode = arguments.add_mutually_exclusive_group()
+    _interval_option(mode)
+    mode.add_argument("--drifting", action="store_true", help="load flat files whose column types disagree")
+    arguments.add_argument("--show-skipped", action="store_true", help="list the files that gave no rows")
+
+    arguments = command(daily, _root_option, _warehouse_options)
+    arguments.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these")
+    mode = arguments.add_mutually_exclusive_group()
+    mode.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of merging")
+    mode.add_argument("--lookback-hours", type=float, help="also merge facts this far behind the watermark")
+    arguments.add_argument("--retries", type=int, default=1, help="how often a failed layer is tried again")
+    arguments.add_argument("--retry-seconds", type=float, default=60, help="the pause before a retry")
+
+    command(flow, _root_option, _landing_options, _feed_options, _warehouse_options)
+
+    command(stream, _root_option, _feed_options, _interval_option).add_argument("job", choices=STREAM_JOBS)
+
+    arguments = command(query, _data_option)
+    arguments.add_argument("name", choices=packaged_queries(), metavar="NAME", help="see the command `list`")
     arguments.add_argument("--output", help="new folder to write the result to")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    if options.run is None:
+        print(describe_queries())
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cdcmart").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(f"cdcmart-{options.run.__name__}"), options)
+    spark = SparkSession.getActiveSession() or build_session(f"cdcmart-{options.run.__name__}", _pairs(options.conf))
+    options.run(spark, options)
+
+
+def _root_option(parser: Parser) -> None:
+    parser.add_argument("--root", required=True, help="shared folder that holds landing, raw and analytics")
+
+
+def _data_option(parser: Parser) -> None:
+    parser.add_argument("--data", required=True, help="folder of Parquet datasets")
 
 
-def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _interval_option(parser: Parser) -> None:
+    parser.add_argument("--every", help='keep running at an interval such as "1 minute"; else catch up and end')
+
+
+def _landing_options(parser: Parser) -> None:
+    parser.add_argument("--batch-rows", type=int, default=DEFAULT_FILE_ROWS, help="most images per file")
+    parser.add_argument("--bare-envelopes", action="store_true", help="also land images that lack a payload wrapper")
+
+
+def _feed_options(parser: Parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS", help="the broker's bootstrap servers")
+    source.add_argument("--feed-folder", help="folder in which Parquet files of messages appear")
+    parser.add_argument("--topic-prefix", default=TOPIC_PREFIX, help="what comes before the table in Kafka topics")
+    parser.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="for the connector")
+    parser.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (folder) per batch")
+
+
+def _warehouse_options(parser: Parser) -> None:
+    parser.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="UTC, without a zone")
+    parser.add_argument("--namespace", default="analytics", help="where the tables appear in the catalog")
+    parser.add_argument("--exact-money", action="store_true", help="keep money as decimal(18,2), not as double")
+    parser.add_argument("--strict", action="store_true", help="fail on a raw value of the wrong kind")
+
+
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
+
+
+def _feed(spark: SparkSession, options: Options) -> DataFrame:
     if options.kafka:
-        return kafka_feed(spark, options.kafka, options.topic_prefix, options.batch_limit)
+        return kafka_feed(spark, options.kafka, options.topic_prefix, options.batch_limit, _pairs(options.kafka_option))
     return folder_feed(spark, options.feed_folder, options.batch_limit)
+
+
+def _landing(spark: SparkSession, options: Options) -> Landing:
+    return Landing(spark, f"{options.root}/landing", options.batch_rows, options.bare_envelopes)
+
+
+def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    return Warehouse(spark, options.root, options.namespace, exact_money=options.exact_money, strict=options.strict)
+
+
+def _fact_load(options: Options) -> facts.FactLoad:
+    if options.lookback_hours is not None:
+        return partial(facts.load_with_lookback, lookback=timedelta(hours=options.lookback_hours))
+    return facts.load_full if options.full_refresh else facts.load_past_watermark
+
+
+def _publish(warehouse: Warehouse, run_time: datetime) -> None:
+    warehouse.publish()
+    if any(table.exists() for table in warehouse.tables.values()):
+        run_report(warehouse, run_time).show(truncate=False)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cdcmart.schema import Field, Kind, SourceTable
+from cdcmart.schema import Field, Kind
 
 
 def _get(column: str, path: str, data_type: str) -> str:
@@ -85,11 +85,14 @@ def json_type(value: Column) -> Column:
 _READERS = {Kind.ID: id_field, Kind.MONEY: money_field, Kind.TEXT: text_field, Kind.TIME: text_field}
 
 
-def typed_field(column: str, field: Field) -> Column:
-    """One field of a row image, in the type that landed files use for it."""
-    return _READERS[field.kind](column, f"$.{field.name}").alias(field.name)
+def typed_field(column: str, field: Field, strict: bool = False) -> Column:
+    """One field of a row image, in the type that landed files use for it.
 
-
-def typed_fields(column: str, table: SourceTable) -> list[Column]:
-    """All declared fields of a row image."""
-    return [typed_field(column, field) for field in table.fields]
+    With `strict`, a value of the wrong kind raises an error instead of reading as null.
+    """
+    path = f"$.{field.name}"
+    value = _READERS[field.kind](column, path)
+    if strict:
+        complaint = F.concat(F.lit(f"unreadable {field.name}: "), F.expr(_get(column, path, "string")))
+        value = F.coalesce(value, F.when(has_value(column, path), F.raise_error(complaint)))
+    return value.alias(field.name)

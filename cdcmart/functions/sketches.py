@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2000
-# A sketch of 2 ** 14 registers takes 16 KB and has a standard error of 0.8%.
+# A sketch keeps the 2 ** 14 least hashes, in 128 KB. It is exact up to that many, then off by about 0.8%.
 _SKETCH_BITS = 14
 
 
@@ -23,6 +23,19 @@ def quantile_columns(percents: Sequence[int]) -> list[Column]:
 
 
 def distinct_sketch(name: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of a column's non-null values, which can be merged with others."""
-    # Hashing first lets the sketch count doubles and empty text, which it otherwise doesn't.
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
+    """Aggregate: a theta sketch of a column's non-null values, which can be merged with others."""
+    # Hashing first lets the sketch count empty text, which it otherwise skips.
+    return F.theta_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
+
+
+def distinct_estimate(name: str) -> Column:
+    """Aggregate: about how many distinct non-null values a column has."""
+    return F.theta_sketch_estimate(distinct_sketch(name))
+
+
+def merged_estimate(sketches: str) -> Column:
+    """Aggregate: about how many distinct values the sketches have seen together.
+
+    Unlike HyperLogLog's, the estimate doesn't depend on the order or the repetition of the values.
+    """
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS))

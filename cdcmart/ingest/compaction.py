@@ -20,7 +20,7 @@ def compact_landed(landed: DataFrame, folder: str, file_rows: int = DEFAULT_FILE
     spark = landed.sparkSession
     files = Files(spark, folder)
     with files.draft_folder(folder.rpartition("/")[0]) as draft:
-        write_flat(landed.distinct(), draft, file_rows)
+        write_flat(landed.dropDuplicates(["change_pos"]), draft, file_rows)
         if not files.publish(draft, folder):
             raise FileExistsError(folder)
     return spark.read.schema(f"{landed.drop('date').schema.toDDL()}, date date").parquet(folder)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from cdcmart.ingest.raw import FILE_DISCOVERY, RawZone, to_raw
+from cdcmart.ingest.raw import FILE_DISCOVERY, RawZone
 from cdcmart.operators.latest import stack
 from cdcmart.schema import SourceTable
 from cdcmart.storage.scratch import cached
@@ -48,7 +48,7 @@ def load_drifted(raw: RawZone, table: SourceTable, folder: str) -> Table:
             unreadable.append(footers.where("error IS NOT NULL").drop("layout").coalesce(1), batch_id)
         if paths_by_layout:
             landed = stack(_read_as(raw.spark, paths, layout, declared) for layout, paths in paths_by_layout.items())
-            raw.tables[table].append(to_raw(landed, table), batch_id)
+            raw.add(table, landed, batch_id)
 
     listing = raw.spark.readStream.format("binaryFile").options(**FILE_DISCOVERY)
     new_files = listing.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)

@@ -48,12 +48,18 @@ def log_batch(name: str, counts: dict[str, int]) -> None:
 
 
 class Landing:
-    """A landing zone at `root` whose files hold at most `batch_rows` images each."""
+    """A landing zone at `root` whose files hold at most `batch_rows` images each.
 
-    def __init__(self, spark: SparkSession, root: str, batch_rows: int = DEFAULT_FILE_ROWS) -> None:
+    Images without a `payload` wrapper land only with `bare_envelopes`. Deletes never land.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, batch_rows: int = DEFAULT_FILE_ROWS, bare_envelopes: bool = False
+    ) -> None:
         self.spark = spark
         self.root = root
         self.batch_rows = batch_rows
+        self.bare_envelopes = bare_envelopes
         self._files = Files(spark, root)
         for folder in _FOLDERS:
             self._files.make_folder(f"{root}/{folder}")
@@ -66,10 +72,13 @@ class Landing:
         run_no: int | None = None,
         on_batch: BatchListener = log_batch,
     ) -> StreamingQuery:
-        """Land a stream of messages from where the last run stopped, stamping rows with `run_no`."""
+        """Land a stream of messages from where the last run stopped, stamping rows with `run_no`.
+
+        No rows are held back between batches, so a stop leaves nothing that was read unwritten.
+        """
         unreadable = F.col("reason").isin(*UNREADABLE)
         rows = (
-            classify(feed)
+            classify(feed, self.bare_envelopes)
             .where(F.col("reason").isNull() | unreadable)
             .select(
                 F.when(unreadable, UNREADABLE_FOLDER).otherwise(F.col("source_table")).alias("folder"),

@@ -64,28 +64,41 @@ def _source_table() -> Column:
     return F.substring_index("topic", ".", -1).alias("source_table")
 
 
-def classify(feed: DataFrame) -> DataFrame:
+def _why_no_image(envelope: str) -> Column:
+    after = f"{envelope}.after"
+    reason = first_match(
+        {
+            "bad_after": ~fields.is_object("document", after) & fields.has_value("document", after),
+            "delete": fields.text_field("document", f"{envelope}.op") == "d",
+            "no_image": F.lit(True),
+        }
+    )
+    return F.when(~_is_image("document", after), reason)
+
+
+def classify(feed: DataFrame, bare_envelopes: bool = False) -> DataFrame:
     """Add `source_table`, and either the `image` to land or the `reason` why the message doesn't.
 
-    Only an image inside a `payload` wrapper on a subscribed topic lands.
+    Only an image inside a `payload` wrapper on a subscribed topic lands. Change capture leaves the
+    wrapper out when it is told to send no schemas; `bare_envelopes` lets those images land too.
     """
-    after = f"{_PAYLOAD}.after"
-    no_image = ~_is_image("document", after)
-    reason = first_match(
+    faults = first_match(
         {
             "other_topic": ~F.col("topic").isin([table.topic for table in TABLES]),
             "null_value": F.col("msg_value").isNull(),
             "bad_utf8": F.col("document").isNull() & ~_is_utf8(),
             "bad_json": ~_is_json(),
-            "not_object": ~fields.is_object("document", _ROOT),
-            "no_payload": ~_has_payload(),
-            "bad_payload": ~fields.is_object("document", _PAYLOAD),
-            "bad_after": ~fields.is_object("document", after) & fields.has_value("document", after),
-            "delete": no_image & (fields.text_field("document", f"{_PAYLOAD}.op") == "d"),
-            "no_image": no_image,
         }
     )
-    image = F.when(F.col("reason").isNull(), fields.any_field("document", after))
+    verdict = (
+        F.when(fields.is_object("document", _PAYLOAD), _why_no_image(_PAYLOAD))
+        .when(~fields.is_object("document", _ROOT), "not_object")
+        .when(_has_payload(), "bad_payload")
+        .otherwise(_why_no_image(_ROOT) if bare_envelopes else "no_payload")
+    )
+    reason = F.coalesce(faults, verdict)
+    after = F.coalesce(*(fields.any_field("document", f"{envelope}.after") for envelope in (_PAYLOAD, _ROOT)))
+    image = F.when(F.col("reason").isNull(), after)
     return (
         _with_document(feed)
         .withColumn("reason", _computed_once(reason))

@@ -26,7 +26,12 @@ logger = logging.getLogger(__name__)
 
 
 def land_change_feed(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_FILE_ROWS) -> DataFrame:
-    """Land the whole feed in dated folders, and list every image that they then hold."""
+    """Land the whole feed in dated folders, and list every image that they then hold.
+
+    Landing makes the changes durable before anything interprets them. Nothing is deduplicated, deletes
+    don't land, and damaged messages are set aside and logged. A row per image gives its table, day and
+    place in the feed, its id, and how many of its fields hold a value.
+    """
     landing = Landing(spark, workspace(spark, "landing"), batch_rows)
     landing.start(stream_feed(spark, data_dir)).awaitTermination()
     return landing.images().select(
@@ -40,7 +45,11 @@ def land_change_feed(spark: SparkSession, data_dir: str, batch_rows: int = DEFAU
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load the landing folders, and describe every raw row from its stored value."""
+    """Bulk-load the landing folders, and describe every raw row from its stored value.
+
+    The landed rows are laid out as dated files and loaded as they are, copies and null ids included.
+    `label` is the email or the type, and `money` the balance or the amount.
+    """
     root = workspace(spark, "raw-load")
     lay_out(spark, read_all_landed(spark, data_dir), f"{root}/landing")
     raw = RawZone(spark, f"{root}/raw")
@@ -58,7 +67,11 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load after each wave of landed files and once more, and report which load took which file."""
+    """Load after each wave of landed files and once more, and report which load took which file.
+
+    A recurring load must cost only what is new, so the list of loaded files is kept between loads.
+    There is a row per table, landed file and load; the last load finds nothing and has none.
+    """
     root = workspace(spark, "raw-load")
     landed, raw = read_all_landed(spark, data_dir), RawZone(spark, f"{root}/raw")
     for load_no, run in enumerate(RUNS, start=1):
@@ -78,7 +91,11 @@ def load_raw_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_raw_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed landing and raw from the database extract, and describe every raw row."""
+    """Seed landing and raw from the database extract, and describe every raw row.
+
+    A new warehouse needs the rows that were there before capture began. They are landed in the form
+    that capture would send, with money as a double and times as ISO text, and take the usual path.
+    """
     root = workspace(spark, "bootstrap")
     landing, raw = Landing(spark, f"{root}/landing"), RawZone(spark, f"{root}/raw")
     landing.seed({table: read_extract(spark, data_dir, table) for table in TABLES}, EXTRACT_TIME.date())
@@ -95,7 +112,12 @@ def bootstrap_raw_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each message that doesn't land and why. The unreadable ones are stored with their bytes."""
+    """List each message that doesn't land and why. The unreadable ones are stored with their bytes.
+
+    Together with the landed images this accounts for the whole feed. A message has one row, with the
+    first `reason` that applies and its number of `copies`. It is `quarantined` if it is damaged, rather
+    than merely a delete, without an image or on another topic.
+    """
     quarantined = F.col("reason").isin(*messages.UNREADABLE)
     passed_over = (
         messages.classify(read_feed(spark, data_dir))
@@ -109,13 +131,17 @@ def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(F.count("*").alias("copies"))
     )
-    stored = new_table(spark, "quarantine", Partitioning.by("quarantined")).replace(passed_over).read()
+    stored = new_table(spark, "quarantine", Partitioning.by_flag("quarantined")).replace(passed_over).read()
     logger.info("messages not landed: %s", dict(stored.groupBy("reason").count().collect()))
     return stored.select(*MESSAGE_KEY, "reason", "quarantined", "copies", "value_bytes")
 
 
 def decode_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feed as a typed change log, with the deletes and bare envelopes that landing drops."""
+    """Store the feed as a typed change log, with the deletes and bare envelopes that landing drops.
+
+    Replicas and audits need every change and its place in the database's log. There is a row per
+    message that names a row's id; a change that was resent under another offset has another.
+    """
     key = ["source_table", "msg_partition", "msg_offset"]
     log = messages.changes(read_feed(spark, data_dir)).dropDuplicates(key)
     stored = new_table(spark, "change-log").replace(log).read()
@@ -123,7 +149,11 @@ def decode_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the feed's transaction images; those with unfit values go to a quarantine instead."""
+    """Type the feed's transaction images; those with unfit values go to a quarantine instead.
+
+    One bad value must not fail a load. Both tables are listed, a row per message, and `bad_fields`
+    names the fields that hold a value but don't read as their type.
+    """
     key = ["msg_partition", "msg_offset"]
     images = messages.images(read_feed(spark, data_dir), [TRANSACTIONS]).select(*key, "image")
     is_clean = F.col("bad_fields") == ""
@@ -146,7 +176,11 @@ def type_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_landing_files(spark: SparkSession, data_dir: str, file_rows: int = DEFAULT_FILE_ROWS) -> DataFrame:
-    """Rewrite the small landed files as large ones, and compare before and after by table and day."""
+    """Rewrite the small landed files as large ones, and compare before and after by table and day.
+
+    Files of a few dozen rows make every later scan slow. Exact copies are dropped on the way, which
+    staging never notices. `file_rows` is the most rows in a new file.
+    """
     root = workspace(spark, "compacted")
 
     def compact(table: SourceTable, landed: DataFrame) -> DataFrame:
@@ -168,8 +202,13 @@ def compact_landing_files(spark: SparkSession, data_dir: str, file_rows: int = D
 
 
 def compact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the last message of each key, byte for byte, and list what was kept."""
-    stored = new_table(spark, "compacted-feed").replace(compact_log(read_feed(spark, data_dir))).read()
+    """Store the last message of each key, byte for byte, and list what was kept.
+
+    A new consumer can start from this instead of the whole log. Keys that end in a tombstone vanish,
+    messages without a key all stay, and `superseded` counts the messages that a kept one replaces.
+    """
+    kept = compact_log(read_feed(spark, data_dir, spread=False))
+    stored = new_table(spark, "compacted-feed").replace(kept).read()
     value_bytes = F.length("msg_value").alias("value_bytes")
     return stored.select(*MESSAGE_KEY, "msg_key", "broker_time", value_bytes, "superseded")
 

@@ -1,4 +1,8 @@
-"""The raw zone: one append-only table per source table, each row image kept as a VARIANT `v`."""
+"""The raw zone: one append-only table per source table, each row image kept as a VARIANT `v`.
+
+Nothing is validated or deduplicated here, and fields that no schema declares are kept, so every
+later layer can be rebuilt from these tables.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdcmart.functions.fields import typed_fields
+from cdcmart.functions.fields import text_field, typed_field
 from cdcmart.ingest.landing import POSITION_SCHEMA
 from cdcmart.parallel import together
-from cdcmart.schema import ARRIVAL_ORDER, TABLES, SourceTable
+from cdcmart.schema import ARRIVAL_ORDER, TABLES, TRANSACTIONS, SourceTable
 from cdcmart.storage.files import Files
 from cdcmart.storage.table import Table
 from cdcmart.streaming.runner import await_all, start_stream
@@ -34,13 +38,21 @@ FILE_DISCOVERY = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFil
 
 
 def to_raw(landed: DataFrame, table: SourceTable) -> DataFrame:
-    """Raw rows from landed ones, which hold their image in flat columns or whole in `image`."""
-    packed = F.to_variant_object(F.struct(*table.columns))
+    """Raw rows from landed ones, which hold their image in flat columns or whole in `image`.
+
+    `created_day` repeats the date part of the image's `created_at` text as a plain column.
+    Transactions are sorted by it, so Parquet's statistics let a load of recent facts skip old rows.
+    """
     present = set(landed.columns)
-    return landed.select(
-        (F.coalesce("image", packed) if "image" in present else packed).alias("v"),
+    value, created = F.to_variant_object(F.struct(*table.columns)), F.col("created_at")
+    if "image" in present:
+        value, created = F.coalesce("image", value), F.coalesce(created, text_field("image", "$.created_at"))
+    rows = landed.select(
+        value.alias("v"),
+        F.substring(created, 1, len("YYYY-MM-DD")).alias("created_day"),
         *(F.expr(name if name in present else f"CAST(NULL AS {kind}) AS {name}") for name, kind in _LINEAGE.items()),
     )
+    return rows.sortWithinPartitions("created_day") if table is TRANSACTIONS else rows
 
 
 class RawZone:
@@ -51,21 +63,28 @@ class RawZone:
         self.root = root
         self.tables = {table: Table(spark, f"{root}/{table.name}") for table in TABLES}
 
-    def read(self, table: SourceTable) -> DataFrame:
-        """A table's raw rows; none if nothing has been loaded yet."""
+    def read(self, table: SourceTable, after: int = 0) -> DataFrame:
+        """A table's raw rows, or those added `after` one of its versions; none before the first load."""
         stored = self.tables[table]
         if stored.exists():
-            return stored.read()
+            return stored.read(after=after)
         return to_raw(self.spark.createDataFrame([], table.landed_schema).limit(0), table)
 
-    def images(self, table: SourceTable) -> DataFrame:
-        """A table's raw rows with their fields taken from `v` by name and typed."""
-        return self.read(table).select(*typed_fields("v", table), *ARRIVAL_ORDER)
+    def images(self, table: SourceTable, after: int = 0, strict: bool = False) -> DataFrame:
+        """Raw rows with their fields taken from `v` by name and typed.
+
+        A value of the wrong kind reads as null or, if `strict`, fails the job that reads it.
+        """
+        fields = [typed_field("v", field, strict) for field in table.fields]
+        return self.read(table, after).select(*fields, *ARRIVAL_ORDER, "created_day")
+
+    def add(self, table: SourceTable, landed: DataFrame, batch_id: int | None = None) -> None:
+        """Append landed rows to a raw table, unless their batch has been added before."""
+        self.tables[table].append(to_raw(landed, table), batch_id)
 
     def append(self, landed: Mapping[SourceTable, DataFrame]) -> None:
         """Add landed rows that are at hand as DataFrames rather than in a landing zone."""
-        steps = [partial(self.tables[t].append, to_raw(rows, t)) for t, rows in landed.items()]
-        together(self.spark, steps)
+        together(self.spark, [partial(self.add, table, rows) for table, rows in landed.items()])
 
     def load(self, landing_root: str, load_no: int | None = None) -> None:
         """Append the files that no earlier load took. Safe to repeat and to retry."""
@@ -74,8 +93,9 @@ class RawZone:
     def start(self, landing_root: str, load_no: int | None = None, every: str | None = None) -> list[StreamingQuery]:
         """Start a load of each table that has a landing folder, once or at an interval.
 
-        Files are read with the declared schema. One that is corrupt or doesn't fit it is skipped,
-        and then shows in `skipped_files`.
+        Files are read with the declared schema. One that is corrupt or doesn't fit it is skipped
+        with a warning in the executor's log, and then shows in `skipped_files`. Files whose types
+        drift need `cdcmart.ingest.drift` instead.
         """
         files = Files(self.spark, landing_root)
         present = [table for table in TABLES if files.exists(f"{landing_root}/{table.name}")]
@@ -98,4 +118,4 @@ class RawZone:
             .parquet(f"{landing_root}/{table.name}")
             .withColumns({"source_file": F.col("_metadata.file_path"), "load_no": F.lit(load_no).cast("int")})
         )
-        return start_stream(to_raw(landed, table), self.checkpoint(table), self.tables[table].append, every)
+        return start_stream(landed, self.checkpoint(table), partial(self.add, table), every)

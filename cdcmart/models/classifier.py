@@ -11,6 +11,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdcmart.storage.scratch import checkpointed
+
+# Features are flags or logarithms, so a step of 0.1 is about a tenth of the underlying value.
+_FEATURE_DECIMALS = 1
+
 
 def as_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
@@ -26,21 +31,24 @@ class Classifier:
     path: str
 
     def train(self, examples: DataFrame) -> None:
-        """Fit and store the model.
+        """Fit and store the model, in one pass over the examples.
 
-        Half an example of each outcome is added as a prior, which keeps the fit defined when the
-        examples are few or all alike.
+        Examples are counted per outcome and rounded features, and the fit iterates on those counts,
+        whose number stops growing with the data. Half an example of each outcome is added as a
+        prior, which keeps the fit defined when the examples are few or all alike.
         """
-        label = F.col(self.outcome).cast("double")
-        seen = examples.select(as_vector(self.features), label, F.lit(1.0))
-        origin = as_vector([F.lit(0)] * len(self.features))
+        cell = F.array(*(F.round(feature.cast("double"), _FEATURE_DECIMALS) for feature in self.features))
+        seen = examples.select(cell, F.col(self.outcome).cast("double"), F.lit(1.0))
+        origin = F.lit([0.0] * len(self.features))
         prior = examples.sparkSession.range(0, 2, 1, 1).select(origin, F.col("id").cast("double"), F.lit(0.5))
-        learner = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5, maxIter=50)
-        learner.fit(seen.union(prior).toDF("features", "label", "weight")).save(self.path)
+        counts = seen.union(prior).toDF("cell", "label", "weight").groupBy("cell", "label").sum("weight")
+        training = checkpointed(counts.select(array_to_vector(F.col("cell")).alias("features"), "label", "sum(weight)"))
+        LogisticRegression(weightCol="sum(weight)", regParam=1e-4, tol=1e-5, maxIter=50).fit(training).save(self.path)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the stored model's probability to the rows."""
-        scored = LogisticRegressionModel.load(self.path).transform(rows.withColumn("features", as_vector(self.features)))
+        model = LogisticRegressionModel.load(self.path)
+        scored = model.transform(rows.withColumn("features", as_vector(self.features)))
         return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(self.probability))
 
     def area_under_roc(self, scored: DataFrame) -> float:

@@ -21,7 +21,11 @@ FORECAST_START = datetime(2026, 2, 22)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers clustered into five segments by activity, turnover and balance."""
+    """Customers clustered into five segments by activity, turnover and balance.
+
+    K-means runs on the standardised logarithms of the three measures. The scaling and the centres are
+    stored, so later customers can be placed without training again.
+    """
     transactions, accounts = (read_current(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNTS))
     measures = checkpointed(segments.customer_measures(transactions, accounts))
     if measures.isEmpty():
@@ -32,7 +36,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_failure_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """The chance of failure of each transaction from `cutoff` on, learnt from the earlier ones."""
+    """The chance of failure of each transaction from `cutoff` on, learnt from the earlier ones.
+
+    A logistic regression on amount, type and time of day is stored, loaded again and applied. The true
+    outcome stands beside each score, and the area under the ROC curve is logged.
+    """
     decided = checkpointed(failure.decided(read_current(spark, data_dir, TRANSACTIONS)))
     earlier = F.col("transaction_time") < at(cutoff)
     model = failure.failure_classifier(workspace(spark, "failure-model"))
@@ -43,24 +51,36 @@ def transaction_failure_model(spark: SparkSession, data_dir: str, cutoff: dateti
 
 
 def account_dormancy_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """The chance that each account known at `cutoff` makes no transaction in the next two weeks."""
+    """The chance that each account known at `cutoff` makes no transaction in the next two weeks.
+
+    A logistic regression learns from the two weeks before the cutoff, so nothing after it can change a
+    score. The true outcome stands beside each, and the area under the ROC curve is logged.
+    """
     activity = checkpointed(read_current(spark, data_dir, TRANSACTIONS).select("account_id", "transaction_time"))
     model = dormancy.dormancy_classifier(workspace(spark, "dormancy-model"))
-    model.train(checkpointed(dormancy.accounts_at(activity, cutoff - dormancy.HORIZON)))
+    model.train(dormancy.accounts_at(activity, cutoff - dormancy.HORIZON))
     scored = model.score(checkpointed(dormancy.accounts_at(activity, cutoff)))
     logger.info("dormancy model: area under the ROC curve %.3f", model.area_under_roc(scored))
     return scored.select("account_id", "past_count", "went_quiet", "quiet_probability")
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
-    """The hourly transaction counts per type forecast for the week from `start`, and the actual ones."""
+    """The hourly transaction counts per type forecast for the week from `start`, and the actual ones.
+
+    It sizes capacity, and gives volume alarms something to compare with. The forecast follows the
+    weekly and daily pattern of the four weeks before, and its error per type is logged.
+    """
     week = checkpointed(forecast.hourly_forecast(read_current(spark, data_dir, TRANSACTIONS), start))
     logger.info("volume forecast: root mean squared error per type %s", forecast.forecast_errors(week))
     return week
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """How far each amount from `cutoff` on lies from what its account usually moved before."""
+    """How far each amount from `cutoff` on lies from what its account usually moved before.
+
+    Profiles are medians of log amounts, so past outliers don't distort them. An account with little
+    history is held against all accounts, and a score above 6 is `flagged`.
+    """
     amounts = checkpointed(anomalies.log_amounts(read_current(spark, data_dir, TRANSACTIONS)))
     earlier = F.col("transaction_time") < at(cutoff)
     stored = new_table(spark, "amount-profiles").replace(anomalies.profiles(amounts.where(earlier)))

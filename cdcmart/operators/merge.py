@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import stack
-from cdcmart.storage.scratch import cached
+from cdcmart.storage.scratch import held
 from cdcmart.storage.table import Progress, Table
 
-# Takes stored rows and updates, and gives the rows that replace those stored rows.
+# Takes the stored rows of the updated keys and the updates, and gives the new rows of these keys.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class DuplicateKeyError(ValueError):
+    """Rows that must be unique on a key are not."""
+
+
+def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass the rows on if no non-null key comes twice, which staged rows never do. Costs a shuffle."""
+    if repeated := rows.dropna(subset=keys).groupBy(*keys).count().where("count > 1").take(5):
+        raise DuplicateKeyError(f"rows are not unique on {list(keys)}, for example: {repeated}")
+    return rows
+
+
 def replace_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Updates replace the stored rows of their key, or are added. Null keys never match."""
     return stack([updates, lookup(stored, updates.select(*keys), keys, "left_anti")])
@@ -22,43 +33,33 @@ def replace_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
 
 def upsert(table: Table, updates: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
     """Merge updates, which are unique on `keys`, by replacing whole rows."""
-    merge(table, updates, keys, lambda stored, new: replace_rows(stored, new, keys), progress)
+    merge(table, updates, keys, lambda _, new: new, progress)
 
 
 def merge(
     table: Table, updates: DataFrame, keys: Sequence[str], combine: Combine, progress: Progress | None = None
 ) -> None:
-    """Merge updates into a table in which a key may move from one partition to another.
+    """Merge updates, which are unique on `keys`, into a partitioned table. Null keys never match.
 
-    A scan of the key columns finds the partitions that hold an updated key. Only these are read,
-    combined with the updates and rewritten; rows for other partitions are appended to them.
+    A scan of the key columns finds the partitions that hold an updated key. Only these are
+    rewritten; new rows for other partitions are appended to them. So a key may change partition.
     """
-
-    def holding_keys(new: DataFrame) -> set[str]:
-        return table.partitions_of(lookup(table.read(), new.select(*keys), keys, "left_semi"))
-
-    _rewrite(table, updates, holding_keys, combine, progress)
-
-
-def merge_in_place(table: Table, updates: DataFrame, combine: Combine, progress: Progress | None = None) -> None:
-    """Merge updates into a table whose partition follows from the key, so that no scan is needed."""
-    _rewrite(table, updates, table.partitions_of, combine, progress)
-
-
-def _rewrite(
-    table: Table,
-    updates: DataFrame,
-    affected: Callable[[DataFrame], set[str]],
-    combine: Combine,
-    progress: Progress | None,
-) -> None:
     if table.has_applied(progress):
         return
     if not table.exists():
         table.append(combine(updates.limit(0), updates), progress)
-    elif not table.partitioning:
-        table.replace(combine(table.read(), updates), progress)
-    else:
-        with cached(updates):
-            partitions = affected(updates)
-            table.write(combine(table.read(partitions), updates), partitions, progress)
+        return
+    with held(updates) as new:
+        updated = new.select(*keys)
+        partitions = table.partitions_of(lookup(table.read(), updated, keys, "left_semi"))
+        stored = lookup(table.read(partitions), updated, keys, "left_semi")
+        replace_keys(table, updated, combine(stored, new), partitions, progress)
+
+
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[str], progress: Progress | None = None
+) -> None:
+    """In one step, drop the stored rows of `keys`, which all lie in `partitions`, and add `rows`."""
+    if table.exists():
+        rows = stack([rows, lookup(table.read(partitions), keys, keys.columns, "left_anti")])
+    table.write(rows, partitions, progress)

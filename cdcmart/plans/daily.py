@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import datetime
-from functools import partial
+import time
+from collections.abc import Callable, Collection
+from datetime import datetime, timedelta
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,60 +23,75 @@ logger = logging.getLogger(__name__)
 
 LAYERS = ("staging", "snapshots", "facts", "marts")
 
+# Gives a table's staging view. A run defines each once, so all its layers see the same raw rows.
+StagingViews = Callable[[SourceTable], DataFrame]
+
 
 def run_daily(
     warehouse: Warehouse,
     run_time: datetime,
     layers: Collection[str] = LAYERS,
     *,
-    full_refresh: bool = False,
+    load_facts: facts.FactLoad = facts.load_past_watermark,
     retries: int = 0,
+    retry_delay: timedelta = timedelta(0),
 ) -> None:
     """Run the chosen layers in dependency order, and leave the other tables as they are.
 
-    A failed step stops the later ones. Histories and facts record the run time with their rows, so
-    a retry, here or by a later call, passes over the steps that had finished.
-    `full_refresh` rebuilds the facts instead of merging into them.
+    A layer that fails is tried again up to `retries` times, and then stops the later ones. Histories
+    and facts record the run time with their rows, so a retry, here or by a later call, passes over
+    the tables that were finished. `load_facts` may also be `load_full` or `load_with_lookback`.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
+    staged = cache(lambda table: warehouse.staging_view(table, run_time))
     steps = {
-        "staging": partial(define_staging, warehouse, run_time),
-        "snapshots": partial(merge_histories, warehouse, run_time),
-        "facts": partial(merge_facts, warehouse, run_time, full_refresh),
-        "marts": partial(rebuild_marts, warehouse),
+        "staging": partial(_refresh_staging, warehouse, staged),
+        "snapshots": partial(_merge_histories, warehouse, staged, run_time),
+        "facts": partial(_merge_facts, warehouse, staged, run_time, load_facts),
+        "marts": partial(_rebuild_marts, warehouse),
     }
-    try:
-        for layer in LAYERS:
-            if layer in layers:
-                steps[layer]()
-                logger.info("run %s: %s done", run_time, layer)
-    except Exception:
-        if not retries:
-            raise
-        logger.warning("run %s failed in layer %s; retrying", run_time, layer)
-        run_daily(warehouse, run_time, layers, full_refresh=full_refresh, retries=retries - 1)
+    for layer in LAYERS:
+        if layer in layers:
+            _with_retries(steps[layer], f"layer {layer} of the run at {run_time}", retries, retry_delay)
+
+
+def _with_retries(step: Callable[[], None], name: str, retries: int, delay: timedelta) -> None:
+    for retries_left in range(retries, -1, -1):
+        try:
+            step()
+        except Exception as error:
+            if not retries_left:
+                raise
+            logger.warning("%s failed and will be retried: %r", name, error)
+            time.sleep(delay.total_seconds())
+        else:
+            logger.info("%s is done", name)
+            return
+
 
+def _refresh_staging(warehouse: Warehouse, staged: StagingViews) -> None:
+    def refresh(table: SourceTable) -> None:
+        # Transactions have about one version each, so there is nothing to gain for them.
+        if table in HISTORIES:
+            warehouse.condense(table)
+        staged(table)
 
-def define_staging(warehouse: Warehouse, run_time: datetime) -> None:
-    for table in TABLES:
-        warehouse.staging_view(table, run_time)
+    together(warehouse.spark, [partial(refresh, table) for table in TABLES])
 
 
-def merge_histories(warehouse: Warehouse, run_time: datetime) -> None:
+def _merge_histories(warehouse: Warehouse, staged: StagingViews, run_time: datetime) -> None:
     def merge(table: SourceTable) -> None:
-        history.snapshot(warehouse.tables[HISTORIES[table]], warehouse.staging_view(table, run_time), table, run_time)
+        history.snapshot(warehouse.tables[HISTORIES[table]], staged(table), table, run_time)
 
     together(warehouse.spark, [partial(merge, table) for table in HISTORIES])
 
 
-def merge_facts(warehouse: Warehouse, run_time: datetime, full_refresh: bool = False) -> None:
-    load = facts.load_full if full_refresh else facts.load_past_watermark
-    accounts = warehouse.staging_view(ACCOUNTS, run_time)
-    load(warehouse.tables[FACTS], warehouse.raw.images(TRANSACTIONS), accounts, run_time)
+def _merge_facts(warehouse: Warehouse, staged: StagingViews, run_time: datetime, load: facts.FactLoad) -> None:
+    load(warehouse.tables[FACTS], warehouse.images(TRANSACTIONS), staged(ACCOUNTS), run_time)
 
 
-def rebuild_marts(warehouse: Warehouse) -> None:
+def _rebuild_marts(warehouse: Warehouse) -> None:
     def rebuild(table: SourceTable) -> None:
         versions = warehouse.tables[HISTORIES[table]].read()
         warehouse.tables[MARTS[table]].replace(marts.DIMENSIONS[table](versions))

@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.money import as_double, or_zero, total
-from cdcmart.ingest.landing import Landing, lay_out
+from cdcmart.ingest.landing import Landing
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import stack
+from cdcmart.parallel import together
 from cdcmart.plans import drills
 from cdcmart.plans.daily import LAYERS, run_daily, run_report
 from cdcmart.plans.flow import catch_up, continuous_ingest
-from cdcmart.runs import REPORT_TIME, RUNS, Run
-from cdcmart.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from cdcmart.runs import MIDWEEK, REPORT_TIME, RUNS, WEEK_END, Run
+from cdcmart.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS, SourceTable
 from cdcmart.sources.datasets import read_all_landed, read_feed, stream_feed
 from cdcmart.sources.feed import Replay
 from cdcmart.storage.scratch import workspace
 from cdcmart.warehouse.catalog import FACTS, HISTORIES, MARTS, Warehouse
-
-# Halfway through the week that the feed covers, and the daily run that follows that week.
-MIDWEEK = datetime(2026, 3, 4, 12)
-WEEK_END = datetime(2026, 3, 8)
+from cdcmart.warehouse.facts import load_full
 
 
 def daily_warehouse_run(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """Make the daily runs, and report the control figures of all five tables after each."""
+    """Make the daily runs, and report the control figures of all five tables after each.
+
+    Each run merges both histories, then the facts, and then rebuilds both marts. The figures are what
+    an operator checks the next morning: rows, ids, new and open rows, and the money held or moved.
+    """
     warehouse = Warehouse.temporary(spark)
     reports = []
     for run in runs:
@@ -39,7 +42,12 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str, runs: Sequence[Run]
 
 
 def run_selected_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make five calls that each run only some layers, and report every table's state after each."""
+    """Make five calls that each run only some layers, and report every table's state after each.
+
+    An operator reruns one layer after a fix and expects the others to stay as they are. The calls are:
+    everything; snapshots; marts; facts; snapshots and marts. `latest_stamp` is the last run that a
+    table shows.
+    """
     warehouse = Warehouse.temporary(spark)
     calls_by_run = [[LAYERS], [["snapshots"], ["marts"]], [["facts"], ["snapshots", "marts"]]]
     reports = []
@@ -120,7 +128,7 @@ def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives each fact with its account's current balance and its customer's current email.
     """
     warehouse = Warehouse.temporary(spark)
-    warehouse.raw.append(read_all_landed(spark, data_dir))
+    warehouse.raw.append(read_all_landed(spark, data_dir, spread=True))
     run_daily(warehouse, REPORT_TIME)
     catch_up(stream_feed(spark, data_dir), Landing(spark, f"{warehouse.root}/landing"), warehouse, WEEK_END)
 
@@ -142,40 +150,45 @@ def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_layers_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a daily run while the feed is being landed and loaded, then check that nothing was lost.
 
-    Once the streams have drained, a last run rebuilds the facts. Per source table the result counts
-    the rows in the landing folders and in raw, and the non-null ids in raw and in the warehouse
-    (open mart rows, or facts). `complete` says that both pairs agree.
+    The warehouse starts from the landed history. Once the streams have drained, a last run rebuilds
+    the facts. Per source table the result counts the rows landed and those in raw, and the non-null
+    ids in raw and in the warehouse (open mart rows, or facts). `complete` says that both pairs agree.
     """
     warehouse = Warehouse.temporary(spark)
     landing = Landing(spark, f"{warehouse.root}/landing")
-    lay_out(spark, read_all_landed(spark, data_dir), landing.root)
+    warehouse.raw.append(read_all_landed(spark, data_dir, spread=True))
     replay = Replay(read_feed(spark, data_dir), cuts=[MIDWEEK])
-    with continuous_ingest(replay.stream(), landing, warehouse, "1 second", "2 seconds") as ingest:
-        for wave in replay.waves():
-            if wave:
-                run_daily(warehouse, MIDWEEK)
-            ingest.drain()
-    run_daily(warehouse, WEEK_END, full_refresh=True)
 
+    def ingest_feed() -> None:
+        with continuous_ingest(replay.stream(), landing, warehouse, "500 milliseconds", "1 second") as ingest:
+            for _ in replay.waves():
+                ingest.drain()
+
+    together(spark, [ingest_feed, partial(run_daily, warehouse, MIDWEEK)])
+    run_daily(warehouse, WEEK_END, load_facts=load_full)
+    return _completeness(warehouse, landing, read_all_landed(spark, data_dir))
+
+
+def _completeness(warehouse: Warehouse, landing: Landing, history: Mapping[SourceTable, DataFrame]) -> DataFrame:
     in_force = {table: warehouse.tables[name].read().where("effective_to IS NULL") for table, name in MARTS.items()}
     in_force[TRANSACTIONS] = warehouse.tables[FACTS].read()
-    landed_files = spark.read.schema("change_pos bigint").option("recursiveFileLookup", True)
-    counts = stack(
+    counts = [
         count.withColumn("source_table", F.lit(table.name))
         for table, rows in in_force.items()
         for count in (
-            landed_files.parquet(f"{landing.root}/{table.name}").agg(F.count("*").alias("landed_rows")),
+            history[table].agg(F.count("*").alias("landed_rows")),
             warehouse.raw.images(table).agg(F.count("*").alias("raw_rows"), F.count_distinct("id").alias("raw_ids")),
             rows.agg(F.count(table.key).alias("warehouse_ids")),
         )
-    )
+    ]
     return (
-        counts.groupBy("source_table")
-        .agg(*(F.max(name).alias(name) for name in ("landed_rows", "raw_rows", "raw_ids", "warehouse_ids")))
+        stack([*counts, landing.images().select("source_table", F.lit(1).alias("landed_rows"))])
+        .groupBy("source_table")
+        .agg(*(F.sum(name).alias(name) for name in ("landed_rows", "raw_rows", "raw_ids", "warehouse_ids")))
         .withColumn("complete", F.expr("landed_rows = raw_rows AND raw_ids = warehouse_ids"))
     )
 
 
 def _load_arrivals(warehouse: Warehouse, data_dir: str, run: Run) -> None:
-    landed = read_all_landed(warehouse.spark, data_dir)
+    landed = read_all_landed(warehouse.spark, data_dir, spread=True)
     warehouse.raw.append({table: run.arrived(rows) for table, rows in landed.items()})

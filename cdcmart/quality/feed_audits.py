@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcmart.functions.fields import entries, json_type
+from cdcmart.functions.rules import first_match
 from cdcmart.functions.sketches import quantile_columns, quantiles
 from cdcmart.functions.times import HOUR, day_of, floor_time, seconds_between
 from cdcmart.operators.ordered import max_of, nearest, scan
-from cdcmart.schema import FEED_ORDER, MESSAGE_KEY, TABLES
+from cdcmart.schema import FEED_ORDER, LOG_ORDER, MESSAGE_KEY, TABLES
 
 _OPERATIONS = {"inserts": "c", "updates": "u", "rereads": "r", "deletes": "d"}
 
@@ -61,6 +62,30 @@ def replay_audit(changes: DataFrame) -> DataFrame:
     return daily.join(originals, day, "left").select(*day, "changes", *_OPERATIONS, resent, "stale", "id_count")
 
 
+def landing_losses(changes: DataFrame) -> DataFrame:
+    """The rows whose last landed image is not their last change in log order, with the `cause`.
+
+    The last change is a `delete` or came in a `bare_envelope`, and so never landed, or it landed
+    and was `overtaken` by an older one. A copy of it with the same lsn is as good as itself.
+    """
+    landed_position = F.when(F.col("wrapped") & ~F.col("is_delete"), F.struct(*FEED_ORDER))
+    last = F.struct("lsn", F.struct(*FEED_ORDER).alias("position"), "is_delete", "wrapped")
+    up_to_date = F.expr("landed_position <=> last.position OR (landed_lsn = last.lsn) IS TRUE")
+    cause = first_match(
+        {"delete": F.col("last.is_delete"), "bare_envelope": ~F.col("last.wrapped"), "overtaken": F.lit(True)}
+    )
+    return (
+        changes.groupBy("source_table", "row_id")
+        .agg(
+            F.max(last).alias("last"),
+            F.max(landed_position).alias("landed_position"),
+            F.max_by("lsn", landed_position).alias("landed_lsn"),
+        )
+        .where(F.col("last.is_delete") | ~up_to_date)
+        .select("source_table", "row_id", cause.alias("cause"), F.col("last.lsn").alias("last_lsn"), "landed_lsn")
+    )
+
+
 def schema_drift(images: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that a table's images carry: how often, and from when to when."""
     distinct = images.select("source_table", *FEED_ORDER, "image").dropDuplicates(["source_table", *FEED_ORDER])

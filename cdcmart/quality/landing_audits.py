@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.sketches import distinct_sketch
-from cdcmart.functions.times import day_of, seconds_between
+from cdcmart.functions.money import as_double, total
+from cdcmart.functions.sketches import distinct_estimate
+from cdcmart.functions.times import day_of, parse_time, seconds_between
 from cdcmart.operators.latest import stack_named
 from cdcmart.operators.ordered import max_of, scan
-from cdcmart.schema import SourceTable
-from cdcmart.warehouse.staging import created_key
+from cdcmart.schema import TRANSACTIONS, SourceTable
+from cdcmart.warehouse.staging import created_key, staging_rank
 
 # How many rows the writer of flat files puts in one, unless it is stopped early.
 FULL_FILE_ROWS = 50
@@ -60,6 +61,28 @@ def freshness(landed: Mapping[SourceTable, DataFrame], full_file_rows: int = FUL
     )
 
 
+def lateness(landed_transactions: DataFrame) -> DataFrame:
+    """Staged transactions by the calendar days from their time to their first landing, at least 0.
+
+    `share_landed` is the part of all timed transactions that was no later. It is computed on a row
+    per number of days, so the calendar bounds the window.
+    """
+    staged = F.max_by(F.struct("created_at", "amount"), staging_rank(TRANSACTIONS))
+    delay = F.datediff(day_of("first_landed"), day_of(parse_time("staged.created_at")))
+    by_delay = Window.orderBy("days_late")
+    everything = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("transactions").over(by_delay) / F.sum("transactions").over(everything)
+    return (
+        landed_transactions.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(staged.alias("staged"), F.min("landed_at").alias("first_landed"))
+        .where(delay.isNotNull())
+        .groupBy(F.greatest(delay, F.lit(0)).alias("days_late"))
+        .agg(F.count("*").alias("transactions"), total("staged.amount").alias("total_amount"))
+        .select("days_late", "transactions", as_double("total_amount"), share.alias("share_landed"))
+    )
+
+
 def order_audit(landed: DataFrame, table: SourceTable) -> DataFrame:
     """Ids for which `created_at` can't tell versions apart, or picks one that isn't the last."""
     ties = (
@@ -97,7 +120,7 @@ def column_profile(landed: DataFrame, table: SourceTable) -> DataFrame:
                 F.count_if(F.col(field.name).isNull()).alias("null_count"),
                 (F.count_if(F.col(field.name) == "") if is_text else F.lit(None)).alias("empty_count"),
                 (F.max(F.length(field.name)) if is_text else F.lit(None)).alias("max_length"),
-                F.hll_sketch_estimate(distinct_sketch(field.name)).alias("distinct_values"),
+                distinct_estimate(field.name).alias("distinct_values"),
             )
         )
     return landed.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -27,24 +27,40 @@ _WITH_MONEY = (ACCOUNTS, TRANSACTIONS)
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed values that break the source's not-null rules."""
+    """Landed values that break the source's not-null rules.
+
+    The source refuses them, so they were lost on the way. There is a row per landed version and missing
+    column, with the file that brought it.
+    """
     return _per_table(spark, data_dir, constraints.missing_values)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emails shared by several customers, and ids that stand for more than one source row."""
+    """Emails shared by several customers, and ids that stand for more than one source row.
+
+    Either would merge different people or rows downstream. `occurrences` counts the staged customers
+    that hold an email, or the different `created_at` texts of an id.
+    """
     emails = constraints.shared_emails(read_landed(spark, data_dir, CUSTOMERS))
     ids = _per_table(spark, data_dir, lambda landed, _: constraints.reused_ids(landed))
     return ids.unionByName(emails.withColumn("source_table", F.lit(CUSTOMERS.name)))
 
 
 def check_money_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balances and amounts that the source's checks or its two-decimal money type would refuse."""
+    """Balances and amounts that the source's checks or its two-decimal money type would refuse.
+
+    There is a row per landed version and broken `rule`: a negative balance, an amount that isn't
+    positive, a value with over 16 digits, or one with a fraction of a cent.
+    """
     return _per_table(spark, data_dir, constraints.money_out_of_range, _WITH_MONEY)
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts and transactions whose parent never landed, or landed only after them."""
+    """Accounts and transactions whose parent never landed, or landed only after them.
+
+    These are the facts that get no owner, for good or at first. There is a row per staged child, with
+    the times at which it and its parent first landed.
+    """
 
     def check(landed: DataFrame, table: SourceTable) -> DataFrame:
         return constraints.broken_references(landed, read_landed(spark, data_dir, table.parent), table)
@@ -53,22 +69,38 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account and transaction types outside the accepted sets, with their reach."""
+    """Account and transaction types outside the accepted sets, with their reach.
+
+    Reports match these codes exactly, and pass over such rows. There is a row per column and value,
+    with the rows and ids that carry it and when it first and last landed.
+    """
     return _per_table(spark, data_dir, constraints.unaccepted_values, (ACCOUNTS, TRANSACTIONS)).drop("source_table")
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed text that is longer than the source's columns allow."""
+    """Landed text that is longer than the source's columns allow.
+
+    It would be cut off or refused by any system that trusts those limits. There is a row per landed
+    version and column; lengths count code points.
+    """
     return _per_table(spark, data_dir, constraints.overlong_texts)
 
 
 def check_transfer_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers without a receiver or to the sender, and other transactions that name a receiver."""
+    """Transfers without a receiver or to the sender, and other transactions that name a receiver.
+
+    The source doesn't enforce this rule, but ledgers rely on it. There is a row per staged transaction
+    that breaks it, whatever its status.
+    """
     return constraints.broken_transfers(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store accounts and transactions with the source's defaults filled in, and list the result."""
+    """Store accounts and transactions with the source's defaults filled in, and list the result.
+
+    A missing balance becomes 0, a currency USD and a status COMPLETED. There is a row per staged id,
+    and `defaults_used` counts the values that were filled in it.
+    """
 
     def fill(landed: DataFrame, table: SourceTable) -> DataFrame:
         filled = enforcement.fill_defaults(current_rows(landed, table), table)
@@ -79,7 +111,12 @@ def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed tables without the deleted rows and their descendants, and list what went."""
+    """Store the landed tables without the deleted rows and their descendants, and list what went.
+
+    Deleting a customer at the source takes their accounts and those accounts' transactions along, but
+    no delete ever lands. There is a row per removed id: the highest deleted level as its `cause`, and
+    how many versions it had.
+    """
     gone = enforcement.cascade(messages.changes(read_feed(spark, data_dir)), read_all_landed(spark, data_dir))
 
     def purge(landed: DataFrame, table: SourceTable) -> DataFrame:
@@ -94,7 +131,11 @@ def cascade_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the transactions that meet every constraint, quarantine the rest, and list both."""
+    """Load the transactions that meet every constraint, quarantine the rest, and list both.
+
+    There is a row per staged transaction. `broken_rules` names every rule that it breaks, not only the
+    first, and the counts per rule are logged.
+    """
     checked = enforcement.validate_transactions(
         read_landed(spark, data_dir, TRANSACTIONS), read_current(spark, data_dir, ACCOUNTS)
     )
@@ -112,42 +153,92 @@ def validated_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that row images carry, and when each appeared."""
+    """The fields and JSON types that row images carry, and when each appeared.
+
+    A new or retyped column at the source shows here before it breaks a model. `share` is the part of a
+    table's images that have the field with that type, and `declared` says if staging knows it.
+    """
     return feed_audits.schema_drift(messages.images(read_feed(spark, data_dir)))
 
 
 def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that never arrived."""
-    return feed_audits.offset_gaps(read_feed(spark, data_dir))
+    """The ranges of offsets that never arrived.
+
+    Offsets are consecutive within a topic's partition, so each gap is lost messages. It comes with the
+    broker times of the messages on either side.
+    """
+    return feed_audits.offset_gaps(read_feed(spark, data_dir, spread=False))
 
 
 def feed_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserts, updates, deletes, resent and out-of-order changes per table and day."""
+    """Inserts, updates, deletes, resent and out-of-order changes per table and day.
+
+    It shows how far the feed is from exactly once and in order. A change is `resent` if an earlier one
+    of its row had the same lsn, and `stale` if one had a greater.
+    """
     return feed_audits.replay_audit(messages.changes(read_feed(spark, data_dir)))
 
 
+def feed_landing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that landing leaves out of date, and why.
+
+    Landing drops deletes and bare envelopes, and keeps images in the order of their arrival rather than
+    of the database's log. These are the ids to repair or to read from the source again.
+    """
+    return feed_audits.landing_losses(messages.changes(read_feed(spark, data_dir)))
+
+
 def approx_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly percentiles of the delay between a database commit and its arrival at the broker."""
+    """Hourly percentiles of the delay between a database commit and its arrival at the broker.
+
+    A stalled connector shows here first. Per table and hour, the count and the greatest lag in seconds
+    are exact, and the percentiles come from a sketch.
+    """
     return feed_audits.hourly_lag(messages.changes(read_feed(spark, data_dir)))
 
 
 def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and day: how much was landed, in how many files, and the longest silence."""
+    """Per table and day: how much was landed, in how many files, and the longest silence.
+
+    Days on which nothing landed have a row too, since they are what an operator looks for.
+    `short_files` were closed before they were full, and `longest_wait` is in seconds.
+    """
     return landing_audits.freshness(read_all_landed(spark, data_dir))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their own time transactions first land.
+
+    Use it to choose the look-back of a fact load: `share_landed` is the part of all transactions that
+    is at most `days_late` calendar days late.
+    """
+    return landing_audits.lateness(read_landed(spark, data_dir, TRANSACTIONS))
+
+
 def staging_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids for which ordering by creation time picks an old version, or can't tell versions apart."""
+    """Ids for which ordering by creation time picks an old version, or can't tell versions apart.
+
+    Staging ranks by `created_at`, which updates rarely change. `tied_contents` counts the different
+    versions that tie with the staged one, and `outdated` says that the last to arrive wasn't staged.
+    """
     return _per_table(spark, data_dir, landing_audits.order_audit)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, text lengths and estimated distinct values of every landed column."""
+    """Nulls, text lengths and estimated distinct values of every landed column.
+
+    A first look at unfamiliar or suspect data, in one pass per table. Every landed row counts, and only
+    `distinct_values` is approximate.
+    """
     return _per_table(spark, data_dir, landing_audits.column_profile)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that dominate the change volume as payer, as payee or by their own changes."""
+    """The accounts that dominate the change volume as payer, as payee or by their own changes.
+
+    These are the keys that skew joins and partitions. Every account with 0.2% of a role's rows is
+    listed and none with under 0.1%, from a sketch of fixed size.
+    """
     transactions, accounts = (read_landed(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNTS))
     return stack_named(
         "role",
@@ -160,7 +251,11 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows that disagree with the database extract: lost inserts, updates and deletes."""
+    """The staged rows that disagree with the database extract: lost inserts, updates and deletes.
+
+    There is a row per id that is `missing` from staging, `extra` in it or `different`; for the last,
+    `differing_columns` names the columns.
+    """
 
     def compare(landed: DataFrame, table: SourceTable) -> DataFrame:
         return reconcile.row_differences(landed, read_extract(spark, data_dir, table), table)
@@ -168,14 +263,35 @@ def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table(spark, data_dir, compare)
 
 
+def reconcile_by_checksum(spark: SparkSession, data_dir: str, range_bits: int = 6) -> DataFrame:
+    """Which ranges of ids differ between the staged tables and the database extract.
+
+    It is the cheap first pass of a reconciliation: only the ranges that don't agree need to be compared
+    row by row or extracted again. Widen them with `range_bits` where differences are rare.
+    """
+
+    def compare(landed: DataFrame, table: SourceTable) -> DataFrame:
+        return reconcile.range_checksums(landed, read_extract(spark, data_dir, table), table, range_bits)
+
+    return _per_table(spark, data_dir, compare)
+
+
 def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily control totals of staged transactions against the database, exact to the cent."""
+    """Daily control totals of staged transactions against the database, exact to the cent.
+
+    There is a row per day and type on either side, with both counts and sums. Rows without a time or a
+    type form groups of their own, so that none is left out of the totals.
+    """
     staged = read_current(spark, data_dir, TRANSACTIONS)
     return reconcile.daily_totals(staged, read_extract(spark, data_dir, TRANSACTIONS))
 
 
 def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each account's change in balance is explained by its completed transactions."""
+    """Whether each account's change in balance is explained by its completed transactions.
+
+    `unexplained` is the last landed balance minus the first and minus the account's ledger entries.
+    Anything but 0 points to a lost transaction or a lost update.
+    """
     posted = entries(read_current(spark, data_dir, TRANSACTIONS))
     return reconcile.unexplained_balances(read_landed(spark, data_dir, ACCOUNTS), posted)
 

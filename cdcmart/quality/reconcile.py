@@ -13,19 +13,25 @@ from cdcmart.schema import SourceTable
 from cdcmart.warehouse.staging import latest_images
 
 
+def _comparable(landed: DataFrame, extract: DataFrame, table: SourceTable) -> dict[str, DataFrame]:
+    """The `source` and the `staged` rows with the same columns and types."""
+    staged = latest_images(landed.where(F.col("id").isNotNull()), table)
+    source = extract.withColumn(table.money, F.col(table.money).cast("double")) if table.money else extract
+    sides = {"source": source, "staged": staged.withColumn("created_at", parse_time("created_at"))}
+    return {side: rows.select(*table.columns) for side, rows in sides.items()}
+
+
 def row_differences(landed: DataFrame, extract: DataFrame, table: SourceTable) -> DataFrame:
     """The ids that are `missing` from staging, `extra` in it, or `different`, with the columns."""
-    values = F.struct(*(F.col(c).cast("double").alias(c) if c == table.money else c for c in table.value_columns))
-    staged = (
-        latest_images(landed.where(F.col("id").isNotNull()), table)
-        .withColumn("created_at", parse_time("created_at"))
-        .select("id", values.alias("staged"))
+    source, staged = (
+        rows.select("id", F.struct(*table.value_columns).alias(side))
+        for side, rows in _comparable(landed, extract, table).items()
     )
     ours, theirs = F.col("staged"), F.col("source")
     problem = first_match({"missing": ours.isNull(), "extra": theirs.isNull(), "different": ours != theirs})
     differing = all_matches({name: ~ours[name].eqNullSafe(theirs[name]) for name in table.value_columns})
     return (
-        staged.join(extract.select("id", values.alias("source")), "id", "full")
+        staged.join(source, "id", "full")
         .where(~ours.eqNullSafe(theirs))
         .select(
             F.col("id").alias("row_id"),
@@ -35,6 +41,24 @@ def row_differences(landed: DataFrame, extract: DataFrame, table: SourceTable) -
     )
 
 
+def range_checksums(landed: DataFrame, extract: DataFrame, table: SourceTable, range_bits: int) -> DataFrame:
+    """Per run of `2 ** range_bits` ids: the rows on both sides, and whether their checksums agree.
+
+    The extract is reduced to a row per range before it is shuffled, and rows are never joined.
+    """
+    sides, side, mask = _comparable(landed, extract, table), F.col("side"), 2**range_bits - 1
+    # The hash skips nulls, so it has to be told where they are.
+    row_hash = F.xxhash64(*table.columns, *(F.col(name).isNull() for name in table.value_columns))
+    return (
+        stack_named("side", sides)
+        .groupBy(F.col("id").bitwiseAND(~mask).alias("first_id"), F.col("id").bitwiseOR(mask).alias("last_id"))
+        .agg(
+            *(F.count_if(side == name).alias(f"{name}_rows") for name in sides),
+            (F.bit_xor(row_hash) == 0).alias("agrees"),
+        )
+    )
+
+
 def daily_totals(transactions: DataFrame, extract: DataFrame) -> DataFrame:
     """Row counts and exact sums per day and type on both sides, and whether they agree."""
     sides = {"source": extract.withColumnRenamed("created_at", "transaction_time"), "staged": transactions}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cdcmart.functions.money import as_double, or_zero, total
 from cdcmart.functions.times import day_of, month_of, week_of
 from cdcmart.operators.joins import lookup
+from cdcmart.operators.latest import stack
 from cdcmart.reports.ledger import settled
 from cdcmart.schema import COMPLETED, DEPOSIT, TRANSFER, WITHDRAWAL
 from cdcmart.storage.scratch import checkpointed
@@ -32,14 +33,17 @@ def daily_summary(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         total("amount", completed).alias("completed_amount"),
     )
     group = ["txn_date", "account_type", "txn_type"]
+    # Spark's rollup of no rows is empty, but the grand total is wanted even then.
+    nothing = transactions.sparkSession.sql("SELECT 0 AS txn_count, 0 AS completed_count")
     return (
-        per_account.join(accounts.select("account_id", "account_type"), "account_id", "left")
+        stack([per_account.join(accounts.select("account_id", "account_type"), "account_id", "left"), nothing])
         .rollup(*group)
         .agg(
             (len(group) - F.bit_count(F.grouping_id())).alias("level"),
             *(F.sum(name).alias(name) for name in ("txn_count", "completed_count", "completed_amount")),
             F.count_distinct("account_id").alias("account_count"),
         )
+        .where("txn_count > 0 OR level = 0")
         .select("level", *group, "txn_count", "completed_count", as_double("completed_amount"), "account_count")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.sketches import distinct_sketch, quantile_columns, quantiles
+from cdcmart.functions.sketches import distinct_sketch, merged_estimate, quantile_columns, quantiles
 from cdcmart.functions.times import day_of, month_of, parse_time, week_of
 
 
@@ -26,10 +26,7 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
         sketches.where(F.col("day").isNotNull())
         .select("row_count", "accounts", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("active_accounts"),
-        )
+        .agg(F.sum("row_count").alias("row_count"), merged_estimate("accounts").alias("active_accounts"))
     )
 
 

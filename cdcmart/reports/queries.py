@@ -15,72 +15,133 @@ from cdcmart.warehouse.staging import read_current
 
 
 def account_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed transactions as signed entries, with a running total per account."""
+    """Completed transactions as signed entries, with a running total per account.
+
+    A deposit adds and a withdrawal subtracts. A transfer has two legs, which subtract from the sender
+    and add to the receiver. Entries are numbered in time order, and totals are exact to the cent.
+    """
     return ledger.running_ledger(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def daily_balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deposits held at the end of each day, by account type and currency."""
+    """The deposits held at the end of each day, by account type and currency.
+
+    An account counts on every day from its first landing, with its last known state. `funded_accounts`
+    are those with a positive balance.
+    """
     return balances.daily_totals(read_landed(spark, data_dir, ACCOUNTS))
 
 
 def monthly_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A statement per account and month: money in and out, closing and average daily balance."""
+    """A statement per account and month: money in and out, closing and average daily balance.
+
+    Balances come from the account's landed versions, carried forward over quiet days, and movements
+    from the ledger entries of its completed transactions.
+    """
     transactions = read_current(spark, data_dir, TRANSACTIONS)
     return balances.monthly_statements(read_landed(spark, data_dir, ACCOUNTS), transactions)
 
 
 def daily_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of counts and sums by day, account type and transaction type."""
+    """The stored table of counts and sums by day, account type and transaction type.
+
+    Dashboards read their subtotals from it, since distinct accounts can't be added up. `level` is how
+    many of the three columns a row is grouped by, and tells a subtotal from a null value.
+    """
     summary = activity.daily_summary(*_transactions_and_accounts(spark, data_dir))
     return new_table(spark, "daily-summary").replace(summary).read()
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table with one wide row per customer."""
+    """The stored table with one wide row per customer.
+
+    It is what a service desk looks up: accounts and their total balance, completed transactions and
+    their sums by type, the last activity and the busiest account.
+    """
     overview = activity.overview(*(read_current(spark, data_dir, table) for table in TABLES))
     return new_table(spark, "customer-overview").replace(overview).read()
 
 
 def top_customers_by_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The customers who moved the most money, per month and transaction type."""
+    """The customers who moved the most money, per month and transaction type.
+
+    Only completed transactions count. Ties go to the lower id, and `share` is a customer's part of what
+    all customers moved in that month and type.
+    """
     return activity.top_customers(*_transactions_and_accounts(spark, data_dir), places)
 
 
 def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly share of customers who transact, by the month they signed up."""
+    """The weekly share of customers who transact, by the month they signed up.
+
+    It shows whether customers stay active as they age. `returning_customers` also completed a
+    transaction in the week before.
+    """
     return activity.cohort_activity(*(read_current(spark, data_dir, table) for table in TABLES))
 
 
 def customer_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gross and net money transferred between each pair of customers."""
+    """The gross and net money transferred between each pair of customers.
+
+    Completed transfers count if both accounts have owners and these differ. A pair has one row, with
+    the lower id as `customer_a`.
+    """
     return activity.transfer_flows(*_transactions_and_accounts(spark, data_dir))
 
 
 def customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change to a customer's name or email, column by column."""
+    """Every change to a customer's name or email, column by column.
+
+    Unlike the daily history, this audit trail has every landed version. `is_revert` marks a return to a
+    value that the column had before.
+    """
     changes = trails.field_changes(read_landed(spark, data_dir, CUSTOMERS), TRACKED[CUSTOMERS])
     return changes.withColumnRenamed("id", CUSTOMERS.key)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How transactions move between statuses, and how long each move takes to land."""
+    """How transactions move between statuses, and how long each move takes to land.
+
+    There is a row per pair of statuses, with the exact median and the greatest wait in seconds. A null
+    `from_status` stands for the status with which a transaction first landed.
+    """
     return trails.status_moves(read_landed(spark, data_dir, TRANSACTIONS))
 
 
+def transaction_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per transaction with the times at which it became pending, completed, failed or reversed.
+
+    The fact table keeps one status per transaction. This keeps the milestones, as landing times, for
+    measuring how long settlement takes and finding what never settled.
+    """
+    return trails.lifecycles(read_landed(spark, data_dir, TRANSACTIONS))
+
+
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly active accounts, estimated from stored daily sketches."""
+    """Daily, weekly and monthly active accounts, estimated from stored daily sketches.
+
+    Distinct counts can't be added up, but sketches can be merged, so longer periods need no second
+    scan. `row_count` is exact, and the estimate is typically off by under 1%.
+    """
     sketches = estimates.daily_account_sketches(read_landed(spark, data_dir, TRANSACTIONS))
     return estimates.active_accounts(new_table(spark, "account-sketches").replace(sketches).read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme transaction amounts per week and type."""
+    """Typical and extreme transaction amounts per week and type.
+
+    They are the basis for limits and alert thresholds. Count, minimum and maximum are exact, and the
+    percentiles come from a sketch.
+    """
     return estimates.amount_quantiles(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0, one_in: int = 100) -> DataFrame:
-    """A repeatable sample of every type and status, with the number of rows that each stands for."""
+    """A repeatable sample of every type and status, with the number of rows that each stands for.
+
+    Auditors need the rare combinations too, so each gives one in `one_in` of its transactions, rounded
+    up. The same `seed` draws the same ones, however the data is ordered or split.
+    """
     columns = ["transaction_id", "txn_type", "status", "amount"]
     transactions = read_current(spark, data_dir, TRANSACTIONS).select(*columns)
     drawn = stratified_sample(transactions, ["txn_type", "status"], "transaction_id", one_in, seed)

@@ -11,6 +11,7 @@ from cdcmart.functions.times import seconds_between
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.median import exact_median
 from cdcmart.operators.ordered import nearest, scan
+from cdcmart.schema import COMPLETED, FAILED, PENDING, REVERSED
 
 
 def field_changes(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,6 +44,25 @@ def field_changes(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def lifecycles(landed: DataFrame) -> DataFrame:
+    """A row per transaction with the time at which each status first landed, and its last status.
+
+    `seconds_pending` runs from the first pending image to the first completed or failed one.
+    """
+    status = F.col("status")
+    milestones = [
+        F.min(F.when(status == name, F.col("landed_at"))).alias(f"{name.lower()}_at")
+        for name in (PENDING, COMPLETED, FAILED, REVERSED)
+    ]
+    last_status = F.max_by(status, F.when(status.isNotNull(), F.col("change_pos")))
+    return (
+        landed.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("transaction_id"))
+        .agg(F.min("landed_at").alias("first_landed"), *milestones, last_status.alias("last_status"))
+        .withColumn("seconds_pending", seconds_between("pending_at", F.least("completed_at", "failed_at")))
+    )
+
+
 def status_moves(landed: DataFrame) -> DataFrame:
     """How often transactions move from one status to another, and how long the move takes to land."""
     versions = landed.select("id", "change_pos", "landed_at", F.col("status").alias("to_status")).dropna().distinct()

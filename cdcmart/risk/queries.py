@@ -14,46 +14,82 @@ from cdcmart.warehouse.staging import read_current
 
 
 def duplicate_payment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments booked twice within a minute under different ids."""
+    """Payments booked twice within a minute under different ids.
+
+    A retried request makes a second row, which no deduplication by key can see. A suspect has the
+    account, type, amount and receiver of the transaction just before it, `previous_id`.
+    """
     return payments.duplicate_suspects(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every transaction, its account's activity over the trailing hour and day."""
+    """For every transaction, its account's activity over the trailing hour and day.
+
+    These counts and amounts are the usual inputs of fraud rules. A window ends at the transaction's own
+    time and includes it.
+    """
     return payments.velocity(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers that came back from the receiver within two days, nearly in full."""
+    """Transfers that came back from the receiver within two days, nearly in full.
+
+    Money sent there and back inflates turnover or hides where it came from. Each such transfer is
+    listed with its earliest return of 90% to 100% of the amount.
+    """
     return payments.round_trips(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Accounts that have seen no completed activity for thirty days."""
+    """Accounts that have seen no completed activity for thirty days.
+
+    Receiving a transfer counts as activity, and an account that never had any is idle since it was
+    opened.
+    """
     accounts, transactions = (read_current(spark, data_dir, table) for table in (ACCOUNTS, TRANSACTIONS))
     return payments.dormant(accounts, transactions, as_of)
 
 
 def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of accounts that are connected by transfers."""
+    """The groups of accounts that are connected by transfers.
+
+    An investigation of one account need never look outside its group. There is a row per account in a
+    completed transfer; the group is named after its least account.
+    """
     return networks.components(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def transfer_account_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts scored by how much of the transferred money flows through them."""
+    """Accounts scored by how much of the transferred money flows through them.
+
+    The score is PageRank after 20 steps, with completed transfers weighted by amount, and sums to 1. It
+    finds collecting accounts that plain totals miss.
+    """
     return networks.account_rank(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def transfer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circles of accounts that mostly pay one another."""
+    """Circles of accounts that mostly pay one another.
+
+    Nearly all accounts are connected somehow, so ten steps of label propagation look for the dense
+    parts. `inside_share` is the part of an account's transfers that stays in its circle.
+    """
     return networks.communities(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def trace_reversed_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that money from reversed transfers could have reached, onward in time."""
+    """The accounts that money from reversed transfers could have reached, onward in time.
+
+    A trail starts at the receiver of a reversed transfer and follows completed ones, each later than
+    the last, for any length. An account comes with its earliest arrival and its fewest hops.
+    """
     return networks.reversed_funds(read_current(spark, data_dir, TRANSACTIONS))
 
 
 def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids grouped into people by the emails that they have shared."""
+    """Customer ids grouped into people by the emails that they have shared.
+
+    One person may have signed up several times. Any email that two ids ever had links them, links
+    chain, and `person_id` is the least id of a group.
+    """
     return networks.people(read_landed(spark, data_dir, CUSTOMERS))

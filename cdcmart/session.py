@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""A Spark session with the settings the jobs are tuned for. They give the same results in any other."""
 
 from __future__ import annotations
 
@@ -7,10 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Runs and batches repeat the same plans, whose generated code overflows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few months of daily folders are listed sooner than a listing job is scheduled.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

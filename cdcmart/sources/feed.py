@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +16,25 @@ from cdcmart.storage.scratch import workspace
 
 
 def kafka_feed(
-    spark: SparkSession, servers: str, topic_prefix: str = TOPIC_PREFIX, batch_messages: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topic_prefix: str = TOPIC_PREFIX,
+    batch_messages: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to the captured tables' topics from their start. Needs Spark's Kafka connector."""
-    reader = spark.readStream.format("kafka").options(
-        subscribe=",".join(f"{topic_prefix}.{table.name}" for table in TABLES),
-        startingOffsets="earliest",
-        **{"kafka.bootstrap.servers": servers},
-    )
-    if batch_messages:
-        reader = reader.option("maxOffsetsPerTrigger", batch_messages)
-    return from_kafka_records(reader.load())
+    """Subscribe to the captured tables' topics from their start. Needs Spark's Kafka connector.
+
+    A busy partition is read by several tasks. `options` go to the connector, for example credentials.
+    """
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": ",".join(f"{topic_prefix}.{table.name}" for table in TABLES),
+        "startingOffsets": "earliest",
+        "minPartitions": spark.sparkContext.defaultParallelism,
+        **({"maxOffsetsPerTrigger": batch_messages} if batch_messages else {}),
+        **(options or {}),
+    }
+    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -50,12 +58,15 @@ def folder_feed(spark: SparkSession, folder: str, batch_files: int | None = None
 
 
 class Replay:
-    """Plays recorded messages back as a stream, in waves that are cut at the given broker times."""
+    """Plays recorded messages back as a stream, in waves that are cut at the given broker times.
+
+    This backfills a streaming job from an archive, whose files need not be in the broker's order.
+    """
 
     def __init__(self, messages: DataFrame, cuts: Sequence[datetime]) -> None:
-        self._spark = messages.sparkSession
-        self._root = workspace(self._spark, "replay")
-        self._files = Files(self._spark, self._root)
+        self._messages = messages
+        self._root = workspace(messages.sparkSession, "replay")
+        self._files = Files(messages.sparkSession, self._root)
         self._wave_count = len(cuts) + 1
         wave = sum(((F.col("broker_time") >= at(cut)).cast("int") for cut in cuts), F.lit(0))
         messages.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{self._root}/held")
@@ -63,22 +74,25 @@ class Replay:
 
     @classmethod
     def in_even_waves(cls, messages: DataFrame, waves: int = 3) -> Replay:
-        """Cut the time that the messages span into equal parts."""
-        first, last = messages.agg(F.min("broker_time"), F.max("broker_time")).first()
-        return cls(messages, [first + (last - first) * n / waves for n in range(1, waves)] if first else [])
+        """Cut the messages into waves of about equal size."""
+        shares = [n / waves for n in range(1, waves + 1)]
+        ends = messages.agg(F.percentile_approx("broker_time", shares, 100)).first()[0] or []
+        return cls(messages, ends[:-1])
 
     def stream(self) -> DataFrame:
-        return folder_feed(self._spark, f"{self._root}/delivered")
+        return folder_feed(self._messages.sparkSession, f"{self._root}/delivered")
 
     def waves(self) -> Iterator[int]:
-        """Deliver the next wave each time the iterator is advanced."""
+        """Deliver the next wave, even an empty one, each time the iterator is advanced."""
         for wave in range(self._wave_count):
             held = f"{self._root}/held/wave={wave}"
-            if self._files.exists(held):
-                self._files.publish(held, f"{self._root}/delivered/{wave}")
+            if not self._files.exists(held):
+                self._messages.limit(0).write.parquet(held)
+            self._files.publish(held, f"{self._root}/delivered/{wave}")
             yield wave
 
     def play(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
         """After each wave, start a job afresh from its stored progress and let it catch up."""
+        stream = self.stream()
         for _ in self.waves():
-            start(self.stream()).awaitTermination()
+            start(stream).awaitTermination()

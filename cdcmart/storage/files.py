@@ -29,6 +29,13 @@ class Files:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self, path: str, up_to: int) -> int:
+        """The bytes in a file or folder. Listing stops once they reach `up_to`."""
+        found, size = self._system.listFiles(self._path(path), True), 0
+        while size < up_to and found.hasNext():
+            size += found.next().getLen()
+        return size
+
     @contextmanager
     def draft_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder to write in. Whatever isn't published from it is removed with it."""

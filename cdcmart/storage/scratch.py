@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cdcmart.storage.files import Files
 from cdcmart.storage.table import Partitioning, Table
 
 
@@ -56,12 +57,27 @@ def written_with(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
     estimate is squared on every turn, until computing it takes longer than the job.
     """
     observation = Observation()
-    path = workspace(rows.sparkSession, "step")
-    rows.observe(observation, metric.alias("value")).write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = _write(rows.observe(observation, metric.alias("value")), workspace(rows.sparkSession, "step"))
     return stored, _observed(observation, stored, metric)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in Parquet files of their own for the length of a `with` block.
+
+    Every use then sees the same rows and reads only the columns it needs. Spark knows their true
+    size, so it broadcasts them in a join if they are under its threshold, and shuffles them if not.
+    """
+    parent = f"{shared_folder(rows.sparkSession)}/cdcmart"
+    with Files(rows.sparkSession, parent).draft_folder(parent) as path:
+        yield _write(rows, path)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _observed(observation: Observation, stored: DataFrame, metric: Column) -> Any:
     # Spark drops the observation along with a plan that turns out to be empty.
     found = observation.get

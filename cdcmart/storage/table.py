@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from cdcmart.storage.files import Files
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Every version whose number is a multiple of this compacts the appends since the last such version.
+COMPACT_EVERY = 64
+
 # Where a writer stands in its input: a batch number, or a run time as ISO text.
 Progress = int | str
 
@@ -36,18 +40,29 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A date, integer or boolean column, computed by an SQL expression, that names the folders."""
+    """A date, integer or boolean column, computed by an SQL expression, that names the folders.
+
+    Rows are shuffled by it before they are written, so that there are few files. Turn `gather` off
+    where a write has so few partitions that each task may as well write a file to each.
+    """
 
     column: str
     expression: str
+    gather: bool = True
+
+    @classmethod
+    def by_flag(cls, column: str, condition: str | None = None) -> Partitioning:
+        return cls(column, condition or column, gather=False)
 
     @classmethod
-    def by(cls, column: str) -> Partitioning:
-        return cls(column, column)
+    def by_day(cls, time: str, column: str = "day", gather: bool = True) -> Partitioning:
+        return cls(column, f"CAST({time} AS DATE)", gather)
 
     @classmethod
-    def by_day(cls, time: str, column: str = "day") -> Partitioning:
-        return cls(column, f"CAST({time} AS DATE)")
+    def by_period(cls, time: str, length: timedelta) -> Partitioning:
+        """Consecutive numbers for periods of equal length, of which a stream's batch spans few."""
+        seconds = f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)"
+        return cls("period", f"floor({seconds} / {int(length.total_seconds())})", gather=False)
 
     @classmethod
     def by_id_range(cls, key: str, bits: int = 22, ranges: int = 1024) -> Partitioning:
@@ -73,8 +88,13 @@ class Table:
         self._files = Files(spark, path)
         self._known: _Version | None = None
 
+    @property
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return self._current().number
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version > 0
 
     @property
     def progress(self) -> Progress | None:
@@ -86,36 +106,47 @@ class Table:
         stored = self.progress
         return progress is not None and stored is not None and progress <= stored
 
-    def folders(self) -> list[str]:
-        """The folders under `data` that hold the table's rows. Only past versions use the others."""
-        return list(self._current().folders)
+    def folders(self, after: int = 0) -> list[str]:
+        """The folders under `data` that hold the table's rows, or those written `after` a version."""
+        earlier = set(self._load(self._version_file(after)).folders) if after else set()
+        return [folder for folder in self._current().folders if folder not in earlier]
 
-    def partitions(self) -> list[str]:
-        """The sorted partition values that have rows, as text."""
-        return sorted({_partition_of(folder) for folder in self._current().folders})
+    def partitions(self, after: int = 0) -> list[str]:
+        """The sorted partition values, as text, that have rows, or rows written `after` a version."""
+        return sorted({_partition_of(folder) for folder in self.folders(after)})
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong. Only their names reach this process."""
         value = F.expr(self.partitioning.expression).cast("string")
         return {row[0] or NULL_PARTITION for row in rows.select(value).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, of all or some partitions. Later writes don't change the result."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(version.schema)
+    def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
+        """The rows as of now: all, those of some partitions, or those written `after` a version.
+
+        Later writes don't change the result.
+        """
         data = f"{self.path}/data"
         paths = [
             f"{data}/{folder}"
-            for folder in version.folders
+            for folder in self.folders(after)
             if partitions is None or _partition_of(folder) in partitions
         ]
+        if (stored_schema := self._current().schema) is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        schema = StructType.fromJson(stored_schema)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
         return self.spark.read.schema(schema).option("basePath", data).parquet(*paths).select(*schema.names)
 
+    def stacked_with(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, if there are any yet, followed by `rows`."""
+        return self.read(partitions).unionByName(rows, allowMissingColumns=True) if self.exists() else rows
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
+        """Add rows. Now and then the recent appends are rewritten as one, to keep the files few."""
+        if not self.has_applied(progress) and (self.version + 1) % COMPACT_EVERY == 0:
+            settled = self.version + 1 - COMPACT_EVERY
+            self._commit(self.read(after=settled), self.folders(after=settled), None)
         return self.write(rows, replacing=(), progress=progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> Table:
@@ -123,7 +154,7 @@ class Table:
 
     def rebuild(self, rows: DataFrame, progress: Progress | None) -> Table:
         """Replace all rows and set the progress, even to an earlier point."""
-        return self._commit(rows, self.partitions(), progress)
+        return self._commit(rows, self.folders(), progress)
 
     def write(self, rows: DataFrame, replacing: Collection[str], progress: Progress | None = None) -> Table:
         """In one step, drop the stored rows of the partitions in `replacing` and add `rows`.
@@ -131,11 +162,13 @@ class Table:
         The table takes the schema of `rows`; columns that older folders lack read as null there.
         A write whose `progress` has been applied already is skipped.
         """
-        return self if self.has_applied(progress) else self._commit(rows, replacing, progress)
+        if self.has_applied(progress):
+            return self
+        return self._commit(rows, [f for f in self.folders() if _partition_of(f) in replacing], progress)
 
-    def _commit(self, rows: DataFrame, replacing: Collection[str], progress: Progress | None) -> Table:
+    def _commit(self, rows: DataFrame, dropped: Collection[str], progress: Progress | None) -> Table:
         before = self._current()
-        kept = [folder for folder in before.folders if _partition_of(folder) not in replacing]
+        kept = sorted(set(before.folders).difference(dropped))
         if self.partitioning:
             rows = rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
         after = _Version(
@@ -155,9 +188,11 @@ class Table:
         if not self.partitioning:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
         column = self.partitioning.column
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        if self.partitioning.gather:
+            # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", column)
+        rows.write.partitionBy(column).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names(path)]
 
     def _version_file(self, number: int) -> str:

@@ -6,20 +6,16 @@ so the latest hours and sessions are always there, and a late transaction amends
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import cached_property, partial
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import as_double, total
-from cdcmart.functions.times import HOUR, day_of, floor_time
-from cdcmart.operators.latest import stack
-from cdcmart.operators.merge import merge_in_place
-from cdcmart.parallel import together
-from cdcmart.storage.table import Partitioning, Table
+from cdcmart.functions.money import as_double, to_cents, total
+from cdcmart.functions.times import DAY, HOUR, floor_time
+from cdcmart.storage.table import Partitioning
 from cdcmart.streaming.dedupe import new_transactions
-from cdcmart.streaming.job import StreamJob
+from cdcmart.streaming.job import Batch, StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -27,60 +23,52 @@ SESSION_GAP = timedelta(minutes=30)
 class HourlyTotals(StreamJob):
     """Counts and sums per hour and transaction type. Inserts with an unusable time are set aside."""
 
-    @cached_property
-    def totals(self) -> Table:
-        return self.table("totals")
-
-    @cached_property
-    def set_aside(self) -> Table:
-        return self.table("set_aside")
+    def __init__(self, spark: SparkSession, home: str) -> None:
+        super().__init__(spark, home, Partitioning.by_flag("counted", "set_aside IS NULL"))
+        self.totals = self.table("totals")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return new_transactions(feed)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: Batch) -> None:
         hour = floor_time("time", HOUR)
-        additions = (
-            batch.where("set_aside IS NULL")
-            .groupBy(hour.alias("hour_start"), "txn_type")
-            .agg(
-                F.count("*").alias("txn_count"),
-                total("amount").alias("total_amount"),
-                F.count_if(F.col("broker_time") >= hour + F.lit(HOUR)).alias("delayed_count"),
-            )
-        )
-        unusable = batch.where("set_aside IS NOT NULL").hint("rebalance")
-        together(
-            self.spark,
-            [
-                partial(merge_in_place, self.totals, additions, _add_totals, batch_id),
-                partial(self.set_aside.append, unusable, batch_id),
-            ],
-        )
+        measures = {
+            "txn_count": F.lit(1),
+            "total_amount": to_cents("amount"),
+            "delayed_count": (F.col("broker_time") >= hour + F.lit(HOUR)).cast("int"),
+        }
+        additions = batch.rows.where("counted").withColumns({"hour_start": hour, **measures})
+        sums = [F.sum(name).alias(name) for name in measures]
+        totals = self.totals.stacked_with(additions).groupBy("hour_start", "txn_type").agg(*sums)
+        self.totals.replace(totals, batch.number)
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("total_amount", as_double("total_amount"))
 
-
-def _add_totals(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("txn_count", "total_amount", "delayed_count")]
-    return stack([stored, additions]).groupBy("hour_start", "txn_type").agg(*sums)
+    def set_aside(self) -> DataFrame:
+        """The inserts that no hour counts, with the reason in `set_aside`."""
+        return self.journal.read(["false"]).drop("counted")
 
 
 class AccountSessions(StreamJob):
-    """Each account's bursts of transactions, split wherever it is silent for more than `SESSION_GAP`."""
+    """Each account's bursts of transactions, split wherever it is silent for more than `SESSION_GAP`.
+
+    Sessions are stored by the day on which they end. A batch rewrites only those that end on the
+    day before its earliest transaction or later.
+    """
 
-    @cached_property
-    def sessions(self) -> Table:
-        return self.table("sessions", Partitioning.by_day("session_end"))
+    def __init__(self, spark: SparkSession, home: str) -> None:
+        super().__init__(spark, home, Partitioning.by_day("time", gather=False))
+        self.sessions = self.table("sessions", Partitioning.by_day("session_end", gather=False))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return new_transactions(feed).where("set_aside IS NULL AND account_id IS NOT NULL")
+        usable = new_transactions(feed).where("set_aside IS NULL AND account_id IS NOT NULL")
+        return usable.select("account_id", "time", "amount")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: Batch) -> None:
         # A slot as long as the gap cannot hold two sessions, so the busiest account has few pieces.
         pieces = (
-            batch.groupBy("account_id", floor_time("time", SESSION_GAP).alias("slot"))
+            batch.rows.groupBy("account_id", floor_time("time", SESSION_GAP).alias("slot"))
             .agg(
                 F.min("time").alias("session_start"),
                 F.max("time").alias("session_end"),
@@ -89,11 +77,9 @@ class AccountSessions(StreamJob):
             )
             .drop("slot")
         )
-        first_day = batch.agg(day_of(F.min("time") - F.lit(SESSION_GAP))).first()[0]
-        in_reach = [day for day in self.sessions.partitions() if first_day and day >= str(first_day)]
-        if in_reach:
-            pieces = stack([pieces, self.sessions.read(in_reach)])
-        self.sessions.write(join_sessions(pieces), in_reach, batch_id)
+        first_day = min(map(date.fromisoformat, batch.partitions), default=date.max)
+        in_reach = [day for day in self.sessions.partitions() if date.fromisoformat(day) >= first_day - DAY]
+        self.sessions.write(join_sessions(self.sessions.stacked_with(pieces, in_reach)), in_reach, batch.number)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("day").withColumn("total_amount", as_double("total_amount"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.money import as_double, total
@@ -13,13 +14,14 @@ from cdcmart.ingest.messages import typed_changes
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import first_per_key, stack
 from cdcmart.operators.ordered import as_of_join
+from cdcmart.parallel import together
 from cdcmart.schema import ACCOUNTS, COMPLETED, FEED_ORDER, PENDING, TRANSACTIONS, TRANSFER, WITHDRAWAL
-from cdcmart.storage.table import Table
+from cdcmart.storage.table import Partitioning
 from cdcmart.streaming.dedupe import MAX_CLOCK_GAP, new_transactions
-from cdcmart.streaming.job import DailyJob, KeyedJournal, StreamJob
+from cdcmart.streaming.job import Batch, PeriodJob, StreamJob
 
 
-class VelocityAlerts(DailyJob):
+class VelocityAlerts(PeriodJob):
     """The sliding hours, one starting every quarter, in which an account pays out three times or more."""
 
     window = HOUR
@@ -51,7 +53,7 @@ class VelocityAlerts(DailyJob):
         )
 
 
-class PostingMatch(DailyJob):
+class PostingMatch(PeriodJob):
     """Each completed payment with the first update of its account in the next ten minutes, if any.
 
     A stream-to-stream join would pair every payment of a busy account with every update nearby, in
@@ -102,30 +104,31 @@ class StuckPending(StreamJob):
     patience = DAY
 
     def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home)
-        self.journal = KeyedJournal(self, TRANSACTIONS.key)
+        super().__init__(spark, home, Partitioning.by_id_range(TRANSACTIONS.key))
         self.clock = self.table("clock")
         self.watch_list = self.table("watch_list")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        events = typed_changes(feed, TRANSACTIONS).select(
-            "transaction_id",
-            "account_id",
-            "amount",
-            F.when(F.col("is_deleted"), False).otherwise(F.col("status") == PENDING).alias("pending"),
-            *FEED_ORDER,
+        return feed
+
+    def record(self, rows: DataFrame, number: int) -> None:
+        """Journal the changes that begin or end a wait, and store the greatest broker time so far."""
+        pending = F.when(F.col("is_deleted"), False).otherwise(F.col("status") == PENDING)
+        events = (
+            typed_changes(rows, TRANSACTIONS)
+            .select("transaction_id", "account_id", "amount", pending.alias("pending"), *FEED_ORDER)
+            .dropna(subset="pending")
         )
-        return stack([events, feed.select("broker_time")])
+        now = self.clock.stacked_with(rows.select("broker_time")).agg(F.max("broker_time").alias("broker_time"))
+        together(self.spark, [partial(self.journal.append, events, number), partial(self.clock.replace, now, number)])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.where(F.col("pending").isNotNull())
-        parts = [self._unresolved(self.journal.record(events, batch_id))]
+    def apply(self, batch: Batch) -> None:
+        entries = self._unresolved(batch.with_earlier_rows(TRANSACTIONS.key))
         if self.watch_list.exists():
-            changed = events.select("transaction_id").distinct()
-            parts.append(self.watch_list.read().join(changed, "transaction_id", "left_anti"))
-        now = _advance(self.clock, batch, batch_id)
-        overdue = F.col("pending_since") + F.lit(self.patience) < now
-        self.watch_list.replace(stack(parts).withColumn("alerted", overdue), batch_id)
+            unchanged = lookup(self.watch_list.read(), batch.keys(TRANSACTIONS.key), TRANSACTIONS.key, "left_anti")
+            entries = stack([entries, unchanged])
+        overdue = F.col("pending_since") + F.lit(self.patience) < self.clock.read().scalar()
+        self.watch_list.replace(entries.withColumn("alerted", overdue), batch.number)
 
     def result(self) -> DataFrame:
         return self.watch_list.read().where("alerted").drop("alerted")
@@ -147,9 +150,3 @@ class StuckPending(StreamJob):
             .selectExpr("transaction_id", "account_id", "amount", "since.broker_time AS pending_since", "resolved_at")
             .where(F.col("resolved_at").isNull() | ~within("pending_since", "resolved_at", self.patience))
         )
-
-
-def _advance(clock: Table, batch: DataFrame, batch_id: int) -> Column:
-    """Store the greatest broker time seen so far, and give it."""
-    times = stack([batch, clock.read()]) if clock.exists() else batch
-    return clock.replace(times.agg(F.max("broker_time").alias("broker_time")), batch_id).read().scalar()

@@ -10,7 +10,6 @@ that is repeated. Watermarks bound the state, and allow for partitions that are
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from cdcmart.functions.rules import first_match
 from cdcmart.functions.times import DAY, as_instant, within
 from cdcmart.ingest import messages
 from cdcmart.schema import FEED_ORDER, TRANSACTIONS
-from cdcmart.storage.table import Partitioning, Table
 from cdcmart.streaming.job import StreamJob
 
 MAX_STALL = 2 * DAY
@@ -39,7 +37,8 @@ def new_transactions(feed: DataFrame) -> DataFrame:
     reason in `set_aside`.
     """
     inserts = messages.typed_changes(feed, TRANSACTIONS).where("op = 'c'").withColumnRenamed("created_at", "time")
-    set_aside = first_match({"no_time": F.col("time").isNull(), "far_off": ~within("time", "broker_time", MAX_CLOCK_GAP)})
+    on_time = within("time", "broker_time", MAX_CLOCK_GAP)
+    set_aside = first_match({"no_time": F.col("time").isNull(), "far_off": ~on_time})
     usable = F.col("set_aside").isNull()
     values = F.struct(*FEED_ORDER, "account_id", "txn_type", "amount", "related_account_id", "set_aside")
     return (
@@ -81,17 +80,11 @@ def without_resends(changes: DataFrame, window: timedelta = RESEND_WINDOW) -> Da
 class DedupedChanges(StreamJob):
     """A change log without the changes that were sent again within three days."""
 
-    @cached_property
-    def log(self) -> Table:
-        return self.table("changes", Partitioning.by_day("broker_time"))
-
     def transform(self, feed: DataFrame) -> DataFrame:
         return without_resends(messages.changes(feed).drop("wrapped", "commit_time"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(batch, batch_id)
-
     def result(self) -> DataFrame:
-        return self.log.read().select(
+        """Where each passed change came from. The `journal` holds their images too."""
+        return self.journal.read().select(
             "source_table", "msg_partition", "msg_offset", "broker_time", "row_id", "lsn", "op"
         )

@@ -1,39 +1,76 @@
 """What the streaming jobs have in common.
 
-A job keeps its checkpoint and its tables in one home folder. Every table records the last batch it
-has applied, so a batch that comes again after a crash changes nothing.
+A job transforms the feed as a stream and appends each batch of the outcome to its journal. It then
+folds the journalled batch into its result tables. So the stream is computed once per batch, and the
+fold is an ordinary batch job on Parquet files of a known size.
+
+The checkpoint and the tables share one home folder. Every table records the last batch that it has
+applied, so a batch that comes again after a crash changes nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdcmart.functions.times import DAY, day_of
+from cdcmart.functions.times import HOUR
 from cdcmart.operators.joins import lookup
-from cdcmart.storage.scratch import cached
 from cdcmart.storage.table import Partitioning, Table
 from cdcmart.streaming.runner import start_stream
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The stream's batch `number`, which was written to `journal` right after its version `after`."""
+
+    number: int
+    journal: Table
+    after: int
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.journal.read(after=self.after)
+
+    @cached_property
+    def partitions(self) -> list[str]:
+        """The journal's partitions in which the batch has rows."""
+        return self.journal.partitions(after=self.after)
+
+    def keys(self, key: str) -> DataFrame:
+        return self.rows.select(key).distinct()
+
+    def with_earlier_rows(self, key: str) -> DataFrame:
+        """All journalled rows of the batch's keys, from a journal whose partitions follow from `key`."""
+        return lookup(self.journal.read(self.partitions), self.keys(key), key, "left_semi")
+
+
 class StreamJob(ABC):
     """Transforms the feed as a stream, and applies each batch of the outcome to stored tables."""
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
+    def __init__(self, spark: SparkSession, home: str, journal_layout: Partitioning | None = None) -> None:
         self.spark = spark
         self.home = home
+        self.journal = self.table("journal", journal_layout)
 
     @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a batch of transformed rows to the job's tables."""
+    def record(self, rows: DataFrame, number: int) -> None:
+        """Append a batch of transformed rows to the journal."""
+        if self.journal.has_applied(number):
+            # Spark commits the state of a repeated batch only once the batch has been read.
+            rows.write.format("noop").mode("append").save()
+        self.journal.append(rows, number)
+
+    def apply(self, batch: Batch) -> None:
+        """Fold a journalled batch into the job's tables, if the journal isn't the result itself."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -46,56 +83,37 @@ class StreamJob(ABC):
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         return Table(self.spark, f"{self.home}/{name}", partitioning)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Spark commits a batch's state only once it has been read, even if all tables skip it.
-            batch.count()
-            self.apply(batch, batch_id)
+    def _on_batch(self, rows: DataFrame, number: int) -> None:
+        self.record(rows, number)
+        self.apply(Batch(number, self.journal, self.journal.version - 1))
 
 
-class DailyJob(StreamJob):
+class PeriodJob(StreamJob):
     """A job whose result at a time depends only on events from then until `reach` later.
 
-    Events are journalled by the day of their `time`. A batch recomputes just the days it can
-    affect, so it may come however late.
+    Events are journalled by the `period` in which their `time` falls. A batch recomputes just the
+    periods that it can affect, so it may come however late. Choose a period that is no shorter than
+    the time between batches.
     """
 
     reach: timedelta
     result_time: str
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home)
-        self.journal = self.table("journal", Partitioning.by_day("time"))
-        self.results = self.table("results", Partitioning.by_day(self.result_time))
+    def __init__(self, spark: SparkSession, home: str, period: timedelta = HOUR) -> None:
+        if period < self.reach:
+            raise ValueError(f"the period must be at least {self.reach}")
+        super().__init__(spark, home, Partitioning.by_period("time", period))
+        self.results = self.table("results", Partitioning.by_period(self.result_time, period))
 
     @abstractmethod
     def compute(self, events: DataFrame) -> DataFrame:
         """The result rows that follow from journalled events."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal.append(batch, batch_id)
-        reached = F.explode(F.array("time", F.col("time") - F.lit(self.reach)))
-        days = self.journal.partitions_of(batch.select(reached.alias("time")))
-        following = {str(date.fromisoformat(day) + DAY) for day in days}
-        rows = self.compute(self.journal.read(days | following))
-        self.results.write(rows.where(day_of(self.result_time).cast("string").isin(days)), days, batch_id)
+    def apply(self, batch: Batch) -> None:
+        affected = {int(period) - back for period in batch.partitions for back in (0, 1)}
+        events = self.journal.read({str(period + ahead) for period in affected for ahead in (0, 1)})
+        rows = self.compute(events).where(F.expr(self.results.partitioning.expression).isin(affected))
+        self.results.write(rows, set(map(str, affected)), batch.number)
 
     def result(self) -> DataFrame:
-        return self.results.read().drop("day")
-
-
-class KeyedJournal:
-    """All events of each key, for jobs that recompute a key whenever it has a new one.
-
-    It is partitioned by ranges of the key, so a batch of recent ids reads only recent events.
-    """
-
-    def __init__(self, job: StreamJob, key: str) -> None:
-        self.key = key
-        self.table = job.table("journal", Partitioning.by_id_range(key))
-
-    def record(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's events, and give all events so far of the keys among them."""
-        self.table.append(events, batch_id)
-        nearby = self.table.read(self.table.partitions_of(events)).select(*events.columns)
-        return lookup(nearby, events.select(self.key).distinct(), self.key, "left_semi")
+        return self.results.read().drop("period")

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.ingest.messages import typed_changes
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.latest import first_per_key, latest_per_key, stack
+from cdcmart.operators.latest import first_per_key, latest_per_key
+from cdcmart.operators.merge import replace_keys
 from cdcmart.operators.ordered import count_of, nearest, scan
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, FEED_ORDER, LOG_ORDER, TRANSACTIONS
-from cdcmart.storage.table import Partitioning, Table
-from cdcmart.streaming.job import KeyedJournal, StreamJob
+from cdcmart.storage.table import Partitioning
+from cdcmart.streaming.job import Batch, StreamJob
 from cdcmart.warehouse.facts import with_owner
 from cdcmart.warehouse.history import TRACKED
 from cdcmart.warehouse.replicas import apply_changes, live_rows
@@ -22,13 +21,9 @@ from cdcmart.warehouse.replicas import apply_changes, live_rows
 class LatestAccounts(StreamJob):
     """Each account's latest state and the range of its balance.
 
-    The stream holds a row per account, and each batch appends those that it changed.
+    The stream's state holds a row per account, and each batch journals those that it changed.
     """
 
-    @cached_property
-    def updates(self) -> Table:
-        return self.table("updates")
-
     def transform(self, feed: DataFrame) -> DataFrame:
         values = F.struct("customer_id", "account_type", "balance", "currency")
         return (
@@ -45,11 +40,11 @@ class LatestAccounts(StreamJob):
             )
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.updates.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+    def record(self, rows: DataFrame, number: int) -> None:
+        super().record(rows.withColumn("batch_id", F.lit(number).cast("bigint")), number)
 
     def result(self) -> DataFrame:
-        return latest_per_key(self.updates.read(), ["account_id"], ["batch_id"]).drop("batch_id")
+        return latest_per_key(self.journal.read(), ["account_id"], ["batch_id"]).drop("batch_id")
 
 
 class TransactionFacts(StreamJob):
@@ -59,18 +54,18 @@ class TransactionFacts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, home: str, accounts: DataFrame, customers: DataFrame) -> None:
-        super().__init__(spark, home)
+        layout = Partitioning.by_id_range(TRANSACTIONS.key)
+        super().__init__(spark, home, layout)
         self.accounts = accounts
         self.emails = customers.select("customer_id", "email")
-        self.facts = self.table("facts", Partitioning.by_id_range(TRANSACTIONS.key))
+        self.facts = self.table("facts", layout)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return typed_changes(feed, TRANSACTIONS).drop("op", "commit_time")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, [TRANSACTIONS.key], LOG_ORDER)
-        enriched = lookup(with_owner(latest, self.accounts), self.emails, "customer_id")
-        apply_changes(self.facts, enriched, TRANSACTIONS.key, batch_id)
+    def apply(self, batch: Batch) -> None:
+        enriched = lookup(with_owner(batch.rows, self.accounts), self.emails, "customer_id")
+        apply_changes(self.facts, enriched, TRANSACTIONS.key, batch.number, batch.partitions)
 
     def result(self) -> DataFrame:
         return live_rows(self.facts).selectExpr(
@@ -93,20 +88,16 @@ class CustomerHistory(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home)
-        self.journal = KeyedJournal(self, CUSTOMERS.key)
-        self.history = self.table("history", Partitioning.by_id_range(CUSTOMERS.key))
+        layout = Partitioning.by_id_range(CUSTOMERS.key)
+        super().__init__(spark, home, layout)
+        self.history = self.table("history", layout)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return typed_changes(feed, CUSTOMERS).drop("op", "created_at")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parts = [customer_versions(self.journal.record(batch, batch_id))]
-        ranges = self.history.partitions_of(batch)
-        if self.history.exists():
-            changed = batch.select(CUSTOMERS.key).distinct()
-            parts.append(self.history.read(ranges).join(changed, CUSTOMERS.key, "left_anti"))
-        self.history.write(stack(parts), ranges, batch_id)
+    def apply(self, batch: Batch) -> None:
+        versions = customer_versions(batch.with_earlier_rows(CUSTOMERS.key))
+        replace_keys(self.history, batch.keys(CUSTOMERS.key), versions, batch.partitions, batch.number)
 
     def result(self) -> DataFrame:
         return self.history.read().drop("id_range")

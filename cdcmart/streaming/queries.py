@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cdcmart.functions.times import DAY
 from cdcmart.schema import ACCOUNTS, CUSTOMERS
 from cdcmart.sources.datasets import read_extract, read_feed
 from cdcmart.sources.feed import Replay
@@ -22,22 +23,38 @@ from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts, Transacti
 
 
 def stream_latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's latest state, whatever order its changes arrive in."""
+    """Each account's latest state, whatever order its changes arrive in.
+
+    Values come from the last image in the database's log and stay after a delete, which sets
+    `is_deleted`. The lowest and highest balance range over all images.
+    """
     return _replayed(spark, data_dir, LatestAccounts)
 
 
 def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes without those that were sent again within three days."""
+    """The changes without those that were sent again within three days.
+
+    The feed delivers at least once, and consumers that aren't idempotent need each change once. Copies
+    share table, id and lsn; a change without an lsn always passes.
+    """
     return _replayed(spark, data_dir, DedupedChanges)
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly transaction totals by event time, with arrivals that are over a day off set aside."""
+    """Hourly transaction totals by event time, with arrivals that are over a day off set aside.
+
+    Each inserted transaction counts once, however often it is sent. `delayed_count` says how many
+    arrived after their hour had ended, and so changed a total that had been shown.
+    """
     return _replayed(spark, data_dir, HourlyTotals)
 
 
 def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table fed from the stream, enriched from the extract's accounts and customers."""
+    """The fact table fed from the stream, enriched from the extract's accounts and customers.
+
+    It is minutes old rather than a day, and unlike the daily facts it follows status changes and
+    deletes.
+    """
     accounts, customers = (
         read_extract(spark, data_dir, table).withColumnRenamed("id", table.key) for table in (ACCOUNTS, CUSTOMERS)
     )
@@ -45,28 +62,48 @@ def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A type-2 customer history that keeps the changes between daily runs."""
+    """A type-2 customer history that keeps the changes between daily runs.
+
+    Versions are valid between the commit times of the changes that open and close them. A late change
+    takes its place in the database's log, and a delete closes the open version.
+    """
     return _replayed(spark, data_dir, CustomerHistory)
 
 
 def stream_posting_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which payments reach their account's balance within ten minutes."""
-    return _replayed(spark, data_dir, PostingMatch)
+    """Which payments reach their account's balance within ten minutes.
+
+    Each inserted, completed transaction is matched with the next update of its account by commit time.
+    `posted_at` is null for the payments that need looking into.
+    """
+    return _replayed(spark, data_dir, partial(PostingMatch, period=DAY))
 
 
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's incoming transactions grouped into bursts of activity."""
+    """Each account's incoming transactions grouped into bursts of activity.
+
+    A silence of more than 30 minutes ends a session. Open sessions are delivered too, and a late
+    transaction may join two into one.
+    """
     return _replayed(spark, data_dir, AccountSessions)
 
 
 def stream_stuck_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that stayed pending for more than a day."""
+    """The transactions that stayed pending for more than a day.
+
+    The alert is raised when the feed's clock passes the deadline, with no further message about the
+    transaction. `resolved_at` is filled in if it is settled or deleted later.
+    """
     return _replayed(spark, data_dir, StuckPending)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding hours in which an account paid out three times or more."""
-    return _replayed(spark, data_dir, VelocityAlerts)
+    """The sliding hours in which an account paid out three times or more.
+
+    A quick run of withdrawals and transfers is how a stolen account is emptied. Windows start every
+    quarter of an hour, and `receivers` counts the different accounts that were paid.
+    """
+    return _replayed(spark, data_dir, partial(VelocityAlerts, period=DAY))
 
 
 def _replayed(spark: SparkSession, data_dir: str, make_job: Callable[[SparkSession, str], StreamJob]) -> DataFrame:

@@ -3,51 +3,98 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdcmart.ingest.raw import RawZone
-from cdcmart.schema import ACCOUNTS, CUSTOMERS, SourceTable
+from cdcmart.operators.latest import stack
+from cdcmart.schema import ACCOUNTS, CUSTOMERS, Kind, SourceTable
 from cdcmart.storage.scratch import workspace
 from cdcmart.storage.table import Table
 from cdcmart.warehouse.facts import BY_DAY
 from cdcmart.warehouse.history import OPEN_OR_CLOSED
-from cdcmart.warehouse.staging import stage
+from cdcmart.warehouse.staging import latest_images, stage
 
 HISTORIES = {CUSTOMERS: "snapshot_customers", ACCOUNTS: "snapshot_accounts"}
 FACTS = "fact_transactions_incremental"
 MARTS = {CUSTOMERS: "customer_mart", ACCOUNTS: "accounts_mart"}
 
+_LAYOUTS = {**dict.fromkeys(HISTORIES.values(), OPEN_OR_CLOSED), FACTS: BY_DAY, **dict.fromkeys(MARTS.values())}
+
 
 class Warehouse:
-    """The raw tables under `<root>/raw`, and the histories, facts and marts under `<root>/analytics`."""
+    """The raw tables under `<root>/raw`, and the histories, facts and marts under `<root>/analytics`.
+
+    Money is a double, as change capture sends it; `exact_money` gives it the source's decimal type
+    and must stay the same for the warehouse's life. A raw value of the wrong kind stages as null;
+    `strict` makes it fail the run instead.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "analytics") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = "analytics",
+        *,
+        exact_money: bool = False,
+        strict: bool = False,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.namespace = namespace
+        self.exact_money = exact_money
+        self.strict = strict
         self.raw = RawZone(spark, f"{root}/raw")
-        layouts = {**dict.fromkeys(HISTORIES.values(), OPEN_OR_CLOSED), FACTS: BY_DAY, **dict.fromkeys(MARTS.values())}
-        self.tables = {name: Table(spark, f"{root}/analytics/{name}", layout) for name, layout in layouts.items()}
+        self.tables = {name: Table(spark, f"{root}/analytics/{name}", layout) for name, layout in _LAYOUTS.items()}
+        self._condensed = {table: Table(spark, f"{root}/staging/{table.name}") for table in self.raw.tables}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse whose folder and namespace clash with no other."""
         return cls(spark, workspace(spark, "warehouse"), f"analytics_{uuid.uuid4().hex}")
 
+    def images(self, table: SourceTable) -> DataFrame:
+        """The typed raw rows from which staging picks one per id."""
+        images = self._contenders(table)
+        if self.exact_money and table.money:
+            return images.withColumn(table.money, F.col(table.money).try_cast(Kind.MONEY.extract_type))
+        return images
+
+    def condense(self, table: SourceTable) -> None:
+        """Store each id's best raw row so far, to stand in for all the raw rows loaded until now.
+
+        A row that has lost once can never be staged. So this changes no result, but later runs
+        read a row per id and the new loads instead of every version there has ever been.
+        """
+        loads = self.raw.tables[table].version
+        self._condensed[table].replace(latest_images(self._contenders(table), table), progress=loads)
+
     def staging_view(self, table: SourceTable, run_time: datetime) -> DataFrame:
         """Define the session view `<namespace>_stage_<table>` over the raw table as it is now."""
-        name = f"{self.namespace}_stage_{table.name}"
-        stage(self.raw.images(table), table, run_time).createOrReplaceTempView(name)
-        return self.spark.table(name)
+        staged = stage(self.images(table), table, run_time)
+        staged.createOrReplaceTempView(f"{self.namespace}_stage_{table.name}")
+        return staged
 
     def publish(self) -> None:
-        """Point the catalog name `<namespace>.<table>` of each stored table at its current rows."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION '{self.root}/analytics'")
-        for name, table in self.tables.items():
-            if table.exists():
-                self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {_select_all(table)}")
+        """Point the catalog names `<namespace>.<table>` and `<namespace>_raw.<table>` at the current rows."""
+        self._publish(self.namespace, f"{self.root}/analytics", self.tables)
+        self._publish(f"{self.namespace}_raw", self.raw.root, {t.name: rows for t, rows in self.raw.tables.items()})
+
+    def _contenders(self, table: SourceTable) -> DataFrame:
+        condensed = self._condensed[table]
+        loads = condensed.progress
+        if loads is None:
+            return self.raw.images(table, strict=self.strict)
+        return stack([condensed.read(), self.raw.images(table, after=loads, strict=self.strict)])
+
+    def _publish(self, namespace: str, location: str, tables: Mapping[str, Table]) -> None:
+        if stored := {name: table for name, table in tables.items() if table.exists()}:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+            for name, table in stored.items():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {_select_all(table)}")
 
 
 def _select_all(table: Table) -> str:

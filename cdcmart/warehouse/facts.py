@@ -12,6 +12,7 @@ with its rows, so that repeating a run changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -28,9 +29,12 @@ from cdcmart.warehouse.staging import as_rows, created_since, current_rows, late
 
 KEY = ["transaction_id"]
 BY_DAY = Partitioning.by_day("transaction_time", "transaction_date")
-BY_OWNER_KNOWN = Partitioning("has_owner", "customer_id IS NOT NULL")
+BY_OWNER_KNOWN = Partitioning.by_flag("has_owner", "customer_id IS NOT NULL")
 DEFAULT_LOOKBACK = timedelta(hours=72)
 
+# Takes the fact table, transaction images, staged accounts and the run time.
+FactLoad = Callable[[Table, DataFrame, DataFrame, datetime], None]
+
 COLUMNS = (
     "transaction_id",
     "account_id",
@@ -45,8 +49,10 @@ COLUMNS = (
 
 
 def with_owner(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the `customer_id` of each row's `account_id`; null if the account is unknown."""
-    return lookup(rows, accounts.select("account_id", "customer_id"), "account_id")
+    """Add the `customer_id` of each row's `account_id`, in the same type; null if the account is unknown."""
+    id_type = rows.schema["account_id"].dataType
+    owners = accounts.select(F.col("account_id").cast(id_type), F.col("customer_id").cast(id_type))
+    return lookup(rows, owners, "account_id")
 
 
 def watermark(facts: Table) -> datetime | None:
@@ -80,14 +86,12 @@ def load_with_lookback(
     facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK
 ) -> None:
     """Merge what is later than the watermark minus `lookback`, or everything if there is none."""
-    latest = watermark(facts)
-    if latest is None:
-        taken = current_rows(images, TRANSACTIONS)
-    else:
-        recent = current_rows(created_since(images, latest - lookback), TRANSACTIONS)
-        taken = recent.where(F.col("transaction_time") > at(latest - lookback))
-    rows = with_owner(taken, accounts).withColumn("load_timestamp", at(run_time))
-    upsert(facts, rows, KEY, run_time.isoformat())
+    if facts.has_applied(run_time.isoformat()):
+        return
+    # A row without an id matches nothing, so every run that looked back at it would add it again.
+    keyed, latest = images.where(F.col("id").isNotNull()), watermark(facts)
+    taken = staged_after(keyed, latest - lookback, run_time) if latest else stage(keyed, TRANSACTIONS, run_time)
+    upsert(facts, with_owner(taken, accounts).select(*COLUMNS), KEY, run_time.isoformat())
 
 
 def load_by_arrival(facts: Table, landed: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
@@ -96,33 +100,31 @@ def load_by_arrival(facts: Table, landed: DataFrame, accounts: DataFrame, run_ti
     A fact keeps the `staging_rank` of its image, so a new image only has to be ranked against the
     stored fact, not against the id's whole landed history.
     """
-    arrived = landed.where(F.col("id").isNotNull())
-    if facts.progress:
-        arrived = arrived.where(F.col("landed_at") >= at(datetime.fromisoformat(facts.progress)))
-    best = latest_images(arrived, TRANSACTIONS).select(
+    best = latest_images(_landed_since_last_run(landed, facts), TRANSACTIONS).select(
         *TRANSACTIONS.columns, staging_rank(TRANSACTIONS).alias("staging_rank"), at(run_time).alias("first_loaded")
     )
 
     def restage(stored: DataFrame, new: DataFrame) -> DataFrame:
         values = [column for column in new.columns if column not in (*KEY, "first_loaded")]
         winners = (
-            new.unionByName(stored.select(*new.columns).join(new, KEY, "left_semi"))
+            new.unionByName(stored.select(*new.columns))
             .groupBy(*KEY)
             .agg(F.max_by(F.struct(*values), "staging_rank").alias("row"), F.min("first_loaded").alias("first_loaded"))
             .select(*KEY, "row.*", "first_loaded", at(run_time).alias("load_timestamp"))
         )
-        return stack([with_owner(winners, accounts), stored.join(new, KEY, "left_anti")])
+        return with_owner(winners, accounts)
 
     merge(facts, as_rows(best, TRANSACTIONS), KEY, restage, run_time.isoformat())
 
 
-def load_once(facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
+def load_once(facts: Table, landed: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
     """Add the ids not stored yet, and fill in owners that have become known (`repaired_at`).
 
-    The table is partitioned `BY_OWNER_KNOWN`, so only the facts without an owner are rewritten.
+    All rows of an id that isn't stored have landed since the last run, so no others are read. The
+    table is partitioned `BY_OWNER_KNOWN`, so only the facts without an owner are rewritten.
     """
     ownerless = ("false",)
-    staged = current_rows(images, TRANSACTIONS).withColumn("first_loaded", at(run_time))
+    staged = current_rows(_landed_since_last_run(landed, facts), TRANSACTIONS).withColumn("first_loaded", at(run_time))
     if facts.exists():
         unseen = staged.join(facts.read().select(*KEY), KEY, "left_anti")
         staged = unseen.unionByName(facts.read(ownerless).select(*staged.columns))
@@ -131,6 +133,11 @@ def load_once(facts: Table, images: DataFrame, accounts: DataFrame, run_time: da
     facts.write(rows, replacing=ownerless, progress=run_time.isoformat())
 
 
+def _landed_since_last_run(landed: DataFrame, facts: Table) -> DataFrame:
+    keyed = landed.where(F.col("id").isNotNull())
+    return keyed.where(F.col("landed_at") >= at(datetime.fromisoformat(facts.progress))) if facts.progress else keyed
+
+
 def missed_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged transactions that the stored facts lack or show out of date, with the `problem`.
 

@@ -21,7 +21,7 @@ TRACKED = {
 }
 
 # Closed versions never change, so a run rewrites only the open ones, however long the history is.
-OPEN_OR_CLOSED = Partitioning("is_open", "valid_to IS NULL")
+OPEN_OR_CLOSED = Partitioning.by_flag("is_open", "valid_to IS NULL")
 _OPEN = ("true",)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -14,16 +14,14 @@ from cdcmart.ingest.messages import typed_changes
 from cdcmart.operators.merge import replace_rows
 from cdcmart.operators.scd2 import version_number
 from cdcmart.parallel import together
-from cdcmart.runs import EXTRACT_TIME, REPORT_TIME, RUNS, Run
+from cdcmart.runs import EXTRACT_TIME, MIDWEEK, REPORT_TIME, RUNS, Run
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Field, Kind, SourceTable
 from cdcmart.sources.datasets import read_extract, read_feed, read_landed
-from cdcmart.storage.scratch import cached, checkpointed_with, new_table
+from cdcmart.storage.scratch import checkpointed_with, held, new_table
 from cdcmart.storage.table import Partitioning, Table
 from cdcmart.warehouse import facts, history, marts, replicas, timeline
 from cdcmart.warehouse.catalog import HISTORIES, MARTS, Warehouse
-from cdcmart.warehouse.staging import current_rows, read_current, stage
-
-FactLoad = Callable[[Table, DataFrame, DataFrame, datetime], None]
+from cdcmart.warehouse.staging import current_rows, read_current, stage, with_numeric_ids
 
 # A field that transactions gain while the feed runs, and the time at which the merge is cut in two.
 CHANNEL = Field("channel", Kind.TEXT, required=False)
@@ -31,42 +29,74 @@ SECOND_MERGE_FROM = datetime(2026, 3, 5)
 
 
 def stage_customers(spark: SparkSession, data_dir: str, run_time: datetime = REPORT_TIME) -> DataFrame:
-    """The typed view with the latest raw row of each customer."""
+    """The typed view with the latest raw row of each customer.
+
+    The latest row has the greatest `created_at`, read as a time; a null or unreadable one is greatest,
+    and of equals the last to arrive wins. Rows without an id give one row together.
+    """
     return _staging_view(spark, data_dir, CUSTOMERS, run_time)
 
 
 def stage_accounts(spark: SparkSession, data_dir: str, run_time: datetime = REPORT_TIME) -> DataFrame:
-    """The typed view with the latest raw row of each account."""
+    """The typed view with the latest raw row of each account.
+
+    The latest row has the greatest `created_at`, compared as text; null is greatest, and of equals the
+    last to arrive wins. Rows without an id give one row together.
+    """
     return _staging_view(spark, data_dir, ACCOUNTS, run_time)
 
 
 def stage_transactions(spark: SparkSession, data_dir: str, run_time: datetime = REPORT_TIME) -> DataFrame:
-    """The typed view with the latest raw row of each transaction."""
+    """The typed view with the latest raw row of each transaction.
+
+    Rows are picked as for accounts. Ids become decimal text, and `created_at` becomes
+    `transaction_time`, with its zone dropped.
+    """
     return _staging_view(spark, data_dir, TRANSACTIONS, run_time)
 
 
 def snapshot_customers(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """The customer history after the runs, with a version per change of name or email."""
+    """The customer history after the runs, with a version per change of name or email.
+
+    The source keeps only the present, so the warehouse records what each run saw. A version is valid
+    from the run that opened it to the one that closed it. The null id matches nothing, and gains an
+    open version in every run.
+    """
     return _published_history(spark, data_dir, CUSTOMERS, runs)
 
 
 def snapshot_accounts(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """The account history after the runs, with a version per change of owner, type or balance."""
+    """The account history after the runs, with a version per change of owner, type or balance.
+
+    A change of currency or `created_at` alone makes no version, and isn't recorded. Otherwise it is
+    kept like the customer history.
+    """
     return _published_history(spark, data_dir, ACCOUNTS, runs)
 
 
 def customer_mart(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """The customer dimension, rebuilt from the stored history after each run."""
+    """The customer dimension, rebuilt from the stored history after each run.
+
+    It has a row per version with its period of validity. `is_open` marks the one in force; `is_current`
+    means the opposite here, for the reports that rely on that.
+    """
     return _mart(spark, data_dir, CUSTOMERS, runs)
 
 
 def accounts_mart(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """The account dimension, rebuilt from the stored history after each run."""
+    """The account dimension, rebuilt from the stored history after each run.
+
+    It has a row per version with its period of validity; `is_current` marks the one in force.
+    """
     return _mart(spark, data_dir, ACCOUNTS, runs)
 
 
 def snapshot_accounts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account history as if a snapshot had run every midnight, built and stored in one job."""
+    """The account history as if a snapshot had run every midnight, built and stored in one job.
+
+    This recovers a lost history, or starts one, without replaying a run per day. The periods are
+    checked before they are stored, and daily snapshots can go on from them.
+    """
     stored = new_table(spark, "account-history", history.OPEN_OR_CLOSED)
     history.backfill(stored, read_landed(spark, data_dir, ACCOUNTS), ACCOUNTS)
     return stored.read().select(
@@ -84,7 +114,11 @@ def snapshot_accounts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_accounts_with_deletes(
     spark: SparkSession, data_dir: str, extract_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """A nightly account history, taken from a replica, that also closes deleted accounts."""
+    """A nightly account history, taken from a replica, that also closes deleted accounts.
+
+    Deletes never land, so the ordinary history keeps closed accounts open forever. This one starts from
+    the extract and follows the feed; `end_reason` says if a version was changed or deleted.
+    """
     values = ["account_id", "customer_id", "account_type", "balance", "currency"]
     stored = new_table(spark, "account-history", history.OPEN_OR_CLOSED)
     for run_time, replica in _nightly_account_replica(spark, data_dir, extract_time):
@@ -93,20 +127,37 @@ def snapshot_accounts_with_deletes(
 
 
 def merge_feed_into_accounts(spark: SparkSession, data_dir: str, extract_time: datetime = EXTRACT_TIME) -> DataFrame:
-    """The accounts replica after merging each day's inserts, updates and deletes into the extract."""
+    """The accounts replica after merging each day's inserts, updates and deletes into the extract.
+
+    Each account follows its last change in the database's log, so a stale change in a later batch
+    neither overwrites a newer one nor revives a deleted account. `last_lsn` is null for untouched rows.
+    """
     *_, (_, replica) = _nightly_account_replica(spark, data_dir, extract_time)
-    return replicas.live_rows(replica).select(
-        "account_id", "customer_id", "account_type", "balance", "currency", "created_at", F.col("lsn").alias("last_lsn")
-    )
+    return replicas.live_rows(replica).selectExpr(ACCOUNTS.key, *ACCOUNTS.value_columns, "lsn AS last_lsn")
+
+
+def restore_accounts_as_of(spark: SparkSession, data_dir: str, moment: datetime = MIDWEEK) -> DataFrame:
+    """The accounts as the database held them at a moment, from the extract and the change log.
+
+    Daily histories know only midnights. An incident or a dispute needs the state in between, without
+    the accounts that had been deleted by then. `last_lsn` names the change that decided a row.
+    """
+    extract, changes = read_extract(spark, data_dir, ACCOUNTS), typed_changes(read_feed(spark, data_dir), ACCOUNTS)
+    accounts = replicas.restore(extract, changes, ACCOUNTS, moment)
+    return accounts.selectExpr(ACCOUNTS.key, *ACCOUNTS.value_columns, "lsn AS last_lsn")
 
 
 def merge_feed_into_transactions(spark: SparkSession, data_dir: str, cut: datetime = SECOND_MERGE_FROM) -> DataFrame:
-    """A day-partitioned transactions replica with soft deletes, after two batches of changes."""
+    """A day-partitioned transactions replica with soft deletes, after two batches of changes.
+
+    Only the days that hold a changed transaction are rewritten. A deleted one keeps its last values and
+    is flagged, and the table gains `channel` with the first batch that has it.
+    """
     replica = new_table(spark, "transactions", Partitioning.by_day("created_at", "txn_date"))
     replica.replace(replicas.from_extract(read_extract(spark, data_dir, TRANSACTIONS), TRANSACTIONS))
     early = F.col("broker_time") < at(cut)
     for batch_no, in_batch in enumerate([early, ~early]):
-        with cached(typed_changes(read_feed(spark, data_dir).where(in_batch), TRANSACTIONS, [CHANNEL])) as batch:
+        with held(typed_changes(read_feed(spark, data_dir).where(in_batch), TRANSACTIONS, [CHANNEL])) as batch:
             replicas.apply_with_soft_deletes(replica, batch, TRANSACTIONS, [CHANNEL.name], batch_no)
     rows = replica.read()
     channel = F.col("channel") if "channel" in rows.columns else F.lit(None).cast("string").alias("channel")
@@ -114,7 +165,11 @@ def merge_feed_into_transactions(spark: SparkSession, data_dir: str, cut: dateti
 
 
 def fact_transactions_full(spark: SparkSession, data_dir: str, run_time: datetime = REPORT_TIME) -> DataFrame:
-    """The fact table built from scratch: every transaction with its account's current owner."""
+    """The fact table built from scratch: every transaction with its account's current owner.
+
+    This is the first load, and the repair for whatever the incremental ones have missed. A transaction
+    whose account is unknown stays, without an owner.
+    """
     stored = new_table(spark, "facts", facts.BY_DAY)
     accounts = stage(read_landed(spark, data_dir, ACCOUNTS), ACCOUNTS, run_time)
     facts.load_full(stored, read_landed(spark, data_dir, TRANSACTIONS), accounts, run_time)
@@ -122,27 +177,35 @@ def fact_transactions_full(spark: SparkSession, data_dir: str, run_time: datetim
 
 
 def fact_transactions_incremental(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """The fact table after runs that each merge only what is later than its latest transaction."""
-    stored = new_table(spark, "facts", facts.BY_DAY)
-    transactions, accounts = (read_landed(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNTS))
-    for run in runs:
-        owners = stage(run.visible(accounts), ACCOUNTS, run.time)
-        facts.load_past_watermark(stored, run.visible(transactions), owners, run.time)
-    return stored.read().select(*facts.COLUMNS)
+    """The fact table after runs that each merge only what is later than its latest transaction.
+
+    This is the cheapest load, but it never sees a late row or a later change of status;
+    `fact_missed_changes` shows what that costs. A fact has the owner and the time of the run that wrote
+    it.
+    """
+    return _facts_after(spark, data_dir, runs, facts.load_past_watermark, facts.BY_DAY).select(*facts.COLUMNS)
 
 
 def fact_lookback_merge(
     spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS, lookback: timedelta = facts.DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """The fact table after runs that each look back past the watermark for late rows."""
+    """The fact table after runs that each look back past the watermark for late rows.
+
+    Whatever is timed within `lookback` of the latest stored fact is merged again. A table without any
+    time is loaded in full, so an empty one recovers.
+    """
     load = partial(facts.load_with_lookback, lookback=lookback)
-    return _facts_after(spark, data_dir, runs, load, facts.BY_DAY).select(
+    return with_numeric_ids(_facts_after(spark, data_dir, runs, load, facts.BY_DAY)).select(
         "transaction_id", "account_id", "customer_id", "amount", "status", "transaction_time", "load_timestamp"
     )
 
 
 def fact_merge_by_arrival(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """The fact table after runs that each merge whatever has landed since the one before."""
+    """The fact table after runs that each merge whatever has landed since the one before.
+
+    No late row or change of status is missed, and no run reads what an earlier one has. `first_loaded`
+    and `load_timestamp` are the first and the last run that wrote a fact.
+    """
     return _facts_after(spark, data_dir, runs, facts.load_by_arrival, facts.BY_DAY).select(
         "transaction_id",
         "account_id",
@@ -156,14 +219,22 @@ def fact_merge_by_arrival(spark: SparkSession, data_dir: str, runs: Sequence[Run
 
 
 def fact_owner_repair(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """The fact table after runs that store each transaction once and fill in late owners."""
+    """The fact table after runs that store each transaction once and fill in late owners.
+
+    A transaction may land before its account. Later runs give such facts their owner and set
+    `repaired_at`; an owner that is set never changes.
+    """
     return _facts_after(spark, data_dir, runs, facts.load_once, facts.BY_OWNER_KNOWN).select(
         "transaction_id", "account_id", "amount", "customer_id", "first_loaded", "repaired_at"
     )
 
 
 def fact_missed_changes(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
-    """The transactions that loading past the watermark would have lost or left out of date."""
+    """The transactions that loading past the watermark would have lost or left out of date.
+
+    It compares the facts that the runs would leave with what is staged in the end. The `problem` is
+    `late` or `no_time` for a transaction that was never stored, and `stale` for one that differs.
+    """
     landed = read_landed(spark, data_dir, TRANSACTIONS)
     stored = stage(runs[0].visible(landed), TRANSACTIONS, runs[0].time)
     for run in runs[1:]:
@@ -173,18 +244,26 @@ def fact_missed_changes(spark: SparkSession, data_dir: str, runs: Sequence[Run]
 
 
 def fact_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with the account version in force when it happened, beside today's owner."""
+    """Each transaction with the account version in force when it happened, beside today's owner.
+
+    Accounts change hands, and an audit asks who held one at the time. The version in force is the
+    account as staged at the midnight that began the transaction's day, if it had landed by then.
+    """
     return timeline.owners_as_of(read_current(spark, data_dir, TRANSACTIONS), read_landed(spark, data_dir, ACCOUNTS))
 
 
 def customer_account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which an account's owner, its type and the owner's contact details all held."""
+    """The periods in which an account's owner, its type and the owner's contact details all held.
+
+    It answers whom the bank would have written to about an account on any day. Periods begin at
+    midnights and join without gaps; a change of balance begins none.
+    """
     return timeline.account_timeline(read_landed(spark, data_dir, ACCOUNTS), read_landed(spark, data_dir, CUSTOMERS))
 
 
 def _staging_view(spark: SparkSession, data_dir: str, table: SourceTable, run_time: datetime) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    warehouse.raw.append({table: read_landed(spark, data_dir, table)})
+    warehouse.raw.append({table: read_landed(spark, data_dir, table, spread=True)})
     return warehouse.staging_view(table, run_time)
 
 
@@ -213,7 +292,7 @@ def _mart(spark: SparkSession, data_dir: str, table: SourceTable, runs: Sequence
 
 
 def _facts_after(
-    spark: SparkSession, data_dir: str, runs: Sequence[Run], load: FactLoad, layout: Partitioning
+    spark: SparkSession, data_dir: str, runs: Sequence[Run], load: facts.FactLoad, layout: Partitioning
 ) -> DataFrame:
     stored = new_table(spark, "facts", layout)
     transactions, accounts = (read_landed(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNTS))

@@ -7,13 +7,14 @@ revives a deleted row. Extract rows have no position, so every change beats them
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdcmart.functions.times import at
 from cdcmart.operators.latest import latest_per_key, stack
-from cdcmart.operators.merge import merge, merge_in_place
+from cdcmart.operators.merge import merge
 from cdcmart.schema import LOG_ORDER, SourceTable
 from cdcmart.storage.table import Progress, Table
 
@@ -30,16 +31,27 @@ def from_extract(extract: DataFrame, table: SourceTable) -> DataFrame:
     )
 
 
-def apply_changes(replica: Table, changes: DataFrame, key: str, progress: Progress | None = None) -> None:
+def apply_changes(
+    replica: Table,
+    changes: DataFrame,
+    key: str,
+    progress: Progress | None = None,
+    partitions: Collection[str] | None = None,
+) -> None:
     """Let each key's last change in log order replace its whole row.
 
-    The replica has no partitions, or ones that follow from the key.
+    If the replica's partitions follow from the key, name the `partitions` in which the changes
+    fall, and the others are left alone.
     """
+    partitions = replica.partitions() if partitions is None else partitions
+    replica.write(latest_per_key(replica.stacked_with(changes, partitions), [key], LOG_ORDER), partitions, progress)
 
-    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stack([stored, new]), [key], LOG_ORDER)
 
-    merge_in_place(replica, changes, keep_latest, progress)
+def restore(extract: DataFrame, changes: DataFrame, table: SourceTable, moment: datetime) -> DataFrame:
+    """The table's rows at a `moment` after the extract. A change without a commit time counts from its arrival."""
+    committed = changes.where(F.coalesce("commit_time", "broker_time") <= at(moment))
+    rows = latest_per_key(stack([from_extract(extract, table), committed]), [table.key], LOG_ORDER)
+    return rows.where("NOT is_deleted")
 
 
 def live_rows(replica: Table) -> DataFrame:
@@ -78,8 +90,4 @@ def apply_with_soft_deletes(
             .select(table.key, "image.*", "last.*", "image_position")
         )
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        changed = fold(stack([stored.join(new, table.key, "left_semi"), new]))
-        return stack([changed, stored.join(new, table.key, "left_anti")])
-
-    merge(replica, fold(changes), [table.key], combine, progress)
+    merge(replica, fold(changes), [table.key], lambda stored, new: fold(stack([stored, new])), progress)

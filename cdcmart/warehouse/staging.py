@@ -68,22 +68,38 @@ def read_current(spark: SparkSession, data_dir: str, table: SourceTable) -> Data
 
 def stage(images: DataFrame, table: SourceTable, run_time: datetime) -> DataFrame:
     """The staging view: a row per id, the null id included, with ids as text and the run's time."""
+    if table is not TRANSACTIONS:
+        # A history is joined on the text id, and can then reuse the shuffle that picks the images.
+        images = images.withColumn("id", F.col("id").cast("string"))
     rows = as_rows(latest_images(images, table), table).withColumnRenamed("txn_type", "transaction_type")
     return with_text_ids(rows.select(*_VIEW_COLUMNS[table], at(run_time).alias("load_timestamp")))
 
 
 def with_text_ids(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.col(name).cast("string") for name in rows.columns if name.endswith("_id")})
+    """Ids as decimal text, the form that they have in the staging views, histories, facts and marts."""
+    return _cast_ids(rows, "string")
+
+
+def with_numeric_ids(rows: DataFrame) -> DataFrame:
+    return _cast_ids(rows, "bigint")
+
+
+def _cast_ids(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.withColumns({name: F.col(name).cast(kind) for name in rows.columns if name.endswith("_id")})
 
 
 def created_since(transactions: DataFrame, moment: datetime) -> DataFrame:
     """Drop, before staging, transaction images that cannot give a staged time after `moment`.
 
     Such a time's text sorts at or above the moment's, and so does every image that outranks it.
-    Staging the rest therefore gives the same recent rows without shuffling the whole history.
+    Staging the rest therefore gives the same recent rows without shuffling the whole history. The
+    test is pushed down to the scan: on `created_at` of flat rows, on `created_day` of raw ones.
     """
-    created = F.col("created_at")
-    return transactions.where(created.isNull() | (created >= moment.isoformat(timespec="seconds")))
+    bounds = {"created_day": moment.date().isoformat(), "created_at": moment.isoformat(timespec="seconds")}
+    for name, bound in bounds.items():
+        if name in transactions.columns:
+            transactions = transactions.where(F.col(name).isNull() | (F.col(name) >= bound))
+    return transactions
 
 
 def daily_states(landed: DataFrame, table: SourceTable) -> DataFrame:
