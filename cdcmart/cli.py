@@ -12,7 +12,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdcmart.ingest.drift import load_drifted
 from cdcmart.ingest.landing import DEFAULT_FILE_ROWS, Landing
 from cdcmart.plans.daily import LAYERS, run_daily, run_report
 from cdcmart.plans.flow import catch_up
@@ -53,22 +52,18 @@ def seed(spark: SparkSession, options: Options) -> None:
 
 
 def land(spark: SparkSession, options: Options) -> None:
-    """Land the change feed's row images in dated folders."""
+    """Land the change feed's row images in dated folders. On Ctrl-C, land what has arrived and end."""
     landing, feed = _landing(spark, options), _feed(spark, options)
-    await_all([landing.start(feed, every=options.every)])
+    try:
+        await_all([landing.start(feed, every=options.every)])
+    except KeyboardInterrupt:
+        await_all([landing.start(feed)])
 
 
 def load(spark: SparkSession, options: Options) -> None:
     """Append newly landed files to the raw tables."""
-    raw, landing = Warehouse(spark, options.root).raw, Landing(spark, f"{options.root}/landing")
-    if options.drifting:
-        for table in TABLES:
-            load_drifted(raw, table, f"{landing.root}/{table.name}")
-    else:
-        await_all(raw.start(landing.root, every=options.every))
-    if options.show_skipped:
-        for table in TABLES:
-            raw.skipped_files(landing.root, table).show(truncate=False)
+    raw = Warehouse(spark, options.root).raw
+    await_all(raw.start(f"{options.root}/landing", every=options.every, drifting=options.drifting))
 
 
 def daily(spark: SparkSession, options: Options) -> None:
@@ -136,11 +131,8 @@ def build_parser() -> Parser:
 
     command(land, _root_option, _landing_options, _feed_options, _interval_option)
 
-    arguments = command(load, _root_option)
-    mode = arguments.add_mutually_exclusive_group()
-    _interval_option(mode)
-    mode.add_argument("--drifting", action="store_true", help="load flat files whose column types disagree")
-    arguments.add_argument("--show-skipped", action="store_true", help="list the files that gave no rows")
+    arguments = command(load, _root_option, _interval_option)
+    arguments.add_argument("--drifting", action="store_true", help="expect files whose column types disagree")
 
     arguments = command(daily, _root_option, _warehouse_options)
     arguments.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these")

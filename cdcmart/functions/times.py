@@ -31,9 +31,9 @@ def parse_time(text: Column | str) -> Column:
 
 def format_time(time: Column | str) -> Column:
     """Write a timestamp the way change capture does: ISO 8601, six fraction digits and a Z."""
-    second = F.date_part(F.lit("SECOND"), time).cast("string")
-    clock = F.format_string("T%02d:%02d:", F.hour(time), F.minute(time))
-    return F.concat(day_of(time).cast("string"), clock, F.lpad(second, 9, "0"), F.lit("Z"))
+    text = F.replace(_column(time).cast("string"), F.lit(" "), F.lit("T"))
+    # The cast leaves out trailing zeros of the fraction, and the pattern supplies them.
+    return F.overlay(F.lit("0000-00-00T00:00:00.000000Z"), text, 1)
 
 
 def from_epoch_millis(millis: Column | str) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.ingest.landing import DEFAULT_FILE_ROWS, write_flat
-from cdcmart.operators.latest import latest_per_key
+from cdcmart.operators.latest import latest_per_key, without_copies
 from cdcmart.schema import FEED_ORDER
+from cdcmart.session import QUICK_LISTING, defaults
 from cdcmart.storage.files import Files
 
 
@@ -20,10 +21,11 @@ def compact_landed(landed: DataFrame, folder: str, file_rows: int = DEFAULT_FILE
     spark = landed.sparkSession
     files = Files(spark, folder)
     with files.draft_folder(folder.rpartition("/")[0]) as draft:
-        write_flat(landed.dropDuplicates(["change_pos"]), draft, file_rows)
+        write_flat(without_copies(landed, ["change_pos"]), draft, file_rows)
         if not files.publish(draft, folder):
             raise FileExistsError(folder)
-    return spark.read.schema(f"{landed.drop('date').schema.toDDL()}, date date").parquet(folder)
+    with defaults(spark, QUICK_LISTING):
+        return spark.read.schema(f"{landed.drop('date').schema.toDDL()}, date date").parquet(folder)
 
 
 def compact_log(feed: DataFrame) -> DataFrame:

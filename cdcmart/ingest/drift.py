@@ -1,16 +1,16 @@
-"""Load flat landing files whose schemas disagree.
+"""Read landed files whose schemas disagree, or that may be corrupt.
 
 A writer that infers a schema for each small batch stores a nullable id as a double in one file and
-as an integer in the next, and leaves out columns. Spark can read such a folder neither with one
-schema nor with a merged one. Here tasks read the files' footers, and each group of like files is
-then scanned with its own schema and cast to the declared types.
+as an integer in the next, and leaves out columns. Spark can read such files neither with one schema
+nor with a merged one. Here tasks read the files' footers, and each group of like files is then
+scanned with its own schema and cast to the declared types.
 """
 
 from __future__ import annotations
 
-import logging
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -19,45 +19,47 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
-from cdcmart.ingest.raw import FILE_DISCOVERY, RawZone
 from cdcmart.operators.latest import stack
-from cdcmart.schema import SourceTable
-from cdcmart.storage.scratch import cached
-from cdcmart.storage.table import Table
-from cdcmart.streaming.runner import start_stream
-
-logger = logging.getLogger(__name__)
-
-
-def load_drifted(raw: RawZone, table: SourceTable, folder: str) -> Table:
-    """Append a folder's new files to a raw table. Gives the table of unreadable files and why."""
-    declared = StructType.fromDDL(table.landed_schema)
-    unreadable = Table(raw.spark, f"{raw.root}/{table.name}_unreadable_files")
-
-    def load_batch(files: DataFrame, batch_id: int) -> None:
-        paths_by_layout = defaultdict(list)
-        with cached(_footers(files, declared.names)) as footers:
-            # One short row per file, and the source bounds the files in a batch.
-            for path, layout, error in footers.collect():
-                if error:
-                    logger.warning("skipping unreadable file %s: %s", path, error)
-                else:
-                    paths_by_layout[layout].append(path)
-            unreadable.append(footers.where("error IS NOT NULL").drop("layout").coalesce(1), batch_id)
-        if paths_by_layout:
-            landed = stack(_read_as(raw.spark, paths, layout, declared) for layout, paths in paths_by_layout.items())
-            raw.add(table, landed, batch_id)
-
-    listing = raw.spark.readStream.format("binaryFile").options(**FILE_DISCOVERY)
-    new_files = listing.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    start_stream(new_files.select("path", "_metadata.file_path"), raw.checkpoint(table), load_batch).awaitTermination()
-    return unreadable
-
-
-def _footers(files: DataFrame, wanted: list[str]) -> DataFrame:
-    """Per file: its `path`, and the `layout` of its wanted columns or the `error` in its footer."""
+from cdcmart.storage.table import no_rows
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: bool) -> DataFrame:
+    """Read exactly the given Parquet files with one schema, noting each row's `source_file`."""
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+    rows = spark.read.schema(schema).options(recursiveFileLookup=True, **options).parquet(*literal_paths)
+    return rows.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def read_by_footer(spark: SparkSession, files: DataFrame, declared: StructType) -> tuple[DataFrame, dict[str, str]]:
+    """The rows of the files in the declared types, and the error of each file that can't be read.
+
+    `files` has the `path` and the `uri` of a bounded number of files, since their names reach this
+    process. A file that is damaged behind an intact footer gives its rows up to the damage.
+    """
+    paths_by_layout, errors = defaultdict(list), {}
+    for path, layout, error in _footers(files, declared).collect():
+        if error:
+            errors[path] = error
+        else:
+            paths_by_layout[layout].append(path)
+    groups = [
+        _cast(read_files(spark, paths, layout, ignoreCorruptFiles=True), declared)
+        for layout, paths in paths_by_layout.items()
+    ]
+    return stack(groups or [no_rows(spark, declared)]), errors
+
+
+def _footers(files: DataFrame, declared: StructType) -> DataFrame:
+    """Per file: its `path`, and the `layout` of its declared columns or the `error` in its footer."""
+
+    def stored_type(field: pa.Field) -> str:
+        if declared[field.name].dataType == VariantType():
+            return "variant"
+        return from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
 
     def inspect(uri: str) -> tuple[str | None, str | None]:
         system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -67,23 +69,19 @@ def _footers(files: DataFrame, wanted: list[str]) -> DataFrame:
                 schema = pq.read_schema(content)
             except (pa.ArrowInvalid, OSError) as error:
                 return None, str(error)
-        columns = [
-            f"{field.name} {from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()}"
-            for field in schema
-            if field.name in wanted and not pa.types.is_null(field.type)
-        ]
-        return (", ".join(sorted(columns)), None) if columns else (None, "has no declared column")
+        filled = [field for field in schema if field.name in declared.names and not pa.types.is_null(field.type)]
+        columns = sorted(f"{field.name} {stored_type(field)}" for field in filled)
+        return (", ".join(columns), None) if columns else (None, "has no declared column")
 
     def inspect_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(path, *inspect(uri)) for path, uri in batch.itertuples(index=False)]
+            rows = [(path, *inspect(uri)) for path, uri in zip(batch["path"], batch["uri"])]
             yield pd.DataFrame(rows, columns=["path", "layout", "error"])
 
     return files.mapInPandas(inspect_all, "path string, layout string, error string")
 
 
-def _read_as(spark: SparkSession, paths: list[str], layout: str, declared: StructType) -> DataFrame:
-    stored = spark.read.schema(layout).option("recursiveFileLookup", True).parquet(*paths)
+def _cast(stored: DataFrame, declared: StructType) -> DataFrame:
     stored_types = dict(stored.dtypes)
     columns = []
     for field in declared:
@@ -91,4 +89,4 @@ def _read_as(spark: SparkSession, paths: list[str], layout: str, declared: Struc
         if stored_types.get(field.name) in ("float", "double"):
             value = F.when(~F.isnan(value), value)
         columns.append(value.try_cast(field.dataType).alias(field.name))
-    return stored.select(*columns, F.col("_metadata.file_path").alias("source_file"))
+    return stored.select(*columns, "source_file")

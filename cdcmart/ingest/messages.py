@@ -1,8 +1,8 @@
 """Read change messages: which of them land, which are changes, and what their fields hold.
 
 A message's value is JSON such as `{"payload": {"before": .., "after": .., "source": .., "op": ..}}`.
-The object with these four keys is its envelope, and a non-empty `after` is a row image. Everything
-here works row by row, on batches and streams alike, and no message can make it fail.
+The object with these four keys is its envelope, and a non-empty `after` is a row image. Parsing
+works row by row, on batches and streams alike, and no message can make it fail.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cdcmart.functions import fields
 from cdcmart.functions.rules import all_matches, first_match
 from cdcmart.functions.times import from_epoch_millis, parse_time
+from cdcmart.operators.latest import without_copies
 from cdcmart.schema import FEED_ORDER, LOG_ORDER, TABLES, Field, Kind, SourceTable
 
 # Reasons for not landing that mean a message is damaged, rather than merely without an image.
@@ -154,6 +155,11 @@ def changes(feed: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFram
     return named.withColumn("is_delete", ~F.col("has_image")).drop("has_image")
 
 
+def distinct_messages(rows: DataFrame) -> DataFrame:
+    """Of the envelopes, images or changes of a batch, one per message however often it was delivered."""
+    return without_copies(rows, ["msg_offset", "msg_partition", "source_table"])
+
+
 def _typed(field: Field) -> Column:
     value = fields.typed_field("image", field)
     return parse_time(value).alias(field.name) if field.kind is Kind.TIME else value

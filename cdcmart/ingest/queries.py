@@ -18,22 +18,26 @@ from cdcmart.operators.latest import stack
 from cdcmart.parallel import together
 from cdcmart.runs import EXTRACT_TIME, RUNS
 from cdcmart.schema import MESSAGE_KEY, TABLES, TRANSACTIONS, SourceTable
-from cdcmart.sources.datasets import read_all_landed, read_extract, read_feed, stream_feed
-from cdcmart.storage.scratch import cached, new_table, workspace
+from cdcmart.sources.datasets import DEFAULT_BATCH_FILES, read_all_landed, read_extract, read_feed, stream_feed
+from cdcmart.storage.scratch import held, new_table, workspace
 from cdcmart.storage.table import Partitioning
 
 logger = logging.getLogger(__name__)
 
 
-def land_change_feed(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_FILE_ROWS) -> DataFrame:
+def land_change_feed(
+    spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_FILE_ROWS, batch_files: int = DEFAULT_BATCH_FILES
+) -> DataFrame:
     """Land the whole feed in dated folders, and list every image that they then hold.
 
     Landing makes the changes durable before anything interprets them. Nothing is deduplicated, deletes
     don't land, and damaged messages are set aside and logged. A row per image gives its table, day and
     place in the feed, its id, and how many of its fields hold a value.
+
+    A batch reads at most `batch_files` files of the feed, and writes at most `batch_rows` images to a file.
     """
     landing = Landing(spark, workspace(spark, "landing"), batch_rows)
-    landing.start(stream_feed(spark, data_dir)).awaitTermination()
+    landing.start(stream_feed(spark, data_dir, batch_files)).awaitTermination()
     return landing.images().select(
         "source_table",
         "landing_date",
@@ -98,7 +102,7 @@ def bootstrap_raw_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = workspace(spark, "bootstrap")
     landing, raw = Landing(spark, f"{root}/landing"), RawZone(spark, f"{root}/raw")
-    landing.seed({table: read_extract(spark, data_dir, table) for table in TABLES}, EXTRACT_TIME.date())
+    landing.seed({table: read_extract(spark, data_dir, table, spread=True) for table in TABLES}, EXTRACT_TIME.date())
     raw.load(landing.root)
     return stack(
         raw.read(table).select(
@@ -143,7 +147,7 @@ def decode_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     message that names a row's id; a change that was resent under another offset has another.
     """
     key = ["source_table", "msg_partition", "msg_offset"]
-    log = messages.changes(read_feed(spark, data_dir)).dropDuplicates(key)
+    log = messages.distinct_messages(messages.changes(read_feed(spark, data_dir)))
     stored = new_table(spark, "change-log").replace(log).read()
     return stored.select(*key, "row_id", "op", "is_delete", "wrapped", "lsn", "commit_time")
 
@@ -159,7 +163,7 @@ def type_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     is_clean = F.col("bad_fields") == ""
     typed = messages.cast_images(images, TRANSACTIONS).withColumn("image", F.when(~is_clean, F.to_json("image")))
     clean, quarantine = new_table(spark, "typed-transactions"), new_table(spark, "quarantine")
-    with cached(typed.distinct()) as rows:
+    with held(typed.distinct()) as rows:
         clean.replace(rows.where(is_clean).drop("image"))
         quarantine.replace(rows.where(~is_clean))
     return stack([clean.read(), quarantine.read()]).select(

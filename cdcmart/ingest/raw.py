@@ -6,21 +6,29 @@ later layer can be rebuilt from these tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cdcmart.functions.fields import text_field, typed_field
+from cdcmart.ingest.drift import read_by_footer, read_files
 from cdcmart.ingest.landing import POSITION_SCHEMA
 from cdcmart.parallel import together
 from cdcmart.schema import ARRIVAL_ORDER, TABLES, TRANSACTIONS, SourceTable
+from cdcmart.session import QUICK_LISTING, defaults
 from cdcmart.storage.files import Files
-from cdcmart.storage.table import Table
+from cdcmart.storage.table import Table, no_rows
 from cdcmart.streaming.runner import await_all, start_stream
 
+logger = logging.getLogger(__name__)
+
 # What a raw row records beside `v`: its place in a flat file or in the feed, and how it was loaded.
 _LINEAGE = {
     "change_pos": "bigint",
@@ -34,7 +42,9 @@ _LINEAGE = {
 }
 
 # Find files at any depth and of any age, and take them in batches of a bounded size.
-FILE_DISCOVERY = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "20000"}
+_FILE_DISCOVERY = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "20000"}
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_UNREADABLE_SCHEMA = "path string, error string"
 
 
 def to_raw(landed: DataFrame, table: SourceTable) -> DataFrame:
@@ -62,13 +72,14 @@ class RawZone:
         self.spark = spark
         self.root = root
         self.tables = {table: Table(spark, f"{root}/{table.name}") for table in TABLES}
+        self._unreadable = {table: Table(spark, f"{root}/unreadable_files/{table.name}") for table in TABLES}
 
     def read(self, table: SourceTable, after: int = 0) -> DataFrame:
         """A table's raw rows, or those added `after` one of its versions; none before the first load."""
         stored = self.tables[table]
         if stored.exists():
             return stored.read(after=after)
-        return to_raw(self.spark.createDataFrame([], table.landed_schema).limit(0), table)
+        return to_raw(no_rows(self.spark, _file_schema(table)), table)
 
     def images(self, table: SourceTable, after: int = 0, strict: bool = False) -> DataFrame:
         """Raw rows with their fields taken from `v` by name and typed.
@@ -78,44 +89,62 @@ class RawZone:
         fields = [typed_field("v", field, strict) for field in table.fields]
         return self.read(table, after).select(*fields, *ARRIVAL_ORDER, "created_day")
 
-    def add(self, table: SourceTable, landed: DataFrame, batch_id: int | None = None) -> None:
-        """Append landed rows to a raw table, unless their batch has been added before."""
-        self.tables[table].append(to_raw(landed, table), batch_id)
+    def unreadable_files(self, table: SourceTable) -> DataFrame:
+        """The `path` of each landed file that a load had to skip, and the `error` that it gave."""
+        stored = self._unreadable[table]
+        return stored.read() if stored.exists() else no_rows(self.spark, StructType.fromDDL(_UNREADABLE_SCHEMA))
 
     def append(self, landed: Mapping[SourceTable, DataFrame]) -> None:
         """Add landed rows that are at hand as DataFrames rather than in a landing zone."""
-        together(self.spark, [partial(self.add, table, rows) for table, rows in landed.items()])
+        together(self.spark, [partial(self.tables[t].append, to_raw(rows, t)) for t, rows in landed.items()])
 
-    def load(self, landing_root: str, load_no: int | None = None) -> None:
-        """Append the files that no earlier load took. Safe to repeat and to retry."""
-        await_all(self.start(landing_root, load_no))
+    def load(self, landing_root: str, load_no: int | None = None, *, drifting: bool = False) -> None:
+        """Append the files that no earlier load took, stamped with `load_no`. Safe to repeat and to retry."""
+        with defaults(self.spark, QUICK_LISTING):
+            await_all(self.start(landing_root, load_no, drifting=drifting))
 
-    def start(self, landing_root: str, load_no: int | None = None, every: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, landing_root: str, load_no: int | None = None, *, every: str | None = None, drifting: bool = False
+    ) -> list[StreamingQuery]:
         """Start a load of each table that has a landing folder, once or at an interval.
 
-        Files are read with the declared schema. One that is corrupt or doesn't fit it is skipped
-        with a warning in the executor's log, and then shows in `skipped_files`. Files whose types
-        drift need `cdcmart.ingest.drift` instead.
+        A stream finds the new files and remembers them. They are read with the declared schema. If
+        that fails, each is read by its own footer instead, and those that are corrupt are skipped
+        and kept in `unreadable_files`. For folders known to be `drifting`, the first try is spared.
         """
         files = Files(self.spark, landing_root)
+
+        def start_table(table: SourceTable) -> StreamingQuery:
+            listing = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**_FILE_DISCOVERY)
+            new_files = listing.load(f"{landing_root}/{table.name}").selectExpr("path", "_metadata.file_path AS uri")
+            load_batch = partial(self._load_by_footer if drifting else self._load_as_declared, table, load_no)
+            return start_stream(new_files, f"{self.tables[table].path}/_progress", load_batch, every)
+
         present = [table for table in TABLES if files.exists(f"{landing_root}/{table.name}")]
-        return together(self.spark, [partial(self._start, landing_root, t, load_no, every) for t in present])
-
-    def skipped_files(self, landing_root: str, table: SourceTable) -> DataFrame:
-        """The landed files, as `source_file`, from which the raw table has no row."""
-        listed = self.spark.read.format("binaryFile").options(**FILE_DISCOVERY).load(f"{landing_root}/{table.name}")
-        loaded = self.read(table).select("source_file").distinct()
-        return listed.select(F.col("_metadata.file_path").alias("source_file")).join(loaded, "source_file", "anti")
-
-    def checkpoint(self, table: SourceTable) -> str:
-        """Where the list of a table's loaded files is kept."""
-        return f"{self.tables[table].path}/_progress"
-
-    def _start(self, landing_root: str, table: SourceTable, load_no: int | None, every: str | None) -> StreamingQuery:
-        landed = (
-            self.spark.readStream.schema(f"{table.landed_schema}, image variant, {POSITION_SCHEMA}")
-            .options(ignoreCorruptFiles="true", **FILE_DISCOVERY)
-            .parquet(f"{landing_root}/{table.name}")
-            .withColumns({"source_file": F.col("_metadata.file_path"), "load_no": F.lit(load_no).cast("int")})
-        )
-        return start_stream(landed, self.checkpoint(table), partial(self.add, table), every)
+        return together(self.spark, [partial(start_table, table) for table in present])
+
+    def _load_as_declared(self, table: SourceTable, load_no: int | None, files: DataFrame, batch_id: int) -> None:
+        paths = [row.path for row in files.select("path").collect()]
+        try:
+            if paths:
+                self._add(table, read_files(self.spark, paths, _file_schema(table)), load_no, batch_id)
+        except (PySparkException, Py4JJavaError) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            self._load_by_footer(table, load_no, files, batch_id)
+
+    def _load_by_footer(self, table: SourceTable, load_no: int | None, files: DataFrame, batch_id: int) -> None:
+        landed, errors = read_by_footer(self.spark, files, _file_schema(table))
+        if errors:
+            logger.warning("skipping unreadable files of %s: %s", table.name, errors)
+            skipped = self.spark.createDataFrame(list(errors.items()), _UNREADABLE_SCHEMA)
+            self._unreadable[table].append(skipped.repartition(1), batch_id)
+        self._add(table, landed, load_no, batch_id)
+
+    def _add(self, table: SourceTable, landed: DataFrame, load_no: int | None, batch_id: int) -> None:
+        self.tables[table].append(to_raw(landed.withColumn("load_no", F.lit(load_no).cast("int")), table), batch_id)
+
+
+def _file_schema(table: SourceTable) -> StructType:
+    """The columns that a landed file may have: a flat image, or a whole one with its place in the feed."""
+    return StructType.fromDDL(f"{table.landed_schema}, image variant, {POSITION_SCHEMA}")

@@ -24,6 +24,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequenc
     return first_per_key(rows, keys, [F.desc_nulls_last(column) for column in order])
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key, where rows of a key are copies of each other. Put the most varied key first.
+
+    Unlike `distinct` this takes VARIANT columns and leaves negative zero alone, and unlike
+    `dropDuplicates` it doesn't pass every column through an aggregation buffer.
+    """
+    return first_per_key(rows, keys, keys)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

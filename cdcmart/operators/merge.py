@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,11 +26,6 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows
 
 
-def replace_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Updates replace the stored rows of their key, or are added. Null keys never match."""
-    return stack([updates, lookup(stored, updates.select(*keys), keys, "left_anti")])
-
-
 def upsert(table: Table, updates: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
     """Merge updates, which are unique on `keys`, by replacing whole rows."""
     merge(table, updates, keys, lambda _, new: new, progress)
@@ -41,25 +36,18 @@ def merge(
 ) -> None:
     """Merge updates, which are unique on `keys`, into a partitioned table. Null keys never match.
 
-    A scan of the key columns finds the partitions that hold an updated key. Only these are
+    A scan of the key columns finds the stored keys that are updated. Only their partitions are
     rewritten; new rows for other partitions are appended to them. So a key may change partition.
+    Most updates are new keys, which leaves few matches to join with the rewritten rows.
     """
     if table.has_applied(progress):
         return
     if not table.exists():
         table.append(combine(updates.limit(0), updates), progress)
         return
-    with held(updates) as new:
-        updated = new.select(*keys)
-        partitions = table.partitions_of(lookup(table.read(), updated, keys, "left_semi"))
-        stored = lookup(table.read(partitions), updated, keys, "left_semi")
-        replace_keys(table, updated, combine(stored, new), partitions, progress)
-
-
-def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[str], progress: Progress | None = None
-) -> None:
-    """In one step, drop the stored rows of `keys`, which all lie in `partitions`, and add `rows`."""
-    if table.exists():
-        rows = stack([rows, lookup(table.read(partitions), keys, keys.columns, "left_anti")])
-    table.write(rows, partitions, progress)
+    stored_keys = table.read().select(*keys, table.partitioning.column)
+    with held(updates) as new, held(lookup(stored_keys, new.select(*keys), keys, "left_semi")) as matches:
+        partitions, matched = table.partitions_of(matches), matches.select(*keys)
+        stored = table.read(partitions)
+        changed = combine(lookup(stored, matched, keys, "left_semi"), new)
+        table.write(stack([changed, lookup(stored, matched, keys, "left_anti")]), partitions, progress)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,10 @@ class Fold:
     join: Callable[[Column, Column], Column]
 
 
+# The columns that a scan adds, by name.
+Folds = Mapping[str, Fold]
+
+
 def sum_of(value: Column) -> Fold:
     """The sum of the non-null values; 0 if there are none."""
     return Fold(value, F.sum, lambda v, _: F.sum(v), lambda far, near: F.zeroifnull(far) + F.zeroifnull(near))
@@ -86,39 +90,61 @@ class _Output:
         return f"_carry_{self.name}"
 
 
-def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    before: Mapping[str, Fold] | None = None,
-    after: Mapping[str, Fold] | None = None,
-) -> DataFrame:
-    """Add columns that aggregate each key's rows strictly `before` or `after` each row.
+@dataclass(frozen=True)
+class Sequences:
+    """Each key's rows in order, ready for any number of scans and filters that share one shuffle.
 
     Rows are ordered by the `order` columns, ascending with nulls first. Rows that tie are taken in
     any order, and are never cut apart. Null keys form a group like any other.
     """
-    outputs = [_Output(name, fold, True) for name, fold in (before or {}).items()]
-    outputs += [_Output(name, fold, False) for name, fold in (after or {}).items()]
-    rows, row_count = checkpointed_with(rows, F.count("*"))
-    cuts = _cut_points(rows, row_count, keys, order)
-    if cuts is None:
-        return rows.withColumns(
-            {o.name: o.fold.join(F.lit(None), o.over(o.fold.value, keys, order)) for o in outputs}
+
+    _rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Compute the rows once, and cut the keys that are too large for one task into slices."""
+        rows, row_count = checkpointed_with(rows, F.count("*"))
+        cuts = _cut_points(rows, row_count, keys, order)
+        return cls(_number_slices(rows, *cuts, keys, order) if cuts else rows, keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop("_slice")
+
+    def where(self, condition: Column | str) -> Sequences:
+        return replace(self, _rows=self._rows.where(condition))
+
+    def scan(self, before: Folds | None = None, after: Folds | None = None) -> Sequences:
+        """Add columns that aggregate each key's rows strictly `before` or `after` each row."""
+        outputs = [_Output(name, fold, True) for name, fold in (before or {}).items()]
+        outputs += [_Output(name, fold, False) for name, fold in (after or {}).items()]
+        if "_slice" in self._rows.columns:
+            group = [*self.keys, "_slice"]
+            rows = _join_small(self._rows, self._carries(outputs), group)
+        else:
+            group = self.keys
+            rows = self._rows.withColumns({o.carry: F.lit(None) for o in outputs})
+        folded = [o.fold.join(F.col(o.carry), o.over(o.fold.value, group, self.order)).alias(o.name) for o in outputs]
+        return replace(self, _rows=rows.select(*self._rows.columns, *folded))
+
+    def _carries(self, outputs: Sequence[_Output]) -> DataFrame:
+        """Per slice, each fold's result over the key's slices before or after it."""
+        carries = [o.over(F.col(o.name), self.keys, ["_slice"]).alias(o.carry) for o in outputs]
+        return (
+            self._rows.where(F.col("_slice").isNotNull())
+            .groupBy(*self.keys, "_slice")
+            .agg(*(o.slice_total(self.order).alias(o.name) for o in outputs))
+            .select(*self.keys, "_slice", *carries)
         )
 
-    sliced = _number_slices(rows, *cuts, keys, order)
-    slice_keys = [*keys, "_slice"]
-    carries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*slice_keys)
-        .agg(*(o.slice_total(order).alias(o.name) for o in outputs))
-        .select(*slice_keys, *(o.over(F.col(o.name), keys, ["_slice"]).alias(o.carry) for o in outputs))
-    )
-    return _join_small(sliced, carries, slice_keys).select(
-        *rows.columns,
-        *(o.fold.join(F.col(o.carry), o.over(o.fold.value, slice_keys, order)).alias(o.name) for o in outputs),
-    )
+
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: Folds | None = None, after: Folds | None = None
+) -> DataFrame:
+    """A single `Sequences.scan` of the rows."""
+    return Sequences.of(rows, keys, order).scan(before, after).rows
 
 
 def as_of_join(

@@ -9,8 +9,9 @@ from cdcmart.functions.fields import entries, json_type
 from cdcmart.functions.rules import first_match
 from cdcmart.functions.sketches import quantile_columns, quantiles
 from cdcmart.functions.times import HOUR, day_of, floor_time, seconds_between
+from cdcmart.ingest.messages import distinct_messages
 from cdcmart.operators.ordered import max_of, nearest, scan
-from cdcmart.schema import FEED_ORDER, LOG_ORDER, MESSAGE_KEY, TABLES
+from cdcmart.schema import FEED_ORDER, MESSAGE_KEY, TABLES
 
 _OPERATIONS = {"inserts": "c", "updates": "u", "rereads": "r", "deletes": "d"}
 
@@ -88,7 +89,7 @@ def landing_losses(changes: DataFrame) -> DataFrame:
 
 def schema_drift(images: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that a table's images carry: how often, and from when to when."""
-    distinct = images.select("source_table", *FEED_ORDER, "image").dropDuplicates(["source_table", *FEED_ORDER])
+    distinct = distinct_messages(images.select("source_table", *FEED_ORDER, "image"))
     seen = (
         distinct.select("source_table", "broker_time", F.posexplode(entries("image")))
         .groupBy("source_table", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))

@@ -17,7 +17,7 @@ from cdcmart.quality import constraints, enforcement, feed_audits, landing_audit
 from cdcmart.reports.ledger import entries
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS, SourceTable
 from cdcmart.sources.datasets import read_all_landed, read_extract, read_feed, read_landed
-from cdcmart.storage.scratch import cached, new_table
+from cdcmart.storage.scratch import held, new_table
 from cdcmart.warehouse.facts import BY_DAY
 from cdcmart.warehouse.staging import as_rows, current_rows, read_current
 
@@ -143,7 +143,7 @@ def validated_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     refusals = Observation()
     counts = [F.count_if(F.array_contains(broken, rule)).alias(rule) for rule in enforcement.transaction_rules()]
     facts, quarantine = new_table(spark, "facts", BY_DAY), new_table(spark, "quarantine")
-    with cached(as_rows(checked, TRANSACTIONS)) as rows:
+    with held(as_rows(checked, TRANSACTIONS)) as rows:
         quarantine.replace(rows.where("NOT accepted").observe(refusals, *counts))
         facts.replace(rows.where("accepted"))
     logger.info("transactions refused per rule: %s", refusals.get)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cdcmart.functions.times import seconds_between
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.median import exact_median
-from cdcmart.operators.ordered import nearest, scan
+from cdcmart.operators.ordered import Sequences, nearest, scan
 from cdcmart.schema import COMPLETED, FAILED, PENDING, REVERSED
+from cdcmart.storage.scratch import checkpointed
 
 
 def field_changes(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,11 +67,14 @@ def lifecycles(landed: DataFrame) -> DataFrame:
 def status_moves(landed: DataFrame) -> DataFrame:
     """How often transactions move from one status to another, and how long the move takes to land."""
     versions = landed.select("id", "change_pos", "landed_at", F.col("status").alias("to_status")).dropna().distinct()
-    moves = scan(versions, ["id"], ["change_pos"], before={"from_status": nearest(F.col("to_status"))})
-    moves = moves.where("NOT from_status <=> to_status")
-    moves = scan(moves, ["id"], ["change_pos"], before={"entered_at": nearest(F.col("landed_at"))})
-    waits = moves.withColumn("wait", seconds_between("entered_at", "landed_at"))
+    moves = (
+        Sequences.of(versions, ["id"], ["change_pos"])
+        .scan(before={"from_status": nearest(F.col("to_status"))})
+        .where("NOT from_status <=> to_status")
+        .scan(before={"entered_at": nearest(F.col("landed_at"))})
+    )
     move = ["from_status", "to_status"]
+    waits = checkpointed(moves.rows.select("id", *move, seconds_between("entered_at", "landed_at").alias("wait")))
     counts = waits.groupBy(*move).agg(
         F.count("*").alias("transitions"), F.count_distinct("id").alias("id_count"), F.max("wait").alias("max_wait")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cdcmart.functions.money import to_cents
 from cdcmart.functions.times import DAY, HOUR, at, day_of, seconds_between, within
 from cdcmart.operators.band_join import next_in_band
+from cdcmart.operators.joins import lookup
 from cdcmart.operators.ordered import count_of, max_of, nearest, scan, sum_of
 from cdcmart.schema import COMPLETED, TRANSFER
 from cdcmart.storage.scratch import checkpointed
@@ -109,11 +110,14 @@ def round_trips(transactions: DataFrame, limit: timedelta = 2 * DAY, least_perce
             "amount",
         )
     )
-    cents = to_cents("amount")
-    outward = paid.withColumns({"low": cents * least_percent, "high": cents * 100})
-    back = paid.withColumns({"sender": F.col("receiver"), "receiver": F.col("sender"), "value": cents * 100})
+    cents, pair = to_cents("amount"), ["sender", "receiver"]
+    turned = {"sender": F.col("receiver"), "receiver": F.col("sender")}
+    # Most pairs of accounts pay one way only, and need not be searched.
+    mutual = lookup(paid, paid.withColumns(turned).select(*pair).distinct(), pair, "left_semi")
+    outward = mutual.withColumns({"low": cents * least_percent, "high": cents * 100})
+    back = mutual.withColumns({**turned, "value": cents * 100})
     return (
-        next_in_band(outward, back, ["sender", "receiver"])
+        next_in_band(outward, back, pair)
         .where(within("probe.time", "event.time", limit))
         .select(
             F.col("probe.id").alias("transaction_id"),

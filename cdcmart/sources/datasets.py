@@ -14,6 +14,9 @@ from cdcmart.schema import FEED_SCHEMA, TABLES, SourceTable
 from cdcmart.sources.feed import folder_feed
 from cdcmart.storage.files import Files
 
+# A backlog is taken in batches, so that a failure repeats a bounded amount of work.
+DEFAULT_BATCH_FILES = 5000
+
 # Compressed bytes that take a task about half a second to parse or to pack into VARIANTs.
 _TASK_BYTES = 400_000
 # From this many bytes per core on, Spark's own file splits keep the cores busy.
@@ -27,7 +30,7 @@ def read_feed(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFr
     return _spread(messages, path, "msg_partition", "msg_offset") if spread else messages
 
 
-def stream_feed(spark: SparkSession, data_dir: str, batch_files: int | None = None) -> DataFrame:
+def stream_feed(spark: SparkSession, data_dir: str, batch_files: int = DEFAULT_BATCH_FILES) -> DataFrame:
     """The recorded messages as a stream, read where they lie, at most `batch_files` files at a time."""
     # A stream's path must be a folder or a pattern, and the dataset may be a single file.
     messages = folder_feed(spark, f"{data_dir}/{{change_feed.parquet}}", batch_files)
@@ -45,8 +48,11 @@ def read_all_landed(spark: SparkSession, data_dir: str, spread: bool = False) ->
     return {table: read_landed(spark, data_dir, table, spread) for table in TABLES}
 
 
-def read_extract(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
-    return spark.read.schema(table.extract_schema).parquet(f"{data_dir}/source_{table.name}.parquet")
+def read_extract(spark: SparkSession, data_dir: str, table: SourceTable, spread: bool = False) -> DataFrame:
+    """A table's rows in the database extract. Pass `spread=True` if they will be packed into images."""
+    path = f"{data_dir}/source_{table.name}.parquet"
+    extract = spark.read.schema(table.extract_schema).parquet(path)
+    return _spread(extract, path, "id") if spread else extract
 
 
 def _spread(rows: DataFrame, path: str, *keys: Column | str) -> DataFrame:

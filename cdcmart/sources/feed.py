@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.functions.times import at, from_epoch_millis
 from cdcmart.schema import FEED_SCHEMA, TABLES, TOPIC_PREFIX
@@ -90,9 +89,3 @@ class Replay:
                 self._messages.limit(0).write.parquet(held)
             self._files.publish(held, f"{self._root}/delivered/{wave}")
             yield wave
-
-    def play(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """After each wave, start a job afresh from its stored progress and let it catch up."""
-        stream = self.stream()
-        for _ in self.waves():
-            start(stream).awaitTermination()

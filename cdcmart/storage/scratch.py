@@ -15,11 +15,11 @@ from cdcmart.storage.table import Partitioning, Table
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without."""
+    """The folder that the cluster names for checkpoints. Only a session on one machine may go without."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="cdcmart-")
     if context.getCheckpointDir() is None:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cdcmart.session import QUICK_LISTING, defaults
 from cdcmart.storage.files import Files
 
 # Spark's folder name for a null partition value.
@@ -116,8 +117,8 @@ class Table:
         return sorted({_partition_of(folder) for folder in self.folders(after)})
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which `rows` belong. Only their names reach this process."""
-        value = F.expr(self.partitioning.expression).cast("string")
+        """The partitions from which `rows` were read. Only their names reach this process."""
+        value = F.col(self.partitioning.column).cast("string")
         return {row[0] or NULL_PARTITION for row in rows.select(value).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
@@ -135,8 +136,9 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(stored_schema)
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        return self.spark.read.schema(schema).option("basePath", data).parquet(*paths).select(*schema.names)
+            return no_rows(self.spark, schema)
+        with defaults(self.spark, QUICK_LISTING):
+            return self.spark.read.schema(schema).option("basePath", data).parquet(*paths).selectExpr(*schema.names)
 
     def stacked_with(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, if there are any yet, followed by `rows`."""
@@ -212,6 +214,11 @@ class Table:
         return version
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+
+
 def _partition_of(folder: str) -> str:
     """The partition value in a folder's name; empty text in a table without partitions."""
     return folder.partition("/")[2].partition("=")[2]

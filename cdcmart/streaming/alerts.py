@@ -125,8 +125,7 @@ class StuckPending(StreamJob):
     def apply(self, batch: Batch) -> None:
         entries = self._unresolved(batch.with_earlier_rows(TRANSACTIONS.key))
         if self.watch_list.exists():
-            unchanged = lookup(self.watch_list.read(), batch.keys(TRANSACTIONS.key), TRANSACTIONS.key, "left_anti")
-            entries = stack([entries, unchanged])
+            entries = stack([entries, batch.without_its_keys(self.watch_list.read(), TRANSACTIONS.key)])
         overdue = F.col("pending_since") + F.lit(self.patience) < self.clock.read().scalar()
         self.watch_list.replace(entries.withColumn("alerted", overdue), batch.number)
 

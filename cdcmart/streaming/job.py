@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.functions.times import HOUR
 from cdcmart.operators.joins import lookup
+from cdcmart.sources.feed import Replay
 from cdcmart.storage.table import Partitioning, Table
 from cdcmart.streaming.runner import start_stream
 
@@ -42,12 +43,13 @@ class Batch:
         """The journal's partitions in which the batch has rows."""
         return self.journal.partitions(after=self.after)
 
-    def keys(self, key: str) -> DataFrame:
-        return self.rows.select(key).distinct()
-
     def with_earlier_rows(self, key: str) -> DataFrame:
         """All journalled rows of the batch's keys, from a journal whose partitions follow from `key`."""
-        return lookup(self.journal.read(self.partitions), self.keys(key), key, "left_semi")
+        return lookup(self.journal.read(self.partitions), self.rows.select(key).distinct(), key, "left_semi")
+
+    def without_its_keys(self, stored: DataFrame, key: str) -> DataFrame:
+        """The stored rows about which the batch has nothing new to say."""
+        return lookup(stored, self.rows.select(key).distinct(), key, "left_anti")
 
 
 class StreamJob(ABC):
@@ -78,11 +80,20 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the stored progress, at an interval or until caught up."""
-        return start_stream(self.transform(feed), f"{self.home}/_progress", self._on_batch, every)
+        return self._start(self.transform(feed), every)
+
+    def backfill(self, replay: Replay) -> None:
+        """Work through a recorded feed. The stream is started afresh from its checkpoint for each wave."""
+        stream = self.transform(replay.stream())
+        for _ in replay.waves():
+            self._start(stream).awaitTermination()
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         return Table(self.spark, f"{self.home}/{name}", partitioning)
 
+    def _start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_stream(stream, f"{self.home}/_progress", self._on_batch, every)
+
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         self.record(rows, number)
         self.apply(Batch(number, self.journal, self.journal.version - 1))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cdcmart.ingest.messages import typed_changes
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.latest import first_per_key, latest_per_key
-from cdcmart.operators.merge import replace_keys
-from cdcmart.operators.ordered import count_of, nearest, scan
+from cdcmart.operators.latest import first_per_key, latest_per_key, stack
+from cdcmart.operators.ordered import Sequences, count_of, nearest
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, FEED_ORDER, LOG_ORDER, TRANSACTIONS
 from cdcmart.storage.table import Partitioning
 from cdcmart.streaming.job import Batch, StreamJob
@@ -97,7 +96,9 @@ class CustomerHistory(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         versions = customer_versions(batch.with_earlier_rows(CUSTOMERS.key))
-        replace_keys(self.history, batch.keys(CUSTOMERS.key), versions, batch.partitions, batch.number)
+        if self.history.exists():
+            versions = stack([versions, batch.without_its_keys(self.history.read(batch.partitions), CUSTOMERS.key)])
+        self.history.write(versions, batch.partitions, batch.number)
 
     def result(self) -> DataFrame:
         return self.history.read().drop("id_range")
@@ -109,23 +110,20 @@ def customer_versions(changes: DataFrame) -> DataFrame:
     message = F.when(F.col("lsn").isNull(), F.struct(*FEED_ORDER))
     originals = first_per_key(changes, [*key, "lsn", message], FEED_ORDER)
     state = F.struct("is_deleted", *tracked)
+    is_image = ~F.col("is_deleted")
+    ending = F.struct("commit_time", F.when(is_image, "changed").otherwise("deleted").alias("reason"))
     # Deletes all have the same state, so a delete that closes nothing is dropped or comes first.
     turning_points = (
-        scan(originals, key, LOG_ORDER, before={"previous": nearest(state)})
+        Sequences.of(originals, key, LOG_ORDER)
+        .scan(before={"previous": nearest(state)})
         .where(~state.eqNullSafe(F.col("previous")))
-        .drop("previous")
+        .scan(before={"earlier": count_of(is_image)}, after={"ending": nearest(ending)})
     )
-    is_image = ~F.col("is_deleted")
-    ending = F.struct("commit_time", F.when(is_image, "changed").otherwise("deleted").alias("reason"))
-    return (
-        scan(turning_points, key, LOG_ORDER, before={"earlier": count_of(is_image)}, after={"ending": nearest(ending)})
-        .where(is_image)
-        .selectExpr(
-            *key,
-            "CAST(earlier + 1 AS INT) AS version_no",
-            *tracked,
-            "commit_time AS valid_from",
-            "ending.commit_time AS valid_to",
-            "ending.reason AS end_reason",
-        )
+    return turning_points.rows.where(is_image).selectExpr(
+        *key,
+        "CAST(earlier + 1 AS INT) AS version_no",
+        *tracked,
+        "commit_time AS valid_from",
+        "ending.commit_time AS valid_to",
+        "ending.reason AS end_reason",
     )

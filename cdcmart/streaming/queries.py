@@ -108,5 +108,5 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, data_dir: str, make_job: Callable[[SparkSession, str], StreamJob]) -> DataFrame:
     job = make_job(spark, workspace(spark, "stream"))
-    Replay.in_even_waves(read_feed(spark, data_dir)).play(job.start)
+    job.backfill(Replay.in_even_waves(read_feed(spark, data_dir)))
     return job.result()

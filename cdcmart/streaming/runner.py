@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cdcmart.session import defaults
+
 # Used for each stream unless the session says otherwise. State is kept off the heap. The jobs emit
 # nothing when a watermark passes, so a batch without data would only cost time. A stream that has
 # no class loader of its own reuses the code that was generated before its restart.
@@ -35,7 +36,8 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    with _stream_defaults(stream.sparkSession):
+    # A query copies the session's settings as it starts, so they can be put back right after.
+    with _starting, defaults(stream.sparkSession, _STREAM_DEFAULTS):
         return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
@@ -47,17 +49,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    with _starting:
-        unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STREAM_DEFAULTS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -74,9 +74,9 @@ class Warehouse:
 
     def staging_view(self, table: SourceTable, run_time: datetime) -> DataFrame:
         """Define the session view `<namespace>_stage_<table>` over the raw table as it is now."""
-        staged = stage(self.images(table), table, run_time)
-        staged.createOrReplaceTempView(f"{self.namespace}_stage_{table.name}")
-        return staged
+        name = f"{self.namespace}_stage_{table.name}"
+        stage(self.images(table), table, run_time).createOrReplaceTempView(name)
+        return self.spark.table(name)
 
     def publish(self) -> None:
         """Point the catalog names `<namespace>.<table>` and `<namespace>_raw.<table>` at the current rows."""

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cdcmart.functions.rules import first_match
 from cdcmart.functions.times import at
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.latest import stack
 from cdcmart.operators.merge import merge, upsert
 from cdcmart.schema import TRANSACTIONS
 from cdcmart.storage.table import NULL_PARTITION, Partitioning, Table
@@ -105,14 +104,15 @@ def load_by_arrival(facts: Table, landed: DataFrame, accounts: DataFrame, run_ti
     )
 
     def restage(stored: DataFrame, new: DataFrame) -> DataFrame:
-        values = [column for column in new.columns if column not in (*KEY, "first_loaded")]
-        winners = (
-            new.unionByName(stored.select(*new.columns))
-            .groupBy(*KEY)
-            .agg(F.max_by(F.struct(*values), "staging_rank").alias("row"), F.min("first_loaded").alias("first_loaded"))
+        row = F.struct(*(column for column in new.columns if column not in (*KEY, "first_loaded")))
+        before = stored.select(*KEY, row.alias("stored"), F.col("first_loaded").alias("stored_since"))
+        winner = F.when(F.col("stored.staging_rank") > F.col("staging_rank"), F.col("stored")).otherwise(row)
+        rows = (
+            new.join(before, KEY, "left")
+            .select(*KEY, winner.alias("row"), F.coalesce("stored_since", "first_loaded").alias("first_loaded"))
             .select(*KEY, "row.*", "first_loaded", at(run_time).alias("load_timestamp"))
         )
-        return with_owner(winners, accounts)
+        return with_owner(rows, accounts)
 
     merge(facts, as_rows(best, TRANSACTIONS), KEY, restage, run_time.isoformat())
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.times import DAY, at
 from cdcmart.ingest.messages import typed_changes
-from cdcmart.operators.merge import replace_rows
+from cdcmart.operators.latest import latest_per_key, stack
 from cdcmart.operators.scd2 import version_number
 from cdcmart.parallel import together
 from cdcmart.runs import EXTRACT_TIME, MIDWEEK, REPORT_TIME, RUNS, Run
@@ -161,7 +161,8 @@ def merge_feed_into_transactions(spark: SparkSession, data_dir: str, cut: dateti
             replicas.apply_with_soft_deletes(replica, batch, TRANSACTIONS, [CHANNEL.name], batch_no)
     rows = replica.read()
     channel = F.col("channel") if "channel" in rows.columns else F.lit(None).cast("string").alias("channel")
-    return rows.select("transaction_id", "account_id", "txn_type", "amount", "status", "txn_date", channel, "is_deleted")
+    values = ["account_id", "txn_type", "amount", "status", "txn_date"]
+    return rows.select("transaction_id", *values, channel, "is_deleted")
 
 
 def fact_transactions_full(spark: SparkSession, data_dir: str, run_time: datetime = REPORT_TIME) -> DataFrame:
@@ -236,10 +237,14 @@ def fact_missed_changes(spark: SparkSession, data_dir: str, runs: Sequence[Run]
     `late` or `no_time` for a transaction that was never stored, and `stale` for one that differs.
     """
     landed = read_landed(spark, data_dir, TRANSACTIONS)
-    stored = stage(runs[0].visible(landed), TRANSACTIONS, runs[0].time)
+    latest = F.max("transaction_time")
+    first, watermark = checkpointed_with(stage(runs[0].visible(landed), TRANSACTIONS, runs[0].time), latest)
+    taken = [first]
     for run in runs[1:]:
-        stored, watermark = checkpointed_with(stored, F.max("transaction_time"))
-        stored = replace_rows(stored, facts.staged_after(run.visible(landed), watermark, run.time), facts.KEY)
+        rows, reached = checkpointed_with(facts.staged_after(run.visible(landed), watermark, run.time), latest)
+        taken.append(rows)
+        watermark = reached or watermark
+    stored = latest_per_key(stack(taken), facts.KEY, ["load_timestamp"])
     return facts.missed_changes(stored, stage(runs[-1].visible(landed), TRANSACTIONS, runs[-1].time))
 
 

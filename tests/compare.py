@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's."""
+"""Inspect Spark results, and compare them with DuckDB's."""
 
 from __future__ import annotations
 
@@ -32,6 +32,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, result.select(*columns or "*").collect()))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan after it has run, with what adaptive execution made of it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(rows) -> list[tuple]:
     """Sort rows with nulls first, and by floats last, since those may differ in their last digits."""
 

@@ -53,3 +53,11 @@ def odd_bank(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd-bank")
     write_odd_bank(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_bank(tmp_path_factory) -> str:
+    """A folder of datasets without any rows."""
+    folder = tmp_path_factory.mktemp("empty-bank")
+    write_odd_bank(folder, size=0)
+    return str(folder)

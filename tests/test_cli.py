@@ -2,25 +2,54 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cdcmart.cli import main
+from cdcmart.registry import packaged_queries
 from cdcmart.sources.datasets import read_feed
+from cdcmart.storage.table import Table
 from cdcmart.streaming.mirrors import LatestAccounts
 
 
-def test_from_extract_and_feed_to_published_tables(spark, tmp_path, odd_bank, capsys):
-    root, inbox = ["--root", str(tmp_path / "bank")], str(tmp_path / "inbox")
-    read_feed(spark, odd_bank).write.parquet(inbox)
+@pytest.fixture
+def inbox(spark, tmp_path, odd_bank) -> str:
+    read_feed(spark, odd_bank).write.parquet(str(tmp_path / "inbox"))
+    return str(tmp_path / "inbox")
+
+
+def test_from_extract_and_feed_to_published_tables(spark, tmp_path, odd_bank, inbox, capsys):
+    root = ["--root", str(tmp_path / "bank")]
     main(["seed", *root, "--data", odd_bank, "--day", "2026-03-01"])
     main(["land", *root, "--feed-folder", inbox])
     main(["load", *root])
     main(["daily", *root, "--run-time", "2026-03-08", "--namespace", "from_the_command_line"])
     main(["stream", "latest-accounts", *root, "--feed-folder", inbox])
+    main(["stream", "transaction-facts", *root, "--feed-folder", inbox])
 
     assert "fact_transactions_incremental" in capsys.readouterr().out
     assert spark.table("from_the_command_line.accounts_mart").where("account_id = '777' AND is_current").count() == 1
+    assert spark.table("from_the_command_line_raw.accounts").where("v:id::string = '777'").count() == 1
     assert LatestAccounts(spark, f"{root[1]}/streams/latest-accounts").result().where("account_id = 7").count() == 1
+    assert Table(spark, f"{root[1]}/streams/transaction-facts/facts").read().dropna(subset="customer_id").count() > 0
+
+
+def test_the_whole_flow_with_decimal_money_and_then_a_lookback(spark, tmp_path, inbox):
+    shared = ["--root", str(tmp_path / "bank"), "--namespace", "in_one_go", "--exact-money"]
+    main(["flow", *shared, "--feed-folder", inbox, "--run-time", "2026-03-08"])
+    first_count = spark.table("in_one_go.fact_transactions_incremental").count()
+    main(["daily", *shared, "--run-time", "2026-03-09", "--layers", "facts", "--lookback-hours", "48"])
+
+    facts = spark.table("in_one_go.fact_transactions_incremental")
+    assert dict(facts.dtypes)["amount"] == "decimal(18,2)"
+    assert 0 < facts.where("day(load_timestamp) = 9").count() < facts.count() == first_count
 
 
 def test_a_query_result_is_stored(spark, tmp_path, odd_bank):
     main(["query", "feed_offset_gaps", "--data", odd_bank, "--output", str(tmp_path / "gaps")])
     assert spark.read.parquet(str(tmp_path / "gaps")).count() > 0
+
+
+def test_every_query_is_listed_with_a_description(capsys):
+    main(["list"])
+    names = [line for line in capsys.readouterr().out.splitlines() if line and not line.startswith(" ")]
+    assert names == list(packaged_queries())

@@ -65,7 +65,8 @@ def test_feed_lag(spark, data_dir):
     truth = exact(
         data_dir,
         """WITH $feed
-        SELECT source_table, date_trunc('hour', broker_time), list((epoch_us(broker_time) - epoch_us(commit_time)) / 1e6)
+        SELECT source_table, date_trunc('hour', broker_time),
+               list((epoch_us(broker_time) - epoch_us(commit_time)) / 1e6)
         FROM changes WHERE commit_time IS NOT NULL GROUP BY ALL ORDER BY 1, 2""",
     )
     for found, (*group, values) in zip(rows_of(approx_feed_lag(spark, data_dir)), truth, strict=True):

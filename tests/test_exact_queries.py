@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from cdcmart.crosscheck import expected_sql
 from cdcmart.operators.ordered import MIN_SLICE_ROWS
-from cdcmart.parallel import together
 from cdcmart.registry import packaged_queries
+from cdcmart.session import defaults
 from tests.compare import assert_matches_sql, given_data
 
 EXACT = {name: query for name, query in packaged_queries().items() if expected_sql(query)}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_ordinary_and_on_odd_data(spark, configure, odd_bank, name):
-    configure({MIN_SLICE_ROWS: 10})
-    query = EXACT[name]
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_bank, empty_bank) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the selected comparisons a few at a time, since one alone leaves most cores idle."""
+    folders = {"ordinary": given_data("sf0.001"), "odd": odd_bank, "empty": empty_bank}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def check(name: str, data: str) -> None:
+        assert_matches_sql(EXACT[name](spark, folders[data]), expected_sql(EXACT[name]), folders[data])
 
-    def check(data_dir):
-        assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
+    with defaults(spark, {MIN_SLICE_ROWS: "10"}):
+        pool = ThreadPoolExecutor(max_workers=6)
+        yield {(case["name"], case["data"]): pool.submit(check, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
-    together(spark, [partial(check, odd_bank), partial(check, given_data("sf0.001"))])
+
+@pytest.mark.parametrize("data", ["ordinary", "odd", "empty"])
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_sql(checks, name, data):
+    checks[name, data].result()

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cdcmart.ingest import messages
 from cdcmart.ingest.compaction import compact_landed, compact_log
-from cdcmart.ingest.drift import load_drifted
 from cdcmart.ingest.landing import Landing
 from cdcmart.ingest.queries import compact_landing_files
 from cdcmart.ingest.raw import RawZone
@@ -84,6 +83,14 @@ def test_a_recorded_feed_streams_from_a_folder_of_files_too(spark, tmp_path):
     assert landing.images().count() == 4
 
 
+@pytest.mark.parametrize(("bare_envelopes", "reasons"), [(False, ["no_payload"] * 2), (True, [None, "delete"])])
+def test_images_without_a_wrapper_land_only_on_request(spark, bare_envelopes, reasons):
+    values = [IMAGE, b'{"payload":null,"after":{"id":3}}', b'{"after":{"id":2}}', b'{"after":null,"op":"d"}']
+    rows = messages.classify(spark.createDataFrame(feed_rows(values), FEED_SCHEMA), bare_envelopes).collect()
+    assert [row.reason for row in rows] == [None, "bad_payload", *reasons]
+    assert [row.image.toPython()["id"] for row in rows if row.image] == ([1, 2] if bare_envelopes else [1])
+
+
 def test_the_last_of_two_equal_json_keys_counts(spark):
     feed = spark.createDataFrame(feed_rows([b'{"payload":{"after":{"id":1,"id":2}}}']), FEED_SCHEMA)
     assert rows_of(messages.changes(feed), "row_id") == [(2,)]
@@ -108,18 +115,19 @@ def test_a_load_skips_corrupt_files_and_absent_tables_and_finds_old_files(spark,
 
     assert rows_of(raw.images(ACCOUNTS), "id") == [(1,), (2,)]
     assert raw.images(CUSTOMERS).count() == 0
-    [(skipped,)] = rows_of(raw.skipped_files(str(tmp_path / "landing"), ACCOUNTS))
+    [(skipped,)] = rows_of(raw.unreadable_files(ACCOUNTS), "path")
     assert skipped.endswith("corrupt.parquet")
 
 
-def test_files_with_drifting_schemas_load_once(spark, tmp_path):
-    folder, raw = tmp_path / "landing", RawZone(spark, str(tmp_path / "raw"))
+@pytest.mark.parametrize("announced", [True, False])
+def test_files_with_drifting_schemas_load_once(spark, tmp_path, announced):
+    folder, raw = tmp_path / "landing/transactions", RawZone(spark, str(tmp_path / "raw"))
     write_file(folder / "date=1/whole.parquet", id=[1], related_account_id=[2**62 + 1], status=["FAILED"])
-    write_file(folder / "date=1/float s.parquet", id=[2, 3], related_account_id=[1.2e10, float("nan")], unknown=[1, 2])
+    write_file(folder / "date=1/a [b].parquet", id=[2, 3], related_account_id=[1.2e10, float("nan")], unknown=[1, 2])
     write_file(folder / "date=2/nulls.parquet", id=pa.array([4], pa.int32()), related_account_id=[None], amount=[5])
     (folder / "date=2/corrupt.parquet").write_bytes(NOT_PARQUET)
-    load_drifted(raw, TRANSACTIONS, str(folder))
-    unreadable = load_drifted(raw, TRANSACTIONS, str(folder))
+    for _ in range(2):
+        raw.load(str(tmp_path / "landing"), drifting=announced)
 
     assert rows_of(raw.images(TRANSACTIONS), "id", "related_account_id", "amount", "status") == [
         (1, 2**62 + 1, None, "FAILED"),
@@ -127,7 +135,31 @@ def test_files_with_drifting_schemas_load_once(spark, tmp_path):
         (3, None, None, None),
         (4, None, 5.0, None),
     ]
-    assert [Path(path).name for (path,) in rows_of(unreadable.read(), "path")] == ["corrupt.parquet"]
+    assert [Path(path).name for (path,) in rows_of(raw.unreadable_files(TRANSACTIONS), "path")] == ["corrupt.parquet"]
+
+
+def test_whole_images_still_load_beside_a_corrupt_file(spark, tmp_path, inbox):
+    write_dataset(inbox, "a", FEED_SCHEMA, feed_rows([IMAGE]))
+    landing, raw = Landing(spark, str(tmp_path / "landing")), RawZone(spark, str(tmp_path / "raw"))
+    landing.start(folder_feed(spark, str(inbox))).awaitTermination()
+    for table in (ACCOUNTS, CUSTOMERS):
+        (tmp_path / "landing" / table.name / "corrupt.parquet").write_bytes(NOT_PARQUET)
+    raw.load(landing.root)
+
+    [row] = raw.read(ACCOUNTS).collect()
+    assert (row.v.toPython(), row.broker_time) == ({"id": 1, "extra": {"kept": [1, 2]}}, NOON)
+    assert [raw.unreadable_files(table).count() for table in TABLES] == [1, 1, 0]
+    assert raw.images(CUSTOMERS).count() == 0
+
+
+def test_a_load_that_dies_before_recording_its_files_adds_nothing_when_retried(spark, tmp_path):
+    write_file(tmp_path / "landing/accounts/date=2026-01-01/a.parquet", id=[1, 2], change_pos=[1, 2])
+    RawZone(spark, str(tmp_path / "raw")).load(str(tmp_path / "landing"))
+    for record in (tmp_path / "raw/accounts/_progress/commits").iterdir():
+        record.unlink()
+    raw = RawZone(spark, str(tmp_path / "raw"))
+    raw.load(str(tmp_path / "landing"))
+    assert rows_of(raw.images(ACCOUNTS), "id") == [(1,), (2,)]
 
 
 def test_seeding_twice_gives_back_the_extract_once(spark, tmp_path, odd_bank):

@@ -96,10 +96,10 @@ def test_segments_are_tighter_than_equal_cuts_by_turnover(spark, size):
 
 
 def test_anomaly_scores_match_medians_computed_directly(spark, odd_bank):
-    staged = read_current(spark, odd_bank, TRANSACTIONS)
+    columns = ["transaction_id", "account_id", "transaction_time", "amount"]
     usable = [
         (number, account, time, math.log(amount))
-        for number, account, time, amount in rows_of(staged, "transaction_id", "account_id", "transaction_time", "amount")
+        for number, account, time, amount in rows_of(read_current(spark, odd_bank, TRANSACTIONS), *columns)
         if account is not None and time and (amount or 0) > 0
     ]
     history = defaultdict(list)

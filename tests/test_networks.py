@@ -30,8 +30,9 @@ def payments() -> list[tuple]:
     dice = random.Random(5)
     pairs = [(7, dice.randrange(30)) for _ in range(25)]
     pairs += [(base + dice.randrange(5), base + dice.randrange(5)) for base in (0, 10, 20, 40) for _ in range(20)]
+    amounts = [1.5, 20.0, 300.0, 0.0, None]
     rows = [
-        (a, b, dice.choice([1.5, 20.0, 300.0, 0.0, None]), START + timedelta(hours=dice.randrange(8)), status, "TRANSFER")
+        (a, b, dice.choice(amounts), START + timedelta(hours=dice.randrange(8)), status, "TRANSFER")
         for a, b in pairs
         for status in [dice.choice(["COMPLETED"] * 12 + ["REVERSED", "FAILED"])]
     ]
@@ -115,10 +116,8 @@ def test_communities(spark, payments):
     for _ in range(10):
         labels = {node: elect(node) for node in weights}
     sizes = Counter(labels.values())
-    expected = [
-        (n, label, sizes[label], sum(w for other, w in weights[n].items() if labels[other] == label) / weights[n].total())
-        for n, label in labels.items()
-    ]
+    inside = {n: sum(w for other, w in weights[n].items() if labels[other] == labels[n]) for n in labels}
+    expected = [(n, label, sizes[label], inside[n] / weights[n].total()) for n, label in labels.items()]
     assert len(sizes) > 3
     assert_same_rows(rows_of(networks.communities(spark.createDataFrame(payments, SCHEMA))), expected)
 

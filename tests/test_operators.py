@@ -15,8 +15,8 @@ from cdcmart.operators.band_join import next_in_band
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import latest_per_key
 from cdcmart.operators.median import exact_median
-from cdcmart.operators.ordered import MIN_SLICE_ROWS, as_of_join, count_of, max_of, nearest, scan, sum_of
-from tests.compare import assert_same_rows, rows_of
+from cdcmart.operators.ordered import MIN_SLICE_ROWS, Sequences, as_of_join, count_of, max_of, nearest, scan, sum_of
+from tests.compare import assert_same_rows, final_plan, rows_of
 
 SCHEMA = "key bigint, id bigint, time bigint, value bigint"
 
@@ -35,11 +35,6 @@ def random_rows(seed: int, count: int = 400, nulls: bool = True) -> list[tuple]:
     return [(pick([7] * 20 + [*range(15)]), number, pick(range(40)), pick(range(-50, 50))) for number in range(count)]
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_scan_equals_a_loop_over_each_key(spark, slicing):
     rows = random_rows(1)
     value, rare = F.col("value"), F.when(F.col("value") > 45, F.col("value"))
@@ -61,6 +56,21 @@ def test_scan_equals_a_loop_over_each_key(spark, slicing):
     assert_same_rows(rows_of(scanned), expected)
 
 
+def test_a_second_scan_sees_only_the_rows_that_a_filter_left(spark, slicing):
+    rows = random_rows(8)
+    rare = (
+        Sequences.of(spark.createDataFrame(rows, SCHEMA), ["key"], ["id"])
+        .scan(before={"place": count_of()})
+        .where("place % 60 = 0")
+        .scan(after={"next_id": nearest(F.col("id"))})
+    )
+    expected = []
+    for key in {row[0] for row in rows}:
+        ids = [row[1] for row in rows if row[0] == key][::60]
+        expected += zip(ids, [*ids[1:], None])
+    assert_same_rows(rows_of(rare.rows, "id", "next_id"), expected)
+
+
 def test_scan_spreads_a_single_key_over_many_tasks(spark, configure):
     configure({MIN_SLICE_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
     scanned = scan(spark.range(20_000).withColumn("key", F.lit(7)), ["key"], ["id"], before={"n": count_of()})

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cdcmart.operators.merge import upsert
-from cdcmart.storage.scratch import checkpointed_with, workspace
-from cdcmart.storage.table import NULL_PARTITION, ConcurrentWriteError, Partitioning, Table
+from cdcmart.operators.merge import DuplicateKeyError, require_unique, upsert
+from cdcmart.storage.scratch import checkpointed_with, held, workspace
+from cdcmart.storage.table import COMPACT_EVERY, NULL_PARTITION, ConcurrentWriteError, Partitioning, Table
 from tests.compare import rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (5, 6, 7))
@@ -19,7 +21,7 @@ MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (5, 6, 7))
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
     rows = spark.createDataFrame([(1, MONDAY), (2, TUESDAY), (3, None), (None, None)], "id int, day date")
-    return Table(spark, str(tmp_path / "table"), Partitioning.by("day")).append(rows, progress=0)
+    return Table(spark, str(tmp_path / "table"), Partitioning.by_day("day")).append(rows, progress=0)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
@@ -42,6 +44,15 @@ def test_a_repeated_batch_is_skipped(table):
     assert table.read().count() == 8
 
 
+def test_many_appends_end_up_in_few_folders_and_the_last_stays_apart(spark, tmp_path):
+    log, batches = Table(spark, str(tmp_path / "log")), range(COMPACT_EVERY)
+    for batch in [*batches, batches[-1]]:
+        log.append(spark.range(batch, batch + 1, 1, 1), progress=batch)
+    assert len(log.folders()) == 2
+    assert rows_of(log.read()) == [(batch,) for batch in batches]
+    assert rows_of(log.read(after=log.version - 1)) == [(batches[-1],)]
+
+
 def test_an_emptied_table_keeps_its_columns(table):
     table.replace(table.read().limit(0))
     assert (table.read().dtypes, table.read().count()) == ([("id", "int"), ("day", "date")], 0)
@@ -56,6 +67,13 @@ def test_a_merge_moves_rows_adds_columns_and_spares_other_partitions(spark, tabl
     assert tuesday[0] in table.folders()
 
 
+def test_repeated_keys_can_be_refused_before_a_merge(spark):
+    rows = spark.createDataFrame([(1,), (2,), (2,), (None,), (None,)], "id int")
+    assert require_unique(rows.where("NOT id <=> 2"), ["id"]).count() == 3
+    with pytest.raises(DuplicateKeyError, match="id=2"):
+        require_unique(rows, ["id"])
+
+
 def test_the_slower_of_two_writers_is_refused(spark, table):
     class Overtaken(Table):
         def _write_folders(self, rows):
@@ -72,6 +90,13 @@ def test_workspaces_lie_in_the_folder_that_the_session_names(spark, monkeypatch)
     assert workspace(spark, "job").startswith("hdfs://cluster/shared/cdcmart/job-")
 
 
+def test_held_rows_leave_no_files_behind(spark):
+    with held(spark.range(10)) as rows:
+        files = [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+        assert rows.count() == 10 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_metric_is_delivered_even_if_the_plan_turns_out_empty(spark):
     nothing = spark.range(10).groupBy("id").count().where("count > 1").join(spark.range(5), "id")
     assert checkpointed_with(nothing, F.count("*"))[1] == 0

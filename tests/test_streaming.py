@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -9,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cdcmart.crosscheck import expected_sql
-from cdcmart.sources.datasets import read_feed
+from cdcmart.schema import ACCOUNTS, CUSTOMERS, FEED_SCHEMA, TRANSACTIONS
+from cdcmart.sources.datasets import read_extract, read_feed
 from cdcmart.sources.feed import Replay, folder_feed
 from cdcmart.streaming import queries
 from cdcmart.streaming.activity import AccountSessions, HourlyTotals
 from cdcmart.streaming.alerts import PostingMatch, StuckPending, VelocityAlerts
 from cdcmart.streaming.dedupe import DedupedChanges
-from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts
-from tests.compare import assert_matches_sql
+from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts, TransactionFacts
+from tests.compare import assert_matches_sql, rows_of
+from tests.odd_bank import write_dataset
 
 IN_BROKER_ORDER = {
     DedupedChanges: queries.stream_dedupe_changes,
@@ -32,14 +35,14 @@ IN_ANY_ORDER = {
 }
 
 
-def crash_after_writing(job_class, spark, home, feed):
+def crash_after_writing(job_class, spark, home, feed, *lookups):
     class Crashing(job_class):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
+        def apply(self, batch):
+            super().apply(batch)
             raise RuntimeError("planned crash")
 
     with pytest.raises(StreamingQueryException, match="planned crash"):
-        Crashing(spark, home).start(feed).awaitTermination()
+        Crashing(spark, home, *lookups).start(feed).awaitTermination()
 
 
 @pytest.mark.parametrize("job_class", IN_BROKER_ORDER)
@@ -63,3 +66,37 @@ def test_a_partition_may_arrive_a_week_behind_the_other(spark, tmp_path, odd_ban
         job = job_class(spark, home)
         job.start(folder_feed(spark, inbox)).awaitTermination()
     assert_matches_sql(job.result(), expected_sql(IN_ANY_ORDER[job_class]), odd_bank)
+
+
+def test_facts_survive_a_crash_and_a_partition_that_lags(spark, tmp_path, odd_bank):
+    inbox, home = str(tmp_path / "inbox"), str(tmp_path / "home")
+    lookups = [read_extract(spark, odd_bank, t).withColumnRenamed("id", t.key) for t in (ACCOUNTS, CUSTOMERS)]
+    for partition in (1, 0):
+        read_feed(spark, odd_bank).where(F.col("msg_partition") == partition).write.mode("append").parquet(inbox)
+        crash_after_writing(TransactionFacts, spark, home, folder_feed(spark, inbox), *lookups)
+        job = TransactionFacts(spark, home, *lookups)
+        job.start(folder_feed(spark, inbox)).awaitTermination()
+    assert_matches_sql(job.result(), expected_sql(queries.stream_fact_transactions), odd_bank)
+
+
+def deliver(job, inbox, offset: int, sent: datetime, topic: str = TRANSACTIONS.topic, **image) -> None:
+    """Let a job take one more insert as a batch of its own."""
+    value = json.dumps({"payload": {"op": "c", "after": image}}).encode()
+    message = {"topic": topic, "msg_partition": 0, "msg_offset": offset, "broker_time": sent, "msg_value": value}
+    inbox.mkdir(exist_ok=True)
+    write_dataset(inbox, str(offset), FEED_SCHEMA, [message])
+    job.start(folder_feed(job.spark, str(inbox))).awaitTermination()
+
+
+def test_a_heartbeat_alone_raises_the_alert_for_a_pending_transaction(spark, tmp_path):
+    job, inbox = StuckPending(spark, str(tmp_path / "home")), tmp_path / "inbox"
+    deliver(job, inbox, 0, datetime(2026, 3, 1), id=1, status="PENDING")
+    assert rows_of(job.result()) == []
+    deliver(job, inbox, 1, datetime(2026, 3, 2, 0, 1), topic="heartbeat.bank")
+    assert rows_of(job.result(), "transaction_id", "resolved_at") == [(1, None)]
+
+
+def test_an_insert_that_is_days_late_is_set_aside_rather_than_lost(spark, tmp_path):
+    job = HourlyTotals(spark, str(tmp_path / "home"))
+    deliver(job, tmp_path / "inbox", 0, datetime(2026, 3, 5), id=1, created_at="2026-03-01T00:00:00Z")
+    assert (rows_of(job.result()), rows_of(job.set_aside(), "transaction_id", "set_aside")) == ([], [(1, "far_off")])

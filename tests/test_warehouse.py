@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cdcmart.ingest.messages import typed_changes
@@ -43,6 +44,31 @@ def test_a_failed_step_stops_the_run_and_a_retry_does_only_the_rest(spark, odd_b
         assert spark.table(f"{reopened.namespace}.{name}").count() == table.read().count() > 0
 
 
+def test_condensing_changes_no_staged_row_and_spares_the_old_raw_files(spark, odd_bank):
+    warehouse, landed = Warehouse.temporary(spark), read_landed(spark, odd_bank, ACCOUNTS)
+    warehouse.raw.append({ACCOUNTS: RUNS[1].visible(landed)})
+    old_files = set(warehouse.raw.read(ACCOUNTS).inputFiles())
+    warehouse.condense(ACCOUNTS)
+    warehouse.raw.append({ACCOUNTS: RUNS[2].arrived(landed)})
+
+    view = warehouse.staging_view(ACCOUNTS, LATER)
+    assert rows_of(view) == rows_of(stage(landed, ACCOUNTS, LATER))
+    assert old_files and old_files.isdisjoint(view.inputFiles())
+
+
+def test_a_strict_warehouse_fails_on_a_value_that_a_lenient_one_reads_as_null(spark):
+    lenient = Warehouse.temporary(spark)
+    image = F.parse_json(F.lit('{"id": 1, "balance": "n/a", "currency": null}'))
+    landed = spark.createDataFrame([{"change_pos": 1}], ACCOUNTS.landed_schema).withColumn("image", image)
+    lenient.raw.append({ACCOUNTS: landed})
+    strict = Warehouse(spark, lenient.root, strict=True).staging_view(ACCOUNTS, LATER)
+
+    assert rows_of(lenient.staging_view(ACCOUNTS, LATER), "account_id", "balance") == [("1", None)]
+    assert rows_of(strict, "account_id", "currency", "account_type") == [("1", None, None)]
+    with pytest.raises(PySparkException, match="unreadable balance: n/a"):
+        strict.collect()
+
+
 def test_unknown_layers_are_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         run_daily(Warehouse.temporary(spark), REPORT_TIME, ["dimensions"])
