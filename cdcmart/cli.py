@@ -62,8 +62,11 @@ def land(spark: SparkSession, options: Options) -> None:
 
 def load(spark: SparkSession, options: Options) -> None:
     """Append newly landed files to the raw tables."""
-    raw = Warehouse(spark, options.root).raw
-    await_all(raw.start(f"{options.root}/landing", every=options.every, drifting=options.drifting))
+    raw, landing_root = Warehouse(spark, options.root).raw, f"{options.root}/landing"
+    if options.every:
+        await_all(raw.follow(landing_root, options.every, drifting=options.drifting))
+    else:
+        raw.load(landing_root, drifting=options.drifting, last_days=options.last_days)
 
 
 def daily(spark: SparkSession, options: Options) -> None:
@@ -131,7 +134,10 @@ def build_parser() -> Parser:
 
     command(land, _root_option, _landing_options, _feed_options, _interval_option)
 
-    arguments = command(load, _root_option, _interval_option)
+    arguments = command(load, _root_option)
+    mode = arguments.add_mutually_exclusive_group()
+    _interval_option(mode)
+    mode.add_argument("--last-days", type=int, help="look for new files in this many of the latest folders only")
     arguments.add_argument("--drifting", action="store_true", help="expect files whose column types disagree")
 
     arguments = command(daily, _root_option, _warehouse_options)

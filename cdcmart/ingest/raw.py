@@ -98,32 +98,48 @@ class RawZone:
         """Add landed rows that are at hand as DataFrames rather than in a landing zone."""
         together(self.spark, [partial(self.tables[t].append, to_raw(rows, t)) for t, rows in landed.items()])
 
-    def load(self, landing_root: str, load_no: int | None = None, *, drifting: bool = False) -> None:
-        """Append the files that no earlier load took, stamped with `load_no`. Safe to repeat and to retry."""
-        with defaults(self.spark, QUICK_LISTING):
-            await_all(self.start(landing_root, load_no, drifting=drifting))
+    def load(
+        self, landing_root: str, load_no: int | None = None, *, drifting: bool = False, last_days: int | None = None
+    ) -> None:
+        """Append the files that no earlier load took, stamped with `load_no`. Safe to repeat and to retry.
 
-    def start(
-        self, landing_root: str, load_no: int | None = None, *, every: str | None = None, drifting: bool = False
-    ) -> list[StreamingQuery]:
-        """Start a load of each table that has a landing folder, once or at an interval.
+        Files are read with the declared schema. If that fails, each is read by its own footer instead,
+        and those that are corrupt are skipped and kept in `unreadable_files`. For folders known to be
+        `drifting`, the first try is spared. A table without a folder is passed over.
 
-        A stream finds the new files and remembers them. They are read with the declared schema. If
-        that fails, each is read by its own footer instead, and those that are corrupt are skipped
-        and kept in `unreadable_files`. For folders known to be `drifting`, the first try is spared.
+        Finding the new files takes a listing of all. Frequent loads can limit it to each table's
+        `last_days` dated folders, and leave any stragglers to an occasional full load.
         """
-        files = Files(self.spark, landing_root)
+        files, folders = Files(self.spark, landing_root), self._landing_folders(landing_root)
+        if last_days:
+            recent = {table: ",".join(files.names(folder)[-last_days:]) for table, folder in folders.items()}
+            folders = {table: f"{folders[table]}/{{{days}}}" for table, days in recent.items() if days}
+        with defaults(self.spark, QUICK_LISTING):
+            await_all(self._start(folders, load_no, drifting, every=None))
+
+    def follow(self, landing_root: str, every: str, *, drifting: bool = False) -> list[StreamingQuery]:
+        """Keep loading at an interval such as "1 minute", until the queries are stopped."""
+        return self._start(self._landing_folders(landing_root), None, drifting, every)
+
+    def _landing_folders(self, landing_root: str) -> dict[SourceTable, str]:
+        present = Files(self.spark, landing_root).names(landing_root)
+        return {table: f"{landing_root}/{table.name}" for table in TABLES if table.name in present}
+
+    def _start(
+        self, folders: Mapping[SourceTable, str], load_no: int | None, drifting: bool, every: str | None
+    ) -> list[StreamingQuery]:
+        """Start a stream per table that finds the new files, remembers them and hands over their names."""
 
         def start_table(table: SourceTable) -> StreamingQuery:
             listing = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**_FILE_DISCOVERY)
-            new_files = listing.load(f"{landing_root}/{table.name}").selectExpr("path", "_metadata.file_path AS uri")
+            new_files = listing.load(folders[table]).selectExpr("path", "_metadata.file_path AS uri")
             load_batch = partial(self._load_by_footer if drifting else self._load_as_declared, table, load_no)
             return start_stream(new_files, f"{self.tables[table].path}/_progress", load_batch, every)
 
-        present = [table for table in TABLES if files.exists(f"{landing_root}/{table.name}")]
-        return together(self.spark, [partial(start_table, table) for table in present])
+        return together(self.spark, [partial(start_table, table) for table in folders])
 
     def _load_as_declared(self, table: SourceTable, load_no: int | None, files: DataFrame, batch_id: int) -> None:
+        # Only names reach this process, and the stream bounds how many a batch has.
         paths = [row.path for row in files.select("path").collect()]
         try:
             if paths:

@@ -36,8 +36,7 @@ class _Adjacency:
 
     def send(self, state: DataFrame) -> DataFrame:
         """Put the state of each `node`, which must carry its `shards`, on its outgoing edges."""
-        copies = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        senders = copies.drop("shards").withColumnRenamed("node", "src")
+        senders = state.withColumnRenamed("node", "src").selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
         return self.edges.join(senders.hint("shuffle_hash"), ["src", "shard"])
 
 
@@ -55,7 +54,8 @@ def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
     )
     hubs = nodes.where("shards > 1").select(F.col("node").alias("src"), "shards")
     shard = F.pmod(F.hash(*edges.columns), F.coalesce("shards", F.lit(1)))
-    partitions = min(int(settings.get("spark.sql.shuffle.partitions")), edge_count // shard_edges + 1)
+    # Spark would shuffle a single partition again in every step, so there are at least two.
+    partitions = min(int(settings.get("spark.sql.shuffle.partitions")), edge_count // shard_edges + 2)
     sharded = lookup(edges, hubs, "src").select(*edges.columns, shard.alias("shard"))
     with cached(sharded.repartition(partitions, "src", "shard")) as laid_out:
         laid_out.count()
@@ -118,19 +118,16 @@ def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = lookup(edges, outflow, "src").select("src", "dst", F.expr("weight / outflow AS share"))
     stranded = F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("score"))), F.lit(0.0))
-    traits = ["in_degree", "out_degree", "shards"]
+    traits = [F.max(name).alias(name) for name in ("in_degree", "out_degree", "shards")]
     with _adjacency(shares) as graph:
         even = 1 / max(graph.node_count, 1)
         scores, spread = checkpointed_with(graph.nodes.withColumn("score", F.lit(even)), stranded)
+        every_node = graph.nodes.withColumn("received", F.lit(0.0))
         for _ in range(steps):
-            passed = graph.send(scores).select(F.col("dst").alias("node"), F.expr("score * share AS received"))
+            passed = graph.send(scores).selectExpr("dst AS node", "score * share AS received")
             score = (1 - damping + damping * spread) * even + damping * F.sum("received")
-            scores, spread = checkpointed_with(
-                stack([graph.nodes.withColumn("received", F.lit(0.0)), passed])
-                .groupBy("node")
-                .agg(score.alias("score"), *(F.max(trait).alias(trait) for trait in traits)),
-                stranded,
-            )
+            gathered = stack([every_node, passed]).groupBy("node").agg(score.alias("score"), *traits)
+            scores, spread = checkpointed_with(gathered, stranded)
     return scores.drop("shards")
 
 
@@ -147,9 +144,9 @@ def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
         for step in range(1, steps + 1):
             # A node's shard count comes back to it with its own vote.
             labels = (
-                graph.send(labels.withColumn("voter_shards", F.col("shards")))
+                graph.send(labels)
                 .groupBy(F.col("dst").alias("node"), "label")
-                .agg(F.sum("weight").alias("votes"), F.expr("max(IF(src = dst, voter_shards, 0)) AS shards"))
+                .agg(F.sum("weight").alias("votes"), F.expr("max(IF(src = dst, shards, 0)) AS shards"))
                 .groupBy("node")
                 .agg(F.expr("min_by(label, struct(-votes, label)) AS label"), F.max("shards").alias("shards"))
             )

@@ -172,10 +172,11 @@ def as_of_join(
         F.struct(*tie_break or [time]).alias("_tie"),
         F.struct(*(column for column in events.columns if column not in keys)).alias("_event"),
     )
-    # The hash lets a crowd of rows with one key and time be cut into slices too.
-    probes = rows.withColumns({"_side": F.lit(0 if rows_first else 2), "_spread": F.hash(*rows.columns)})
+    probes = rows.withColumn("_side", F.lit(0 if rows_first else 2))
+    # Numbering the rows lets a crowd with one key and time be cut into slices too.
+    both = stack([probes, candidates]).withColumn("_spread", F.monotonically_increasing_id())
     closest = {"match": nearest(F.col("_event"))}
-    merged = scan(stack([probes, candidates]), keys, order, **{"after" if forward else "before": closest})
+    merged = scan(both, keys, order, **{"after" if forward else "before": closest})
     return merged.where("_side != 1").select(
         *rows.columns, F.when(F.col(time).isNotNull(), F.col("match")).alias("match")
     )

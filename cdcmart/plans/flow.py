@@ -53,7 +53,7 @@ def continuous_ingest(
     with ExitStack() as running:
         lander = landing.start(feed, every=land_every)
         running.callback(lander.stop)
-        loaders = warehouse.raw.start(landing.root, every=load_every)
+        loaders = warehouse.raw.follow(landing.root, load_every)
         for loader in loaders:
             running.callback(loader.stop)
         yield RunningIngest([lander, *loaders])

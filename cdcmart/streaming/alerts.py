@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.money import as_double, total
-from cdcmart.functions.times import DAY, HOUR, floor_time, within
+from cdcmart.functions.times import DAY, HOUR, at, floor_time, within
 from cdcmart.ingest.messages import typed_changes
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import first_per_key, stack
@@ -104,9 +104,10 @@ class StuckPending(StreamJob):
     patience = DAY
 
     def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home, Partitioning.by_id_range(TRANSACTIONS.key))
+        layout = Partitioning.by_id_range(TRANSACTIONS.key)
+        super().__init__(spark, home, layout)
         self.clock = self.table("clock")
-        self.watch_list = self.table("watch_list")
+        self.watch_list = self.table("watch_list", layout)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed
@@ -123,14 +124,18 @@ class StuckPending(StreamJob):
         together(self.spark, [partial(self.journal.append, events, number), partial(self.clock.replace, now, number)])
 
     def apply(self, batch: Batch) -> None:
-        entries = self._unresolved(batch.with_earlier_rows(TRANSACTIONS.key))
+        """Rewrite the ranges of ids that have a new event or an entry that has just become overdue."""
+        [now] = self.clock.read().first()
+        overdue = F.col("pending_since") < at(now and now - self.patience)
+        entries, ranges = self._unresolved(batch.with_earlier_rows(TRANSACTIONS.key)), set(batch.partitions)
         if self.watch_list.exists():
-            entries = stack([entries, batch.without_its_keys(self.watch_list.read(), TRANSACTIONS.key)])
-        overdue = F.col("pending_since") + F.lit(self.patience) < self.clock.read().scalar()
-        self.watch_list.replace(entries.withColumn("alerted", overdue), batch.number)
+            elsewhere = self.watch_list.read(set(self.watch_list.partitions()) - ranges)
+            ranges |= self.watch_list.partitions_of(elsewhere.where(overdue & ~F.col("alerted")))
+            entries = stack([entries, batch.without_its_keys(self.watch_list.read(ranges), TRANSACTIONS.key)])
+        self.watch_list.write(entries.withColumn("alerted", overdue), ranges, batch.number)
 
     def result(self) -> DataFrame:
-        return self.watch_list.read().where("alerted").drop("alerted")
+        return self.watch_list.read().where("alerted").drop("alerted", "id_range")
 
     def _unresolved(self, events: DataFrame) -> DataFrame:
         """Each id's first pending image, unless the next change that ends it comes in time."""

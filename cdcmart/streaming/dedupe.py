@@ -4,7 +4,8 @@
 instead: they keep the first in feed order, combine copies before the shuffle, and emit a row only
 in the batch in which it first appears. In a stream `current_timestamp` names the batch, also when
 that is repeated. Watermarks bound the state, and allow for partitions that are read up to
-`MAX_STALL` behind the others.
+`MAX_STALL` behind the others. If such a partition holds the earlier copy, the one that was read
+first has passed already and stands for it.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.functions.times import DAY
 from cdcmart.schema import ACCOUNTS, CUSTOMERS
+from cdcmart.session import defaults
 from cdcmart.sources.datasets import read_extract, read_feed
 from cdcmart.sources.feed import Replay
 from cdcmart.storage.scratch import workspace
@@ -108,5 +109,8 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, data_dir: str, make_job: Callable[[SparkSession, str], StreamJob]) -> DataFrame:
     job = make_job(spark, workspace(spark, "stream"))
-    job.backfill(Replay.in_even_waves(read_feed(spark, data_dir)))
+    replay = Replay.in_even_waves(read_feed(spark, data_dir))
+    # Each shuffle partition has a state store of its own, and adaptive execution can't merge them.
+    with defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        job.backfill(replay)
     return job.result()

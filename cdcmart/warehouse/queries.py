@@ -312,6 +312,7 @@ def _nightly_account_replica(
     """Yield the replica as extracted, and again at each midnight that ends a day with changes.
 
     The feed is decoded once, into a folder per day. Changes from before the extract count for its day.
+    The replica has no partitions, since a whole day's changes would touch every one of them.
     """
     replica = new_table(spark, "accounts")
     batches = new_table(spark, "account-changes", Partitioning.by_day("seen_at"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from cdcmart.plans.drills import crash_landing
 from cdcmart.quality.reconcile import row_differences
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, FEED_SCHEMA, TABLES, TRANSACTIONS
 from cdcmart.sources.datasets import read_extract, read_feed, read_landed, stream_feed
-from cdcmart.sources.feed import folder_feed, from_kafka_records
+from cdcmart.sources.feed import folder_feed, from_kafka_records, kafka_feed
 from tests.compare import connect, rows_of
 from tests.odd_bank import write_dataset
 
@@ -104,6 +105,15 @@ def test_kafka_records_take_the_feed_layout(spark):
     assert rows_of(from_kafka_records(records)) == [(ACCOUNTS.topic, 2, 9, NOON, "7", b"{}")]
 
 
+def test_the_kafka_feed_subscribes_to_the_three_topics_from_their_start(monkeypatch):
+    monkeypatch.setattr("cdcmart.sources.feed.from_kafka_records", lambda records: records)
+    session = Mock()
+    kafka_feed(session, "broker:9092", "core.public", batch_messages=50)
+    options = session.readStream.format("kafka").options.call_args.kwargs
+    assert options["subscribe"] == "core.public.customers,core.public.accounts,core.public.transactions"
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", 50)
+
+
 def test_a_load_skips_corrupt_files_and_absent_tables_and_finds_old_files(spark, tmp_path):
     folder, raw = tmp_path / "landing/accounts/date=2026-01-01", RawZone(spark, str(tmp_path / "raw"))
     write_file(folder / "a.parquet", id=[1], change_pos=[1])
@@ -138,6 +148,17 @@ def test_files_with_drifting_schemas_load_once(spark, tmp_path, announced):
     assert [Path(path).name for (path,) in rows_of(raw.unreadable_files(TRANSACTIONS), "path")] == ["corrupt.parquet"]
 
 
+def test_a_full_load_takes_what_a_load_of_the_last_days_left(spark, tmp_path):
+    for day in (1, 2, 3):
+        write_file(tmp_path / f"landing/accounts/date=2026-01-0{day}/a.parquet", id=[day])
+    (tmp_path / "landing/customers").mkdir()
+    raw = RawZone(spark, str(tmp_path / "raw"))
+    raw.load(str(tmp_path / "landing"), last_days=2)
+    assert rows_of(raw.images(ACCOUNTS), "id") == [(2,), (3,)]
+    raw.load(str(tmp_path / "landing"))
+    assert rows_of(raw.images(ACCOUNTS), "id") == [(1,), (2,), (3,)]
+
+
 def test_whole_images_still_load_beside_a_corrupt_file(spark, tmp_path, inbox):
     write_dataset(inbox, "a", FEED_SCHEMA, feed_rows([IMAGE]))
     landing, raw = Landing(spark, str(tmp_path / "landing")), RawZone(spark, str(tmp_path / "raw"))

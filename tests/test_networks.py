@@ -8,9 +8,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from cdcmart.crosscheck import with_shared_sql
 from cdcmart.operators import graph
 from cdcmart.risk import networks
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, connect, given_data, rows_of
 
 START = datetime(2026, 1, 1)
 SCHEMA = (
@@ -24,8 +25,15 @@ def small_shards(configure):
     configure({graph.SHARD_EDGES: 10})
 
 
-@pytest.fixture(scope="module")
-def payments() -> list[tuple]:
+@pytest.fixture(scope="module", params=["odd", "ordinary"])
+def payments(request) -> list[tuple]:
+    if request.param == "odd":
+        return odd_payments()
+    staged = "WITH $landed SELECT account_id, related_account_id, amount, created, status, txn_type FROM transactions"
+    return connect(given_data("sf0.01")).sql(with_shared_sql(staged)).fetchall()
+
+
+def odd_payments() -> list[tuple]:
     """A hub, a few circles, a separate chain, and rows that are no usable transfers."""
     dice = random.Random(5)
     pairs = [(7, dice.randrange(30)) for _ in range(25)]
@@ -41,7 +49,9 @@ def payments() -> list[tuple]:
         *rows,
         (99, 101, 1.0, START, "REVERSED", "TRANSFER"),
         (98, 97, 1.0, START, "REVERSED", "TRANSFER"),
+        (96, 100, 1.0, None, "REVERSED", "TRANSFER"),
         (2**62, -5, 1.0, None, "COMPLETED", "TRANSFER"),
+        (4, 41, -8.0, START, "COMPLETED", "TRANSFER"),
         (None, 3, 1.0, START, "COMPLETED", "TRANSFER"),
         (3, 40, 1.0, START, "COMPLETED", "Transfer"),
     ]
@@ -88,7 +98,7 @@ def test_long_chains_are_joined_whatever_their_order(spark):
 def test_account_rank(spark, payments):
     flows = defaultdict(Counter)
     for a, b, amount, _ in transfers(payments):
-        if amount:
+        if amount is not None and amount > 0:
             flows[a][b] += amount
     nodes = set(flows).union(*flows.values())
     scores = dict.fromkeys(nodes, 1 / len(nodes))
@@ -124,7 +134,7 @@ def test_communities(spark, payments):
 
 def test_reversed_funds(spark, payments):
     onward = [row for row in transfers(payments) if row[3]]
-    ends = trails = {(b, time, 1) for _, b, _, time in transfers(payments, "REVERSED")}
+    ends = trails = {(b, time, 1) for _, b, _, time in transfers(payments, "REVERSED") if time}
     while ends:
         ends = {(b, time, hops + 1) for at, since, hops in ends for a, b, _, time in onward if a == at and time > since}
         trails = trails | ends
