@@ -24,7 +24,7 @@ from cdcmart.streaming.activity import AccountSessions, HourlyTotals
 from cdcmart.streaming.alerts import PostingMatch, StuckPending, VelocityAlerts
 from cdcmart.streaming.dedupe import DedupedChanges
 from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts, TransactionFacts
-from cdcmart.streaming.runner import await_all
+from cdcmart.streaming.runner import await_all, stop_request
 from cdcmart.warehouse import facts
 from cdcmart.warehouse.catalog import Warehouse
 from cdcmart.warehouse.staging import current_rows
@@ -52,11 +52,11 @@ def seed(spark: SparkSession, options: Options) -> None:
 
 
 def land(spark: SparkSession, options: Options) -> None:
-    """Land the change feed's row images in dated folders. On Ctrl-C, land what has arrived and end."""
+    """Land the change feed's row images in dated folders. When told to stop, first land what has arrived."""
     landing, feed = _landing(spark, options), _feed(spark, options)
-    try:
-        await_all([landing.start(feed, every=options.every)])
-    except KeyboardInterrupt:
+    with stop_request() as stop:
+        await_all([landing.start(feed, every=options.every)], stop)
+    if options.every and stop.is_set():
         await_all([landing.start(feed)])
 
 
@@ -64,7 +64,8 @@ def load(spark: SparkSession, options: Options) -> None:
     """Append newly landed files to the raw tables."""
     raw, landing_root = Warehouse(spark, options.root).raw, f"{options.root}/landing"
     if options.every:
-        await_all(raw.follow(landing_root, options.every, drifting=options.drifting))
+        with stop_request() as stop:
+            await_all(raw.follow(landing_root, options.every, drifting=options.drifting), stop)
     else:
         raw.load(landing_root, drifting=options.drifting, last_days=options.last_days)
 
@@ -98,7 +99,8 @@ def stream(spark: SparkSession, options: Options) -> None:
         accounts, customers = (current_rows(warehouse.images(table), table) for table in (ACCOUNTS, CUSTOMERS))
         make_job = partial(make_job, accounts=accounts, customers=customers)
     job = make_job(spark, f"{options.root}/streams/{options.job}")
-    await_all([job.start(_feed(spark, options), options.every)])
+    with stop_request() as stop:
+        await_all([job.start(_feed(spark, options), options.every)], stop)
 
 
 def query(spark: SparkSession, options: Options) -> None:

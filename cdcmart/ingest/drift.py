@@ -9,22 +9,33 @@ scanned with its own schema and cast to the declared types.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType, VariantType
 
 from cdcmart.operators.latest import stack
 from cdcmart.storage.table import no_rows
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FOOTER = pa.schema({"path": "string", "uri": "string", "layout": "string", "rows": "int64", "error": "string"})
+
+
+class Footer(NamedTuple):
+    """What a file says about itself: the `layout` of its declared columns and its `rows`, or an `error`."""
+
+    path: str
+    uri: str
+    layout: str | None
+    rows: int | None
+    error: str | None
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: bool) -> DataFrame:
@@ -34,51 +45,51 @@ def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType | s
     return rows.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def read_by_footer(spark: SparkSession, files: DataFrame, declared: StructType) -> tuple[DataFrame, dict[str, str]]:
-    """The rows of the files in the declared types, and the error of each file that can't be read.
-
-    `files` has the `path` and the `uri` of a bounded number of files, since their names reach this
-    process. A file that is damaged behind an intact footer gives its rows up to the damage.
-    """
-    paths_by_layout, errors = defaultdict(list), {}
-    for path, layout, error in _footers(files, declared).collect():
-        if error:
-            errors[path] = error
-        else:
-            paths_by_layout[layout].append(path)
-    groups = [
-        _cast(read_files(spark, paths, layout, ignoreCorruptFiles=True), declared)
-        for layout, paths in paths_by_layout.items()
-    ]
-    return stack(groups or [no_rows(spark, declared)]), errors
-
-
-def _footers(files: DataFrame, declared: StructType) -> DataFrame:
-    """Per file: its `path`, and the `layout` of its declared columns or the `error` in its footer."""
+def read_footers(files: DataFrame, declared: StructType) -> list[Footer]:
+    """Inspect the files, given by `path` and `uri`, in tasks. A short record of each reaches this process."""
 
     def stored_type(field: pa.Field) -> str:
         if declared[field.name].dataType == VariantType():
             return "variant"
         return from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
 
-    def inspect(uri: str) -> tuple[str | None, str | None]:
+    def inspect(uri: str) -> dict:
         system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         # Failing to open a file says nothing about its content, so that fails the task instead.
         with system.open_input_file(path) as content:
             try:
-                schema = pq.read_schema(content)
+                file = pq.ParquetFile(content)
             except (pa.ArrowInvalid, OSError) as error:
-                return None, str(error)
-        filled = [field for field in schema if field.name in declared.names and not pa.types.is_null(field.type)]
-        columns = sorted(f"{field.name} {stored_type(field)}" for field in filled)
-        return (", ".join(columns), None) if columns else (None, "has no declared column")
+                return {"error": str(error)}
+        filled = [field for field in file.schema_arrow if field.name in declared.names and field.type != pa.null()]
+        layout = ", ".join(sorted(f"{field.name} {stored_type(field)}" for field in filled))
+        return {"layout": layout, "rows": file.metadata.num_rows} if layout else {"error": "has no declared column"}
 
-    def inspect_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def inspect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(path, *inspect(uri)) for path, uri in zip(batch["path"], batch["uri"])]
-            yield pd.DataFrame(rows, columns=["path", "layout", "error"])
+            yield pa.RecordBatch.from_pylist([file | inspect(file["uri"]) for file in batch.to_pylist()], _FOOTER)
+
+    return [Footer(*row) for row in files.mapInArrow(inspect_all, from_arrow_schema(_FOOTER)).collect()]
+
+
+def read_by_layout(spark: SparkSession, footers: Sequence[Footer], declared: StructType) -> DataFrame:
+    """The rows of the readable files in the declared types. A damaged file gives those up to the damage."""
+    paths_by_layout = defaultdict(list)
+    for footer in footers:
+        if not footer.error:
+            paths_by_layout[footer.layout].append(footer.path)
+    groups = [read_files(spark, paths, layout, ignoreCorruptFiles=True) for layout, paths in paths_by_layout.items()]
+    return stack(_cast(group, declared) for group in groups) if groups else no_rows(spark, declared)
+
 
-    return files.mapInPandas(inspect_all, "path string, layout string, error string")
+def file_errors(footers: Sequence[Footer], loaded: DataFrame) -> dict[str, str]:
+    """By path, what is wrong with each file that is unreadable or has fewer rows in `loaded` than it should."""
+    counts = Counter(dict(loaded.groupBy("source_file").count().collect()))
+    return {
+        footer.path: footer.error or f"gave {counts[footer.uri]} of its {footer.rows} rows"
+        for footer in footers
+        if footer.error or counts[footer.uri] < footer.rows
+    }
 
 
 def _cast(stored: DataFrame, declared: StructType) -> DataFrame:

@@ -164,8 +164,8 @@ def type_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = messages.cast_images(images, TRANSACTIONS).withColumn("image", F.when(~is_clean, F.to_json("image")))
     clean, quarantine = new_table(spark, "typed-transactions"), new_table(spark, "quarantine")
     with held(typed.distinct()) as rows:
-        clean.replace(rows.where(is_clean).drop("image"))
-        quarantine.replace(rows.where(~is_clean))
+        fit, unfit = rows.where(is_clean).drop("image"), rows.where(~is_clean)
+        together(spark, [partial(clean.replace, fit), partial(quarantine.replace, unfit)])
     return stack([clean.read(), quarantine.read()]).select(
         *key,
         F.col("id").alias("transaction_id"),

@@ -1,7 +1,7 @@
 """The raw zone: one append-only table per source table, each row image kept as a VARIANT `v`.
 
-Nothing is validated or deduplicated here, and fields that no schema declares are kept, so every
-later layer can be rebuilt from these tables.
+Nothing is validated or deduplicated here, and images from the feed keep the fields that no schema
+declares, so every later layer can be rebuilt from these tables.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cdcmart.functions.fields import text_field, typed_field
-from cdcmart.ingest.drift import read_by_footer, read_files
+from cdcmart.ingest.drift import file_errors, read_by_layout, read_files, read_footers
 from cdcmart.ingest.landing import POSITION_SCHEMA
 from cdcmart.parallel import together
 from cdcmart.schema import ARRIVAL_ORDER, TABLES, TRANSACTIONS, SourceTable
@@ -90,7 +91,7 @@ class RawZone:
         return self.read(table, after).select(*fields, *ARRIVAL_ORDER, "created_day")
 
     def unreadable_files(self, table: SourceTable) -> DataFrame:
-        """The `path` of each landed file that a load had to skip, and the `error` that it gave."""
+        """The `path` of each landed file that a load had to skip, wholly or in part, and the `error` that it gave."""
         stored = self._unreadable[table]
         return stored.read() if stored.exists() else no_rows(self.spark, StructType.fromDDL(_UNREADABLE_SCHEMA))
 
@@ -119,6 +120,9 @@ class RawZone:
 
     def follow(self, landing_root: str, every: str, *, drifting: bool = False) -> list[StreamingQuery]:
         """Keep loading at an interval such as "1 minute", until the queries are stopped."""
+        for table in TABLES:
+            # A table's first file may land only later, and a stream needs a folder to watch.
+            Files(self.spark, landing_root).make_folder(f"{landing_root}/{table.name}")
         return self._start(self._landing_folders(landing_root), None, drifting, every)
 
     def _landing_folders(self, landing_root: str) -> dict[SourceTable, str]:
@@ -150,12 +154,13 @@ class RawZone:
             self._load_by_footer(table, load_no, files, batch_id)
 
     def _load_by_footer(self, table: SourceTable, load_no: int | None, files: DataFrame, batch_id: int) -> None:
-        landed, errors = read_by_footer(self.spark, files, _file_schema(table))
-        if errors:
-            logger.warning("skipping unreadable files of %s: %s", table.name, errors)
-            skipped = self.spark.createDataFrame(list(errors.items()), _UNREADABLE_SCHEMA)
-            self._unreadable[table].append(skipped.repartition(1), batch_id)
-        self._add(table, landed, load_no, batch_id)
+        declared, stored = _file_schema(table), self.tables[table]
+        footers = read_footers(files, declared)
+        self._add(table, read_by_layout(self.spark, footers, declared), load_no, batch_id)
+        if errors := file_errors(footers, stored.read(after=stored.version - 1)):
+            logger.warning("skipped unreadable files of %s: %s", table.name, errors)
+            skipped = self.spark.createDataFrame(pa.table({"path": list(errors), "error": list(errors.values())}))
+            self._unreadable[table].append(skipped.coalesce(1), batch_id)
 
     def _add(self, table: SourceTable, landed: DataFrame, load_no: int | None, batch_id: int) -> None:
         self.tables[table].append(to_raw(landed.withColumn("load_no", F.lit(load_no).cast("int")), table), batch_id)

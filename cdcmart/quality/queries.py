@@ -144,8 +144,8 @@ def validated_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.count_if(F.array_contains(broken, rule)).alias(rule) for rule in enforcement.transaction_rules()]
     facts, quarantine = new_table(spark, "facts", BY_DAY), new_table(spark, "quarantine")
     with held(as_rows(checked, TRANSACTIONS)) as rows:
-        quarantine.replace(rows.where("NOT accepted").observe(refusals, *counts))
-        facts.replace(rows.where("accepted"))
+        refused = rows.where("NOT accepted").observe(refusals, *counts)
+        together(spark, [partial(facts.replace, rows.where("accepted")), partial(quarantine.replace, refused)])
     logger.info("transactions refused per rule: %s", refusals.get)
     return stack([facts.read(), quarantine.read()]).select(
         "transaction_id", "accepted", "broken_rules", "status", "amount", "customer_id"

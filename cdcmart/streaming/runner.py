@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -41,11 +43,24 @@ def start_stream(
         return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(queries: Sequence[StreamingQuery], stop: threading.Event | None = None) -> None:
+    """Wait until all queries have ended or `stop` is set. If one fails, stop the others and raise its error."""
     try:
         while not all([query.awaitTermination(1) for query in queries]):
-            pass
+            if stop and stop.is_set():
+                break
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def stop_request() -> Iterator[threading.Event]:
+    """An event that Ctrl-C or a termination signal sets, in place of breaking off a call to Spark."""
+    requested = threading.Event()
+    handlers = {kind: signal.signal(kind, lambda *_: requested.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield requested
+    finally:
+        for kind, handler in handlers.items():
+            signal.signal(kind, handler)

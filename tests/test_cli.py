@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+import signal
+import threading
+import time
+
 import pytest
 
 from cdcmart.cli import main
+from cdcmart.ingest.landing import Landing
 from cdcmart.registry import packaged_queries
 from cdcmart.sources.datasets import read_feed
 from cdcmart.storage.table import Table
@@ -44,6 +50,21 @@ def test_the_whole_flow_with_decimal_money_and_then_a_lookback(spark, tmp_path,
     assert 0 < facts.where("day(load_timestamp) = 9").count() < facts.count() == first_count
 
 
+def test_landing_takes_what_has_arrived_when_it_is_told_to_stop(spark, tmp_path, odd_bank):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver_and_interrupt():
+        while not any("Waiting" in query.status["message"] for query in spark.streams.active):
+            time.sleep(0.2)
+        shutil.copy(f"{odd_bank}/change_feed.parquet", inbox)
+        signal.raise_signal(signal.SIGINT)
+
+    threading.Thread(target=deliver_and_interrupt, daemon=True).start()
+    main(["land", "--root", str(tmp_path), "--feed-folder", str(inbox), "--every", "1 day"])
+    assert Landing(spark, str(tmp_path / "landing")).images().count() > 0
+
+
 def test_a_query_result_is_stored(spark, tmp_path, odd_bank):
     main(["query", "feed_offset_gaps", "--data", odd_bank, "--output", str(tmp_path / "gaps")])
     assert spark.read.parquet(str(tmp_path / "gaps")).count() > 0

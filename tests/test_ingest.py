@@ -148,6 +148,18 @@ def test_files_with_drifting_schemas_load_once(spark, tmp_path, announced):
     assert [Path(path).name for (path,) in rows_of(raw.unreadable_files(TRANSACTIONS), "path")] == ["corrupt.parquet"]
 
 
+def test_a_file_that_is_damaged_behind_its_footer_is_reported(spark, tmp_path):
+    folder, raw = tmp_path / "landing/accounts/date=2026-01-01", RawZone(spark, str(tmp_path / "raw"))
+    write_file(folder / "sound.parquet", id=[1])
+    write_file(folder / "damaged.parquet", id=range(100))
+    content = (folder / "damaged.parquet").read_bytes()
+    (folder / "damaged.parquet").write_bytes(content[:4] + NOT_PARQUET + content[4 + len(NOT_PARQUET) :])
+    raw.load(str(tmp_path / "landing"))
+
+    assert rows_of(raw.images(ACCOUNTS), "id") == [(1,)]
+    assert rows_of(raw.unreadable_files(ACCOUNTS), "error") == [("gave 0 of its 100 rows",)]
+
+
 def test_a_full_load_takes_what_a_load_of_the_last_days_left(spark, tmp_path):
     for day in (1, 2, 3):
         write_file(tmp_path / f"landing/accounts/date=2026-01-0{day}/a.parquet", id=[day])

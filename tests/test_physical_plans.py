@@ -17,7 +17,7 @@ from cdcmart.warehouse.facts import staged_after
 from cdcmart.warehouse.staging import created_since
 from tests.compare import final_plan
 
-FORBIDDEN = ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin")
+FORBIDDEN = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "NestedLoopJoin")
 
 
 def rows_scanned(rows: DataFrame) -> int:
