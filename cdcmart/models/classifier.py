@@ -41,9 +41,15 @@ class Classifier:
         seen = examples.select(cell, F.col(self.outcome).cast("double"), F.lit(1.0))
         origin = F.lit([0.0] * len(self.features))
         prior = examples.sparkSession.range(0, 2, 1, 1).select(origin, F.col("id").cast("double"), F.lit(0.5))
-        counts = seen.union(prior).toDF("cell", "label", "weight").groupBy("cell", "label").sum("weight")
-        training = checkpointed(counts.select(array_to_vector(F.col("cell")).alias("features"), "label", "sum(weight)"))
-        LogisticRegression(weightCol="sum(weight)", regParam=1e-4, tol=1e-5, maxIter=50).fit(training).save(self.path)
+        counts = checkpointed(
+            seen.union(prior)
+            .toDF("cell", "label", "weight")
+            .groupBy("cell", "label")
+            .agg(F.sum("weight").alias("weight"))
+            .sortWithinPartitions("cell", "label")
+            .withColumn("features", array_to_vector(F.col("cell")))
+        )
+        LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5, maxIter=50).fit(counts).save(self.path)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the stored model's probability to the rows."""

@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import stack
 from cdcmart.storage.scratch import held
 from cdcmart.storage.table import Progress, Table
 
+# Session setting: how many matched keys a merge broadcasts at most.
+BROADCAST_KEYS = "spark.cdcmart.broadcastKeys"
+_DEFAULT_BROADCAST_KEYS = 1_000_000
+
 # Takes the stored rows of the updated keys and the updates, and gives the new rows of these keys.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -38,7 +43,9 @@ def merge(
 
     A scan of the key columns finds the stored keys that are updated. Only their partitions are
     rewritten; new rows for other partitions are appended to them. So a key may change partition.
-    Most updates are new keys, which leaves few matches to join with the rewritten rows.
+
+    Most updates are new keys. If the matches are few they are broadcast, and the other rows of their
+    partitions go from the old files to the new ones without a shuffle.
     """
     if table.has_applied(progress):
         return
@@ -47,7 +54,10 @@ def merge(
         return
     stored_keys = table.read().select(*keys, table.partitioning.column)
     with held(updates) as new, held(lookup(stored_keys, new.select(*keys), keys, "left_semi")) as matches:
-        partitions, matched = table.partitions_of(matches), matches.select(*keys)
+        partitions = table.count_by_partition(matches)
+        few = sum(partitions.values()) <= int(table.spark.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS)))
+        matched = F.broadcast(matches.select(*keys)) if few else matches.select(*keys)
         stored = table.read(partitions)
         changed = combine(lookup(stored, matched, keys, "left_semi"), new)
-        table.write(stack([changed, lookup(stored, matched, keys, "left_anti")]), partitions, progress)
+        kept = lookup(stored, matched, keys, "left_anti")
+        table.write(stack([table.arrange(changed) if few else changed, kept]), partitions, progress, arranged=few)

@@ -111,7 +111,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice")
+        return self._rows.drop("_is_cut", "_slice")
 
     def where(self, condition: Column | str) -> Sequences:
         return replace(self, _rows=self._rows.where(condition))
@@ -133,7 +133,7 @@ class Sequences:
         """Per slice, each fold's result over the key's slices before or after it."""
         carries = [o.over(F.col(o.name), self.keys, ["_slice"]).alias(o.carry) for o in outputs]
         return (
-            self._rows.where(F.col("_slice").isNotNull())
+            self._rows.where("_is_cut")
             .groupBy(*self.keys, "_slice")
             .agg(*(o.slice_total(self.order).alias(o.name) for o in outputs))
             .select(*self.keys, "_slice", *carries)
@@ -207,8 +207,12 @@ def _cut_points(
 def _number_slices(
     rows: DataFrame, cuts: DataFrame, most_cuts: int, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add `_slice`: how many of its key's cut points a row has passed; null for keys without any."""
-    sliced = _join_small(rows, cuts, keys).withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+    """Add whether a row's key `_is_cut`, and as `_slice` how many of its cut points the row has passed.
+
+    Never filter on `_slice`. Spark would inline the steps of the binary search into the filter, and
+    each step triples the size of that expression.
+    """
+    sliced = _join_small(rows, cuts, keys).withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + (1 << bit)
         passed = F.try_element_at("_cuts", further) <= F.struct(*order)

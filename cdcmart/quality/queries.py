@@ -121,11 +121,8 @@ def cascade_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def purge(landed: DataFrame, table: SourceTable) -> DataFrame:
         new_table(spark, table.name).replace(lookup(landed, gone[table], "id", "left_anti").select(*landed.columns))
-        return (
-            lookup(landed, gone[table], "id", "inner")
-            .groupBy(F.col("id").alias("row_id"), "cause")
-            .agg(F.count_distinct("change_pos").alias("versions_removed"))
-        )
+        versions = landed.groupBy("id").agg(F.count_distinct("change_pos").alias("versions_removed"))
+        return gone[table].join(versions, "id").withColumnRenamed("id", "row_id")
 
     return _per_table(spark, data_dir, purge)
 

@@ -116,10 +116,10 @@ class Table:
         """The sorted partition values, as text, that have rows, or rows written `after` a version."""
         return sorted({_partition_of(folder) for folder in self.folders(after)})
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions from which `rows` were read. Only their names reach this process."""
-        value = F.col(self.partitioning.column).cast("string")
-        return {row[0] or NULL_PARTITION for row in rows.select(value).distinct().collect()}
+    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of `rows`, which were read from the table, lie in each partition that has any."""
+        counts = rows.groupBy(F.col(self.partitioning.column).cast("string")).count()
+        return {partition or NULL_PARTITION: count for partition, count in counts.collect()}
 
     def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
         """The rows as of now: all, those of some partitions, or those written `after` a version.
@@ -148,7 +148,7 @@ class Table:
         """Add rows. Now and then the recent appends are rewritten as one, to keep the files few."""
         if not self.has_applied(progress) and (self.version + 1) % COMPACT_EVERY == 0:
             settled = self.version + 1 - COMPACT_EVERY
-            self._commit(self.read(after=settled), self.folders(after=settled), None)
+            self._commit(self.arrange(self.read(after=settled)), self.folders(after=settled), None)
         return self.write(rows, replacing=(), progress=progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> Table:
@@ -156,23 +156,33 @@ class Table:
 
     def rebuild(self, rows: DataFrame, progress: Progress | None) -> Table:
         """Replace all rows and set the progress, even to an earlier point."""
-        return self._commit(rows, self.folders(), progress)
+        return self._commit(self.arrange(rows), self.folders(), progress)
 
-    def write(self, rows: DataFrame, replacing: Collection[str], progress: Progress | None = None) -> Table:
+    def write(
+        self, rows: DataFrame, replacing: Collection[str], progress: Progress | None = None, arranged: bool = False
+    ) -> Table:
         """In one step, drop the stored rows of the partitions in `replacing` and add `rows`.
 
         The table takes the schema of `rows`; columns that older folders lack read as null there.
-        A write whose `progress` has been applied already is skipped.
+        A write whose `progress` has been applied already is skipped. Rows that are `arranged`
+        already are written by the tasks that hold them.
         """
         if self.has_applied(progress):
             return self
-        return self._commit(rows, [f for f in self.folders() if _partition_of(f) in replacing], progress)
+        dropped = [folder for folder in self.folders() if _partition_of(folder) in replacing]
+        return self._commit(rows if arranged else self.arrange(rows), dropped, progress)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give rows their partition column and, if the partitioning asks for it, gather them by it."""
+        if not self.partitioning:
+            return rows
+        rows = rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
+        # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
+        return rows.hint("rebalance", self.partitioning.column) if self.partitioning.gather else rows
 
     def _commit(self, rows: DataFrame, dropped: Collection[str], progress: Progress | None) -> Table:
         before = self._current()
         kept = sorted(set(before.folders).difference(dropped))
-        if self.partitioning:
-            rows = rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
         after = _Version(
             number=before.number + 1,
             folders=kept + self._write_folders(rows),
@@ -190,11 +200,7 @@ class Table:
         if not self.partitioning:
             rows.write.parquet(path)
             return [folder]
-        column = self.partitioning.column
-        if self.partitioning.gather:
-            # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", column)
-        rows.write.partitionBy(column).parquet(path)
+        rows.write.partitionBy(self.partitioning.column).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names(path)]
 
     def _version_file(self, number: int) -> str:

@@ -130,7 +130,7 @@ class StuckPending(StreamJob):
         entries, ranges = self._unresolved(batch.with_earlier_rows(TRANSACTIONS.key)), set(batch.partitions)
         if self.watch_list.exists():
             elsewhere = self.watch_list.read(set(self.watch_list.partitions()) - ranges)
-            ranges |= self.watch_list.partitions_of(elsewhere.where(overdue & ~F.col("alerted")))
+            ranges.update(self.watch_list.count_by_partition(elsewhere.where(overdue & ~F.col("alerted"))))
             entries = stack([entries, batch.without_its_keys(self.watch_list.read(ranges), TRANSACTIONS.key)])
         self.watch_list.write(entries.withColumn("alerted", overdue), ranges, batch.number)
 

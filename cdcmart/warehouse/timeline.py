@@ -7,26 +7,36 @@ from pyspark.sql import functions as F
 
 from cdcmart.operators import scd2
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.ordered import as_of_join
 from cdcmart.schema import ACCOUNTS, CUSTOMERS
-from cdcmart.warehouse.facts import with_owner
-from cdcmart.warehouse.staging import current_rows, daily_states
+from cdcmart.warehouse.staging import daily_states
 
 
 def owners_as_of(transactions: DataFrame, landed_accounts: DataFrame) -> DataFrame:
-    """Each transaction with its account as staged at the midnight before it, and today's owner."""
-    states = daily_states(landed_accounts, ACCOUNTS).select(
-        "account_id", F.col("valid_from").alias("transaction_time"), "customer_id", "account_type", "balance"
+    """Each transaction with its account as staged at the midnight before it, and today's owner.
+
+    An account has at most one state per day, however many rows it landed. So its states fit in one
+    row, and a single join by key serves both lookups without pairing transactions with versions.
+    """
+    state = F.struct("valid_from", "customer_id", "account_type", "balance")
+    histories = (
+        daily_states(landed_accounts, ACCOUNTS)
+        .groupBy("account_id")
+        .agg(F.sort_array(F.collect_list(state)).alias("states"))
+        .withColumn("starts", F.col("states.valid_from"))
     )
     identity = ["transaction_id", "account_id", "transaction_time"]
-    matched = as_of_join(transactions.select(*identity), states, ["account_id"], "transaction_time")
-    return with_owner(matched, current_rows(landed_accounts, ACCOUNTS)).select(
-        *identity,
-        F.col("match").isNotNull().alias("version_found"),
-        F.col("match.customer_id").alias("owner_then"),
-        F.col("match.account_type").alias("type_then"),
-        F.col("match.balance").alias("balance_then"),
-        F.col("customer_id").alias("owner_now"),
+    begun = F.size(F.filter("starts", lambda start: start <= F.col("transaction_time")))
+    return (
+        lookup(transactions.select(*identity), histories, "account_id")
+        .withColumn("in_force", F.get("states", begun - 1))
+        .select(
+            *identity,
+            F.col("in_force").isNotNull().alias("version_found"),
+            F.col("in_force.customer_id").alias("owner_then"),
+            F.col("in_force.account_type").alias("type_then"),
+            F.col("in_force.balance").alias("balance_then"),
+            F.element_at("states", -1)["customer_id"].alias("owner_now"),
+        )
     )
 
 

@@ -79,6 +79,13 @@ def test_scan_spreads_a_single_key_over_many_tasks(spark, configure):
     assert placed.task.value_counts().max() < 10_000
 
 
+def test_the_plan_of_a_scan_stays_small_with_hundreds_of_slices(spark, configure):
+    configure({MIN_SLICE_ROWS: 20, "spark.sql.shuffle.partitions": 250})
+    scanned = scan(spark.range(4000).withColumn("key", F.lit(7)), ["key"], ["id"], before={"n": count_of()})
+    assert scanned._jdf.queryExecution().optimizedPlan().toString().count("element_at") <= 20
+    assert scanned.where("id != n").count() == 0
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_as_of_join_finds_the_closest_event(spark, configure, forward, inclusive):

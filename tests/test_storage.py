@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cdcmart.operators.merge import DuplicateKeyError, require_unique, upsert
+from cdcmart.operators.merge import BROADCAST_KEYS, DuplicateKeyError, require_unique, upsert
 from cdcmart.storage.scratch import checkpointed_with, held, workspace
 from cdcmart.storage.table import COMPACT_EVERY, NULL_PARTITION, ConcurrentWriteError, Partitioning, Table
 from tests.compare import rows_of
@@ -58,7 +58,9 @@ def test_an_emptied_table_keeps_its_columns(table):
     assert (table.read().dtypes, table.read().count()) == ([("id", "int"), ("day", "date")], 0)
 
 
-def test_a_merge_moves_rows_adds_columns_and_spares_other_partitions(spark, table):
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_a_merge_moves_rows_adds_columns_and_spares_other_partitions(spark, configure, table, broadcast_keys):
+    configure({BROADCAST_KEYS: broadcast_keys, "spark.sql.autoBroadcastJoinThreshold": -1})
     tuesday = [folder for folder in table.folders() if folder.endswith(str(TUESDAY))]
     updates = [(1, WEDNESDAY, "moved"), (3, None, "changed"), (None, None, "added")]
     upsert(table, spark.createDataFrame(updates, "id int, day date, note string"), ["id"])
