@@ -7,7 +7,7 @@ works row by row, on batches and streams alike, and no message can make it fail.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,11 @@ _PAYLOAD = f"{_ROOT}.payload"
 
 
 def _computed_once(value: Column) -> Column:
-    # Spark copies a projected expression into every filter that uses it, but not past an explode.
+    """The value, as a step of its own.
+
+    Spark copies a projected expression into every filter that uses it, but not past an explode. An
+    explode also starts a new generated method, and the JVM compiles none of over 8,000 bytes.
+    """
     return F.explode(F.array(value))
 
 
@@ -43,6 +47,11 @@ def _with_document(feed: DataFrame) -> DataFrame:
     return feed.withColumn("document", _computed_once(F.when(_is_utf8(), parsed)))
 
 
+def _rewrapped() -> Column:
+    """The `document` that a bare envelope would have given inside a payload wrapper."""
+    return F.expr("""try_parse_json(concat('[{"payload":', CAST(msg_value AS STRING), '}]'))""")
+
+
 def _is_utf8() -> Column:
     return F.expr("is_valid_utf8(CAST(msg_value AS STRING))")
 
@@ -113,22 +122,18 @@ def envelopes(feed: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFr
     Gives `source_table`, the feed position, `op`, `lsn`, `commit_time`, the `image` if there is one,
     and `row_id`: the image's id, or that of the row a delete removes.
     """
-
-    def read(reader: Callable[[str, str], Column], path: str) -> Column:
-        inside, outside = (reader("document", f"{root}.{path}") for root in (_PAYLOAD, _ROOT))
-        return F.when(F.col("wrapped"), inside).otherwise(outside)
-
-    op = read(fields.text_field, "op")
-    has_image = F.col("has_image")
-    row_id = F.when(has_image, read(fields.id_field, "after.id")).when(
-        op == "d", read(fields.id_field, "before.id")
+    op, has_image = fields.text_field("document", f"{_PAYLOAD}.op"), F.col("has_image")
+    after_id, before_id, lsn, commit_millis = (
+        fields.id_field("document", f"{_PAYLOAD}.{path}")
+        for path in ("after.id", "before.id", "source.lsn", "source.ts_ms")
     )
     return (
         _with_document(feed.where(F.col("topic").isin([table.topic for table in tables])))
         .where(_is_json())
         .withColumn("wrapped", _computed_once(_has_payload()))
-        .withColumn("has_image", _computed_once(read(_is_image, "after")))
-        .withColumn("row_id", _computed_once(row_id))
+        .withColumn("document", _computed_once(F.when(F.col("wrapped"), F.col("document")).otherwise(_rewrapped())))
+        .withColumn("has_image", _computed_once(_is_image("document", f"{_PAYLOAD}.after")))
+        .withColumn("row_id", _computed_once(F.when(has_image, after_id).when(op == "d", before_id)))
         .select(
             _source_table(),
             *FEED_ORDER,
@@ -136,9 +141,9 @@ def envelopes(feed: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFr
             "has_image",
             "row_id",
             op.alias("op"),
-            read(fields.id_field, "source.lsn").alias("lsn"),
-            read(fields.id_field, "source.ts_ms").alias("commit_time"),
-            F.when(has_image, read(fields.any_field, "after")).alias("image"),
+            lsn.alias("lsn"),
+            commit_millis.alias("commit_time"),
+            F.when(has_image, fields.any_field("document", f"{_PAYLOAD}.after")).alias("image"),
         )
         .withColumn("commit_time", from_epoch_millis("commit_time"))
     )
@@ -165,6 +170,10 @@ def _typed(field: Field) -> Column:
     return parse_time(value).alias(field.name) if field.kind is Kind.TIME else value
 
 
+def _with_image_at_hand(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("image", _computed_once(F.col("image")))
+
+
 def typed_changes(feed: DataFrame, table: SourceTable, extra: Sequence[Field] = ()) -> DataFrame:
     """One table's changes with a column per declared or `extra` field; these are null for deletes.
 
@@ -172,7 +181,7 @@ def typed_changes(feed: DataFrame, table: SourceTable, extra: Sequence[Field] =
     `commit_time` and the log position.
     """
     values = [_typed(field) for field in (*table.fields, *extra) if field.name != "id"]
-    return changes(feed, [table]).select(
+    return _with_image_at_hand(changes(feed, [table])).select(
         F.col("row_id").alias(table.key),
         *values,
         F.col("is_delete").alias("is_deleted"),
@@ -188,4 +197,5 @@ def cast_images(rows: DataFrame, table: SourceTable) -> DataFrame:
     A field is unfit if it holds a value but reads as null. Missing and extra fields are no fault.
     """
     unfit = {name: F.col(name).isNull() & fields.has_value("image", f"$.{name}") for name in table.columns}
-    return rows.select("*", *map(_typed, table.fields)).withColumn("bad_fields", all_matches(unfit))
+    typed = _with_image_at_hand(rows).select("*", *map(_typed, table.fields))
+    return typed.withColumn("bad_fields", all_matches(unfit))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cdcmart.operators import scd2
 from cdcmart.operators.band_join import next_in_band
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.latest import latest_per_key
+from cdcmart.operators.latest import latest_per_key, without_copies
 from cdcmart.operators.median import exact_median
 from cdcmart.operators.ordered import MIN_SLICE_ROWS, Sequences, as_of_join, count_of, max_of, nearest, scan, sum_of
 from tests.compare import assert_same_rows, final_plan, rows_of
@@ -130,8 +130,9 @@ def test_exact_median(spark, slicing):
 
 
 def test_latest_per_key_reduces_before_the_shuffle(spark):
-    plan = final_plan(latest_per_key(spark.createDataFrame(random_rows(7), SCHEMA), ["key"], ["id"]))
-    assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
+    rows = spark.createDataFrame(random_rows(7), SCHEMA)
+    for plan in map(final_plan, [latest_per_key(rows, ["key"], ["id"]), without_copies(rows, ["id"])]):
+        assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure):

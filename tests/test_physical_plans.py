@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -46,10 +49,20 @@ def test_joins_over_time_form_no_products_and_stay_in_the_jvm(spark, odd_bank, n
 def test_a_message_is_parsed_once_and_only_on_the_wanted_topic(spark, configure, odd_bank):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = final_plan(messages.typed_changes(read_feed(spark, odd_bank), ACCOUNTS))
-    assert plan.count("parseJson") == 1
+    # The second call is reached only by the rare envelope without a wrapper.
+    assert plan.count("parseJson") == 2
+    assert plan.count("end of message\"]") == 1
     assert f"EqualTo(topic,{ACCOUNTS.topic})" in plan
 
 
+def test_the_generated_parsing_code_is_small_enough_for_the_jvm_to_compile(spark, odd_bank):
+    feed = read_feed(spark, odd_bank)
+    for rows in (messages.classify(feed), messages.changes(feed), messages.typed_changes(feed, TRANSACTIONS)):
+        with redirect_stdout(StringIO()) as printed:
+            rows.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue()))) < 8000
+
+
 def test_staging_reads_only_the_fields_of_the_raw_value_that_are_used(spark, configure, odd_bank):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     warehouse = Warehouse.temporary(spark)
