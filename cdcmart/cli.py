@@ -95,6 +95,7 @@ def stream(spark: SparkSession, options: Options) -> None:
     """Run one of the jobs that keep a table up to date straight from the feed."""
     make_job = STREAM_JOBS[options.job]
     if make_job is TransactionFacts:
+        # Owners and emails are those in the raw tables when the job starts.
         warehouse = Warehouse(spark, options.root)
         accounts, customers = (current_rows(warehouse.images(table), table) for table in (ACCOUNTS, CUSTOMERS))
         make_job = partial(make_job, accounts=accounts, customers=customers)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum
 
+# A table's changes arrive on the topic `<prefix>.<table>`.
 TOPIC_PREFIX = "bank.public"
 
 FEED_SCHEMA = (
@@ -90,9 +91,11 @@ class SourceTable:
         return ", ".join(f"{field.name} {field.kind.extract_type}" for field in self.fields)
 
 
+# The source's codes for the types and the statuses of transactions.
 DEPOSIT, WITHDRAWAL, TRANSFER = TRANSACTION_TYPES = ("DEPOSIT", "WITHDRAWAL", "TRANSFER")
 COMPLETED, PENDING, FAILED, REVERSED = "COMPLETED", "PENDING", "FAILED", "REVERSED"
 
+# The source's columns, with the length limits, defaults and accepted codes that it gives them.
 CUSTOMERS = SourceTable(
     name="customers",
     key="customer_id",

@@ -4,8 +4,8 @@
 instead: they keep the first in feed order, combine copies before the shuffle, and emit a row only
 in the batch in which it first appears. In a stream `current_timestamp` names the batch, also when
 that is repeated. Watermarks bound the state, and allow for partitions that are read up to
-`MAX_STALL` behind the others. If such a partition holds the earlier copy, the one that was read
-first has passed already and stands for it.
+`MAX_STALL_HOURS` behind the others. If such a partition holds the earlier copy, the one that was
+read first has passed already and stands for it.
 """
 
 from __future__ import annotations
@@ -16,19 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.functions.rules import first_match
-from cdcmart.functions.times import DAY, as_instant, within
+from cdcmart.functions.times import DAY, HOUR, as_instant, within
 from cdcmart.ingest import messages
 from cdcmart.schema import FEED_ORDER, TRANSACTIONS
 from cdcmart.streaming.job import StreamJob
 
-MAX_STALL = 2 * DAY
+# Session setting: how far behind the others a partition may be read. State is kept that much longer.
+MAX_STALL_HOURS = "spark.cdcmart.maxStallHours"
+_DEFAULT_MAX_STALL_HOURS = 48
+
 # How far a change's own time may lie from its arrival at the broker.
 MAX_CLOCK_GAP = DAY
 RESEND_WINDOW = 3 * DAY
 
 
-def _interval(length: timedelta) -> str:
-    return f"{int(length.total_seconds())} seconds"
+def _watermark_delay(stream: DataFrame, disorder: timedelta = timedelta(0)) -> str:
+    """The allowed stall, plus the `disorder` that times may have within a partition."""
+    stall = HOUR * int(stream.sparkSession.conf.get(MAX_STALL_HOURS, str(_DEFAULT_MAX_STALL_HOURS)))
+    return f"{int((stall + disorder).total_seconds())} seconds"
 
 
 def new_transactions(feed: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def new_transactions(feed: DataFrame) -> DataFrame:
     return (
         inserts.withColumns({"set_aside": set_aside, "batch": F.current_timestamp()})
         .withColumn("instant", as_instant(F.when(usable, F.col("time")).otherwise(F.col("broker_time"))))
-        .withWatermark("instant", _interval(2 * MAX_CLOCK_GAP + MAX_STALL))
+        .withWatermark("instant", _watermark_delay(feed, 2 * MAX_CLOCK_GAP))
         .groupBy("transaction_id", "time", "instant", F.when(~usable, F.struct(*FEED_ORDER)).alias("message"))
         .agg(F.min(values).alias("first"), F.min("batch").alias("first_batch"))
         .where(F.col("first_batch") == F.current_timestamp())
@@ -61,11 +66,12 @@ def without_resends(changes: DataFrame, window: timedelta = RESEND_WINDOW) -> Da
     window over two slots holds both.
     """
     message = F.when(F.col("lsn").isNull(), F.struct(*FEED_ORDER))
-    in_later_slot = F.unix_seconds("slots.end") - F.unix_seconds("instant") <= window.total_seconds()
+    seconds = int(window.total_seconds())
+    in_later_slot = F.unix_seconds("slots.end") - F.unix_seconds("instant") <= seconds
     return (
         changes.withColumns({"instant": as_instant("broker_time"), "batch": F.current_timestamp()})
-        .withWatermark("instant", _interval(MAX_STALL))
-        .withColumn("slots", F.window("instant", _interval(2 * window), _interval(window)))
+        .withWatermark("instant", _watermark_delay(changes))
+        .withColumn("slots", F.window("instant", f"{2 * seconds} seconds", f"{seconds} seconds"))
         .groupBy("row_id", "source_table", "lsn", message.alias("message"), "slots")
         .agg(
             F.min_by(F.struct(*changes.columns), F.when(in_later_slot, F.struct(*FEED_ORDER))).alias("first"),

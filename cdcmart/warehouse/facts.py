@@ -97,7 +97,8 @@ def load_by_arrival(facts: Table, landed: DataFrame, accounts: DataFrame, run_ti
     """Rewrite the fact of every id with a row landed since the last run, keeping `first_loaded`.
 
     A fact keeps the `staging_rank` of its image, so a new image only has to be ranked against the
-    stored fact, not against the id's whole landed history.
+    stored fact, not against the id's whole landed history. A run must see all rows that landed
+    before its time, since the next one starts from there.
     """
     best = latest_images(_landed_since_last_run(landed, facts), TRANSACTIONS).select(
         *TRANSACTIONS.columns, staging_rank(TRANSACTIONS).alias("staging_rank"), at(run_time).alias("first_loaded")

@@ -16,7 +16,7 @@ from cdcmart.sources.feed import Replay, folder_feed
 from cdcmart.streaming import queries
 from cdcmart.streaming.activity import AccountSessions, HourlyTotals
 from cdcmart.streaming.alerts import PostingMatch, StuckPending, VelocityAlerts
-from cdcmart.streaming.dedupe import DedupedChanges
+from cdcmart.streaming.dedupe import MAX_STALL_HOURS, DedupedChanges
 from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts, TransactionFacts
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_bank import write_dataset
@@ -100,3 +100,12 @@ def test_an_insert_that_is_days_late_is_set_aside_rather_than_lost(spark, tmp_pa
     job = HourlyTotals(spark, str(tmp_path / "home"))
     deliver(job, tmp_path / "inbox", 0, datetime(2026, 3, 5), id=1, created_at="2026-03-01T00:00:00Z")
     assert (rows_of(job.result()), rows_of(job.set_aside(), "transaction_id", "set_aside")) == ([], [(1, "far_off")])
+
+
+def test_a_longer_stall_can_be_allowed_for(spark, configure, tmp_path):
+    configure({MAX_STALL_HOURS: 30 * 24})
+    job = HourlyTotals(spark, str(tmp_path / "home"))
+    for offset, day in enumerate([28, 29, 1]):
+        sent = datetime(2026, 3, day)
+        deliver(job, tmp_path / "inbox", offset, sent, id=offset, created_at=f"{sent.isoformat()}Z")
+    assert rows_of(job.result(), "txn_count") == [(1,)] * 3
