@@ -2,14 +2,18 @@
 
 Every indivisible group starts as a partial partition that has all its bytes in one shard. The two
 partial partitions with the largest spread are combined, the heaviest shard of one with the lightest
-of the other, until one is left. A task does that for a bounded batch. What it leaves is again a
-partial partition, so the same step combines the batches, level by level.
+of the other, until one is left.
+
+A task does that for a bounded batch. More groups than fit in one are first differenced in batches
+into bundles, and the bundles are the groups of the next level. They stay free to go to any shard, so
+the last level can still make up for a very large group.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -22,6 +26,7 @@ from cdcmart.operators.ordered import count_of, scan
 from cdcmart.storage.scratch import written_with
 
 BATCH_GROUPS = 20_000
+_NO_ITEM = -1
 
 
 def assign_shards(
@@ -52,25 +57,29 @@ def write_shards(
     placed.select("shard", "document").write.partitionBy("shard").parquet(path)
 
 
-def largest_differencing(loads: np.ndarray) -> np.ndarray:
-    """Combine partial partitions, given as a row of shard loads each, and tell where each load goes."""
-    count, shards = loads.shape
-    merged_into = np.arange(count * shards)
-    cells = merged_into.reshape(count, shards).tolist()
+def largest_differencing(sizes: list[int], shards: int) -> np.ndarray:
+    """The shard of each item."""
 
-    def entry(parts) -> tuple[int, list[tuple[int, int]]]:
+    def entry(parts: Iterable[tuple[int, int]]) -> tuple[int, list[tuple[int, int]]]:
+        """A partial partition, as each shard's load and one of its items, ordered by largest spread."""
         ascending = sorted(parts)
         return ascending[0][0] - ascending[-1][0], ascending
 
-    heap = [entry(zip(row, own)) for row, own in zip(loads.tolist(), cells)]
+    def joined(one: tuple[int, int], other: tuple[int, int]) -> tuple[int, int]:
+        member, head = sorted((one[1], other[1]))
+        if member != _NO_ITEM:
+            heads[member] = head
+        return one[0] + other[0], head
+
+    heads = np.arange(len(sizes))
+    heap = [entry([(0, _NO_ITEM)] * (shards - 1) + [(size, item)]) for item, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
-        rising, falling = heapq.heappop(heap)[1], heapq.heappop(heap)[1][::-1]
-        merged_into[[cell for _, cell in falling]] = [cell for _, cell in rising]
-        heapq.heappush(heap, entry((load + other, cell) for (load, cell), (other, _) in zip(rising, falling)))
-    while not np.array_equal(further := merged_into[merged_into], merged_into):
-        merged_into = further
-    return np.unique(merged_into, return_inverse=True)[1].reshape(count, shards)
+        rising, falling = heapq.heappop(heap)[1], reversed(heapq.heappop(heap)[1])
+        heapq.heappush(heap, entry(map(joined, rising, falling)))
+    while not np.array_equal(further := heads[heads], heads):
+        heads = further
+    return np.unique(heads, return_inverse=True)[1]
 
 
 def _measures(group_by: Column | None) -> list[Column]:
@@ -85,31 +94,31 @@ def _measures(group_by: Column | None) -> list[Column]:
 
 
 def _shards_of_groups(sizes: DataFrame, shards: int, batch_groups: int) -> DataFrame:
-    if shards < 1 or batch_groups < 2:
-        raise ValueError("there must be at least one shard, and two groups in a batch")
-    groups = sizes.groupBy(F.col("group").alias("item")).agg(F.lit(0).alias("part"), F.sum("size").alias("load"))
-    placed = _combine(*written_with(groups, F.count("*")), shards, batch_groups)
-    return stored_keys(placed.select(F.col("item").alias("group"), "shard"))
+    if shards < 1 or batch_groups < 4 * shards:
+        raise ValueError("there must be a shard, and a batch must hold four groups for each")
+    groups = sizes.groupBy("group").agg(F.sum("size").alias("size"))
+    return _place(*written_with(groups, F.count("*")), shards, batch_groups)
 
 
-def _combine(parts: DataFrame, items: int, shards: int, batch_items: int) -> DataFrame:
-    """The `shard` of each `part` of each partial partition `item`, given the part's `load`."""
+def _place(groups: DataFrame, count: int, shards: int, batch_groups: int) -> DataFrame:
+    """The `shard` of each `group`, of which there are at most `count`."""
 
     def difference(batch: pd.DataFrame) -> pd.DataFrame:
-        rows, columns = np.unique(batch["item"], return_inverse=True)[1], batch["part"].to_numpy()
-        loads = np.zeros((rows.max() + 1, shards), np.int64)
-        loads[rows, columns] = batch["load"]
-        return batch.assign(target=largest_differencing(loads)[rows, columns])
-
-    batches = max(1, math.ceil(items / batch_items))
-    combined = (
-        parts.withColumn("batch", F.pmod(F.xxhash64("item"), F.lit(batches)))
+        batch = batch.sort_values("group")
+        return batch.assign(bundle=batch["batch"] * shards + largest_differencing(batch["size"].tolist(), shards))
+
+    # The last level balances best with many bundles, of which some are small. So it is given a full
+    # batch of them, and the lesser of two draws makes batches of up to twice the mean size.
+    batches = 1 if count <= batch_groups else max(math.ceil(2 * count / batch_groups), batch_groups // shards)
+    draws = [F.pmod(F.xxhash64("group", F.lit(draw)), F.lit(batches)) for draw in range(2)]
+    bundled = (
+        groups.withColumn("batch", F.least(*draws))
         .groupBy("batch")
-        .applyInPandas(difference, "item bigint, part int, load bigint, batch bigint, target int")
+        .applyInPandas(difference, "group bigint, size bigint, batch bigint, bundle bigint")
     )
     if batches == 1:
-        return combined.select("item", "part", F.col("target").alias("shard"))
-    combined = stored(combined)
-    totals = combined.groupBy("batch", "target").agg(F.sum("load")).toDF("item", "part", "load")
-    upper = _combine(totals, batches, shards, batch_items).toDF("batch", "target", "shard")
-    return lookup(combined, stored_keys(upper), ["batch", "target"], "inner").select("item", "part", "shard")
+        return stored_keys(bundled.select("group", F.col("bundle").cast("int").alias("shard")))
+    bundled = stored(bundled)
+    bundles = bundled.groupBy("bundle").sum("size").toDF("group", "size")
+    placed = _place(bundles, batches * shards, shards, batch_groups).toDF("bundle", "shard")
+    return stored_keys(lookup(bundled, placed, "bundle", "inner").select("group", "shard"))
