@@ -45,7 +45,8 @@ _GENERATORS = (
     ),
     _Generator("access", True, "AKIA[A-Z0-9]{16,}"),
     _Generator("hex", True, "[0-9a-f]{24,}"),
-    _Generator("setting", False, r"""[\w"'] {0,3}[:=] {0,3}["']?([^\s"',;/][^\s"',;]{5,})""", group=1),
+    # The colons of an address are no settings, so its start is matched without the group.
+    _Generator("setting", False, r"""\w://[^\s?]*|[\w"'] {0,3}[:=] {0,3}["']?([^\s"',;]{6,})""", group=1, valid="."),
     _Generator("url_password", False, r"://[^\s:/@]+:([^\s/@]+)@", group=1),
     _Generator("token", False, r"[\w+/-]{16,}(?:\.[\w-]{8,})*={0,2}", valid="[0-9]|[a-z][A-Z]"),
     _Generator("private_key", False, r"-----BEGIN [A-Z ]+-----\s+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", group=1),

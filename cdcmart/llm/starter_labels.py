@@ -92,6 +92,7 @@ _SECRETS = [
     _Family("secret", [_KEY_BODY], [f"-----BEGIN {kind}PRIVATE KEY-----\n{{}}\n-----END" for kind in ("", "RSA ")]),
     _Family(None, [_KEY_BODY], [f"-----BEGIN {kind}-----\n{{}}\n-----END" for kind in ("PUBLIC KEY", "CERTIFICATE")]),
     _Family(None, _RANDOM, _DIGEST_NAMES),
+    _Family(None, [D * 16, D * 20, "-".join([D * 4] * 4), f"+{D * 15}"], [*_ANYWHERE * 3, *_REFERENCES]),
     _Family(None, ["-".join(H * count for count in (8, 4, 4, 4, 12))], [*_ANYWHERE, *_DIGEST_NAMES, "id: {}"]),
     _Family(
         None,
@@ -112,7 +113,7 @@ def personal_data_labels(spark: SparkSession, count: int = 8000, seed: int = 0)
     return _labelled_texts(spark, _PERSONAL_DATA, count, seed)
 
 
-def secret_labels(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def secret_labels(spark: SparkSession, count: int = 10_000, seed: int = 0) -> DataFrame:
     """Rows of `text` and `spans` for `fit_secret_model`."""
     return _labelled_texts(spark, _SECRETS, count, seed)
 
