@@ -11,10 +11,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.storage.scratch import checkpointed
+from cdcmart.storage.scratch import checkpointed, checkpointed_with
 
-# Features are flags or logarithms, so a step of 0.1 is about a tenth of the underlying value.
-_FEATURE_DECIMALS = 1
+MAX_EXAMPLES = 10_000_000
 
 
 def as_vector(features: Sequence[Column]) -> Column:
@@ -30,15 +29,15 @@ class Classifier:
     probability: str
     path: str
 
-    def train(self, examples: DataFrame) -> None:
-        """Fit and store the model, in one pass over the examples.
+    def train(self, examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> None:
+        """Fit and store the model, on the exact features of all examples or a sample of `max_examples`.
 
-        Examples are counted per outcome and rounded features, and the fit iterates on those counts,
-        whose number stops growing with the data. Half an example of each outcome is added as a
-        prior, which keeps the fit defined when the examples are few or all alike.
+        Equal examples are counted, and the fit iterates on those counts. Half an example of each
+        outcome is added as a prior, which keeps the fit defined when the examples are few or all alike.
         """
-        cell = F.array(*(F.round(feature.cast("double"), _FEATURE_DECIMALS) for feature in self.features))
-        seen = examples.select(cell, F.col(self.outcome).cast("double"), F.lit(1.0))
+        cell = F.array(*(feature.cast("double") for feature in self.features))
+        seen, count = checkpointed_with(examples.select(cell, F.col(self.outcome).cast("double")), F.count("*"))
+        seen = seen.sample(min(1.0, max_examples / max(count, 1)), seed=0).withColumn("weight", F.lit(1.0))
         origin = F.lit([0.0] * len(self.features))
         prior = examples.sparkSession.range(0, 2, 1, 1).select(origin, F.col("id").cast("double"), F.lit(0.5))
         counts = checkpointed(

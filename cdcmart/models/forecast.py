@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.times import DAY, HOUR, at, floor_time
+from cdcmart.functions.times import DAY, HOUR, at, floor_time, seconds_between
 from cdcmart.schema import TRANSACTION_TYPES
 
 WEEK = 7 * DAY
@@ -16,33 +16,36 @@ WEEK = 7 * DAY
 _PRIOR_COUNT = 5
 
 
-def hourly_forecast(transactions: DataFrame, start: datetime, history_weeks: int = 4) -> DataFrame:
+def hourly_forecast(transactions: DataFrame, start: datetime, weekly_decay: float = 0.7) -> DataFrame:
     """Per type and hour of the week from `start`: the forecast count, beside the actual one.
 
-    The forecast is the type's hourly mean over the weeks before, times a factor for the weekday and
-    one for the hour of the day, which all types share. Past the first count, the work is on a fixed
-    grid of types and hours.
+    All earlier weeks are laid over that one, each weighing `weekly_decay` times as much as the next.
+    The forecast is the type's weighted hourly mean, times a factor for the weekday and one for the
+    hour of the day, which all types share. Past the first count, the work is on a fixed grid.
     """
-    first = start - history_weeks * WEEK
     hour, time = F.col("hour_start"), F.col("transaction_time")
-    in_grid = F.col("txn_type").isin(*TRANSACTION_TYPES) & (time >= at(first)) & (time < at(start + WEEK))
-    seen = transactions.where(in_grid).select("txn_type", floor_time(time, HOUR), F.lit(1))
-    grid = transactions.sparkSession.range(0, (start + WEEK - first) // HOUR, 1, 1).select(
-        F.explode(F.lit(list(TRANSACTION_TYPES))), at(first) + F.lit(HOUR) * F.col("id"), F.lit(0)
+    age = F.ceil(seconds_between(floor_time(time, HOUR), at(start)) / WEEK.total_seconds())
+    seen = transactions.where(F.col("txn_type").isin(*TRANSACTION_TYPES) & (time < at(start + WEEK))).select(
+        "txn_type", floor_time(time, HOUR) + F.lit(WEEK) * age, age
     )
+    grid = transactions.sparkSession.range(0, WEEK // HOUR, 1, 1).select(
+        F.explode(F.lit(list(TRANSACTION_TYPES))), at(start) + F.lit(HOUR) * F.col("id"), F.lit(None)
+    )
+    weight = F.when(F.col("age") > 0, F.pow(weekly_decay, F.col("age") - 1)).otherwise(0)
     counts = (
         seen.union(grid)
-        .toDF("txn_type", "hour_start", "seen")
+        .toDF("txn_type", "hour_start", "age")
         .groupBy("txn_type", "hour_start")
-        .agg(F.sum("seen").alias("actual_count"))
+        .agg(F.expr("count_if(age = 0) AS actual_count"), F.sum(weight).alias("known"), F.max("age").alias("age"))
     )
-    known = F.when(hour < at(start), F.col("actual_count"))
     weekday, clock = Window.partitionBy(F.weekday(hour)), Window.partitionBy(F.hour(hour))
+    weeks = F.greatest(F.max("age").over(Window.partitionBy("txn_type")), F.lit(1))
+    total_weight = (1 - F.pow(weekly_decay, weeks)) / (1 - weekly_decay)
     totals = counts.withColumns(
         {
-            "level": F.avg(known).over(Window.partitionBy("txn_type")),
-            "on_weekday": F.sum(known).over(weekday) + _PRIOR_COUNT,
-            "at_hour": F.sum(known).over(clock) + _PRIOR_COUNT,
+            "level": F.avg("known").over(Window.partitionBy("txn_type")) / total_weight,
+            "on_weekday": F.sum("known").over(weekday) + _PRIOR_COUNT,
+            "at_hour": F.sum("known").over(clock) + _PRIOR_COUNT,
         }
     )
 
@@ -50,7 +53,7 @@ def hourly_forecast(transactions: DataFrame, start: datetime, history_weeks: int
         return F.col(total) / F.avg(total).over(Window.partitionBy("txn_type"))
 
     forecast = F.col("level") * factor("on_weekday") * factor("at_hour")
-    return totals.where(hour >= at(start)).select("txn_type", hour, "actual_count", forecast.alias("forecast_count"))
+    return totals.select("txn_type", hour, "actual_count", forecast.alias("forecast_count"))
 
 
 def forecast_errors(forecast: DataFrame) -> dict[str, float]:

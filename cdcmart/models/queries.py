@@ -68,7 +68,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str, start: datetime =
     """The hourly transaction counts per type forecast for the week from `start`, and the actual ones.
 
     It sizes capacity, and gives volume alarms something to compare with. The forecast follows the
-    weekly and daily pattern of the four weeks before, and its error per type is logged.
+    weekly and daily pattern of all earlier weeks, the recent ones most, and its error per type is logged.
     """
     week = checkpointed(forecast.hourly_forecast(read_current(spark, data_dir, TRANSACTIONS), start))
     logger.info("volume forecast: root mean squared error per type %s", forecast.forecast_errors(week))
