@@ -7,26 +7,30 @@ import inspect
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.ingest.landing import DEFAULT_FILE_ROWS, Landing
+from cdcmart.plans import resync as repairs
 from cdcmart.plans.daily import LAYERS, run_daily, run_report
-from cdcmart.plans.flow import catch_up
+from cdcmart.plans.flow import catch_up, repeat
+from cdcmart.quality.rulebook import check_rules
 from cdcmart.registry import packaged_queries
-from cdcmart.schema import ACCOUNTS, CUSTOMERS, TABLES, TOPIC_PREFIX
+from cdcmart.reports.standing import rebuild_reports
+from cdcmart.schema import ACCOUNTS, CUSTOMERS, TOPIC_PREFIX
 from cdcmart.session import build_session
-from cdcmart.sources.datasets import read_extract
+from cdcmart.sources.datasets import read_all_extracts, read_feed
 from cdcmart.sources.feed import folder_feed, kafka_feed
+from cdcmart.storage.scratch import new_table
 from cdcmart.streaming.activity import AccountSessions, HourlyTotals
 from cdcmart.streaming.alerts import PostingMatch, StuckPending, VelocityAlerts
 from cdcmart.streaming.dedupe import DedupedChanges
 from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts, TransactionFacts
 from cdcmart.streaming.runner import await_all, stop_request
 from cdcmart.warehouse import facts
-from cdcmart.warehouse.catalog import Warehouse
+from cdcmart.warehouse.catalog import FACTS, Warehouse
 from cdcmart.warehouse.staging import current_rows
 
 STREAM_JOBS = {
@@ -47,8 +51,7 @@ Parser = argparse.ArgumentParser
 
 def seed(spark: SparkSession, options: Options) -> None:
     """Land a database extract, as the starting point for the changes that follow it."""
-    extracts = {table: read_extract(spark, options.data, table) for table in TABLES}
-    print(_landing(spark, options).seed(extracts, options.day))
+    print(_landing(spark, options).seed(read_all_extracts(spark, options.data), options.taken_at))
 
 
 def land(spark: SparkSession, options: Options) -> None:
@@ -61,13 +64,16 @@ def land(spark: SparkSession, options: Options) -> None:
 
 
 def load(spark: SparkSession, options: Options) -> None:
-    """Append newly landed files to the raw tables."""
-    raw, landing_root = Warehouse(spark, options.root).raw, f"{options.root}/landing"
+    """Append newly landed files to the raw tables, and show them in the published views."""
+    raw = Warehouse(spark, options.root).raw
+    step = partial(raw.load, f"{options.root}/landing", drifting=options.drifting, foreign_files=options.foreign_files)
+    if options.retry_unreadable:
+        raw.retry_unreadable()
     if options.every:
         with stop_request() as stop:
-            await_all(raw.follow(landing_root, options.every, drifting=options.drifting), stop)
+            repeat(spark, step, options.every, stop)
     else:
-        raw.load(landing_root, drifting=options.drifting, last_days=options.last_days)
+        step()
 
 
 def daily(spark: SparkSession, options: Options) -> None:
@@ -78,6 +84,7 @@ def daily(spark: SparkSession, options: Options) -> None:
         options.run_time,
         options.layers,
         load_facts=_fact_load(options),
+        refuse_duplicates=options.refuse_duplicates,
         retries=options.retries,
         retry_delay=timedelta(seconds=options.retry_seconds),
     )
@@ -87,17 +94,53 @@ def daily(spark: SparkSession, options: Options) -> None:
 def flow(spark: SparkSession, options: Options) -> None:
     """Land, load and make the daily run in one go, going on from wherever the last call stopped."""
     warehouse = _warehouse(spark, options)
-    catch_up(_feed(spark, options), _landing(spark, options), warehouse, options.run_time)
+    merges = {"load_facts": _fact_load(options), "refuse_duplicates": options.refuse_duplicates}
+    catch_up(_feed(spark, options), _landing(spark, options), warehouse, options.run_time, **merges)
     _publish(warehouse, options.run_time)
 
 
+def check(spark: SparkSession, options: Options) -> None:
+    """Test the raw and staged rows against the source's rules, store the violations and print the verdicts."""
+    check_rules(Warehouse(spark, options.root)).orderBy("source_table", "rule").show(100, truncate=False)
+
+
+def reports(spark: SparkSession, options: Options) -> None:
+    """Rebuild the standing reports, and print their control totals."""
+    rebuild_reports(Warehouse(spark, options.root), options.day).show(truncate=False)
+
+
+def resync(spark: SparkSession, options: Options) -> None:
+    """Correct the rows that differ from a database extract, and make a run. No other load may be running."""
+    warehouse, extracts = _warehouse(spark, options), read_all_extracts(spark, options.data)
+    repairs.resync(warehouse, _landing(spark, options), extracts, options.taken_at, options.run_time)
+    _publish(warehouse, options.run_time)
+
+
+def recover(spark: SparkSession, options: Options) -> None:
+    """Land the recorded images that were skipped for lack of a payload wrapper. The next load takes them."""
+    print(f"recovered {_landing(spark, options).recover(read_feed(spark, options.data)).count()} images")
+
+
+def tidy(spark: SparkSession, options: Options) -> None:
+    """Rewrite the days with superseded facts, and print the paths that no retained version needs."""
+    warehouse = Warehouse(spark, options.root, options.namespace)
+    warehouse.tables[FACTS].fold()
+    warehouse.publish()
+    for expired in warehouse.expire(timedelta(days=options.retention_days), options.now).values():
+        for path in expired.left_over:
+            print(path)
+
+
 def stream(spark: SparkSession, options: Options) -> None:
     """Run one of the jobs that keep a table up to date straight from the feed."""
     make_job = STREAM_JOBS[options.job]
     if make_job is TransactionFacts:
         # Owners and emails are those in the raw tables when the job starts.
         warehouse = Warehouse(spark, options.root)
-        accounts, customers = (current_rows(warehouse.images(table), table) for table in (ACCOUNTS, CUSTOMERS))
+        accounts, customers = (
+            new_table(spark, table.name).replace(current_rows(warehouse.images(table), table)).read()
+            for table in (ACCOUNTS, CUSTOMERS)
+        )
         make_job = partial(make_job, accounts=accounts, customers=customers)
     job = make_job(spark, f"{options.root}/streams/{options.job}")
     with stop_request() as stop:
@@ -132,26 +175,28 @@ def build_parser() -> Parser:
             add_options(arguments)
         return arguments
 
-    arguments = command(seed, _root_option, _landing_options, _data_option)
-    arguments.add_argument("--day", type=date.fromisoformat, required=True, help="the day of the extract")
-
+    command(seed, _root_option, _landing_options, _extract_options)
     command(land, _root_option, _landing_options, _feed_options, _interval_option)
 
-    arguments = command(load, _root_option)
-    mode = arguments.add_mutually_exclusive_group()
-    _interval_option(mode)
-    mode.add_argument("--last-days", type=int, help="look for new files in this many of the latest folders only")
+    arguments = command(load, _root_option, _interval_option)
+    arguments.add_argument("--foreign-files", action="store_true", help="also list the files of other writers")
     arguments.add_argument("--drifting", action="store_true", help="expect files whose column types disagree")
+    arguments.add_argument("--retry-unreadable", action="store_true", help="first try the skipped files again")
 
-    arguments = command(daily, _root_option, _warehouse_options)
+    arguments = command(daily, _root_option, _warehouse_options, _merge_options)
     arguments.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these")
-    mode = arguments.add_mutually_exclusive_group()
-    mode.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of merging")
-    mode.add_argument("--lookback-hours", type=float, help="also merge facts this far behind the watermark")
     arguments.add_argument("--retries", type=int, default=1, help="how often a failed layer is tried again")
     arguments.add_argument("--retry-seconds", type=float, default=60, help="the pause before a retry")
 
-    command(flow, _root_option, _landing_options, _feed_options, _warehouse_options)
+    command(flow, _root_option, _landing_options, _feed_options, _warehouse_options, _merge_options)
+    command(check, _root_option)
+    command(reports, _root_option).add_argument("--day", type=datetime.fromisoformat, required=True)
+    command(resync, _root_option, _landing_options, _extract_options, _warehouse_options)
+    command(recover, _root_option, _landing_options, _data_option)
+
+    arguments = command(tidy, _root_option, _namespace_option)
+    arguments.add_argument("--now", type=datetime.fromisoformat, required=True, help="UTC, without a zone")
+    arguments.add_argument("--retention-days", type=float, default=7, help="how long superseded versions stay")
 
     command(stream, _root_option, _feed_options, _interval_option).add_argument("job", choices=STREAM_JOBS)
 
@@ -180,6 +225,11 @@ def _data_option(parser: Parser) -> None:
     parser.add_argument("--data", required=True, help="folder of Parquet datasets")
 
 
+def _extract_options(parser: Parser) -> None:
+    _data_option(parser)
+    parser.add_argument("--taken-at", type=datetime.fromisoformat, required=True, help="the extract's time, in UTC")
+
+
 def _interval_option(parser: Parser) -> None:
     parser.add_argument("--every", help='keep running at an interval such as "1 minute"; else catch up and end')
 
@@ -198,9 +248,21 @@ def _feed_options(parser: Parser) -> None:
     parser.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (folder) per batch")
 
 
+def _namespace_option(parser: Parser) -> None:
+    parser.add_argument("--namespace", default="analytics", help="where the tables appear in the catalog")
+
+
+def _merge_options(parser: Parser) -> None:
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--complete", action="store_true", help="merge every new transaction row, and late owners")
+    mode.add_argument("--lookback-hours", type=float, help="also merge facts this far behind the watermark")
+    mode.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of merging")
+    parser.add_argument("--refuse-duplicates", action="store_true", help="fail a merge whose source repeats a key")
+
+
 def _warehouse_options(parser: Parser) -> None:
+    _namespace_option(parser)
     parser.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="UTC, without a zone")
-    parser.add_argument("--namespace", default="analytics", help="where the tables appear in the catalog")
     parser.add_argument("--exact-money", action="store_true", help="keep money as decimal(18,2), not as double")
     parser.add_argument("--strict", action="store_true", help="fail on a raw value of the wrong kind")
 
@@ -226,10 +288,12 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 def _fact_load(options: Options) -> facts.FactLoad:
     if options.lookback_hours is not None:
         return partial(facts.load_with_lookback, lookback=timedelta(hours=options.lookback_hours))
+    if options.complete:
+        return facts.load_complete
     return facts.load_full if options.full_refresh else facts.load_past_watermark
 
 
 def _publish(warehouse: Warehouse, run_time: datetime) -> None:
     warehouse.publish()
     if any(table.exists() for table in warehouse.tables.values()):
-        run_report(warehouse, run_time).show(truncate=False)
+        run_report(warehouse.tables, run_time).show(truncate=False)

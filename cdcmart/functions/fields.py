@@ -27,27 +27,31 @@ def text_field(column: str, path: str) -> Column:
     return F.expr(_string(column, path))
 
 
-def id_field(column: str, path: str) -> Column:
-    """A whole number (12.0 is 12) or a string of digits, if it fits 64 bits."""
+def _id(column: str, path: str) -> str:
     text = _get(column, path, "string")
     exact = f"try_cast({text} AS DECIMAL(38, 18))"
-    return F.expr(
-        rf"""CASE
-            WHEN {_string(column, path)} IS NULL THEN coalesce(
-                try_cast({text} AS BIGINT),
-                CASE WHEN {exact} % 1 = 0 AND try_cast({text} AS DOUBLE) % 1 = 0
-                     THEN try_cast({exact} AS BIGINT) END)
-            WHEN {text} RLIKE r'^[0-9]+\z' THEN try_cast({text} AS BIGINT)
-        END"""
-    )
+    return rf"""CASE
+        WHEN {_string(column, path)} IS NULL THEN coalesce(
+            try_cast({text} AS BIGINT),
+            CASE WHEN {exact} % 1 = 0 AND try_cast({text} AS DOUBLE) % 1 = 0
+                 THEN try_cast({exact} AS BIGINT) END)
+        WHEN {text} RLIKE r'^[0-9]+\z' THEN try_cast({text} AS BIGINT)
+    END"""
+
+
+def id_field(column: str, path: str) -> Column:
+    """A whole number (12.0 is 12) or a string of digits, if it fits 64 bits."""
+    return F.expr(_id(column, path))
+
+
+def _money(column: str, path: str) -> str:
+    return rf"""CASE WHEN coalesce({_string(column, path)} RLIKE r'^-?[0-9]+(\.[0-9]+)?\z', true)
+                     THEN try_cast({_get(column, path, "string")} AS DOUBLE) END"""
 
 
 def money_field(column: str, path: str) -> Column:
     """A number or a plain decimal string such as "-12.50", as a double."""
-    return F.expr(
-        rf"""CASE WHEN coalesce({_string(column, path)} RLIKE r'^-?[0-9]+(\.[0-9]+)?\z', true)
-                  THEN try_cast({_get(column, path, "string")} AS DOUBLE) END"""
-    )
+    return F.expr(_money(column, path))
 
 
 def any_field(column: str, path: str) -> Column:
@@ -82,17 +86,31 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(by_spark_type, spark_type), F.lit("number"))
 
 
-_READERS = {Kind.ID: id_field, Kind.MONEY: money_field, Kind.TEXT: text_field, Kind.TIME: text_field}
+_READERS = {Kind.ID: _id, Kind.MONEY: _money, Kind.TEXT: _string, Kind.TIME: _string}
 
 
-def typed_field(column: str, field: Field, strict: bool = False) -> Column:
-    """One field of a row image, in the type that landed files use for it.
+def typed_field_sql(column: str, field: Field, strict: bool = False, exact_money: bool = False) -> str:
+    """SQL for one field of a row image, under its name and in the type that landed files use for it.
 
-    With `strict`, a value of the wrong kind raises an error instead of reading as null.
+    With `strict`, a value of the wrong kind raises an error instead of reading as null. With
+    `exact_money`, money takes the source's decimal type, and raises an error if it doesn't fit.
     """
     path = f"$.{field.name}"
-    value = _READERS[field.kind](column, path)
-    if strict:
-        complaint = F.concat(F.lit(f"unreadable {field.name}: "), F.expr(_get(column, path, "string")))
-        value = F.coalesce(value, F.when(has_value(column, path), F.raise_error(complaint)))
-    return value.alias(field.name)
+    value, text = _READERS[field.kind](column, path), _get(column, path, "string")
+
+    def or_error(result: str, given: str, fault: str) -> str:
+        return f"coalesce({result}, IF({given} IS NULL, NULL, raise_error('{fault} {field.name}: ' || {text})))"
+
+    if exact_money and field.kind is Kind.MONEY:
+        value = or_error(f"try_cast({value} AS {field.kind.extract_type})", value, "too large")
+    return f"{or_error(value, text, 'unreadable') if strict else value} AS {field.name}"
+
+
+def too_large_sql(column: str, name: str) -> str:
+    """SQL for whether a money field has a value that the source's decimal type can't hold."""
+    money = _money(column, f"$.{name}")
+    return f"({money} IS NOT NULL AND try_cast({money} AS {Kind.MONEY.extract_type}) IS NULL)"
+
+
+def typed_field(column: str, field: Field, strict: bool = False) -> Column:
+    return F.expr(typed_field_sql(column, field, strict))

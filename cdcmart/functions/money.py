@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 MONEY = "decimal(38,2)"
+# Values from here on leave too little room in the exact type to be added up.
+SUM_LIMIT = 1e30
+
+
+def is_huge(amount: Column | str) -> Column:
+    """Whether a value is too large for `to_cents`. Parquet's statistics can answer this test."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return (amount >= SUM_LIMIT) | (amount <= -SUM_LIMIT)
 
 
 def to_cents(amount: Column | str) -> Column:
     """Round a double's shortest decimal form to two decimals, halves away from zero.
 
-    Sums of the result are exact, so they don't depend on partitioning or row order.
+    Sums of the result are exact, so they don't depend on partitioning or row order. A value that
+    `is_huge` gives null rather than stopping the job, which must then report it.
     """
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+    return F.when(~is_huge(amount), F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+
+
+def reporting_huge(rows: DataFrame, money: str | None) -> DataFrame:
+    """Pass the rows on, after a warning with the number of those whose money no sum will include."""
+    if money and (count := rows.where(is_huge(money)).count()):
+        logger.warning("%d rows are set aside from sums because their %s is %g or more", count, money, SUM_LIMIT)
+    return rows
 
 
 def or_zero(value: Column | str) -> Column:

@@ -29,6 +29,11 @@ def parse_time(text: Column | str) -> Column:
     return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
+def parse_time_sql(text: str) -> str:
+    """`parse_time` for the definition of a view."""
+    return f"try_cast(regexp_extract({text}, r'{_ISO_TIME}', 1) AS TIMESTAMP_NTZ)"
+
+
 def format_time(time: Column | str) -> Column:
     """Write a timestamp the way change capture does: ISO 8601, six fraction digits and a Z."""
     text = F.replace(_column(time).cast("string"), F.lit(" "), F.lit("T"))
@@ -43,11 +48,6 @@ def from_epoch_millis(millis: Column | str) -> Column:
     return F.when(millis.between(earliest, latest), at(_EPOCH) + F.lit(_MILLISECOND) * millis)
 
 
-def as_instant(time: Column | str) -> Column:
-    """The time, taken as UTC and cut to seconds, in the zoned type that watermarks require."""
-    return F.timestamp_seconds((_column(time) - at(_EPOCH)).cast("bigint"))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """`end` minus `start` in seconds, with fraction."""
     return (_column(end) - _column(start)).cast("decimal(20,6)").cast("double")

@@ -14,7 +14,6 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from cdcmart.operators.latest import stack
 from cdcmart.storage.table import no_rows
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOOTER = pa.schema({"path": "string", "uri": "string", "layout": "string", "rows": "int64", "error": "string"})
 
 
@@ -38,36 +38,39 @@ class Footer(NamedTuple):
     error: str | None
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `path`, `uri` and `content` of every file in or under the given paths."""
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(_literal(paths), recursiveFileLookup=True)
+    return files.selectExpr("path", "_metadata.file_path AS uri", "content")
+
+
 def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: bool) -> DataFrame:
-    """Read exactly the given Parquet files with one schema, noting each row's `source_file`."""
-    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
-    rows = spark.read.schema(schema).options(recursiveFileLookup=True, **options).parquet(*literal_paths)
+    """Read exactly the given Parquet files or folders with one schema, noting each row's `source_file`."""
+    rows = spark.read.schema(schema).options(recursiveFileLookup=True, **options).parquet(*_literal(paths))
     return rows.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def read_footers(files: DataFrame, declared: StructType) -> list[Footer]:
-    """Inspect the files, given by `path` and `uri`, in tasks. A short record of each reaches this process."""
+    """Inspect the files of `list_files` in tasks. A short record of each reaches this process."""
 
     def stored_type(field: pa.Field) -> str:
         if declared[field.name].dataType == VariantType():
             return "variant"
         return from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
 
-    def inspect(uri: str) -> dict:
-        system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        # Failing to open a file says nothing about its content, so that fails the task instead.
-        with system.open_input_file(path) as content:
-            try:
-                file = pq.ParquetFile(content)
-            except (pa.ArrowInvalid, OSError) as error:
-                return {"error": str(error)}
+    def inspect(content: pa.Buffer) -> dict:
+        try:
+            file = pq.ParquetFile(pa.BufferReader(content))
+        except (pa.ArrowInvalid, OSError) as error:
+            return {"error": str(error)}
         filled = [field for field in file.schema_arrow if field.name in declared.names and field.type != pa.null()]
         layout = ", ".join(sorted(f"{field.name} {stored_type(field)}" for field in filled))
         return {"layout": layout, "rows": file.metadata.num_rows} if layout else {"error": "has no declared column"}
 
     def inspect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([file | inspect(file["uri"]) for file in batch.to_pylist()], _FOOTER)
+            named = zip(batch.drop_columns("content").to_pylist(), batch["content"])
+            yield pa.RecordBatch.from_pylist([file | inspect(content.as_buffer()) for file, content in named], _FOOTER)
 
     return [Footer(*row) for row in files.mapInArrow(inspect_all, from_arrow_schema(_FOOTER)).collect()]
 
@@ -79,7 +82,8 @@ def read_by_layout(spark: SparkSession, footers: Sequence[Footer], declared: Str
         if not footer.error:
             paths_by_layout[footer.layout].append(footer.path)
     groups = [read_files(spark, paths, layout, ignoreCorruptFiles=True) for layout, paths in paths_by_layout.items()]
-    return stack(_cast(group, declared) for group in groups) if groups else no_rows(spark, declared)
+    nothing = no_rows(spark, StructType().add("source_file", "string"))
+    return stack(_cast(group, declared) for group in groups or [nothing])
 
 
 def file_errors(footers: Sequence[Footer], loaded: DataFrame) -> dict[str, str]:
@@ -92,6 +96,10 @@ def file_errors(footers: Sequence[Footer], loaded: DataFrame) -> dict[str, str]:
     }
 
 
+def _literal(paths: Sequence[str]) -> list[str]:
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+
+
 def _cast(stored: DataFrame, declared: StructType) -> DataFrame:
     stored_types = dict(stored.dtypes)
     columns = []

@@ -2,12 +2,12 @@
 
     <root>/<table>/date=YYYY-MM-DD/batch=<name>/     images, whole, as VARIANT
     <root>/unreadable/date=YYYY-MM-DD/batch=<name>/  damaged messages, with their bytes and reason
-    <root>/_batches/<name>.json                      rows per folder of each finished batch
+    <root>/_batches/, <root>/_backfills/             a numbered receipt per finished batch
     <root>/_progress/                                the stream's checkpoint
 
-A batch is written to a hidden folder and then renamed into place, so loaders never see half a file.
+A batch is written to a hidden folder and then renamed into place, so readers never see half a file.
 Its folders are named after it, so a batch that is repeated after a crash finds them taken and adds
-nothing.
+nothing. Its receipt names them, so loaders find it without listing any dated folder.
 """
 
 from __future__ import annotations
@@ -15,19 +15,20 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdcmart.functions.times import day_of, format_time
-from cdcmart.ingest.messages import UNREADABLE, classify
+from cdcmart.functions.times import at, day_of, format_time
+from cdcmart.ingest.messages import UNREADABLE, bare_images, classify, distinct_messages
 from cdcmart.operators.latest import stack
 from cdcmart.parallel import together
 from cdcmart.schema import FEED_ORDER, TABLES, Field, Kind, SourceTable
 from cdcmart.storage.files import Files
+from cdcmart.storage.log import Log
 from cdcmart.streaming.runner import start_stream
 
 logger = logging.getLogger(__name__)
@@ -47,6 +48,14 @@ def log_batch(name: str, counts: dict[str, int]) -> None:
     logger.log(level, "landed batch %s: %s", name, counts)
 
 
+def receipt_logs(spark: SparkSession, root: str) -> tuple[Log, Log]:
+    """The receipts of a zone's stream, and those of its backfills: extracts, corrections and recoveries.
+
+    A receipt has the batch's `name`, its `counts` of rows, and the `paths` that it added.
+    """
+    return Log(spark, f"{root}/_batches"), Log(spark, f"{root}/_backfills")
+
+
 class Landing:
     """A landing zone at `root` whose files hold at most `batch_rows` images each.
 
@@ -61,8 +70,9 @@ class Landing:
         self.batch_rows = batch_rows
         self.bare_envelopes = bare_envelopes
         self._files = Files(spark, root)
-        for folder in _FOLDERS:
-            self._files.make_folder(f"{root}/{folder}")
+        self._batches, self._backfills = receipt_logs(spark, root)
+        for folder in (self._batches.folder, *(f"{root}/{name}" for name in _FOLDERS)):
+            self._files.make_folder(folder)
 
     def start(
         self,
@@ -91,21 +101,42 @@ class Landing:
         )
 
         def land(batch: DataFrame, batch_id: int) -> None:
-            on_batch(str(batch_id), self._write(batch, str(batch_id)))
+            # Only the latest batch can come again.
+            receipts = self._batches.after(self._batches.last() - 1)
+            on_batch(str(batch_id), self._write(batch, str(batch_id), self._batches, receipts))
 
         return start_stream(rows, f"{self.root}/_progress", land, every)
 
-    def seed(self, extracts: Mapping[SourceTable, DataFrame], day: date) -> dict[str, int]:
-        """Land a database extract as the images that change capture would send, once per `day`."""
+    def seed(
+        self, extracts: Mapping[SourceTable, DataFrame], taken_at: datetime, purpose: str = "extract"
+    ) -> dict[str, int]:
+        """Land rows of a database extract as the images that change capture would send, once per `purpose`.
+
+        They count as having arrived at `taken_at`, so they beat the changes before it and yield to later ones.
+        """
         rows = stack(
             extract.select(
                 F.lit(table.name).alias("folder"),
-                F.lit(day).alias("date"),
+                F.lit(taken_at.date()).alias("date"),
                 F.to_variant_object(F.struct(*map(_as_captured, table.fields))).alias("image"),
+                at(taken_at).alias("broker_time"),
             )
             for table, extract in extracts.items()
         )
-        return self._write(rows, f"extract-{day}")
+        return self._write(rows, f"{purpose}-{taken_at:%Y%m%dT%H%M%S}", self._backfills, self._backfills.after(0))
+
+    def recover(self, feed: DataFrame) -> DataFrame:
+        """Land, and give, the recorded images that were skipped for lack of a payload wrapper.
+
+        Each keeps its day and its place in the feed. One that has landed before doesn't land again.
+        """
+        receipts = self._backfills.after(0)
+        name = f"recovered-{sum(receipt['name'].startswith('recovered-') for receipt in receipts)}"
+        landed = self.images().where(F.col("batch") != name)
+        missing = distinct_messages(bare_images(feed)).join(landed, ["source_table", *FEED_ORDER], "left_anti")
+        rows = missing.select(F.col("source_table").alias("folder"), day_of("broker_time").alias("date"), "image", *FEED_ORDER)
+        self._write(rows, name, self._backfills, receipts)
+        return self.images().where(F.col("batch") == name)
 
     def images(self) -> DataFrame:
         """Every landed image with its `source_table`, `landing_date`, feed position and `run_no`."""
@@ -124,21 +155,25 @@ class Landing:
         rows = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
         return rows.withColumnRenamed("date", "landing_date")
 
-    def _write(self, rows: DataFrame, name: str) -> dict[str, int]:
-        """Publish rows under their `folder` and `date`, unless done before. Gives rows per folder."""
-        files, receipt = self._files, f"{self.root}/_batches/{name}.json"
-        if files.exists(receipt):
-            return json.loads(files.read_text(receipt))
-        written = Observation()
-        counted = rows.observe(written, *(F.count_if(F.col("folder") == f).alias(f) for f in _FOLDERS))
+    def _write(self, rows: DataFrame, name: str, log: Log, receipts: list[dict]) -> dict[str, int]:
+        """Publish rows under their `folder` and `date`, unless a receipt has the name. Gives rows per folder."""
+        if done := [receipt for receipt in receipts if receipt["name"] == name]:
+            return done[0]["counts"]
+        files, written = self._files, Observation()
+        gathered = rows.hint("rebalance", "folder", "date")
+        counted = gathered.observe(written, *(F.count_if(F.col("folder") == f).alias(f) for f in _FOLDERS))
         with files.draft_folder(self.root) as draft:
+
+            def publish(folder: str, day: str) -> str:
+                files.publish(f"{draft}/folder={folder}/{day}", f"{self.root}/{folder}/{day}/batch={name}")
+                return f"{folder}/{day}/batch={name}"
+
             counted.write.option("maxRecordsPerFile", self.batch_rows).partitionBy("folder", "date").parquet(draft)
-            for folder in _FOLDERS:
-                for day in files.names(f"{draft}/folder={folder}"):
-                    files.publish(f"{draft}/folder={folder}/{day}", f"{self.root}/{folder}/{day}/batch={name}")
+            moves = [partial(publish, f, day) for f in _FOLDERS for day in files.names(f"{draft}/folder={f}")]
+            paths = together(self.spark, moves)
         counts = {folder: count for folder, count in written.get.items() if count}
         if counts:
-            files.publish_text(receipt, json.dumps(counts))
+            log.append({"name": name, "counts": counts, "paths": paths})
         return counts
 
 

@@ -7,6 +7,7 @@ works row by row, on batches and streams alike, and no message can make it fail.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ from cdcmart.schema import FEED_ORDER, LOG_ORDER, TABLES, Field, Kind, SourceTab
 # Reasons for not landing that mean a message is damaged, rather than merely without an image.
 UNREADABLE = ("null_value", "bad_utf8", "bad_json", "not_object", "bad_payload", "bad_after")
 
-_END_MARK = "end of message"
+# No sender can know the mark, so no message can supply it.
+_END_MARK = f"{secrets.token_hex(8)} end of message"
 _ROOT = "$[0]"
 _PAYLOAD = f"{_ROOT}.payload"
 
@@ -116,6 +118,12 @@ def classify(feed: DataFrame, bare_envelopes: bool = False) -> DataFrame:
     )
 
 
+def bare_images(feed: DataFrame) -> DataFrame:
+    """The rows of `classify` for the images that land only with `bare_envelopes`."""
+    skipped = classify(feed).where("reason = 'no_payload'").select(*feed.columns)
+    return classify(skipped, bare_envelopes=True).where("reason IS NULL")
+
+
 def envelopes(feed: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """The envelopes on the topics of `tables`, `wrapped` in a payload or not.
 

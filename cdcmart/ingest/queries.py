@@ -18,7 +18,7 @@ from cdcmart.operators.latest import stack
 from cdcmart.parallel import together
 from cdcmart.runs import EXTRACT_TIME, RUNS
 from cdcmart.schema import MESSAGE_KEY, TABLES, TRANSACTIONS, SourceTable
-from cdcmart.sources.datasets import DEFAULT_BATCH_FILES, read_all_landed, read_extract, read_feed, stream_feed
+from cdcmart.sources.datasets import DEFAULT_BATCH_FILES, read_all_extracts, read_all_landed, read_feed, stream_feed
 from cdcmart.storage.scratch import held, new_table, workspace
 from cdcmart.storage.table import Partitioning
 
@@ -102,7 +102,7 @@ def bootstrap_raw_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = workspace(spark, "bootstrap")
     landing, raw = Landing(spark, f"{root}/landing"), RawZone(spark, f"{root}/raw")
-    landing.seed({table: read_extract(spark, data_dir, table, spread=True) for table in TABLES}, EXTRACT_TIME.date())
+    landing.seed(read_all_extracts(spark, data_dir), EXTRACT_TIME)
     raw.load(landing.root)
     return stack(
         raw.read(table).select(
@@ -211,7 +211,7 @@ def compact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     A new consumer can start from this instead of the whole log. Keys that end in a tombstone vanish,
     messages without a key all stay, and `superseded` counts the messages that a kept one replaces.
     """
-    kept = compact_log(read_feed(spark, data_dir, spread=False))
+    kept = compact_log(read_feed(spark, data_dir))
     stored = new_table(spark, "compacted-feed").replace(kept).read()
     value_bytes = F.length("msg_value").alias("value_bytes")
     return stored.select(*MESSAGE_KEY, "msg_key", "broker_time", value_bytes, "superseded")

@@ -6,8 +6,9 @@ declares, so every later layer can be rebuilt from these tables.
 
 from __future__ import annotations
 
+import copy
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -15,18 +16,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cdcmart.functions.fields import text_field, typed_field
-from cdcmart.ingest.drift import file_errors, read_by_layout, read_files, read_footers
-from cdcmart.ingest.landing import POSITION_SCHEMA
+from cdcmart.functions.fields import text_field, typed_field_sql
+from cdcmart.ingest.drift import file_errors, list_files, read_by_layout, read_files, read_footers
+from cdcmart.ingest.landing import POSITION_SCHEMA, receipt_logs
 from cdcmart.parallel import together
-from cdcmart.schema import ARRIVAL_ORDER, TABLES, TRANSACTIONS, SourceTable
+from cdcmart.schema import TABLES, TRANSACTIONS, SourceTable
 from cdcmart.session import QUICK_LISTING, defaults
 from cdcmart.storage.files import Files
+from cdcmart.storage.log import Log
+from cdcmart.storage.scratch import held
 from cdcmart.storage.table import Table, no_rows
-from cdcmart.streaming.runner import await_all, start_stream
+from cdcmart.storage.views import publish_views, select_all, select_none
 
 logger = logging.getLogger(__name__)
 
@@ -40,13 +42,21 @@ _LINEAGE = {
     "msg_offset": "bigint",
     "source_file": "string",
     "load_no": "int",
+    "raw_version": "bigint",
 }
 
-# Find files at any depth and of any age, and take them in batches of a bounded size.
-_FILE_DISCOVERY = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "20000"}
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The most that one step of a load holds in this process. A load takes as many steps as it needs.
+_RECEIPTS_AT_ONCE = 1000
+_FOLDERS_AT_ONCE = 64
+_FILES_AT_ONCE = 20_000
+
+# A raw table's progress has a number for each log of receipts, and then one for the listed files.
+_LISTED = 2
 _UNREADABLE_SCHEMA = "path string, error string"
 
+# Loads the given files or folders into a raw table, which thereby reaches the given progress.
+Take = Callable[[list[str], list[int]], None]
+
 
 def to_raw(landed: DataFrame, table: SourceTable) -> DataFrame:
     """Raw rows from landed ones, which hold their image in flat columns or whole in `image`.
@@ -67,103 +77,173 @@ def to_raw(landed: DataFrame, table: SourceTable) -> DataFrame:
 
 
 class RawZone:
-    """The raw tables under `root`, and the record of which landed files they hold."""
+    """The raw tables under `root`, and the record of which landed files they hold.
+
+    Each row has the `raw_version` of its table that added it. When a load has finished for all three
+    tables it records their versions as a cut, and points the published views at that.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
         self.tables = {table: Table(spark, f"{root}/{table.name}") for table in TABLES}
+        self._listed = {table: Table(spark, f"{root}/listed_files/{table.name}") for table in TABLES}
         self._unreadable = {table: Table(spark, f"{root}/unreadable_files/{table.name}") for table in TABLES}
+        self._cuts, self._namespaces = Log(spark, f"{root}/_cuts"), Log(spark, f"{root}/_namespaces")
+
+    def pinned(self) -> RawZone:
+        """The zone as the last finished load left it, so with the same landed batches in all its tables."""
+        pinned, versions = copy.copy(self), self._cuts.latest()
+        pinned.tables = {table: stored.at(versions.get(table.name, 0)) for table, stored in self.tables.items()}
+        return pinned
 
     def read(self, table: SourceTable, after: int = 0) -> DataFrame:
         """A table's raw rows, or those added `after` one of its versions; none before the first load."""
-        stored = self.tables[table]
-        if stored.exists():
-            return stored.read(after=after)
-        return to_raw(no_rows(self.spark, _file_schema(table)), table)
+        if not (stored := self.tables[table]).exists():
+            return to_raw(no_rows(self.spark, _file_schema(table)), table)
+        return stored.read(after=after).where(F.col("raw_version") > after) if after else stored.read()
 
-    def images(self, table: SourceTable, after: int = 0, strict: bool = False) -> DataFrame:
-        """Raw rows with their fields taken from `v` by name and typed.
-
-        A value of the wrong kind reads as null or, if `strict`, fails the job that reads it.
-        """
-        fields = [typed_field("v", field, strict) for field in table.fields]
-        return self.read(table, after).select(*fields, *ARRIVAL_ORDER, "created_day")
+    def images(self, table: SourceTable, after: int = 0, where: str = "true", **typing: bool) -> DataFrame:
+        """The raw rows that meet a condition, with their fields taken from `v` as `typed_field_sql` describes."""
+        fields = [typed_field_sql("v", field, **typing) for field in table.fields]
+        return self.read(table, after).where(where).selectExpr(*fields, *_LINEAGE, "created_day")
 
     def unreadable_files(self, table: SourceTable) -> DataFrame:
-        """The `path` of each landed file that a load had to skip, wholly or in part, and the `error` that it gave."""
+        """The `path` of each landed file that a load had to skip, and the `error` that it gave."""
         stored = self._unreadable[table]
         return stored.read() if stored.exists() else no_rows(self.spark, StructType.fromDDL(_UNREADABLE_SCHEMA))
 
+    def publish(self, namespace: str, tables: Sequence[SourceTable] = TABLES) -> None:
+        """Define the catalog views `<namespace>.<table>`, which from now on follow every load, by any process."""
+        known = self._namespaces.latest()
+        if (namespaces := known | {table.name: namespace for table in tables}) != known:
+            self._namespaces.append(namespaces)
+        self._show(tables)
+
     def append(self, landed: Mapping[SourceTable, DataFrame]) -> None:
         """Add landed rows that are at hand as DataFrames rather than in a landing zone."""
-        together(self.spark, [partial(self.tables[t].append, to_raw(rows, t)) for t, rows in landed.items()])
+        self._for_each(list(landed), lambda table: self._add(table, landed[table], None, None))
 
     def load(
-        self, landing_root: str, load_no: int | None = None, *, drifting: bool = False, last_days: int | None = None
+        self, landing_root: str, load_no: int | None = None, *, drifting: bool = False, foreign_files: bool = False
     ) -> None:
-        """Append the files that no earlier load took, stamped with `load_no`. Safe to repeat and to retry.
+        """Append what no earlier load took, stamped with `load_no`. Safe to repeat and to retry.
 
-        Files are read with the declared schema. If that fails, each is read by its own footer instead,
-        and those that are corrupt are skipped and kept in `unreadable_files`. For folders known to be
-        `drifting`, the first try is spared. A table without a folder is passed over.
+        The batches of a `Landing` are found by their receipts, whatever days they fall in, so an
+        idle load lists nothing. Files that other writers put there take a listing, which is made
+        for `foreign_files` and for zones that no `Landing` has touched. Absent tables are passed over.
 
-        Finding the new files takes a listing of all. Frequent loads can limit it to each table's
-        `last_days` dated folders, and leave any stragglers to an occasional full load.
+        Files are read with the declared schema. If that fails, each is read by its own footer instead,
+        and those that are corrupt are skipped whole and kept in `unreadable_files`. For folders known
+        to be `drifting`, the first try is spared.
         """
-        files, folders = Files(self.spark, landing_root), self._landing_folders(landing_root)
-        if last_days:
-            recent = {table: ",".join(files.names(folder)[-last_days:]) for table, folder in folders.items()}
-            folders = {table: f"{folders[table]}/{{{days}}}" for table, days in recent.items() if days}
+        logs = receipt_logs(self.spark, landing_root)
+        ends = [log.last() for log in logs]
+        by_listing = foreign_files or not Files(self.spark, landing_root).exists(logs[0].folder)
+
+        def load_table(table: SourceTable) -> None:
+            take = partial(self._load_by_footer if drifting else self._load_as_declared, table, load_no)
+            for source, (log, end) in enumerate(zip(logs, ends)):
+                for taken in range(self._progress(table)[source], end, _RECEIPTS_AT_ONCE):
+                    numbers = range(taken + 1, min(taken + _RECEIPTS_AT_ONCE, end) + 1)
+                    paths = [path for number in numbers for path in log.read(number)["paths"]]
+                    own = [f"{landing_root}/{path}" for path in paths if path.startswith(f"{table.name}/")]
+                    take(own, self._progress(table, source, numbers[-1]))
+            if by_listing:
+                self._load_listed(table, f"{landing_root}/{table.name}", take)
+
         with defaults(self.spark, QUICK_LISTING):
-            await_all(self._start(folders, load_no, drifting, every=None))
-
-    def follow(self, landing_root: str, every: str, *, drifting: bool = False) -> list[StreamingQuery]:
-        """Keep loading at an interval such as "1 minute", until the queries are stopped."""
-        for table in TABLES:
-            # A table's first file may land only later, and a stream needs a folder to watch.
-            Files(self.spark, landing_root).make_folder(f"{landing_root}/{table.name}")
-        return self._start(self._landing_folders(landing_root), None, drifting, every)
-
-    def _landing_folders(self, landing_root: str) -> dict[SourceTable, str]:
-        present = Files(self.spark, landing_root).names(landing_root)
-        return {table: f"{landing_root}/{table.name}" for table in TABLES if table.name in present}
-
-    def _start(
-        self, folders: Mapping[SourceTable, str], load_no: int | None, drifting: bool, every: str | None
-    ) -> list[StreamingQuery]:
-        """Start a stream per table that finds the new files, remembers them and hands over their names."""
-
-        def start_table(table: SourceTable) -> StreamingQuery:
-            listing = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**_FILE_DISCOVERY)
-            new_files = listing.load(folders[table]).selectExpr("path", "_metadata.file_path AS uri")
-            load_batch = partial(self._load_by_footer if drifting else self._load_as_declared, table, load_no)
-            return start_stream(new_files, f"{self.tables[table].path}/_progress", load_batch, every)
-
-        return together(self.spark, [partial(start_table, table) for table in folders])
-
-    def _load_as_declared(self, table: SourceTable, load_no: int | None, files: DataFrame, batch_id: int) -> None:
-        # Only names reach this process, and the stream bounds how many a batch has.
-        paths = [row.path for row in files.select("path").collect()]
+            self._for_each(TABLES, load_table)
+
+    def retry_unreadable(self, load_no: int | None = None) -> None:
+        """Load those of the `unreadable_files` that have been repaired, and take them off the list."""
+
+        def retry(table: SourceTable) -> None:
+            take = partial(self._load_by_footer, table, load_no)
+            self._finish_listed(table, take)
+            if paths := [row.path for row in self.unreadable_files(table).collect()]:
+                self._take_listed(table, paths, take)
+
+        self._for_each(TABLES, retry)
+
+    def _for_each(self, tables: Sequence[SourceTable], step: Callable[[SourceTable], None]) -> None:
+        """Run a load's step for each table, then record the cut and show it in the published views."""
+        together(self.spark, [partial(step, table) for table in tables])
+        cut = self._cuts.latest()
+        if changed := [table for table, stored in self.tables.items() if stored.version != cut.get(table.name, 0)]:
+            self._show(changed)
+            self._cuts.append({table.name: stored.version for table, stored in self.tables.items()})
+
+    def _show(self, tables: Sequence[SourceTable]) -> None:
+        def show(table: SourceTable) -> None:
+            stored = self.tables[table]
+            statement = select_all(stored) if stored.exists() else select_none(self.read(table).schema)
+            publish_views(self.spark, namespaces[table.name], self.root, {table.name: statement})
+
+        namespaces = self._namespaces.latest()
+        together(self.spark, [partial(show, table) for table in tables if table.name in namespaces])
+
+    def _progress(self, table: SourceTable, source: int | None = None, number: int = 0) -> list[int]:
+        """The table's progress, or what it will be once one source has reached a number."""
+        stored = self.tables[table].progress or [0] * (_LISTED + 1)
+        return [number if place == source else reached for place, reached in enumerate(stored)]
+
+    def _load_listed(self, table: SourceTable, folder: str, take: Take) -> None:
+        """Compare a few dated folders at a time with the stored list of the files that were taken."""
+        self._finish_listed(table, take)
+        listed, days = self._listed[table], Files(self.spark, folder).names(folder)
+        for first in range(0, len(days), _FOLDERS_AT_ONCE):
+            files = list_files(self.spark, [f"{folder}/{day}" for day in days[first : first + _FOLDERS_AT_ONCE]])
+            foreign = files.select("path").where(~F.col("path").rlike("/batch=[^/]+/[^/]+$"))
+            more = True
+            while more:
+                new = foreign.join(listed.read(), "path", "left_anti") if listed.exists() else foreign
+                if paths := [row.path for row in new.orderBy("path").take(_FILES_AT_ONCE)]:
+                    self._take_listed(table, paths, take)
+                more = len(paths) == _FILES_AT_ONCE
+
+    def _take_listed(self, table: SourceTable, paths: list[str], take: Take) -> None:
+        step = self._progress(table)[_LISTED] + 1
+        names = self.spark.createDataFrame(pa.table({"path": paths})).withColumn("step", F.lit(step))
+        self._listed[table].append(names.coalesce(1), step)
+        take(paths, self._progress(table, _LISTED, step))
+
+    def _finish_listed(self, table: SourceTable, take: Take) -> None:
+        """Take the files that a load listed just before it died."""
+        listed, step = self._listed[table], self._progress(table)[_LISTED] + 1
+        if listed.has_applied(step):
+            paths = [row.path for row in listed.read().where(F.col("step") == step).collect()]
+            take(paths, self._progress(table, _LISTED, step))
+
+    def _load_as_declared(self, table: SourceTable, load_no: int | None, paths: list[str], progress: list[int]) -> None:
+        declared = _file_schema(table)
         try:
-            if paths:
-                self._add(table, read_files(self.spark, paths, _file_schema(table)), load_no, batch_id)
+            rows = read_files(self.spark, paths, declared) if paths else no_rows(self.spark, declared)
+            self._add(table, rows, load_no, progress)
         except (PySparkException, Py4JJavaError) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
-            self._load_by_footer(table, load_no, files, batch_id)
-
-    def _load_by_footer(self, table: SourceTable, load_no: int | None, files: DataFrame, batch_id: int) -> None:
-        declared, stored = _file_schema(table), self.tables[table]
-        footers = read_footers(files, declared)
-        self._add(table, read_by_layout(self.spark, footers, declared), load_no, batch_id)
-        if errors := file_errors(footers, stored.read(after=stored.version - 1)):
-            logger.warning("skipped unreadable files of %s: %s", table.name, errors)
-            skipped = self.spark.createDataFrame(pa.table({"path": list(errors), "error": list(errors.values())}))
-            self._unreadable[table].append(skipped.coalesce(1), batch_id)
-
-    def _add(self, table: SourceTable, landed: DataFrame, load_no: int | None, batch_id: int) -> None:
-        self.tables[table].append(to_raw(landed.withColumn("load_no", F.lit(load_no).cast("int")), table), batch_id)
+            self._load_by_footer(table, load_no, paths, progress)
+
+    def _load_by_footer(self, table: SourceTable, load_no: int | None, paths: list[str], progress: list[int]) -> None:
+        """Report the unreadable files first, so that no crash can lose the report, and then add the others."""
+        declared = _file_schema(table)
+        footers = read_footers(list_files(self.spark, paths), declared) if paths else []
+        with held(read_by_layout(self.spark, footers, declared)) as rows:
+            errors = file_errors(footers, rows)
+            if errors:
+                logger.warning("skipped unreadable files of %s: %s", table.name, errors)
+            if errors or self._unreadable[table].exists():
+                skipped = self.spark.createDataFrame(list(errors.items()), _UNREADABLE_SCHEMA).coalesce(1)
+                others = self.unreadable_files(table).where(~F.col("path").isin([own.path for own in footers]))
+                self._unreadable[table].replace(others.union(skipped))
+            damaged = F.col("source_file").isin([own.uri for own in footers if own.path in errors])
+            self._add(table, rows.where(~damaged), load_no, progress)
+
+    def _add(self, table: SourceTable, landed: DataFrame, load_no: int | None, progress: list[int] | None) -> None:
+        stored = self.tables[table].tidy()
+        stamps = {"load_no": F.lit(load_no).cast("int"), "raw_version": F.lit(stored.version + 1).cast("bigint")}
+        stored.append(to_raw(landed.withColumns(stamps), table), progress)
 
 
 def _file_schema(table: SourceTable) -> StructType:

@@ -1,63 +1,85 @@
-"""Keyed merges into stored tables that rewrite as few partitions as they can."""
+"""Keyed merges into stored tables, which write only what changed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.latest import stack
-from cdcmart.storage.scratch import held
-from cdcmart.storage.table import Progress, Table
+from cdcmart.storage.scratch import held_with, written_with
+from cdcmart.storage.table import ORIGIN, Marks, Progress, Table
 
-# Session setting: how many matched keys a merge broadcasts at most.
+# Session setting: how many keys a merge broadcasts at most.
 BROADCAST_KEYS = "spark.cdcmart.broadcastKeys"
 _DEFAULT_BROADCAST_KEYS = 1_000_000
+_HIGHEST_KEY = "highest_key"
 
 # Takes the stored rows of the updated keys and the updates, and gives the new rows of these keys.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class DuplicateKeyError(ValueError):
-    """Rows that must be unique on a key are not."""
+    """Rows that must be unique on a key are not. `clashes` holds every such key and its `occurrences`."""
+
+    def __init__(self, clashes: DataFrame, count: int) -> None:
+        super().__init__(f"{count} keys come more than once, for example: {clashes.take(5)}")
+        self.clashes = clashes
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass the rows on if no non-null key comes twice, which staged rows never do. Costs a shuffle."""
-    if repeated := rows.dropna(subset=keys).groupBy(*keys).count().where("count > 1").take(5):
-        raise DuplicateKeyError(f"rows are not unique on {list(keys)}, for example: {repeated}")
+    counted = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("occurrences"))
+    clashes, count = written_with(counted.where("occurrences > 1"), F.count("*"))
+    if count:
+        raise DuplicateKeyError(clashes, count)
     return rows
 
 
-def upsert(table: Table, updates: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
-    """Merge updates, which are unique on `keys`, by replacing whole rows."""
-    merge(table, updates, keys, lambda _, new: new, progress)
+def upsert(
+    table: Table, updates: DataFrame, keys: Sequence[str], progress: Progress | None = None, **options: Any
+) -> None:
+    """A `merge` that replaces whole rows."""
+    merge(table, updates, keys, lambda _, new: new, progress, **options)
 
 
 def merge(
-    table: Table, updates: DataFrame, keys: Sequence[str], combine: Combine, progress: Progress | None = None
+    table: Table,
+    updates: DataFrame,
+    keys: Sequence[str],
+    combine: Combine,
+    progress: Progress | None = None,
+    *,
+    partitions: Collection[str] | None = None,
+    refuse_duplicates: bool = False,
+    marks: Marks | None = None,
 ) -> None:
-    """Merge updates, which are unique on `keys`, into a partitioned table. Null keys never match.
+    """Merge updates, which are unique on `keys`, into a table. Null keys never match.
 
-    A scan of the key columns finds the stored keys that are updated. Only their partitions are
-    rewritten; new rows for other partitions are appended to them. So a key may change partition.
-
-    Most updates are new keys. If the matches are few they are broadcast, and the other rows of their
-    partitions go from the old files to the new ones without a shuffle.
+    The new rows are appended, and the stored ones that they replace are listed as superseded, so no
+    other row is copied and a key may change partition. Updates whose first key is a number above
+    all stored ones are new for certain. Only for the others are the stored keys scanned, in all
+    `partitions` or the given ones, and if those updates are few the stored keys aren't shuffled.
     """
     if table.has_applied(progress):
         return
+    if refuse_duplicates:
+        require_unique(updates, keys)
     if not table.exists():
-        table.append(combine(updates.limit(0), updates), progress)
+        table.write(combine(updates.limit(0), updates), (), progress, marks)
         return
-    stored_keys = table.read().select(*keys, table.partitioning.column)
-    with held(updates) as new, held(lookup(stored_keys, new.select(*keys), keys, "left_semi")) as matches:
-        partitions = table.count_by_partition(matches)
-        few = sum(partitions.values()) <= int(table.spark.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS)))
-        matched = F.broadcast(matches.select(*keys)) if few else matches.select(*keys)
-        stored = table.read(partitions)
-        changed = combine(lookup(stored, matched, keys, "left_semi"), new)
-        kept = lookup(stored, matched, keys, "left_anti")
-        table.write(stack([table.arrange(changed) if few else changed, kept]), partitions, progress, arranged=few)
+
+    table.tidy()
+    number, marks = F.col(keys[0]).try_cast("bigint"), {**table.marks, **(marks or {})}
+    highest = marks[_HIGHEST_KEY] if _HIGHEST_KEY in marks else table.read().agg(F.max(number)).first()[0]
+    may_be_stored = F.coalesce(number <= highest, F.col(keys[0]).isNotNull())
+    figures = F.array(F.count_if(may_be_stored), F.greatest(F.max(number), F.lit(highest)))
+    with held_with(updates, figures) as (new, (doubtful, highest)):
+        probes = new.where(may_be_stored).select(*keys)
+        if doubtful <= int(table.spark.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))):
+            probes = F.broadcast(probes)
+        replaced = lookup(table.read_with_origin(partitions if doubtful else ()), probes, keys, "left_semi")
+        rows = combine(replaced.drop(ORIGIN), new)
+        table.supersede(replaced if doubtful else None, keys, rows, progress, marks | {_HIGHEST_KEY: highest})

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timedelta
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import total
+from cdcmart.functions.money import is_huge, total
 from cdcmart.functions.times import at
 from cdcmart.operators.latest import stack
 from cdcmart.parallel import together
 from cdcmart.schema import ACCOUNTS, TABLES, TRANSACTIONS, SourceTable
+from cdcmart.storage.table import Table
 from cdcmart.warehouse import facts, history, marts
 from cdcmart.warehouse.catalog import FACTS, HISTORIES, MARTS, Warehouse
+from cdcmart.warehouse.staging import stage
 
 logger = logging.getLogger(__name__)
 
 LAYERS = ("staging", "snapshots", "facts", "marts")
 
-# Gives a table's staging view. A run defines each once, so all its layers see the same raw rows.
+# Gives a table's staged rows.
 StagingViews = Callable[[SourceTable], DataFrame]
 
 
@@ -33,27 +35,38 @@ def run_daily(
     layers: Collection[str] = LAYERS,
     *,
     load_facts: facts.FactLoad = facts.load_past_watermark,
+    refuse_duplicates: bool = False,
     retries: int = 0,
     retry_delay: timedelta = timedelta(0),
 ) -> None:
     """Run the chosen layers in dependency order, and leave the other tables as they are.
 
+    All layers see the raw tables as the last finished load had left them when the run began.
+
     A layer that fails is tried again up to `retries` times, and then stops the later ones. Histories
     and facts record the run time with their rows, so a retry, here or by a later call, passes over
-    the tables that were finished. `load_facts` may also be `load_full` or `load_with_lookback`.
+    the tables that were finished. `load_facts` may also be `load_complete`, `load_with_lookback` or
+    `load_full`. With `refuse_duplicates` every merge checks that its source holds each key once.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
-    staged = cache(lambda table: warehouse.staging_view(table, run_time))
+    if refuse_duplicates and load_facts is not facts.load_full:
+        load_facts = partial(load_facts, refuse_duplicates=True)
+    live, warehouse = warehouse, warehouse.pinned()
+    for table in TABLES if warehouse.exact_money else ():
+        if count := warehouse.set_aside(table).count():
+            logger.warning("%d raw rows of %s are set aside, because their money is too large", count, table.name)
+    staged = cache(lambda table: stage(warehouse.images(table), table, run_time))
     steps = {
-        "staging": partial(_refresh_staging, warehouse, staged),
-        "snapshots": partial(_merge_histories, warehouse, staged, run_time),
+        "staging": partial(_refresh_staging, live, warehouse),
+        "snapshots": partial(_merge_histories, warehouse, staged, run_time, refuse_duplicates),
         "facts": partial(_merge_facts, warehouse, staged, run_time, load_facts),
         "marts": partial(_rebuild_marts, warehouse),
     }
     for layer in LAYERS:
         if layer in layers:
             _with_retries(steps[layer], f"layer {layer} of the run at {run_time}", retries, retry_delay)
+    warehouse.record_run(run_time)
 
 
 def _with_retries(step: Callable[[], None], name: str, retries: int, delay: timedelta) -> None:
@@ -70,19 +83,15 @@ def _with_retries(step: Callable[[], None], name: str, retries: int, delay: time
             return
 
 
-def _refresh_staging(warehouse: Warehouse, staged: StagingViews) -> None:
-    def refresh(table: SourceTable) -> None:
-        # Transactions have about one version each, so there is nothing to gain for them.
-        if table in HISTORIES:
-            warehouse.condense(table)
-        staged(table)
-
-    together(warehouse.spark, [partial(refresh, table) for table in TABLES])
+def _refresh_staging(live: Warehouse, pinned: Warehouse) -> None:
+    # Transactions have about one version each, so there is nothing to gain by condensing them.
+    steps = [partial(pinned.condense, table) for table in HISTORIES]
+    together(live.spark, steps if live.has_staging_views() else [*steps, live.publish_staging])
 
 
-def _merge_histories(warehouse: Warehouse, staged: StagingViews, run_time: datetime) -> None:
+def _merge_histories(warehouse: Warehouse, staged: StagingViews, run_time: datetime, refuse_duplicates: bool) -> None:
     def merge(table: SourceTable) -> None:
-        history.snapshot(warehouse.tables[HISTORIES[table]], staged(table), table, run_time)
+        history.snapshot(warehouse.tables[HISTORIES[table]], staged(table), table, run_time, refuse_duplicates)
 
     together(warehouse.spark, [partial(merge, table) for table in HISTORIES])
 
@@ -99,14 +108,14 @@ def _rebuild_marts(warehouse: Warehouse) -> None:
     together(warehouse.spark, [partial(rebuild, table) for table in MARTS])
 
 
-def run_report(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Control figures of each stored table as it is now, whenever the result is evaluated.
+def run_report(tables: Mapping[str, Table], run_time: datetime) -> DataFrame:
+    """Control figures of each of a warehouse's `tables` as it is now, whenever the result is evaluated.
 
     `new_rows` were added by the run at `run_time`. `money_total` adds up the open balances, or the
-    amounts of all facts.
+    amounts of all facts, apart from the `huge_values` that are too large to add.
     """
     return stack(
-        _figures(warehouse.tables[name].read(), table, *period, run_time).select(
+        _figures(tables[name].read(), table, *period, run_time).select(
             at(run_time).alias("run_time"), F.lit(name).alias("table_name"), "*"
         )
         for names, period in [
@@ -115,7 +124,7 @@ def run_report(warehouse: Warehouse, run_time: datetime) -> DataFrame:
             (MARTS, ("effective_from", "effective_to")),
         ]
         for table, name in names.items()
-        if warehouse.tables[name].exists()
+        if name in tables and tables[name].exists()
     )
 
 
@@ -127,5 +136,6 @@ def _figures(rows: DataFrame, table: SourceTable, start: str, end: str | None, r
         F.count_if(F.col(start) == at(run_time)).alias("new_rows"),
         (F.count_if(is_open) if end else F.lit(None)).cast("bigint").alias("open_rows"),
         (total(table.money, is_open) if table.money else F.lit(None)).cast("double").alias("money_total"),
+        F.count_if(is_huge(table.money) if table.money else F.lit(False)).alias("huge_values"),
         F.max(start).alias("latest_stamp"),
     )

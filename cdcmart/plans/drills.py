@@ -29,11 +29,14 @@ class _FailingOnce(Table):
         return folders
 
 
+def failing_once(table: Table) -> Table:
+    return _FailingOnce(table.spark, table.path, table.partitioning)
+
+
 def fail_next_write(warehouse: Warehouse, names: Collection[str]) -> None:
     """Make the next write to each of the named tables fail halfway."""
     for name in names:
-        table = warehouse.tables[name]
-        warehouse.tables[name] = _FailingOnce(table.spark, table.path, table.partitioning)
+        warehouse.tables[name] = failing_once(warehouse.tables[name])
 
 
 def crash_landing(landing: Landing, feed: DataFrame, run_no: int | None = None) -> None:

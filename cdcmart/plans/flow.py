@@ -2,39 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.ingest.landing import Landing
 from cdcmart.plans.daily import run_daily
+from cdcmart.sources.datasets import read_all_landed, stream_feed
 from cdcmart.warehouse.catalog import Warehouse
 
 
-def catch_up(feed: DataFrame, landing: Landing, warehouse: Warehouse, run_time: datetime) -> None:
-    """Land what the stream has, load the new files, and make the daily run.
-
-    Every step stores its progress, so after a stop the same call goes on where it ended.
-    """
+def ingest(feed: DataFrame, landing: Landing, warehouse: Warehouse) -> None:
+    """Land what the stream has, and load it."""
     landing.start(feed).awaitTermination()
     warehouse.raw.load(landing.root)
-    run_daily(warehouse, run_time)
 
 
-@dataclass(frozen=True)
-class RunningIngest:
-    """The landing stream, followed by the raw loads that it feeds."""
+def loaded_warehouse(spark: SparkSession, data_dir: str, with_feed: bool = True) -> tuple[Warehouse, Landing]:
+    """A fresh warehouse whose raw tables hold a folder's landed history and, if asked for, its feed."""
+    warehouse = Warehouse.temporary(spark)
+    landing = Landing(spark, f"{warehouse.root}/landing")
+    warehouse.raw.append(read_all_landed(spark, data_dir))
+    if with_feed:
+        ingest(stream_feed(spark, data_dir), landing, warehouse)
+    return warehouse, landing
 
-    queries: list[StreamingQuery]
 
-    def drain(self) -> None:
-        """Wait until every message delivered so far is in the raw tables. Raises if a stream failed."""
-        for query in self.queries:
-            query.processAllAvailable()
+def catch_up(feed: DataFrame, landing: Landing, warehouse: Warehouse, run_time: datetime, **options: Any) -> None:
+    """Land what the stream has, load the new files, and make the daily run with the given `options`.
+
+    Every step stores its progress, so after a stop the same call goes on where it ended.
+    """
+    ingest(feed, landing, warehouse)
+    run_daily(warehouse, run_time, **options)
+
+
+def repeat(spark: SparkSession, step: Callable[[], None], every: str, stop: threading.Event) -> None:
+    """Take a step, and again after each pause such as "1 minute", until `stop` is set."""
+    [pause] = spark.sql(f"SELECT INTERVAL {every}").first()
+    step()
+    while not stop.wait(pause.total_seconds()):
+        step()
 
 
 @contextmanager
@@ -44,16 +57,27 @@ def continuous_ingest(
     warehouse: Warehouse,
     land_every: str = "10 seconds",
     load_every: str = "1 minute",
-) -> Iterator[RunningIngest]:
+) -> Iterator[Callable[[], None]]:
     """Keep landing and loading in the background for the length of a `with` block.
 
-    Daily runs may be made meanwhile, from this process or another. No locks are needed: loads see
+    Daily runs may be made meanwhile, from this process or another. They need no lock: loads see
     only finished landing folders, runs see only finished loads, and each table has one writer.
+    The block gets a function that waits until every message delivered so far is in the raw tables.
     """
+    stop, loading = threading.Event(), threading.Lock()
+
+    def load() -> None:
+        with loading:
+            warehouse.raw.load(landing.root)
+
+    def drain() -> None:
+        lander.processAllAvailable()
+        load()
+
     with ExitStack() as running:
         lander = landing.start(feed, every=land_every)
         running.callback(lander.stop)
-        loaders = warehouse.raw.follow(landing.root, load_every)
-        for loader in loaders:
-            running.callback(loader.stop)
-        yield RunningIngest([lander, *loaders])
+        loader = running.enter_context(ThreadPoolExecutor(1)).submit(repeat, warehouse.spark, load, load_every, stop)
+        running.callback(loader.result)
+        running.callback(stop.set)
+        yield drain

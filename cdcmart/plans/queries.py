@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.fields import id_field
 from cdcmart.functions.money import as_double, or_zero, total
+from cdcmart.functions.rules import first_match
+from cdcmart.functions.times import DAY, at
 from cdcmart.ingest.landing import Landing
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.latest import stack
+from cdcmart.operators.latest import stack, stack_named
+from cdcmart.operators.merge import DuplicateKeyError
 from cdcmart.parallel import together
 from cdcmart.plans import drills
 from cdcmart.plans.daily import LAYERS, run_daily, run_report
-from cdcmart.plans.flow import catch_up, continuous_ingest
-from cdcmart.runs import MIDWEEK, REPORT_TIME, RUNS, WEEK_END, Run
-from cdcmart.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS, SourceTable
-from cdcmart.sources.datasets import read_all_landed, read_feed, stream_feed
+from cdcmart.plans.flow import catch_up, continuous_ingest, ingest, loaded_warehouse
+from cdcmart.plans.resync import differences, resync
+from cdcmart.runs import EXTRACT_TIME, MIDWEEK, REPORT_TIME, RUNS, WEEK_END, Run
+from cdcmart.schema import ACCOUNTS, CUSTOMERS, FEED_ORDER, TABLES, TRANSACTIONS, SourceTable
+from cdcmart.sources.datasets import read_all_extracts, read_all_landed, read_feed, stream_feed
 from cdcmart.sources.feed import Replay
-from cdcmart.storage.scratch import workspace
+from cdcmart.storage.scratch import checkpointed, new_table, workspace
 from cdcmart.warehouse.catalog import FACTS, HISTORIES, MARTS, Warehouse
-from cdcmart.warehouse.facts import load_full
+from cdcmart.warehouse.facts import load_complete, merge_facts, with_owner
+from cdcmart.warehouse.history import snapshot
+from cdcmart.warehouse.staging import as_view, current_rows, latest_images, stage
+
+logger = logging.getLogger(__name__)
 
 
 def daily_warehouse_run(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
@@ -37,8 +47,8 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str, runs: Sequence[Run]
     for run in runs:
         _load_arrivals(warehouse, data_dir, run)
         run_daily(warehouse, run.time)
-        reports.append(run_report(warehouse, run.time))
-    return stack(reports).drop("latest_stamp")
+        reports.append(run_report(warehouse.tables, run.time))
+    return stack(reports).drop("latest_stamp", "huge_values")
 
 
 def run_selected_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +65,7 @@ def run_selected_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         _load_arrivals(warehouse, data_dir, run)
         for layers in calls:
             run_daily(warehouse, run.time, layers)
-            reports.append(run_report(warehouse, run.time).withColumn("call_no", F.lit(len(reports) + 1)))
+            reports.append(run_report(warehouse.tables, run.time).withColumn("call_no", F.lit(len(reports) + 1)))
     return stack(reports).select("call_no", "table_name", "row_count", "latest_stamp")
 
 
@@ -127,19 +137,204 @@ def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives each fact with its account's current balance and its customer's current email.
     """
-    warehouse = Warehouse.temporary(spark)
-    warehouse.raw.append(read_all_landed(spark, data_dir, spread=True))
+    warehouse, landing = loaded_warehouse(spark, data_dir, with_feed=False)
+    run_daily(warehouse, REPORT_TIME)
+    catch_up(stream_feed(spark, data_dir), landing, warehouse, WEEK_END)
+    return _facts_with_dimensions(warehouse).drop("related_account_id", "transaction_type")
+
+
+def daily_run_complete(spark: SparkSession, data_dir: str, second_run: datetime = datetime(2026, 3, 4)) -> DataFrame:
+    """Make three runs from stream to marts whose facts miss nothing, and give the facts with their dimensions.
+
+    Each run merges the transactions that have a raw row which no earlier run saw, and fills in owners
+    that have become known. So late rows and changes of status arrive without a full refresh.
+    """
+    warehouse, landing = loaded_warehouse(spark, data_dir, with_feed=False)
+    run_daily(warehouse, REPORT_TIME, load_facts=load_complete)
+    replay = Replay(read_feed(spark, data_dir), cuts=[second_run])
+    for _, run_time in zip(replay.waves(), (second_run, WEEK_END)):
+        catch_up(replay.stream(), landing, warehouse, run_time, load_facts=load_complete)
+    return _facts_with_dimensions(warehouse)
+
+
+def run_layers_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a daily run while the feed is being landed and loaded, then check that nothing was lost.
+
+    The run begins after the first half of the feed, beside the second. `ownerless_facts` counts its
+    facts that lack an owner whose account had landed no later than its transactions. Once the streams
+    have drained, another run merges the rest. Per source table the result then counts the rows landed
+    and those in raw, and the non-null ids in raw and in the warehouse (open mart rows, or facts).
+    `complete` says that both pairs agree and no owner was missed.
+    """
+    warehouse, landing = loaded_warehouse(spark, data_dir, with_feed=False)
+    replay = Replay(read_feed(spark, data_dir), cuts=[MIDWEEK])
+    waves = replay.waves()
+    with continuous_ingest(replay.stream(), landing, warehouse, "500 milliseconds", "1 second") as drain:
+        next(waves)
+        drain()
+        next(waves)
+        run_daily(warehouse, MIDWEEK, load_facts=load_complete)
+        drain()
+    ownerless = F.when(F.col("source_table") == TRANSACTIONS.name, _missed_owners(warehouse).count()).otherwise(0)
+    run_daily(warehouse, WEEK_END, load_facts=load_complete)
+    return (
+        _completeness(warehouse, landing, read_all_landed(spark, data_dir))
+        .withColumn("ownerless_facts", ownerless.cast("bigint"))
+        .withColumn("complete", F.expr("landed_rows = raw_rows AND raw_ids = warehouse_ids AND ownerless_facts = 0"))
+    )
+
+
+def live_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish raw and staging once, make three loads, and report what another session sees after each.
+
+    Analysts query these views between daily runs, and expect every load to show at once. The figures
+    are the raw and the staged rows, the distinct emails, account types or statuses, the money and
+    the latest time.
+    """
+    warehouse, reader, landed = Warehouse.temporary(spark), spark.newSession(), read_all_landed(spark, data_dir)
+    run_daily(warehouse, REPORT_TIME, ["staging"])
+    loads = [
+        partial(warehouse.raw.append, {table: RUNS[1].visible(rows) for table, rows in landed.items()}),
+        partial(warehouse.raw.append, {table: RUNS[2].arrived(rows) for table, rows in landed.items()}),
+        partial(ingest, stream_feed(spark, data_dir), Landing(spark, f"{warehouse.root}/landing"), warehouse),
+    ]
+    report = new_table(spark, "view-figures")
+    for load_no, load in enumerate(loads, start=1):
+        load()
+        seen = stack_named("source_table", {t.name: _view_figures(reader, warehouse.namespace, t) for t in TABLES})
+        report.append(seen.select(F.lit(load_no).alias("load_no"), "*"))
+    return report.read()
+
+
+def expire_table_versions(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = REPORT_TIME + DAY,
+    retentions: Sequence[timedelta] = (7 * DAY, 0 * DAY),
+) -> DataFrame:
+    """Make the daily runs, expire old versions with each retention in turn, and report what is left.
+
+    Every run leaves another copy of the marts and the open histories, which would fill any storage.
+    There is a row per pass, table and run: whether that version is `retained`, its control figures if
+    so, and the rows in all files that the table still has.
+    """
+    warehouse, passes = Warehouse.temporary(spark), []
+    for run in RUNS:
+        _load_arrivals(warehouse, data_dir, run)
+        run_daily(warehouse, run.time)
+    for pass_no, retention in enumerate(retentions, start=1):
+        freed = {name: expired.freed_bytes for name, expired in warehouse.expire(retention, now).items()}
+        logger.info("bytes freed with a retention of %s: %s", retention, freed)
+        passes.append(checkpointed(_retained_versions(warehouse).select(F.lit(pass_no).alias("pass_no"), "*")))
+    return stack(passes)
+
+
+def refuse_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer both histories and the facts a source that repeats keys, and report the keys that they refuse.
+
+    Merging such a source would double rows for good. After two runs, customers and transactions are
+    offered unstaged, and accounts keyed by their owner. Each clashing key comes with its stored rows
+    after the refusal, which changes nothing, and after a proper third run with the same check.
+    """
+    warehouse, landed, last = Warehouse.temporary(spark), read_all_landed(spark, data_dir), RUNS[-1]
+    for run in RUNS[:-1]:
+        _load_arrivals(warehouse, data_dir, run)
+        run_daily(warehouse, run.time, ["snapshots", "facts"])
+    customers, transactions = (as_view(last.arrived(landed[t]), t, last.time) for t in (CUSTOMERS, TRANSACTIONS))
+    accounts = stage(landed[ACCOUNTS], ACCOUNTS, last.time)
+    offers = {
+        HISTORIES[CUSTOMERS]: partial(snapshot, current=customers, table=CUSTOMERS),
+        HISTORIES[ACCOUNTS]: partial(snapshot, current=accounts, table=ACCOUNTS, key=CUSTOMERS.key),
+        FACTS: partial(merge_facts, staged=transactions, accounts=accounts),
+    }
+    clashes = {name: _refused_keys(warehouse, name, merge, last.time) for name, merge in offers.items()}
+    report = new_table(spark, "clashing-keys").replace(stack_named("table_name", clashes)).read()
+
+    def with_stored_rows(report: DataFrame, column: str) -> DataFrame:
+        keys = {name: warehouse.tables[name].read().select(_clash_key(name)).toDF("key_value") for name in offers}
+        counts = stack_named("table_name", keys).groupBy("table_name", "key_value").agg(F.count("*").alias(column))
+        return report.join(counts, ["table_name", "key_value"], "left").fillna({column: 0})
+
+    report = with_stored_rows(report, "rows_after_refusal")
+    _load_arrivals(warehouse, data_dir, last)
+    run_daily(warehouse, last.time, ["snapshots", "facts"], refuse_duplicates=True)
+    return with_stored_rows(report, "rows_after_run")
+
+
+def recover_skipped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and load the images that were skipped for lack of a payload wrapper, and say what each changed.
+
+    A wrong converter setting loses such messages silently. They are backfilled into their own days
+    and keep their place in the feed, so a later message still wins. The `outcome` is `no_id`,
+    `superseded` by another row, or that the image was `added` to staging or `replaced` a row there.
+    """
+    warehouse, landing = loaded_warehouse(spark, data_dir)
+    before = warehouse.pinned()
+    recovered = landing.recover(read_feed(spark, data_dir)).withColumn("id", id_field("image", "$.id"))
+    warehouse.raw.load(landing.root)
+    outcome = first_match(
+        {
+            "no_id": F.col("id").isNull(),
+            "superseded": F.col("staged") != F.struct(*FEED_ORDER),
+            "added": F.col("count").isNull(),
+            "replaced": F.lit(True),
+        }
+    )
+
+    def outcomes(table: SourceTable) -> DataFrame:
+        own = recovered.where(F.col("source_table") == table.name)
+        rivals, earlier = (lookup(state.images(table), own.select("id"), "id", "left_semi") for state in (warehouse, before))
+        staged = latest_images(rivals, table).select("id", F.struct(*FEED_ORDER).alias("staged"))
+        return lookup(lookup(own, staged, "id"), earlier.groupBy("id").count(), "id")
+
+    message = ["source_table", "msg_partition", "msg_offset", "landing_date"]
+    return stack(map(outcomes, TABLES)).select(*message, F.col("id").alias("row_id"), outcome.alias("outcome"))
+
+
+def resync_from_source(spark: SparkSession, data_dir: str, run_time: datetime = REPORT_TIME + DAY) -> DataFrame:
+    """Correct the ids that are missing or differ from the database extract, and show each after the next run.
+
+    Changes that capture lost never come again, so only the source can repair them. There is a row per
+    correction: the problem as found, the time now staged, and its open mart row or its fact.
+    """
+    (warehouse, landing), extracts = loaded_warehouse(spark, data_dir, with_feed=False), read_all_extracts(spark, data_dir)
     run_daily(warehouse, REPORT_TIME)
-    catch_up(stream_feed(spark, data_dir), Landing(spark, f"{warehouse.root}/landing"), warehouse, WEEK_END)
+    found = resync(warehouse, landing, extracts, EXTRACT_TIME, run_time)
+    left = stack(differences(warehouse, extracts).values()).groupBy("problem").count()
+    logger.info("ids that still disagree with the extract: %s", dict(left.collect()))
+
+    def repaired(table: SourceTable, stored: DataFrame) -> DataFrame:
+        is_fact = table is TRANSACTIONS
+        staged = current_rows(warehouse.images(table), table).selectExpr(
+            f"{table.key} AS row_id", f"{'transaction_time' if is_fact else 'created_at'} AS created_at"
+        )
+        written = stored.selectExpr(
+            f"CAST({table.key} AS BIGINT) AS row_id",
+            f"{'transaction_type' if is_fact else table.label} AS label",
+            f"CAST({table.money or 'NULL'} AS DOUBLE) AS money",
+            f"{'load_timestamp' if is_fact else 'effective_from'} AS written_at",
+        )
+        return found[table].where("problem != 'extra'").join(staged, "row_id", "left").join(written, "row_id", "left")
+
+    return stack_named("source_table", {t.name: repaired(t, rows) for t, rows in _rows_in_force(warehouse).items()})
+
+
+def _rows_in_force(warehouse: Warehouse) -> dict[SourceTable, DataFrame]:
+    in_force = {table: warehouse.tables[name].read().where("effective_to IS NULL") for table, name in MARTS.items()}
+    return in_force | {TRANSACTIONS: warehouse.tables[FACTS].read()}
+
 
-    balances = warehouse.tables[MARTS[ACCOUNTS]].read().where("is_current").select("account_id", "balance")
-    emails = warehouse.tables[MARTS[CUSTOMERS]].read().where("is_open").select("customer_id", "email")
-    return lookup(lookup(warehouse.tables[FACTS].read(), balances, "account_id"), emails, "customer_id").select(
+def _facts_with_dimensions(warehouse: Warehouse) -> DataFrame:
+    rows = _rows_in_force(warehouse)
+    balances, emails = rows[ACCOUNTS].select("account_id", "balance"), rows[CUSTOMERS].select("customer_id", "email")
+    return lookup(lookup(rows[TRANSACTIONS], balances, "account_id"), emails, "customer_id").select(
         "transaction_id",
         "account_id",
         "customer_id",
+        "related_account_id",
         "amount",
         "status",
+        "transaction_type",
         "transaction_time",
         "load_timestamp",
         "balance",
@@ -147,34 +342,67 @@ def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_layers_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a daily run while the feed is being landed and loaded, then check that nothing was lost.
+def _missed_owners(warehouse: Warehouse) -> DataFrame:
+    """The ownerless facts that have an owner by the landed batches from which their run took transactions."""
+    facts = warehouse.tables[FACTS]
+    batch = F.coalesce(F.regexp_extract("source_file", r"/batch=(\d+)/", 1).try_cast("int"), F.lit(-1))
+    taken = warehouse.raw.read(TRANSACTIONS).where(F.col("raw_version") <= facts.marks["raw_version"])
+    accounts = current_rows(warehouse.raw.images(ACCOUNTS).where(batch <= taken.agg(F.max(batch)).first()[0]), ACCOUNTS)
+    ownerless = facts.read().where("customer_id IS NULL").drop("customer_id")
+    return with_owner(ownerless, accounts).dropna(subset="customer_id")
 
-    The warehouse starts from the landed history. Once the streams have drained, a last run rebuilds
-    the facts. Per source table the result counts the rows landed and those in raw, and the non-null
-    ids in raw and in the warehouse (open mart rows, or facts). `complete` says that both pairs agree.
-    """
-    warehouse = Warehouse.temporary(spark)
-    landing = Landing(spark, f"{warehouse.root}/landing")
-    warehouse.raw.append(read_all_landed(spark, data_dir, spread=True))
-    replay = Replay(read_feed(spark, data_dir), cuts=[MIDWEEK])
 
-    def ingest_feed() -> None:
-        with continuous_ingest(replay.stream(), landing, warehouse, "500 milliseconds", "1 second") as ingest:
-            for _ in replay.waves():
-                ingest.drain()
+def _view_figures(reader: SparkSession, namespace: str, table: SourceTable) -> DataFrame:
+    label, time = ("status", "transaction_time") if table is TRANSACTIONS else (table.label, "created_at")
+    return reader.table(f"{namespace}.stage_{table.name}").agg(
+        F.lit(reader.table(f"{namespace}_raw.{table.name}").count()).cast("bigint").alias("raw_rows"),
+        F.count("*").alias("staged_rows"),
+        F.count_distinct(label).alias("label_count"),
+        (total(table.money) if table.money else F.lit(None)).cast("double").alias("money_total"),
+        F.max(time).alias("latest_time"),
+    )
 
-    together(spark, [ingest_feed, partial(run_daily, warehouse, MIDWEEK)])
-    run_daily(warehouse, WEEK_END, load_facts=load_full)
-    return _completeness(warehouse, landing, read_all_landed(spark, data_dir))
+
+def _retained_versions(warehouse: Warehouse) -> DataFrame:
+    files = warehouse.spark.read.schema("unused int").option("recursiveFileLookup", True)
+    stored = {name: files.parquet(f"{table.path}/data").groupBy().count() for name, table in warehouse.tables.items()}
+    figures = [run_report(tables, run.time) for run in RUNS if (tables := warehouse.as_left_by(run.time))]
+    return (
+        stack_named("table_name", stored)
+        .withColumn("run_time", F.explode(F.array(*(at(run.time) for run in RUNS))))
+        .join(stack(figures), ["table_name", "run_time"], "left")
+        .selectExpr(
+            "table_name",
+            "run_time",
+            "row_count IS NOT NULL AS retained",
+            "row_count",
+            "open_rows",
+            "money_total",
+            "count AS stored_rows",
+        )
+    )
+
+
+def _clash_key(name: str) -> str:
+    return TRANSACTIONS.key if name == FACTS else CUSTOMERS.key
+
+
+def _refused_keys(warehouse: Warehouse, name: str, merge: Callable, run_time: datetime) -> DataFrame:
+    """The keys for which a merge is refused. One that isn't is stopped by a drill, so the table stays as it is."""
+    try:
+        merge(drills.failing_once(warehouse.tables[name]), run_time=run_time, refuse_duplicates=True)
+    except DuplicateKeyError as refusal:
+        logger.warning("%s refused a merge: %s", name, refusal)
+        return refusal.clashes.toDF("key_value", "occurrences")
+    except drills.PlannedFailure:
+        logger.info("the source offered to %s repeats no key", name)
+    return warehouse.spark.createDataFrame([], "key_value string, occurrences bigint")
 
 
 def _completeness(warehouse: Warehouse, landing: Landing, history: Mapping[SourceTable, DataFrame]) -> DataFrame:
-    in_force = {table: warehouse.tables[name].read().where("effective_to IS NULL") for table, name in MARTS.items()}
-    in_force[TRANSACTIONS] = warehouse.tables[FACTS].read()
     counts = [
         count.withColumn("source_table", F.lit(table.name))
-        for table, rows in in_force.items()
+        for table, rows in _rows_in_force(warehouse).items()
         for count in (
             history[table].agg(F.count("*").alias("landed_rows")),
             warehouse.raw.images(table).agg(F.count("*").alias("raw_rows"), F.count_distinct("id").alias("raw_ids")),
@@ -185,10 +413,9 @@ def _completeness(warehouse: Warehouse, landing: Landing, history: Mapping[Sourc
         stack([*counts, landing.images().select("source_table", F.lit(1).alias("landed_rows"))])
         .groupBy("source_table")
         .agg(*(F.sum(name).alias(name) for name in ("landed_rows", "raw_rows", "raw_ids", "warehouse_ids")))
-        .withColumn("complete", F.expr("landed_rows = raw_rows AND raw_ids = warehouse_ids"))
     )
 
 
 def _load_arrivals(warehouse: Warehouse, data_dir: str, run: Run) -> None:
-    landed = read_all_landed(warehouse.spark, data_dir, spread=True)
+    landed = read_all_landed(warehouse.spark, data_dir)
     warehouse.raw.append({table: run.arrived(rows) for table, rows in landed.items()})

@@ -1,13 +1,8 @@
-WITH $landed, $feed,
+WITH $landed, $feed, $raw_rows,
 runs(run_time) AS (VALUES (TIMESTAMP '2026-03-01'), (TIMESTAMP '2026-03-08')),
 run_rows AS (
-    SELECT * FROM (SELECT * FROM versions UNION ALL BY NAME SELECT * FROM envelopes WHERE lands)
-    JOIN runs ON feed_no IS NULL OR run_time = '2026-03-08'
-    QUALIFY row_number() OVER (
-        PARTITION BY source_table, id, run_time
-        ORDER BY CASE WHEN source_table = 'customers' THEN created END DESC NULLS FIRST,
-                 CASE WHEN source_table <> 'customers' THEN created_at END DESC NULLS FIRST,
-                 feed_no DESC NULLS LAST, change_pos DESC) = 1
+    SELECT * FROM raw_rows JOIN runs ON feed_no IS NULL OR run_time = '2026-03-08'
+    QUALIFY place = min(place) OVER (PARTITION BY source_table, id, run_time)
 ),
 $histories, $run_facts, $watermark_facts,
 open_versions AS (SELECT * FROM histories WHERE valid_to IS NULL)

@@ -9,17 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.money import reporting_huge
 from cdcmart.ingest import messages
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import stack, stack_named
 from cdcmart.parallel import together
-from cdcmart.quality import constraints, enforcement, feed_audits, landing_audits, reconcile
+from cdcmart.plans.flow import loaded_warehouse
+from cdcmart.quality import constraints, enforcement, feed_audits, landing_audits, reconcile, rulebook
 from cdcmart.reports.ledger import entries
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS, SourceTable
 from cdcmart.sources.datasets import read_all_landed, read_extract, read_feed, read_landed
 from cdcmart.storage.scratch import held, new_table
 from cdcmart.warehouse.facts import BY_DAY
-from cdcmart.warehouse.staging import as_rows, current_rows, read_current
+from cdcmart.warehouse.staging import as_rows, current_rows, read_current, read_for_sums
 
 logger = logging.getLogger(__name__)
 
@@ -95,6 +97,15 @@ def check_transfer_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.broken_transfers(read_current(spark, data_dir, TRANSACTIONS))
 
 
+def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and load everything, then give a verdict on each of the source's rules in the warehouse itself.
+
+    This is the gate before anyone trusts the tables. Every violation is stored, and a failing rule
+    stops no other. `failing_from_feed` tells faults that still arrive from those of the past.
+    """
+    return rulebook.check_rules(loaded_warehouse(spark, data_dir)[0])
+
+
 def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accounts and transactions with the source's defaults filled in, and list the result.
 
@@ -164,7 +175,7 @@ def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Offsets are consecutive within a topic's partition, so each gap is lost messages. It comes with the
     broker times of the messages on either side.
     """
-    return feed_audits.offset_gaps(read_feed(spark, data_dir, spread=False))
+    return feed_audits.offset_gaps(read_feed(spark, data_dir))
 
 
 def feed_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +290,7 @@ def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row per day and type on either side, with both counts and sums. Rows without a time or a
     type form groups of their own, so that none is left out of the totals.
     """
-    staged = read_current(spark, data_dir, TRANSACTIONS)
+    staged = read_for_sums(spark, data_dir, TRANSACTIONS)
     return reconcile.daily_totals(staged, read_extract(spark, data_dir, TRANSACTIONS))
 
 
@@ -289,8 +300,8 @@ def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     `unexplained` is the last landed balance minus the first and minus the account's ledger entries.
     Anything but 0 points to a lost transaction or a lost update.
     """
-    posted = entries(read_current(spark, data_dir, TRANSACTIONS))
-    return reconcile.unexplained_balances(read_landed(spark, data_dir, ACCOUNTS), posted)
+    posted = entries(read_for_sums(spark, data_dir, TRANSACTIONS))
+    return reconcile.unexplained_balances(reporting_huge(read_landed(spark, data_dir, ACCOUNTS), "balance"), posted)
 
 
 def _per_table(

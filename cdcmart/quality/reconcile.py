@@ -69,9 +69,9 @@ def daily_totals(transactions: DataFrame, extract: DataFrame) -> DataFrame:
         .groupBy("txn_date", "txn_type")
         .agg(
             *(F.count_if(side == name).alias(f"{name}_rows") for name in sides),
-            *(total("amount", side == name).cast("decimal(28,2)").alias(f"{name}_total") for name in sides),
+            *(total("amount", side == name).try_cast("decimal(28,2)").alias(f"{name}_total") for name in sides),
         )
-        .withColumn("difference", F.expr("CAST(staged_total - source_total AS DECIMAL(28,2))"))
+        .withColumn("difference", F.expr("try_cast(staged_total - source_total AS DECIMAL(28,2))"))
         .withColumn("agrees", F.expr("source_rows = staged_rows AND difference = 0"))
     )
 

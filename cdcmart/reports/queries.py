@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.money import reporting_huge
 from cdcmart.operators.sampling import stratified_sample
-from cdcmart.reports import activity, balances, estimates, ledger, trails
+from cdcmart.plans.flow import loaded_warehouse
+from cdcmart.reports import activity, balances, estimates, ledger, standing, trails
+from cdcmart.runs import WEEK_END
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS
 from cdcmart.sources.datasets import read_landed
 from cdcmart.storage.scratch import new_table
 from cdcmart.warehouse.history import TRACKED
-from cdcmart.warehouse.staging import read_current
+from cdcmart.warehouse.staging import read_current, read_for_sums
 
 
 def account_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +25,7 @@ def account_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     A deposit adds and a withdrawal subtracts. A transfer has two legs, which subtract from the sender
     and add to the receiver. Entries are numbered in time order, and totals are exact to the cent.
     """
-    return ledger.running_ledger(read_current(spark, data_dir, TRANSACTIONS))
+    return ledger.running_ledger(read_for_sums(spark, data_dir, TRANSACTIONS))
 
 
 def daily_balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def daily_balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     An account counts on every day from its first landing, with its last known state. `funded_accounts`
     are those with a positive balance.
     """
-    return balances.daily_totals(read_landed(spark, data_dir, ACCOUNTS))
+    return balances.daily_totals(_account_versions(spark, data_dir))
 
 
 def monthly_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +43,8 @@ def monthly_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     Balances come from the account's landed versions, carried forward over quiet days, and movements
     from the ledger entries of its completed transactions.
     """
-    transactions = read_current(spark, data_dir, TRANSACTIONS)
-    return balances.monthly_statements(read_landed(spark, data_dir, ACCOUNTS), transactions)
+    transactions = read_for_sums(spark, data_dir, TRANSACTIONS)
+    return balances.monthly_statements(_account_versions(spark, data_dir), transactions)
 
 
 def daily_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     It is what a service desk looks up: accounts and their total balance, completed transactions and
     their sums by type, the last activity and the busiest account.
     """
-    overview = activity.overview(*(read_current(spark, data_dir, table) for table in TABLES))
+    overview = activity.overview(*(read_for_sums(spark, data_dir, table) for table in TABLES))
     return new_table(spark, "customer-overview").replace(overview).read()
 
 
@@ -148,5 +153,18 @@ def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0, one_in: int
     return drawn.select(*columns, "stratum_rows", (F.col("stratum_rows") / F.col("drawn")).alias("weight"))
 
 
+def run_warehouse_reports(spark: SparkSession, data_dir: str, report_day: datetime = WEEK_END) -> DataFrame:
+    """Land and load everything, rebuild the nine standing reports, and give each one's control figures.
+
+    All reports come from one state of the warehouse, so they agree with one another. `control_total`
+    adds up a report's main column, for checking it against a copy further downstream.
+    """
+    return standing.rebuild_reports(loaded_warehouse(spark, data_dir)[0], report_day)
+
+
+def _account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting_huge(read_landed(spark, data_dir, ACCOUNTS), ACCOUNTS.money)
+
+
 def _transactions_and_accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_current(spark, data_dir, TRANSACTIONS), read_current(spark, data_dir, ACCOUNTS)
+    return read_for_sums(spark, data_dir, TRANSACTIONS), read_current(spark, data_dir, ACCOUNTS)

@@ -10,7 +10,7 @@ from cdcmart.risk import networks, payments
 from cdcmart.runs import REPORT_TIME
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from cdcmart.sources.datasets import read_landed
-from cdcmart.warehouse.staging import read_current
+from cdcmart.warehouse.staging import read_current, read_for_sums
 
 
 def duplicate_payment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     These counts and amounts are the usual inputs of fraud rules. A window ends at the transaction's own
     time and includes it.
     """
-    return payments.velocity(read_current(spark, data_dir, TRANSACTIONS))
+    return payments.velocity(read_for_sums(spark, data_dir, TRANSACTIONS))
 
 
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     Money sent there and back inflates turnover or hides where it came from. Each such transfer is
     listed with its earliest return of 90% to 100% of the amount.
     """
-    return payments.round_trips(read_current(spark, data_dir, TRANSACTIONS))
+    return payments.round_trips(read_for_sums(spark, data_dir, TRANSACTIONS))
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:

@@ -19,7 +19,7 @@ MESSAGE_KEY = ("topic", "msg_partition", "msg_offset")
 FEED_ORDER = ("broker_time", "msg_partition", "msg_offset")
 # The order in which the database made the changes. A missing lsn sorts first.
 LOG_ORDER = ("lsn", *FEED_ORDER)
-# The order in which raw rows arrived. Nulls sort first: extracts, then flat files, then the feed.
+# The order in which raw rows arrived. Flat files come first, and an extract has the time at which it was taken.
 ARRIVAL_ORDER = (*FEED_ORDER, "change_pos")
 
 

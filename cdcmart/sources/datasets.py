@@ -7,61 +7,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cdcmart.functions.times import day_of
 from cdcmart.schema import FEED_SCHEMA, TABLES, SourceTable
 from cdcmart.sources.feed import folder_feed
-from cdcmart.storage.files import Files
 
 # A backlog is taken in batches, so that a failure repeats a bounded amount of work.
 DEFAULT_BATCH_FILES = 5000
 
-# Compressed bytes that take a task about half a second to parse or to pack into VARIANTs.
-_TASK_BYTES = 400_000
-# From this many bytes per core on, Spark's own file splits keep the cores busy.
-_SPLIT_BYTES = 2_000_000
 
-
-def read_feed(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The recorded messages. Pass `spread=False` if their values won't be parsed."""
-    path = f"{data_dir}/change_feed.parquet"
-    messages = spark.read.schema(FEED_SCHEMA).parquet(path)
-    return _spread(messages, path, "msg_partition", "msg_offset") if spread else messages
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/change_feed.parquet")
 
 
 def stream_feed(spark: SparkSession, data_dir: str, batch_files: int = DEFAULT_BATCH_FILES) -> DataFrame:
     """The recorded messages as a stream, read where they lie, at most `batch_files` files at a time."""
     # A stream's path must be a folder or a pattern, and the dataset may be a single file.
-    messages = folder_feed(spark, f"{data_dir}/{{change_feed.parquet}}", batch_files)
-    return _spread(messages, f"{data_dir}/change_feed.parquet", "topic", day_of("broker_time"))
-
+    return folder_feed(spark, f"{data_dir}/{{change_feed.parquet}}", batch_files)
 
-def read_landed(spark: SparkSession, data_dir: str, table: SourceTable, spread: bool = False) -> DataFrame:
-    """A table's landed rows. Pass `spread=True` if they will be packed into raw rows."""
-    path = f"{data_dir}/landed_{table.name}.parquet"
-    landed = spark.read.schema(table.landed_schema).parquet(path)
-    return _spread(landed, path, "file_name") if spread else landed
 
+def read_landed(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
+    return spark.read.schema(table.landed_schema).parquet(f"{data_dir}/landed_{table.name}.parquet")
 
-def read_all_landed(spark: SparkSession, data_dir: str, spread: bool = False) -> dict[SourceTable, DataFrame]:
-    return {table: read_landed(spark, data_dir, table, spread) for table in TABLES}
 
+def read_all_landed(spark: SparkSession, data_dir: str) -> dict[SourceTable, DataFrame]:
+    return {table: read_landed(spark, data_dir, table) for table in TABLES}
 
-def read_extract(spark: SparkSession, data_dir: str, table: SourceTable, spread: bool = False) -> DataFrame:
-    """A table's rows in the database extract. Pass `spread=True` if they will be packed into images."""
-    path = f"{data_dir}/source_{table.name}.parquet"
-    extract = spark.read.schema(table.extract_schema).parquet(path)
-    return _spread(extract, path, "id") if spread else extract
 
+def read_extract(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
+    return spark.read.schema(table.extract_schema).parquet(f"{data_dir}/source_{table.name}.parquet")
 
-def _spread(rows: DataFrame, path: str, *keys: Column | str) -> DataFrame:
-    """Share out a dataset that is too small to be split, ahead of costly work on each of its rows.
 
-    Larger datasets are left as they are, so this never adds a shuffle that grows with the data.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    limit = cores * _SPLIT_BYTES
-    size = Files(rows.sparkSession, path).size(path, up_to=limit)
-    tasks = min(cores, size // _TASK_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < limit else rows
+def read_all_extracts(spark: SparkSession, data_dir: str) -> dict[SourceTable, DataFrame]:
+    return {table: read_extract(spark, data_dir, table) for table in TABLES}

@@ -29,11 +29,10 @@ class Files:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def size(self, path: str, up_to: int) -> int:
-        """The bytes in a file or folder. Listing stops once they reach `up_to`."""
-        found, size = self._system.listFiles(self._path(path), True), 0
-        while size < up_to and found.hasNext():
-            size += found.next().getLen()
+    def remove_own(self, path: str) -> int:
+        """Remove a file or folder that the caller made in this run, and tell how many bytes that freed."""
+        size = self._system.getContentSummary(self._path(path)).getLength()
+        self._system.delete(self._path(path), True)
         return size
 
     @contextmanager

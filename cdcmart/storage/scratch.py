@@ -73,6 +73,14 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write(rows, path)
 
 
+@contextmanager
+def held_with(rows: DataFrame, metric: Column) -> Iterator[tuple[DataFrame, Any]]:
+    """Hold the rows and evaluate an aggregate over them in the same pass."""
+    observation = Observation()
+    with held(rows.observe(observation, metric.alias("value"))) as stored:
+        yield stored, _observed(observation, stored, metric)
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

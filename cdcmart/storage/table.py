@@ -2,9 +2,10 @@
 
 Spark cannot overwrite a folder that it is reading, and a failed overwrite loses the old rows. So
 each write goes to a new folder, and a small pointer file then names the folders that make up the
-table. Readers see the table before a write or after it, never in between. Nothing is deleted.
+table. Readers see the table before a write or after it, never in between.
 
     <table>/data/_write=<id>/[<partition>=<value>/]part-*.parquet
+    <table>/superseded/<id>/part-*.parquet    the keys and writes of rows that merges have replaced
     <table>/_versions/<number>.json
 
 A table has one writer at a time and any number of readers.
@@ -12,11 +13,12 @@ A table has one writer at a time and any number of readers.
 
 from __future__ import annotations
 
-import json
+import copy
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from cdcmart.session import QUICK_LISTING, defaults
 from cdcmart.storage.files import Files
+from cdcmart.storage.log import Log
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,12 +34,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Every version whose number is a multiple of this compacts the appends since the last such version.
 COMPACT_EVERY = 64
 
-# Where a writer stands in its input: a batch number, or a run time as ISO text.
-Progress = int | str
+# The column that names the write from which a row comes.
+ORIGIN = "_write"
 
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table while this one was writing."""
+# Where a writer stands in its input: a batch number, one for each of several inputs, or a run time as ISO text.
+Progress = int | list[int] | str
+# Figures that a writer keeps with the rows for its next turn. A write by anyone else clears them.
+Marks = dict[str, int | None]
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,16 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     progress: Progress | None = None
+    marks: Marks = field(default_factory=dict)
+    superseded: list[str] = field(default_factory=list)
+    merge_keys: list[str] = field(default_factory=list)
+
+
+class Expired(NamedTuple):
+    """What an expiry removed, and the paths that are no longer needed but weren't its to remove."""
+
+    freed_bytes: int
+    left_over: list[str]
 
 
 class Table:
@@ -87,7 +101,10 @@ class Table:
         self.path = path
         self.partitioning = partitioning
         self._files = Files(spark, path)
-        self._known: _Version | None = None
+        self._versions = Log(spark, f"{path}/_versions")
+        self._known = _Version()
+        self._pinned = False
+        self._made: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -97,82 +114,144 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    def has_version(self, number: int) -> bool:
+        return self._versions.has(number)
+
+    def at(self, version: int) -> Table:
+        """The table as it was at a version, for reading."""
+        pinned = copy.copy(self)
+        pinned._known, pinned._pinned = self._load(version), True
+        return pinned
+
     @property
     def progress(self) -> Progress | None:
         """The latest progress that a write recorded."""
         return self._current().progress
 
+    @property
+    def marks(self) -> Marks:
+        return self._current().marks
+
+    @property
+    def merge_keys(self) -> list[str]:
+        return self._current().merge_keys
+
+    @property
+    def schema(self) -> StructType:
+        if (stored := self._current().schema) is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return StructType.fromJson(stored)
+
     def has_applied(self, progress: Progress | None) -> bool:
         """Whether the table already holds the work up to `progress`."""
         stored = self.progress
         return progress is not None and stored is not None and progress <= stored
 
-    def folders(self, after: int = 0) -> list[str]:
+    def folders(self, after: int = 0, partitions: Collection[str] | None = None) -> list[str]:
         """The folders under `data` that hold the table's rows, or those written `after` a version."""
-        earlier = set(self._load(self._version_file(after)).folders) if after else set()
-        return [folder for folder in self._current().folders if folder not in earlier]
+        earlier = set(self._load(after).folders)
+        later = [folder for folder in self._current().folders if folder not in earlier]
+        return [folder for folder in later if partitions is None or _partition_of(folder) in partitions]
+
+    def superseded_folders(self) -> list[str]:
+        return self._current().superseded
 
     def partitions(self, after: int = 0) -> list[str]:
-        """The sorted partition values, as text, that have rows, or rows written `after` a version."""
+        """The sorted partition values, as text, that have files, or files written `after` a version."""
         return sorted({_partition_of(folder) for folder in self.folders(after)})
 
-    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
-        """How many of `rows`, which were read from the table, lie in each partition that has any."""
-        counts = rows.groupBy(F.col(self.partitioning.column).cast("string")).count()
-        return {partition or NULL_PARTITION: count for partition, count in counts.collect()}
-
     def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
         """The rows as of now: all, those of some partitions, or those written `after` a version.
 
-        Later writes don't change the result.
+        Later writes don't change the result. Rows that `tidy` has moved count as written anew.
         """
-        data = f"{self.path}/data"
-        paths = [
-            f"{data}/{folder}"
-            for folder in self.folders(after)
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if (stored_schema := self._current().schema) is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(stored_schema)
-        if not paths:
+        return self.read_with_origin(partitions, after).drop(ORIGIN)
+
+    def read_with_origin(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
+        """Like `read`, with the column by which `supersede` tells a key's old rows from its new ones."""
+        now, data = self.at(self.version), f"{self.path}/data"
+        schema = now.schema.add(ORIGIN, "string")
+        if not (paths := [f"{data}/{folder}" for folder in now.folders(after, partitions)]):
             return no_rows(self.spark, schema)
         with defaults(self.spark, QUICK_LISTING):
-            return self.spark.read.schema(schema).option("basePath", data).parquet(*paths).selectExpr(*schema.names)
+            rows = self.spark.read.schema(schema).option("basePath", data).parquet(*paths)
+            if now.superseded_folders():
+                rows = rows.join(now._superseded_rows(), [*now.merge_keys, ORIGIN], "left_anti")
+        return rows.selectExpr(*schema.names)
 
     def stacked_with(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, if there are any yet, followed by `rows`."""
         return self.read(partitions).unionByName(rows, allowMissingColumns=True) if self.exists() else rows
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
-        """Add rows. Now and then the recent appends are rewritten as one, to keep the files few."""
-        if not self.has_applied(progress) and (self.version + 1) % COMPACT_EVERY == 0:
-            settled = self.version + 1 - COMPACT_EVERY
-            self._commit(self.arrange(self.read(after=settled)), self.folders(after=settled), None)
-        return self.write(rows, replacing=(), progress=progress)
+        return self if self.has_applied(progress) else self.tidy().write(rows, replacing=(), progress=progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> Table:
-        return self.write(rows, replacing=self.partitions(), progress=progress)
+        return self if self.has_applied(progress) else self.rebuild(rows, progress)
 
     def rebuild(self, rows: DataFrame, progress: Progress | None) -> Table:
         """Replace all rows and set the progress, even to an earlier point."""
-        return self._commit(self.arrange(rows), self.folders(), progress)
+        return self._commit(rows, self.folders(), progress, marks={}, superseded=[])
 
     def write(
-        self, rows: DataFrame, replacing: Collection[str], progress: Progress | None = None, arranged: bool = False
+        self, rows: DataFrame, replacing: Collection[str], progress: Progress | None = None, marks: Marks | None = None
     ) -> Table:
         """In one step, drop the stored rows of the partitions in `replacing` and add `rows`.
 
         The table takes the schema of `rows`; columns that older folders lack read as null there.
-        A write whose `progress` has been applied already is skipped. Rows that are `arranged`
-        already are written by the tasks that hold them.
+        A write whose `progress` has been applied already is skipped.
         """
         if self.has_applied(progress):
             return self
-        dropped = [folder for folder in self.folders() if _partition_of(folder) in replacing]
-        return self._commit(rows if arranged else self.arrange(rows), dropped, progress)
+        return self._commit(rows, self.folders(partitions=replacing), progress, marks=marks or {})
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def supersede(
+        self, old: DataFrame | None, keys: Sequence[str], rows: DataFrame, progress: Progress | None, marks: Marks
+    ) -> Table:
+        """In one step, add `rows` and hide the `old` ones, which are all those of their keys in `read_with_origin`."""
+        superseded = self.superseded_folders()
+        if superseded and list(keys) != self.merge_keys:
+            raise ValueError(f"{self.path} is merged on {self.merge_keys}; fold it before changing its keys")
+        if old is not None:
+            superseded = [*superseded, str(uuid.uuid4())]
+            places = dict.fromkeys([*keys, ORIGIN, self.partitioning.column if self.partitioning else ORIGIN])
+            old.select(*places).write.parquet(f"{self.path}/superseded/{superseded[-1]}")
+        rows = self.stacked_with(rows, partitions=())
+        return self._commit(rows, (), progress, marks=marks, superseded=superseded, merge_keys=list(keys))
+
+    def fold(self) -> Table:
+        """Rewrite the partitions that hold superseded rows without them, which spares readers a join."""
+        if not self.superseded_folders():
+            return self
+        partitions = None
+        if self.partitioning:
+            values = self._superseded_rows().select(F.col(self.partitioning.column).cast("string")).distinct()
+            partitions = {value or NULL_PARTITION for (value,) in values.collect()}
+        return self._commit(self.read(partitions), self.folders(partitions=partitions), None, superseded=[])
+
+    def tidy(self) -> Table:
+        """Now and then, rewrite the recent writes as one and `fold`, to keep the files few."""
+        if (self.version + 1) % COMPACT_EVERY == 0:
+            settled = max(self.version + 1 - COMPACT_EVERY, 0 if self.has_version(1) else self._versions.numbers()[0])
+            self._commit(self.read(after=settled), self.folders(after=settled), None)
+        return self.fold() if len(self.superseded_folders()) >= COMPACT_EVERY else self
+
+    def expire(self, before: int) -> Expired:
+        """Give up the versions before one, and the folders that only they name.
+
+        Only what this object wrote is removed. The rest is reported, for the storage's own tools.
+        Version files go last, so that an expiry which is cut short can be repeated.
+        """
+        numbers, before = self._versions.numbers(), min(before, self.version)
+        old = [number for number in numbers if number < before]
+        unneeded = self._paths(map(self._load, old)) - self._paths(map(self._load, numbers[len(old) :]))
+        paths = [path for path in (*sorted(unneeded), *map(self._versions.path, old)) if self._files.exists(path)]
+        own = [path for path in paths if path in self._made]
+        if len(own) < len(paths):
+            own = [path for path in own if path in unneeded]
+        return Expired(sum(map(self._files.remove_own, own)), [path for path in paths if path not in own])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """Give rows their partition column and, if the partitioning asks for it, gather them by it."""
         if not self.partitioning:
             return rows
@@ -180,22 +259,23 @@ class Table:
         # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
         return rows.hint("rebalance", self.partitioning.column) if self.partitioning.gather else rows
 
-    def _commit(self, rows: DataFrame, dropped: Collection[str], progress: Progress | None) -> Table:
-        before = self._current()
-        kept = sorted(set(before.folders).difference(dropped))
-        after = _Version(
+    def _commit(self, rows: DataFrame, dropped: Collection[str], progress: Progress | None, **changes: Any) -> Table:
+        before, rows = self._current(), self._arranged(rows)
+        after = replace(
+            before,
             number=before.number + 1,
-            folders=kept + self._write_folders(rows),
+            folders=sorted(set(before.folders).difference(dropped)) + self._write_folders(rows),
             schema=rows.schema.jsonValue(),
             progress=before.progress if progress is None else progress,
+            **changes,
         )
-        if not self._files.publish_text(self._version_file(after.number), json.dumps(asdict(after))):
-            raise ConcurrentWriteError(self.path)
+        self._versions.write(after.number, asdict(after))
+        self._made |= (self._paths([after]) - self._paths([before])) | {self._versions.path(after.number)}
         self._known = after
         return self
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
-        folder = f"_write={uuid.uuid4()}"
+        folder = f"{ORIGIN}={uuid.uuid4()}"
         path = f"{self.path}/data/{folder}"
         if not self.partitioning:
             rows.write.parquet(path)
@@ -203,21 +283,27 @@ class Table:
         rows.write.partitionBy(self.partitioning.column).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names(path)]
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}.json"
+    def _superseded_rows(self) -> DataFrame:
+        paths = [f"{self.path}/superseded/{folder}" for folder in self.superseded_folders()]
+        return self.spark.read.schema(self.schema.add(ORIGIN, "string")).parquet(*paths)
+
+    def _paths(self, versions: Iterable[_Version]) -> set[str]:
+        return {
+            f"{self.path}/{parent}/{folder}"
+            for version in versions
+            for parent, folders in (("data", version.folders), ("superseded", version.superseded))
+            for folder in folders
+        }
 
-    def _load(self, path: str) -> _Version:
-        return _Version(**json.loads(self._files.read_text(path)))
+    def _load(self, number: int) -> _Version:
+        if (known := self._known).number == number:
+            return known
+        return _Version(**self._versions.read(number)) if number else _Version()
 
     def _current(self) -> _Version:
-        version = self._known
-        if version is None:
-            names = self._files.names(f"{self.path}/_versions")
-            version = self._load(f"{self.path}/_versions/{names[-1]}") if names else _Version()
-        while self._files.exists(newer := self._version_file(version.number + 1)):
-            version = self._load(newer)
-        self._known = version
-        return version
+        if not self._pinned:
+            self._known = self._load(self._versions.last())
+        return self._known
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

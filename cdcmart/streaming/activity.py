@@ -1,74 +1,58 @@
 """Live summaries of new transactions by their own time.
 
-Results are merged into their tables batch by batch rather than held back until a watermark passes,
+Results are written to their tables batch by batch rather than held back until a watermark passes,
 so the latest hours and sessions are always there, and a late transaction amends them.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import as_double, to_cents, total
-from cdcmart.functions.times import DAY, HOUR, floor_time
-from cdcmart.storage.table import Partitioning
-from cdcmart.streaming.dedupe import new_transactions
-from cdcmart.streaming.job import Batch, StreamJob
+from cdcmart.functions.money import as_double, total
+from cdcmart.functions.times import HOUR, floor_time
+from cdcmart.operators.latest import latest_per_key
+from cdcmart.streaming.dedupe import NewTransactionsJob, first_copies
+from cdcmart.streaming.job import Batch, periods
 
 SESSION_GAP = timedelta(minutes=30)
 
 
-class HourlyTotals(StreamJob):
-    """Counts and sums per hour and transaction type. Inserts with an unusable time are set aside."""
+class HourlyTotals(NewTransactionsJob):
+    """Counts and sums per hour and transaction type."""
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home, Partitioning.by_flag("counted", "set_aside IS NULL"))
-        self.totals = self.table("totals")
+    result_time = "hour_start"
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return new_transactions(feed)
-
-    def apply(self, batch: Batch) -> None:
+    def compute(self, events: DataFrame) -> DataFrame:
         hour = floor_time("time", HOUR)
-        measures = {
-            "txn_count": F.lit(1),
-            "total_amount": to_cents("amount"),
-            "delayed_count": (F.col("broker_time") >= hour + F.lit(HOUR)).cast("int"),
-        }
-        additions = batch.rows.where("counted").withColumns({"hour_start": hour, **measures})
-        sums = [F.sum(name).alias(name) for name in measures]
-        totals = self.totals.stacked_with(additions).groupBy("hour_start", "txn_type").agg(*sums)
-        self.totals.replace(totals, batch.number)
-
-    def result(self) -> DataFrame:
-        return self.totals.read().withColumn("total_amount", as_double("total_amount"))
-
-    def set_aside(self) -> DataFrame:
-        """The inserts that no hour counts, with the reason in `set_aside`."""
-        return self.journal.read(["false"]).drop("counted")
+        return (
+            first_copies(events)
+            .groupBy(hour.alias("hour_start"), "txn_type")
+            .agg(
+                F.count("*").alias("txn_count"),
+                total("amount").cast("double").alias("total_amount"),
+                F.count_if(F.col("broker_time") >= hour + F.lit(HOUR)).alias("delayed_count"),
+            )
+        )
 
 
-class AccountSessions(StreamJob):
+class AccountSessions(NewTransactionsJob):
     """Each account's bursts of transactions, split wherever it is silent for more than `SESSION_GAP`.
 
-    Sessions are stored by the day on which they end. A batch rewrites only those that end on the
-    day before its earliest transaction or later.
+    A session is stored in each period that it is active in, with its totals up to there. So a batch
+    goes on from the period before its earliest transaction, however long a session has lasted.
     """
 
-    def __init__(self, spark: SparkSession, home: str) -> None:
-        super().__init__(spark, home, Partitioning.by_day("time", gather=False))
-        self.sessions = self.table("sessions", Partitioning.by_day("session_end", gather=False))
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        usable = new_transactions(feed).where("set_aside IS NULL AND account_id IS NOT NULL")
-        return usable.select("account_id", "time", "amount")
+    result_time = "session_end"
 
-    def apply(self, batch: Batch) -> None:
-        # A slot as long as the gap cannot hold two sessions, so the busiest account has few pieces.
-        pieces = (
-            batch.rows.groupBy("account_id", floor_time("time", SESSION_GAP).alias("slot"))
+    def compute(self, events: DataFrame) -> DataFrame:
+        """Pieces of sessions. A slot as long as the gap cannot hold two, so the busiest account has few."""
+        return (
+            first_copies(events)
+            .where("account_id IS NOT NULL")
+            .groupBy("account_id", floor_time("time", SESSION_GAP).alias("slot"))
             .agg(
                 F.min("time").alias("session_start"),
                 F.max("time").alias("session_end"),
@@ -77,27 +61,34 @@ class AccountSessions(StreamJob):
             )
             .drop("slot")
         )
-        first_day = min(map(date.fromisoformat, batch.partitions), default=date.max)
-        in_reach = [day for day in self.sessions.partitions() if date.fromisoformat(day) >= first_day - DAY]
-        self.sessions.write(join_sessions(self.sessions.stacked_with(pieces, in_reach)), in_reach, batch.number)
+
+    def apply(self, batch: Batch) -> None:
+        first = sorted(periods(batch.partitions))[:1]
+        before = [str(period - 1) for period in first]
+        onward = [str(period) for period in periods(self.journal.partitions()) if first and period >= first[0]]
+        pieces = self.results.stacked_with(self.compute(self.journal.read(onward)), before)
+        key = ["account_id", "session_start", F.expr(self.results.partitioning.expression)]
+        self.results.write(latest_per_key(running_sessions(pieces), key, ["session_end"]), before + onward, batch.number)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("day").withColumn("total_amount", as_double("total_amount"))
+        sessions = super().result().where("is_last").drop("is_last")
+        return sessions.withColumn("total_amount", as_double("total_amount"))
 
 
-def join_sessions(pieces: DataFrame) -> DataFrame:
-    """Join each account's pieces of sessions that overlap or lie at most the gap apart."""
-    in_time = Window.partitionBy("account_id").orderBy("session_start")
-    busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+def running_sessions(pieces: DataFrame) -> DataFrame:
+    """For each piece: its session from the start up to the piece's end, and whether it `is_last` in that."""
+    in_time = Window.partitionBy("account_id").orderBy("session_end")
+    in_session = Window.partitionBy("account_id", "session").orderBy("session_end")
+    after_silence = F.col("session_start") > F.lag("session_end").over(in_time) + F.lit(SESSION_GAP)
     return (
-        pieces.withColumn("after_silence", F.col("session_start") > busy_until + F.lit(SESSION_GAP))
+        pieces.withColumn("after_silence", after_silence)
         .withColumn("session", F.count_if("after_silence").over(in_time))
-        .groupBy("account_id", "session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("txn_count").alias("txn_count"),
-            F.sum("total_amount").alias("total_amount"),
+        .select(
+            "account_id",
+            F.min("session_start").over(in_session).alias("session_start"),
+            "session_end",
+            F.sum("txn_count").over(in_session).alias("txn_count"),
+            F.sum("total_amount").over(in_session).alias("total_amount"),
+            F.lead("session_end").over(in_session).isNull().alias("is_last"),
         )
-        .drop("session")
     )

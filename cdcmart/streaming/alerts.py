@@ -13,15 +13,16 @@ from cdcmart.functions.times import DAY, HOUR, at, floor_time, within
 from cdcmart.ingest.messages import typed_changes
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import first_per_key, stack
+from cdcmart.operators.merge import upsert
 from cdcmart.operators.ordered import as_of_join
 from cdcmart.parallel import together
 from cdcmart.schema import ACCOUNTS, COMPLETED, FEED_ORDER, PENDING, TRANSACTIONS, TRANSFER, WITHDRAWAL
 from cdcmart.storage.table import Partitioning
-from cdcmart.streaming.dedupe import MAX_CLOCK_GAP, new_transactions
+from cdcmart.streaming.dedupe import MAX_CLOCK_GAP, NewTransactionsJob, first_copies
 from cdcmart.streaming.job import Batch, PeriodJob, StreamJob
 
 
-class VelocityAlerts(PeriodJob):
+class VelocityAlerts(NewTransactionsJob):
     """The sliding hours, one starting every quarter, in which an account pays out three times or more."""
 
     window = HOUR
@@ -30,18 +31,12 @@ class VelocityAlerts(PeriodJob):
     reach = window - slide
     result_time = "window_start"
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return (
-            new_transactions(feed)
-            .where("set_aside IS NULL AND account_id IS NOT NULL")
-            .where(F.col("txn_type").isin(WITHDRAWAL, TRANSFER))
-            .select("account_id", "time", "amount", "related_account_id")
-        )
-
     def compute(self, events: DataFrame) -> DataFrame:
         starts = [floor_time("time", self.slide) - F.lit(self.slide * n) for n in range(self.window // self.slide)]
         return (
-            events.withColumn("window_start", F.explode(F.array(*starts)))
+            first_copies(events)
+            .where(F.col("account_id").isNotNull() & F.col("txn_type").isin(WITHDRAWAL, TRANSFER))
+            .withColumn("window_start", F.explode(F.array(*starts)))
             .groupBy("account_id", "window_start")
             .agg(
                 F.count("*").alias("txn_count"),
@@ -74,7 +69,7 @@ class PostingMatch(PeriodJob):
 
     def compute(self, events: DataFrame) -> DataFrame:
         is_payment = F.col("transaction_id").isNotNull()
-        payments = first_per_key(events.where(is_payment), ["transaction_id", "time"], FEED_ORDER)
+        payments = first_copies(events.where(is_payment))
         matched = as_of_join(
             payments.select("transaction_id", "account_id", "time"),
             events.where(~is_payment).select("account_id", "time", "balance", *FEED_ORDER),
@@ -124,15 +119,14 @@ class StuckPending(StreamJob):
         together(self.spark, [partial(self.journal.append, events, number), partial(self.clock.replace, now, number)])
 
     def apply(self, batch: Batch) -> None:
-        """Rewrite the ranges of ids that have a new event or an entry that has just become overdue."""
+        """Replace the entries of the ids with a new event, and flag those that have just become overdue."""
         [now] = self.clock.read().first()
         overdue = F.col("pending_since") < at(now and now - self.patience)
-        entries, ranges = self._unresolved(batch.with_earlier_rows(TRANSACTIONS.key)), set(batch.partitions)
-        if self.watch_list.exists():
-            elsewhere = self.watch_list.read(set(self.watch_list.partitions()) - ranges)
-            ranges.update(self.watch_list.count_by_partition(elsewhere.where(overdue & ~F.col("alerted"))))
-            entries = stack([entries, batch.without_its_keys(self.watch_list.read(ranges), TRANSACTIONS.key)])
-        self.watch_list.write(entries.withColumn("alerted", overdue), ranges, batch.number)
+        entries = self._unresolved(batch.with_earlier_rows(TRANSACTIONS.key))
+        batch.replace_its_keys(self.watch_list, entries.withColumn("alerted", overdue), TRANSACTIONS.key)
+        due = self.watch_list.read().where(overdue & ~F.col("alerted"))
+        if not due.isEmpty():
+            upsert(self.watch_list, due.withColumn("alerted", F.lit(True)), [TRANSACTIONS.key])
 
     def result(self) -> DataFrame:
         return self.watch_list.read().where("alerted").drop("alerted", "id_range")

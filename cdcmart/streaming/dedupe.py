@@ -1,97 +1,92 @@
-"""Deterministic deduplication of the at-least-once stream.
-
-`dropDuplicates` keeps an arbitrary one of the copies within a batch. These are streaming aggregations
-instead: they keep the first in feed order, combine copies before the shuffle, and emit a row only
-in the batch in which it first appears. In a stream `current_timestamp` names the batch, also when
-that is repeated. Watermarks bound the state, and allow for partitions that are read up to
-`MAX_STALL_HOURS` behind the others. If such a partition holds the earlier copy, the one that was
-read first has passed already and stands for it.
+"""Deduplication of the at-least-once stream that is exact for any order of arrival.
+
+Which copy is the first can change whenever a stalled partition catches up, so no watermark could
+ever settle it. All copies are therefore journalled by period, and the first is picked each time that
+a period is computed.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdcmart.functions.money import is_huge
 from cdcmart.functions.rules import first_match
-from cdcmart.functions.times import DAY, HOUR, as_instant, within
+from cdcmart.functions.times import DAY, floor_time, within
 from cdcmart.ingest import messages
+from cdcmart.operators.latest import first_per_key
 from cdcmart.schema import FEED_ORDER, TRANSACTIONS
-from cdcmart.streaming.job import StreamJob
-
-# Session setting: how far behind the others a partition may be read. State is kept that much longer.
-MAX_STALL_HOURS = "spark.cdcmart.maxStallHours"
-_DEFAULT_MAX_STALL_HOURS = 48
+from cdcmart.storage.table import NULL_PARTITION
+from cdcmart.streaming.job import PeriodJob
 
 # How far a change's own time may lie from its arrival at the broker.
 MAX_CLOCK_GAP = DAY
 RESEND_WINDOW = 3 * DAY
 
 
-def _watermark_delay(stream: DataFrame, disorder: timedelta = timedelta(0)) -> str:
-    """The allowed stall, plus the `disorder` that times may have within a partition."""
-    stall = HOUR * int(stream.sparkSession.conf.get(MAX_STALL_HOURS, str(_DEFAULT_MAX_STALL_HOURS)))
-    return f"{int((stall + disorder).total_seconds())} seconds"
+class NewTransactionsJob(PeriodJob):
+    """A job on inserted transactions. Copies are equal in id and time, so they share a period."""
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        faults = {
+            "no_time": F.col("created_at").isNull(),
+            "far_off": ~within("created_at", "broker_time", MAX_CLOCK_GAP),
+            "huge_amount": is_huge("amount"),
+        }
+        return (
+            messages.typed_changes(feed, TRANSACTIONS)
+            .where("op = 'c'")
+            .select(TRANSACTIONS.key, *TRANSACTIONS.value_columns, *FEED_ORDER, first_match(faults).alias("set_aside"))
+            .withColumn("time", F.when(F.col("set_aside").isNull(), F.col("created_at")))
+        )
 
-def new_transactions(feed: DataFrame) -> DataFrame:
-    """Each inserted transaction once, with its `time`; of those equal in id and time the first counts.
+    def set_aside(self) -> DataFrame:
+        """The inserts that the result leaves out, once per message, with the reason in `set_aside`."""
+        return self.journal.read([NULL_PARTITION]).drop("time", "period").distinct()
 
-    An insert whose time is unreadable or too far from its arrival comes once per message, with the
-    reason in `set_aside`.
-    """
-    inserts = messages.typed_changes(feed, TRANSACTIONS).where("op = 'c'").withColumnRenamed("created_at", "time")
-    on_time = within("time", "broker_time", MAX_CLOCK_GAP)
-    set_aside = first_match({"no_time": F.col("time").isNull(), "far_off": ~on_time})
-    usable = F.col("set_aside").isNull()
-    values = F.struct(*FEED_ORDER, "account_id", "txn_type", "amount", "related_account_id", "set_aside")
-    return (
-        inserts.withColumns({"set_aside": set_aside, "batch": F.current_timestamp()})
-        .withColumn("instant", as_instant(F.when(usable, F.col("time")).otherwise(F.col("broker_time"))))
-        .withWatermark("instant", _watermark_delay(feed, 2 * MAX_CLOCK_GAP))
-        .groupBy("transaction_id", "time", "instant", F.when(~usable, F.struct(*FEED_ORDER)).alias("message"))
-        .agg(F.min(values).alias("first"), F.min("batch").alias("first_batch"))
-        .where(F.col("first_batch") == F.current_timestamp())
-        .select("transaction_id", "time", "first.*")
-    )
+
+def first_copies(inserts: DataFrame) -> DataFrame:
+    """Of the inserts that are equal in id and time, the first in feed order."""
+    return first_per_key(inserts, [TRANSACTIONS.key, "time"], FEED_ORDER)
 
 
 def without_resends(changes: DataFrame, window: timedelta = RESEND_WINDOW) -> DataFrame:
     """Drop each change that follows a copy of itself, dropped or not, by at most `window`.
 
     Copies share table, id and a non-null lsn. With time cut into slots as long as the window, only
-    a slot's first copy can pass, and only the last copy of the slot before can stop it. A sliding
-    window over two slots holds both.
+    a slot's first copy can pass, and only the last copy of the slot before can stop it. That is
+    worked out on keys alone, and leaves a row per slot however often a change is sent.
     """
-    message = F.when(F.col("lsn").isNull(), F.struct(*FEED_ORDER))
-    seconds = int(window.total_seconds())
-    in_later_slot = F.unix_seconds("slots.end") - F.unix_seconds("instant") <= seconds
-    return (
-        changes.withColumns({"instant": as_instant("broker_time"), "batch": F.current_timestamp()})
-        .withWatermark("instant", _watermark_delay(changes))
-        .withColumn("slots", F.window("instant", f"{2 * seconds} seconds", f"{seconds} seconds"))
-        .groupBy("row_id", "source_table", "lsn", message.alias("message"), "slots")
-        .agg(
-            F.min_by(F.struct(*changes.columns), F.when(in_later_slot, F.struct(*FEED_ORDER))).alias("first"),
-            F.min(F.when(in_later_slot, F.col("batch"))).alias("first_batch"),
-            F.max(F.when(~in_later_slot, F.col("broker_time"))).alias("previous"),
-        )
-        .where(F.col("first_batch") == F.current_timestamp())
-        .where(F.col("previous").isNull() | ~within("previous", "first.broker_time", window))
-        .select("first.*")
+    change = ["source_table", "row_id", "lsn", "message"]
+    previous = F.lag("last").over(Window.partitionBy(*change).orderBy("last"))
+    passing = (
+        changes.withColumn("message", F.when(F.col("lsn").isNull(), F.struct(*FEED_ORDER)))
+        .groupBy(*change, floor_time("broker_time", window))
+        .agg(F.min(F.struct(*FEED_ORDER)).alias("first"), F.max("broker_time").alias("last"))
+        .select("source_table", "first.*", previous.alias("previous"))
+        .where(F.col("previous").isNull() | ~within("previous", "broker_time", window))
     )
+    return changes.join(passing, ["source_table", *FEED_ORDER], "left_semi")
 
 
-class DedupedChanges(StreamJob):
+class DedupedChanges(PeriodJob):
     """A change log without the changes that were sent again within three days."""
 
+    memory = RESEND_WINDOW
+    result_time = "broker_time"
+
     def transform(self, feed: DataFrame) -> DataFrame:
-        return without_resends(messages.changes(feed).drop("wrapped", "commit_time"))
+        return messages.changes(feed).drop("wrapped", "commit_time").withColumn("time", F.col("broker_time"))
+
+    def compute(self, events: DataFrame) -> DataFrame:
+        # With the period among the keys, images are read only for the periods that are rewritten.
+        message = ["msg_offset", "msg_partition", "source_table", "period"]
+        return first_per_key(without_resends(events, self.memory), message, message).drop("time")
 
     def result(self) -> DataFrame:
-        """Where each passed change came from. The `journal` holds their images too."""
-        return self.journal.read().select(
+        """Where each passed change came from. The table `results` holds their images too."""
+        return self.results.read().select(
             "source_table", "msg_partition", "msg_offset", "broker_time", "row_id", "lsn", "op"
         )

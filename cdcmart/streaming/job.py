@@ -10,6 +10,7 @@ applied, so a batch that comes again after a crash changes nothing.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
@@ -21,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.functions.times import HOUR
 from cdcmart.operators.joins import lookup
+from cdcmart.operators.merge import merge
 from cdcmart.sources.feed import Replay
-from cdcmart.storage.table import Partitioning, Table
+from cdcmart.storage.table import NULL_PARTITION, Partitioning, Table
 from cdcmart.streaming.runner import start_stream
 
 
@@ -45,11 +47,13 @@ class Batch:
 
     def with_earlier_rows(self, key: str) -> DataFrame:
         """All journalled rows of the batch's keys, from a journal whose partitions follow from `key`."""
-        return lookup(self.journal.read(self.partitions), self.rows.select(key).distinct(), key, "left_semi")
+        lowest, highest = self.rows.agg(F.min(key), F.max(key)).first()
+        nearby = self.journal.read(self.partitions).where(F.col(key).between(lowest, highest))
+        return lookup(nearby, self.rows.select(key).distinct(), key, "left_semi")
 
-    def without_its_keys(self, stored: DataFrame, key: str) -> DataFrame:
-        """The stored rows about which the batch has nothing new to say."""
-        return lookup(stored, self.rows.select(key).distinct(), key, "left_anti")
+    def replace_its_keys(self, table: Table, rows: DataFrame, key: str) -> None:
+        """In a table that is partitioned like the journal, put `rows` in place of all those of the batch's keys."""
+        merge(table, self.rows.select(key).distinct(), [key], lambda *_: rows, self.number, partitions=self.partitions)
 
 
 class StreamJob(ABC):
@@ -100,31 +104,38 @@ class StreamJob(ABC):
 
 
 class PeriodJob(StreamJob):
-    """A job whose result at a time depends only on events from then until `reach` later.
+    """A job whose result at a time depends only on events from `memory` before until `reach` after it.
 
     Events are journalled by the `period` in which their `time` falls. A batch recomputes just the
-    periods that it can affect, so it may come however late. Choose a period that is no shorter than
-    the time between batches.
+    periods that it can affect, so it may come however late. Choose a period of whole hours that is no
+    shorter than the time between batches.
     """
 
-    reach: timedelta
+    memory = reach = timedelta(0)
     result_time: str
 
     def __init__(self, spark: SparkSession, home: str, period: timedelta = HOUR) -> None:
-        if period < self.reach:
-            raise ValueError(f"the period must be at least {self.reach}")
+        if period < HOUR or period % HOUR:
+            raise ValueError("the period must be a whole number of hours")
         super().__init__(spark, home, Partitioning.by_period("time", period))
         self.results = self.table("results", Partitioning.by_period(self.result_time, period))
+        self._offsets = range(-math.ceil(self.memory / period), math.ceil(self.reach / period) + 1)
 
     @abstractmethod
     def compute(self, events: DataFrame) -> DataFrame:
         """The result rows that follow from journalled events."""
 
     def apply(self, batch: Batch) -> None:
-        affected = {int(period) - back for period in batch.partitions for back in (0, 1)}
-        events = self.journal.read({str(period + ahead) for period in affected for ahead in (0, 1)})
-        rows = self.compute(events).where(F.expr(self.results.partitioning.expression).isin(affected))
-        self.results.write(rows, set(map(str, affected)), batch.number)
+        affected = {period - offset for period in periods(batch.partitions) for offset in self._offsets}
+        events = self.journal.read({str(period + offset) for period in affected for offset in self._offsets})
+        rows = self.compute(events)
+        period = F.col("period") if "period" in rows.columns else F.expr(self.results.partitioning.expression)
+        self.results.write(rows.where(period.isin(affected)), set(map(str, affected)), batch.number)
 
     def result(self) -> DataFrame:
         return self.results.read().drop("period")
+
+
+def periods(partitions: list[str]) -> list[int]:
+    """The numbers of a table's periods. Rows without a time lie in none."""
+    return [int(partition) for partition in partitions if partition != NULL_PARTITION]

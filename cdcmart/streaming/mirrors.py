@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cdcmart.ingest.messages import typed_changes
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.latest import first_per_key, latest_per_key, stack
+from cdcmart.operators.latest import first_per_key
+from cdcmart.operators.merge import upsert
 from cdcmart.operators.ordered import Sequences, count_of, nearest
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, FEED_ORDER, LOG_ORDER, TRANSACTIONS
+from cdcmart.storage.scratch import held
 from cdcmart.storage.table import Partitioning
 from cdcmart.streaming.job import Batch, StreamJob
 from cdcmart.warehouse.facts import with_owner
@@ -20,9 +22,14 @@ from cdcmart.warehouse.replicas import apply_changes, live_rows
 class LatestAccounts(StreamJob):
     """Each account's latest state and the range of its balance.
 
-    The stream's state holds a row per account, and each batch journals those that it changed.
+    The stream's state holds a row per account, and each batch merges those that it changed.
     """
 
+    def __init__(self, spark: SparkSession, home: str) -> None:
+        layout = Partitioning.by_id_range(ACCOUNTS.key)
+        super().__init__(spark, home, layout)
+        self.accounts = self.table("accounts", layout)
+
     def transform(self, feed: DataFrame) -> DataFrame:
         values = F.struct("customer_id", "account_type", "balance", "currency")
         return (
@@ -39,11 +46,11 @@ class LatestAccounts(StreamJob):
             )
         )
 
-    def record(self, rows: DataFrame, number: int) -> None:
-        super().record(rows.withColumn("batch_id", F.lit(number).cast("bigint")), number)
+    def apply(self, batch: Batch) -> None:
+        upsert(self.accounts, batch.rows, [ACCOUNTS.key], batch.number, partitions=batch.partitions)
 
     def result(self) -> DataFrame:
-        return latest_per_key(self.journal.read(), ["account_id"], ["batch_id"]).drop("batch_id")
+        return self.accounts.read().drop("id_range")
 
 
 class TransactionFacts(StreamJob):
@@ -63,8 +70,12 @@ class TransactionFacts(StreamJob):
         return typed_changes(feed, TRANSACTIONS).drop("op", "commit_time")
 
     def apply(self, batch: Batch) -> None:
-        enriched = lookup(with_owner(batch.rows, self.accounts), self.emails, "customer_id")
-        apply_changes(self.facts, enriched, TRANSACTIONS.key, batch.number, batch.partitions)
+        # Cut to the batch's keys, the two tables are scanned but not shuffled while batches are small.
+        accounts = self.accounts.join(batch.rows.select("account_id").distinct(), "account_id", "left_semi")
+        with held(with_owner(batch.rows, accounts)) as rows:
+            emails = self.emails.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
+            enriched = lookup(rows, emails, "customer_id")
+            apply_changes(self.facts, enriched, TRANSACTIONS.key, batch.number, batch.partitions)
 
     def result(self) -> DataFrame:
         return live_rows(self.facts).selectExpr(
@@ -96,9 +107,7 @@ class CustomerHistory(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         versions = customer_versions(batch.with_earlier_rows(CUSTOMERS.key))
-        if self.history.exists():
-            versions = stack([versions, batch.without_its_keys(self.history.read(batch.partitions), CUSTOMERS.key)])
-        self.history.write(versions, batch.partitions, batch.number)
+        batch.replace_its_keys(self.history, versions, CUSTOMERS.key)
 
     def result(self) -> DataFrame:
         return self.history.read().drop("id_range")

@@ -38,7 +38,7 @@ def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     The feed delivers at least once, and consumers that aren't idempotent need each change once. Copies
     share table, id and lsn; a change without an lsn always passes.
     """
-    return _replayed(spark, data_dir, DedupedChanges)
+    return _replayed(spark, data_dir, partial(DedupedChanges, period=DAY))
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Each inserted transaction counts once, however often it is sent. `delayed_count` says how many
     arrived after their hour had ended, and so changed a total that had been shown.
     """
-    return _replayed(spark, data_dir, HourlyTotals)
+    return _replayed(spark, data_dir, partial(HourlyTotals, period=DAY))
 
 
 def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     A silence of more than 30 minutes ends a session. Open sessions are delivered too, and a late
     transaction may join two into one.
     """
-    return _replayed(spark, data_dir, AccountSessions)
+    return _replayed(spark, data_dir, partial(AccountSessions, period=DAY))
 
 
 def stream_stuck_pending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.session import defaults
 
-# Used for each stream unless the session says otherwise. State is kept off the heap. The jobs emit
-# nothing when a watermark passes, so a batch without data would only cost time. A stream that has
+# Used for each stream unless the session says otherwise. State is kept off the heap. A stream that has
 # no class loader of its own reuses the code that was generated before its restart.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STREAM_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 _starting = threading.Lock()

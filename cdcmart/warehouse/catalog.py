@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.fields import too_large_sql, typed_field_sql
 from cdcmart.ingest.raw import RawZone
 from cdcmart.operators.latest import stack
-from cdcmart.schema import ACCOUNTS, CUSTOMERS, Kind, SourceTable
+from cdcmart.parallel import together
+from cdcmart.schema import ACCOUNTS, ARRIVAL_ORDER, CUSTOMERS, TABLES, SourceTable
+from cdcmart.storage.log import Log
 from cdcmart.storage.scratch import workspace
-from cdcmart.storage.table import Table
+from cdcmart.storage.table import Expired, Table
+from cdcmart.storage.views import publish_views, select_all
 from cdcmart.warehouse.facts import BY_DAY
 from cdcmart.warehouse.history import OPEN_OR_CLOSED
-from cdcmart.warehouse.staging import latest_images, stage
+from cdcmart.warehouse.staging import latest_images, stage_sql
 
 HISTORIES = {CUSTOMERS: "snapshot_customers", ACCOUNTS: "snapshot_accounts"}
 FACTS = "fact_transactions_incremental"
@@ -24,13 +30,16 @@ MARTS = {CUSTOMERS: "customer_mart", ACCOUNTS: "accounts_mart"}
 
 _LAYOUTS = {**dict.fromkeys(HISTORIES.values(), OPEN_OR_CLOSED), FACTS: BY_DAY, **dict.fromkeys(MARTS.values())}
 
+# When a raw row gives way to a correction of its id. Flat rows have no broker time, and are older than any.
+_CORRECTED = "id = corrected_id AND (broker_time IS NULL OR broker_time < corrected_at)"
+
 
 class Warehouse:
     """The raw tables under `<root>/raw`, and the histories, facts and marts under `<root>/analytics`.
 
     Money is a double, as change capture sends it; `exact_money` gives it the source's decimal type
-    and must stay the same for the warehouse's life. A raw value of the wrong kind stages as null;
-    `strict` makes it fail the run instead.
+    and must stay the same for the warehouse's life. A row with money too large for that is `set_aside`,
+    and a raw value of the wrong kind stages as null; `strict` makes either fail the run instead.
     """
 
     def __init__(
@@ -49,19 +58,35 @@ class Warehouse:
         self.strict = strict
         self.raw = RawZone(spark, f"{root}/raw")
         self.tables = {name: Table(spark, f"{root}/analytics/{name}", layout) for name, layout in _LAYOUTS.items()}
-        self._condensed = {table: Table(spark, f"{root}/staging/{table.name}") for table in self.raw.tables}
+        self.corrections = {table: Table(spark, f"{root}/corrections/{table.name}") for table in TABLES}
+        self._condensed = {table: Table(spark, f"{root}/staging/{table.name}") for table in TABLES}
+        self._runs = Log(spark, f"{root}/analytics/_runs")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse whose folder and namespace clash with no other."""
         return cls(spark, workspace(spark, "warehouse"), f"analytics_{uuid.uuid4().hex}")
 
+    def pinned(self) -> Warehouse:
+        """The same warehouse with its raw tables held at one cut, whatever is loaded meanwhile."""
+        pinned = copy.copy(self)
+        pinned.raw = self.raw.pinned()
+        return pinned
+
+    def versions(self, table: SourceTable) -> DataFrame:
+        """All typed raw rows that no correction has superseded."""
+        return self._uncorrected(self._typed(table), table)
+
     def images(self, table: SourceTable) -> DataFrame:
-        """The typed raw rows from which staging picks one per id."""
-        images = self._contenders(table)
-        if self.exact_money and table.money:
-            return images.withColumn(table.money, F.col(table.money).try_cast(Kind.MONEY.extract_type))
-        return images
+        """Those of the `versions` that staging could still pick for their id."""
+        condensed = self._condensed[table]
+        if not condensed.exists():
+            return self.versions(table)
+        return self._uncorrected(stack([condensed.read(), self._typed(table, condensed.progress)]), table)
+
+    def set_aside(self, table: SourceTable) -> DataFrame:
+        """The raw rows that staging passes over, because their money doesn't fit the exact type."""
+        return self.raw.images(table, where=f"NOT {self._usable(table)}")
 
     def condense(self, table: SourceTable) -> None:
         """Store each id's best raw row so far, to stand in for all the raw rows loaded until now.
@@ -69,36 +94,65 @@ class Warehouse:
         A row that has lost once can never be staged. So this changes no result, but later runs
         read a row per id and the new loads instead of every version there has ever been.
         """
-        loads = self.raw.tables[table].version
-        self._condensed[table].replace(latest_images(self._contenders(table), table), progress=loads)
+        best = latest_images(self.images(table), table).select(*table.columns, *ARRIVAL_ORDER)
+        self._condensed[table].replace(best, progress=self.raw.tables[table].version)
+
+    def publish_staging(self, tables: Sequence[SourceTable] = TABLES, run_time: datetime | None = None) -> None:
+        """Define the catalog views `<namespace>_raw.<table>`, and `<namespace>.stage_<table>` over them.
+
+        They store no rows, and show every later load at once. `load_timestamp` is `run_time`, or
+        without one the time of reading.
+        """
+
+        def define(table: SourceTable) -> None:
+            fields = [typed_field_sql("v", field, self.strict, self.exact_money) for field in table.fields]
+            raw = f"{self.namespace}_raw.{table.name}"
+            images = f"(SELECT {', '.join([*fields, *ARRIVAL_ORDER])} FROM {raw} WHERE {self._usable(table)})"
+            if self.corrections[table].exists():
+                images += f" ANTI JOIN ({select_all(self.corrections[table])}) ON {_CORRECTED}"
+            self._publish({f"stage_{table.name}": stage_sql(images, table, run_time)})
+
+        self.raw.publish(f"{self.namespace}_raw", tables)
+        together(self.spark, [partial(define, table) for table in tables])
+
+    def has_staging_views(self) -> bool:
+        return all(self.spark.catalog.tableExists(f"{self.namespace}.stage_{table.name}") for table in TABLES)
 
     def staging_view(self, table: SourceTable, run_time: datetime) -> DataFrame:
-        """Define the session view `<namespace>_stage_<table>` over the raw table as it is now."""
-        name = f"{self.namespace}_stage_{table.name}"
-        stage(self.images(table), table, run_time).createOrReplaceTempView(name)
-        return self.spark.table(name)
+        """Publish a table's staging view, and read it."""
+        self.publish_staging([table], run_time)
+        return self.spark.table(f"{self.namespace}.stage_{table.name}")
 
     def publish(self) -> None:
-        """Point the catalog names `<namespace>.<table>` and `<namespace>_raw.<table>` at the current rows."""
-        self._publish(self.namespace, f"{self.root}/analytics", self.tables)
-        self._publish(f"{self.namespace}_raw", self.raw.root, {t.name: rows for t, rows in self.raw.tables.items()})
-
-    def _contenders(self, table: SourceTable) -> DataFrame:
-        condensed = self._condensed[table]
-        loads = condensed.progress
-        if loads is None:
-            return self.raw.images(table, strict=self.strict)
-        return stack([condensed.read(), self.raw.images(table, after=loads, strict=self.strict)])
-
-    def _publish(self, namespace: str, location: str, tables: Mapping[str, Table]) -> None:
-        if stored := {name: table for name, table in tables.items() if table.exists()}:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
-            for name, table in stored.items():
-                self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {_select_all(table)}")
-
-
-def _select_all(table: Table) -> str:
-    if folders := table.folders():
-        return f"SELECT * FROM parquet.`{table.path}/data/{{{','.join(folders)}}}`"
-    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.read().drop(table.partitioning.column).dtypes)
-    return f"SELECT {', '.join(nulls)} WHERE false"
+        """Point the catalog names `<namespace>.<table>` at the current histories, facts and marts."""
+        self._publish({name: select_all(table) for name, table in self.tables.items() if table.exists()})
+
+    def record_run(self, run_time: datetime) -> None:
+        """Note the versions of the tables that a run leaves."""
+        versions = {name: table.version for name, table in self.tables.items()}
+        self._runs.append({"time": run_time.isoformat(), "versions": versions})
+
+    def as_left_by(self, run_time: datetime) -> dict[str, Table]:
+        """The tables as they were right after a run, as far as those versions are retained."""
+        runs = [run["versions"] for run in self._runs.after(0) if run["time"] == run_time.isoformat()]
+        versions = runs[-1].items() if runs else ()
+        return {name: self.tables[name].at(number) for name, number in versions if self.tables[name].has_version(number)}
+
+    def expire(self, retention: timedelta, now: datetime) -> dict[str, Expired]:
+        """Apply `Table.expire` to the versions that a run superseded more than `retention` before `now`."""
+        settled = [run["versions"] for run in self._runs.after(0) if run["time"] < (now - retention).isoformat()]
+        expired = {name: table.expire(settled[-1][name] if settled else 0) for name, table in self.tables.items()}
+        return expired | {f"stage_{t.name}": table.expire(table.version - 1) for t, table in self._condensed.items()}
+
+    def _usable(self, table: SourceTable) -> str:
+        return f"NOT {too_large_sql('v', table.money)}" if self.exact_money and table.money and not self.strict else "true"
+
+    def _typed(self, table: SourceTable, after: int = 0) -> DataFrame:
+        return self.raw.images(table, after, self._usable(table), strict=self.strict, exact_money=self.exact_money)
+
+    def _uncorrected(self, images: DataFrame, table: SourceTable) -> DataFrame:
+        corrections = self.corrections[table]
+        return images.join(corrections.read(), F.expr(_CORRECTED), "left_anti") if corrections.exists() else images
+
+    def _publish(self, statements: dict[str, str]) -> None:
+        publish_views(self.spark, self.namespace, f"{self.root}/analytics", statements)

@@ -1,19 +1,23 @@
 """The transaction fact table, and several ways of keeping it up to date.
 
 Every load takes the stored table, transaction images and staged accounts, and records its run time
-with its rows, so that repeating a run changes nothing.
+with its rows, so that repeating a run changes nothing. Those that merge pass their `options`, such as
+`refuse_duplicates`, on to the merge.
 
     load_full            rebuilds everything
     load_past_watermark  cheapest, but misses late rows and most status changes
     load_with_lookback   also catches what is late by less than a set time
-    load_by_arrival      misses nothing, and reads only newly landed rows
+    load_by_arrival      misses no transaction or change, and reads only the rows that are new
+    load_complete        also fills in the owners of accounts that arrived after their transactions
     load_once            never changes a fact, except to fill in a missing owner
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +27,19 @@ from cdcmart.functions.times import at
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.merge import merge, upsert
 from cdcmart.schema import TRANSACTIONS
-from cdcmart.storage.table import NULL_PARTITION, Partitioning, Table
-from cdcmart.warehouse.staging import as_rows, created_since, current_rows, latest_images, stage, staging_rank
+from cdcmart.storage.scratch import held_with
+from cdcmart.storage.table import NULL_PARTITION, Marks, Partitioning, Table
+from cdcmart.warehouse.staging import (
+    as_rows,
+    created_since,
+    current_rows,
+    latest_images,
+    stage,
+    staging_rank,
+    with_text_ids,
+)
+
+logger = logging.getLogger(__name__)
 
 KEY = ["transaction_id"]
 BY_DAY = Partitioning.by_day("transaction_time", "transaction_date")
@@ -55,9 +70,9 @@ def with_owner(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def watermark(facts: Table) -> datetime | None:
-    """The latest time in a table partitioned `BY_DAY`, read from its last day alone."""
-    days = [day for day in facts.partitions() if day != NULL_PARTITION]
-    return facts.read(days[-1:]).agg(F.max("transaction_time")).first()[0] if days else None
+    """The latest time in a table partitioned `BY_DAY`, read from the last day that has rows."""
+    days = (day for day in reversed(facts.partitions()) if day != NULL_PARTITION)
+    return next(filter(None, (facts.read([day]).agg(F.max("transaction_time")).first()[0] for day in days)), None)
 
 
 def staged_after(images: DataFrame, moment: datetime | None, run_time: datetime) -> DataFrame:
@@ -66,23 +81,35 @@ def staged_after(images: DataFrame, moment: datetime | None, run_time: datetime)
     return stage(recent, TRANSACTIONS, run_time).where(F.col("transaction_time") > at(moment))
 
 
+def merge_facts(facts: Table, staged: DataFrame, accounts: DataFrame, run_time: datetime, **options: Any) -> None:
+    """Write staged transactions with their owners, in place of any stored facts with their ids."""
+    rows = with_owner(staged, accounts).select(*COLUMNS)
+    upsert(facts, rows, KEY, run_time.isoformat(), **options)
+
+
 def load_full(facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
     """Replace whatever the table holds by every staged transaction."""
     rows = with_owner(stage(images, TRANSACTIONS, run_time), accounts)
     facts.rebuild(rows.select(*COLUMNS), run_time.isoformat())
 
 
-def load_past_watermark(facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
+def load_past_watermark(
+    facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime, **options: Any
+) -> None:
     """Create the table, or merge the transactions that are later than any stored one."""
     if not facts.exists():
         load_full(facts, images, accounts, run_time)
     elif not facts.has_applied(run_time.isoformat()):
-        rows = with_owner(staged_after(images, watermark(facts), run_time), accounts)
-        upsert(facts, rows.select(*COLUMNS), KEY, run_time.isoformat())
+        merge_facts(facts, staged_after(images, watermark(facts), run_time), accounts, run_time, **options)
 
 
 def load_with_lookback(
-    facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK
+    facts: Table,
+    images: DataFrame,
+    accounts: DataFrame,
+    run_time: datetime,
+    lookback: timedelta = DEFAULT_LOOKBACK,
+    **options: Any,
 ) -> None:
     """Merge what is later than the watermark minus `lookback`, or everything if there is none."""
     if facts.has_applied(run_time.isoformat()):
@@ -90,22 +117,29 @@ def load_with_lookback(
     # A row without an id matches nothing, so every run that looked back at it would add it again.
     keyed, latest = images.where(F.col("id").isNotNull()), watermark(facts)
     taken = staged_after(keyed, latest - lookback, run_time) if latest else stage(keyed, TRANSACTIONS, run_time)
-    upsert(facts, with_owner(taken, accounts).select(*COLUMNS), KEY, run_time.isoformat())
+    merge_facts(facts, taken, accounts, run_time, **options)
 
 
-def load_by_arrival(facts: Table, landed: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
-    """Rewrite the fact of every id with a row landed since the last run, keeping `first_loaded`.
+def load_by_arrival(facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime, **options: Any) -> None:
+    """Rewrite the fact of every id with an image that no earlier run saw, keeping `first_loaded`.
 
     A fact keeps the `staging_rank` of its image, so a new image only has to be ranked against the
-    stored fact, not against the id's whole landed history. A run must see all rows that landed
-    before its time, since the next one starts from there.
+    stored fact, not against the id's whole history.
     """
-    best = latest_images(_landed_since_last_run(landed, facts), TRANSACTIONS).select(
-        *TRANSACTIONS.columns, staging_rank(TRANSACTIONS).alias("staging_rank"), at(run_time).alias("first_loaded")
+    if facts.has_applied(run_time.isoformat()):
+        return
+    unseen, marks = _unseen(images, facts)
+    best = latest_images(unseen, TRANSACTIONS).select(
+        *TRANSACTIONS.columns,
+        staging_rank(TRANSACTIONS, images.columns).alias("staging_rank"),
+        at(run_time).alias("first_loaded"),
     )
+    best = with_text_ids(as_rows(best, TRANSACTIONS).withColumnRenamed("txn_type", "transaction_type"))
 
     def restage(stored: DataFrame, new: DataFrame) -> DataFrame:
         row = F.struct(*(column for column in new.columns if column not in (*KEY, "first_loaded")))
+        # Facts that another kind of load wrote have no rank, and so yield.
+        stored = stored.unionByName(new.limit(0), allowMissingColumns=True)
         before = stored.select(*KEY, row.alias("stored"), F.col("first_loaded").alias("stored_since"))
         winner = F.when(F.col("stored.staging_rank") > F.col("staging_rank"), F.col("stored")).otherwise(row)
         rows = (
@@ -115,28 +149,53 @@ def load_by_arrival(facts: Table, landed: DataFrame, accounts: DataFrame, run_ti
         )
         return with_owner(rows, accounts)
 
-    merge(facts, as_rows(best, TRANSACTIONS), KEY, restage, run_time.isoformat())
+    merge(facts, best, KEY, restage, run_time.isoformat(), marks=marks, **options)
+
+
+def load_complete(facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime, **options: Any) -> None:
+    """Give the ownerless facts their owners, if known by now and leaving their times, then `load_by_arrival`."""
+    if facts.exists() and not facts.has_applied(run_time.isoformat()):
+        ownerless = facts.read().where("customer_id IS NULL").drop("customer_id")
+        with held_with(with_owner(ownerless, accounts).dropna(subset="customer_id"), F.count("*")) as (owned, count):
+            if count:
+                upsert(facts, owned, KEY)
+    load_by_arrival(facts, images, accounts, run_time, **options)
 
 
-def load_once(facts: Table, landed: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
+def load_once(facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
     """Add the ids not stored yet, and fill in owners that have become known (`repaired_at`).
 
     All rows of an id that isn't stored have landed since the last run, so no others are read. The
     table is partitioned `BY_OWNER_KNOWN`, so only the facts without an owner are rewritten.
     """
     ownerless = ("false",)
-    staged = current_rows(_landed_since_last_run(landed, facts), TRANSACTIONS).withColumn("first_loaded", at(run_time))
+    arrived, marks = _unseen(images, facts)
+    staged = current_rows(arrived, TRANSACTIONS).withColumn("first_loaded", at(run_time))
     if facts.exists():
         unseen = staged.join(facts.read().select(*KEY), KEY, "left_anti")
         staged = unseen.unionByName(facts.read(ownerless).select(*staged.columns))
     repaired = F.col("customer_id").isNotNull() & (F.col("first_loaded") < at(run_time))
     rows = with_owner(staged, accounts).withColumn("repaired_at", F.when(repaired, at(run_time)))
-    facts.write(rows, replacing=ownerless, progress=run_time.isoformat())
+    facts.write(rows, ownerless, run_time.isoformat(), marks)
 
 
-def _landed_since_last_run(landed: DataFrame, facts: Table) -> DataFrame:
-    keyed = landed.where(F.col("id").isNotNull())
-    return keyed.where(F.col("landed_at") >= at(datetime.fromisoformat(facts.progress))) if facts.progress else keyed
+def _unseen(images: DataFrame, facts: Table) -> tuple[DataFrame, Marks]:
+    """The images with an id that no earlier run saw, and the marks from which the next run goes on.
+
+    Raw rows tell by their `raw_version`. Flat ones tell by `landed_at`, so a run on those must see
+    all that landed before its time.
+    """
+    marks = {}
+    if "raw_version" in images.columns:
+        seen = facts.marks.get("raw_version", 0)
+        images = images.where(F.col("raw_version") > seen)
+        newest, without_id = images.agg(F.max("raw_version"), F.count_if(F.col("id").isNull())).first()
+        marks = {"raw_version": newest or seen}
+        if without_id:
+            logger.warning("%d new transaction rows have no id, and give no fact", without_id)
+    elif facts.progress:
+        images = images.where(F.col("landed_at") >= at(datetime.fromisoformat(facts.progress)))
+    return images.where(F.col("id").isNotNull()), marks
 
 
 def missed_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:

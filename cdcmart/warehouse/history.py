@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.times import midnight_after
 from cdcmart.operators import scd2
+from cdcmart.operators.merge import require_unique
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, SourceTable
 from cdcmart.storage.scratch import cached
 from cdcmart.storage.table import Partitioning, Table
@@ -29,10 +30,20 @@ class BrokenHistoryError(ValueError):
     """A history has gaps, overlaps, or a key without exactly one open version."""
 
 
-def snapshot(history: Table, current: DataFrame, table: SourceTable, run_time: datetime) -> None:
-    """Merge a table's current rows into its history. Repeating a run changes nothing."""
+def snapshot(
+    history: Table,
+    current: DataFrame,
+    table: SourceTable,
+    run_time: datetime,
+    refuse_duplicates: bool = False,
+    key: str | None = None,
+) -> None:
+    """Merge a table's current rows into its history, by default on its id. Repeating a run changes nothing."""
+    key = key or table.key
+    if refuse_duplicates:
+        require_unique(current, [key])
     open_versions = history.read(_OPEN) if history.exists() else None
-    versions = scd2.advance(open_versions, current, table.key, TRACKED[table], run_time)
+    versions = scd2.advance(open_versions, current, key, TRACKED[table], run_time)
     history.write(_with_version_id(versions, table), replacing=_OPEN, progress=run_time.isoformat())
 
 

@@ -207,7 +207,7 @@ def fact_merge_by_arrival(spark: SparkSession, data_dir: str, runs: Sequence[Run
     No late row or change of status is missed, and no run reads what an earlier one has. `first_loaded`
     and `load_timestamp` are the first and the last run that wrote a fact.
     """
-    return _facts_after(spark, data_dir, runs, facts.load_by_arrival, facts.BY_DAY).select(
+    return with_numeric_ids(_facts_after(spark, data_dir, runs, facts.load_by_arrival, facts.BY_DAY)).select(
         "transaction_id",
         "account_id",
         "customer_id",
@@ -268,7 +268,7 @@ def customer_account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staging_view(spark: SparkSession, data_dir: str, table: SourceTable, run_time: datetime) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    warehouse.raw.append({table: read_landed(spark, data_dir, table, spread=True)})
+    warehouse.raw.append({table: read_landed(spark, data_dir, table)})
     return warehouse.staging_view(table, run_time)
 
 
@@ -312,7 +312,6 @@ def _nightly_account_replica(
     """Yield the replica as extracted, and again at each midnight that ends a day with changes.
 
     The feed is decoded once, into a folder per day. Changes from before the extract count for its day.
-    The replica has no partitions, since a whole day's changes would touch every one of them.
     """
     replica = new_table(spark, "accounts")
     batches = new_table(spark, "account-changes", Partitioning.by_day("seen_at"))

@@ -42,10 +42,13 @@ def apply_changes(
     """Let each key's last change in log order replace its whole row.
 
     If the replica's partitions follow from the key, name the `partitions` in which the changes
-    fall, and the others are left alone.
+    fall, and the others aren't searched.
     """
-    partitions = replica.partitions() if partitions is None else partitions
-    replica.write(latest_per_key(replica.stacked_with(changes, partitions), [key], LOG_ORDER), partitions, progress)
+
+    def last(*parts: DataFrame) -> DataFrame:
+        return latest_per_key(stack(parts), [key], LOG_ORDER)
+
+    merge(replica, last(changes), [key], last, progress, partitions=partitions)
 
 
 def restore(extract: DataFrame, changes: DataFrame, table: SourceTable, moment: datetime) -> DataFrame:
@@ -92,3 +95,4 @@ def apply_with_soft_deletes(
         )
 
     merge(replica, fold(changes), [table.key], lambda stored, new: fold(stack([stored, new])), progress)
+    replica.fold()

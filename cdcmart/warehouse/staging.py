@@ -7,12 +7,14 @@ one that arrived last wins.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.times import at, midnight_after, parse_time
+from cdcmart.functions.money import reporting_huge
+from cdcmart.functions.times import at, midnight_after, parse_time, parse_time_sql
 from cdcmart.operators.latest import first_per_key
 from cdcmart.schema import ACCOUNTS, ARRIVAL_ORDER, CUSTOMERS, TRANSACTIONS, SourceTable
 from cdcmart.sources.datasets import read_landed
@@ -37,10 +39,10 @@ def created_key(table: SourceTable) -> Column:
     return parse_time("created_at") if table is CUSTOMERS else F.col("created_at")
 
 
-def staging_rank(table: SourceTable) -> Column:
-    """A value that is greatest for the staged one among an id's flat landed rows."""
-    created = created_key(table)
-    return F.struct(created.isNull().alias("undated"), created.alias("created"), "change_pos")
+def staging_rank(table: SourceTable, columns: Collection[str] = ("change_pos",)) -> Column:
+    """A value that is greatest for the staged one among an id's images, which have the given `columns`."""
+    created, arrival = created_key(table), [column for column in ARRIVAL_ORDER if column in columns]
+    return F.struct(created.isNull().alias("undated"), created.alias("created"), *arrival)
 
 
 def latest_images(images: DataFrame, table: SourceTable, *also_by: str) -> DataFrame:
@@ -66,15 +68,39 @@ def read_current(spark: SparkSession, data_dir: str, table: SourceTable) -> Data
     return current_rows(read_landed(spark, data_dir, table), table)
 
 
+def read_for_sums(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
+    """`read_current` for a job that adds money up, with a warning of any that is too large for that."""
+    return current_rows(reporting_huge(read_landed(spark, data_dir, table), table.money), table)
+
+
 def stage(images: DataFrame, table: SourceTable, run_time: datetime) -> DataFrame:
     """The staging view: a row per id, the null id included, with ids as text and the run's time."""
     if table is not TRANSACTIONS:
         # A history is joined on the text id, and can then reuse the shuffle that picks the images.
         images = images.withColumn("id", F.col("id").cast("string"))
-    rows = as_rows(latest_images(images, table), table).withColumnRenamed("txn_type", "transaction_type")
+    return as_view(latest_images(images, table), table, run_time)
+
+
+def as_view(images: DataFrame, table: SourceTable, run_time: datetime) -> DataFrame:
+    """Images with the columns of the staging view."""
+    rows = as_rows(images, table).withColumnRenamed("txn_type", "transaction_type")
     return with_text_ids(rows.select(*_VIEW_COLUMNS[table], at(run_time).alias("load_timestamp")))
 
 
+def stage_sql(images: str, table: SourceTable, run_time: datetime | None = None) -> str:
+    """`stage` for the definition of a view over a relation of images. Without a run time it shows the clock."""
+    created = parse_time_sql("created_at")
+    sources = {table.key: "id", "created_at": created, "transaction_time": created, "transaction_type": "txn_type"}
+    values = {name: sources.get(name, name) for name in _VIEW_COLUMNS[table]}
+    values |= {name: f"CAST({value} AS STRING)" for name, value in values.items() if name.endswith("_id")}
+    values["load_timestamp"] = f"TIMESTAMP_NTZ '{run_time}'" if run_time else "convert_timezone('UTC', localtimestamp())"
+    order = [f"{created if table is CUSTOMERS else 'created_at'} DESC NULLS FIRST", *(f"{c} DESC" for c in ARRIVAL_ORDER)]
+    return f"""
+        SELECT {", ".join(f"{value} AS {name}" for name, value in values.items())}
+        FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {", ".join(order)}) AS place FROM {images})
+        WHERE place = 1"""
+
+
 def with_text_ids(rows: DataFrame) -> DataFrame:
     """Ids as decimal text, the form that they have in the staging views, histories, facts and marts."""
     return _cast_ids(rows, "string")
@@ -110,7 +136,7 @@ def daily_states(landed: DataFrame, table: SourceTable) -> DataFrame:
     """
     dated = landed.where(F.col("id").isNotNull()).withColumn("valid_from", midnight_after("landed_at"))
     so_far = Window.partitionBy("id").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, 0)
-    rank = staging_rank(table)
+    rank = staging_rank(table, landed.columns)
     leaders = (
         latest_images(dated, table, "valid_from")
         .withColumn("_leads", rank == F.max(rank).over(so_far))

@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cdcmart.schema import TABLES
@@ -15,7 +16,9 @@ DATASETS = ["change_feed", *(f"{kind}_{table.name}" for kind in ("landed", "sour
 
 
 def given_data(size: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{folder}/{size}"
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -32,6 +35,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, result.select(*columns or "*").collect()))
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files under a local folder."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after it has run, with what adaptive execution made of it."""
     rows.collect()

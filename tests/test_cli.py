@@ -6,15 +6,20 @@ import shutil
 import signal
 import threading
 import time
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from cdcmart.cli import main
 from cdcmart.ingest.landing import Landing
+from cdcmart.quality.rulebook import violations
 from cdcmart.registry import packaged_queries
+from cdcmart.schema import ACCOUNTS, FEED_SCHEMA
 from cdcmart.sources.datasets import read_feed
 from cdcmart.storage.table import Table
 from cdcmart.streaming.mirrors import LatestAccounts
+from cdcmart.warehouse.catalog import Warehouse
 
 
 @pytest.fixture
@@ -25,7 +30,7 @@ def inbox(spark, tmp_path, odd_bank) -> str:
 
 def test_from_extract_and_feed_to_published_tables(spark, tmp_path, odd_bank, inbox, capsys):
     root = ["--root", str(tmp_path / "bank")]
-    main(["seed", *root, "--data", odd_bank, "--day", "2026-03-01"])
+    main(["seed", *root, "--data", odd_bank, "--taken-at", "2026-03-01"])
     main(["land", *root, "--feed-folder", inbox])
     main(["load", *root])
     main(["daily", *root, "--run-time", "2026-03-08", "--namespace", "from_the_command_line"])
@@ -65,6 +70,34 @@ def test_landing_takes_what_has_arrived_when_it_is_told_to_stop(spark, tmp_path,
     assert Landing(spark, str(tmp_path / "landing")).images().count() > 0
 
 
+def test_the_check_finds_violations_that_were_landed_and_loaded(spark, tmp_path):
+    # Faulty accounts, made up for the test.
+    images = ['"id":1,"account_type":"GOLD","balance":5', '"id":2,"account_type":"SAVINGS","balance":-1']
+    values = [f'{{"payload":{{"after":{{{image},"customer_id":9,"currency":"USD"}}}}}}'.encode() for image in images]
+    feed = [(ACCOUNTS.topic, 0, offset, datetime(2026, 3, 1), None, value) for offset, value in enumerate(values)]
+    spark.createDataFrame(feed, FEED_SCHEMA).write.parquet(str(tmp_path / "inbox"))
+    root = ["--root", str(tmp_path / "bank")]
+    for command in (["land", "--feed-folder", str(tmp_path / "inbox")], ["load"], ["check"]):
+        main([*command, *root])
+    found = violations(Warehouse(spark, root[1])).select("id", "rule").collect()
+    assert sorted(found) == [(1, "accepted"), (1, "reference"), (2, "money"), (2, "reference")]
+
+
+def test_repairs_reports_and_upkeep_run_on_one_warehouse(spark, tmp_path, odd_bank, inbox, capsys):
+    root, named = ["--root", str(tmp_path / "bank")], ["--namespace", "kept_up"]
+    main(["flow", *root, *named, "--feed-folder", inbox, "--run-time", "2026-03-08", "--complete", "--refuse-duplicates"])
+    main(["recover", *root, "--data", odd_bank])
+    main(["resync", *root, *named, "--data", odd_bank, "--taken-at", "2026-03-09", "--run-time", "2026-03-10"])
+    main(["reports", *root, "--day", "2026-03-10"])
+    assert "customer_overview" in capsys.readouterr().out
+    count = spark.table("kept_up.fact_transactions_incremental").count()
+
+    main(["tidy", *root, *named, "--now", "2026-04-01"])
+    unneeded = capsys.readouterr().out.split()
+    assert any("accounts_mart/data" in path for path in unneeded) and all(Path(path).exists() for path in unneeded)
+    assert spark.table("kept_up.fact_transactions_incremental").count() == count
+
+
 def test_a_query_result_is_stored(spark, tmp_path, odd_bank):
     main(["query", "feed_offset_gaps", "--data", odd_bank, "--output", str(tmp_path / "gaps")])
     assert spark.read.parquet(str(tmp_path / "gaps")).count() > 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -18,11 +18,13 @@ from cdcmart.ingest.compaction import compact_landed, compact_log
 from cdcmart.ingest.landing import Landing
 from cdcmart.ingest.queries import compact_landing_files
 from cdcmart.ingest.raw import RawZone
-from cdcmart.plans.drills import crash_landing
+from cdcmart.plans.drills import PlannedFailure, crash_landing, failing_once
 from cdcmart.quality.reconcile import row_differences
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, FEED_SCHEMA, TABLES, TRANSACTIONS
 from cdcmart.sources.datasets import read_extract, read_feed, read_landed, stream_feed
 from cdcmart.sources.feed import folder_feed, from_kafka_records, kafka_feed
+from cdcmart.storage.files import Files
+from cdcmart.warehouse.staging import current_rows
 from tests.compare import connect, rows_of
 from tests.odd_bank import write_dataset
 
@@ -71,8 +73,8 @@ def test_a_batch_that_is_repeated_after_a_crash_lands_and_loads_once(spark, tmp_
     assert not (tmp_path / "landing/_progress/commits/0").exists()
     raw.load(landing.root)
     # As if the crash had come even before the batch's receipt.
-    (tmp_path / "landing/_batches/0.json").unlink()
-    landing.start(folder_feed(spark, str(inbox))).awaitTermination()
+    (tmp_path / "landing/_batches/000000000001.json").unlink()
+    Landing(spark, landing.root).start(folder_feed(spark, str(inbox))).awaitTermination()
     raw.load(landing.root)
     assert (landing.images().count(), raw.read(ACCOUNTS).count()) == (3, 3)
 
@@ -160,15 +162,69 @@ def test_a_file_that_is_damaged_behind_its_footer_is_reported(spark, tmp_path):
     assert rows_of(raw.unreadable_files(ACCOUNTS), "error") == [("gave 0 of its 100 rows",)]
 
 
-def test_a_full_load_takes_what_a_load_of_the_last_days_left(spark, tmp_path):
-    for day in (1, 2, 3):
-        write_file(tmp_path / f"landing/accounts/date=2026-01-0{day}/a.parquet", id=[day])
-    (tmp_path / "landing/customers").mkdir()
+def test_a_late_batch_for_an_old_day_is_loaded_and_an_idle_load_lists_no_days(spark, tmp_path, inbox, monkeypatch):
+    landing, raw = Landing(spark, str(tmp_path / "landing")), RawZone(spark, str(tmp_path / "raw"))
+    for offset, day in enumerate([28, 1]):
+        write_dataset(inbox, str(day), FEED_SCHEMA, [feed_rows([IMAGE], offset)[0] | {"broker_time": NOON.replace(day=day)}])
+        landing.start(folder_feed(spark, str(inbox))).awaitTermination()
+        raw.load(landing.root)
+    listed, names = [], Files.names
+    monkeypatch.setattr(Files, "names", lambda files, folder: listed.append(folder) or names(files, folder))
+    monkeypatch.setattr("cdcmart.ingest.raw.list_files", None)
+    RawZone(spark, raw.root).load(landing.root)
+
+    assert rows_of(raw.read(ACCOUNTS), "msg_offset", "raw_version") == [(0, 1), (1, 2)]
+    assert not any(f"landing/{table.name}" in folder for folder in listed for table in TABLES)
+
+
+def test_foreign_files_are_all_loaded_in_steps_of_bounded_size(spark, tmp_path, monkeypatch):
+    for number in range(7):
+        write_file(tmp_path / f"landing/accounts/date=2026-01-0{number % 3 + 1}/{number}.parquet", id=[number])
+    monkeypatch.setattr("cdcmart.ingest.raw._FOLDERS_AT_ONCE", 2)
+    monkeypatch.setattr("cdcmart.ingest.raw._FILES_AT_ONCE", 2)
     raw = RawZone(spark, str(tmp_path / "raw"))
-    raw.load(str(tmp_path / "landing"), last_days=2)
-    assert rows_of(raw.images(ACCOUNTS), "id") == [(2,), (3,)]
     raw.load(str(tmp_path / "landing"))
-    assert rows_of(raw.images(ACCOUNTS), "id") == [(1,), (2,), (3,)]
+    assert rows_of(raw.images(ACCOUNTS), "id") == [(number,) for number in range(7)]
+
+
+def test_a_corrupt_file_is_reported_across_a_crash_and_loads_once_repaired(spark, tmp_path):
+    folder, raw = tmp_path / "landing/accounts/date=2026-01-01", RawZone(spark, str(tmp_path / "raw"))
+    write_file(folder / "sound.parquet", id=[1])
+    (folder / "corrupt.parquet").write_bytes(NOT_PARQUET)
+    raw.tables[ACCOUNTS] = failing_once(raw.tables[ACCOUNTS])
+    with pytest.raises(PlannedFailure):
+        raw.load(str(tmp_path / "landing"), drifting=True)
+    raw.load(str(tmp_path / "landing"))
+    assert (rows_of(raw.images(ACCOUNTS), "id"), raw.unreadable_files(ACCOUNTS).count()) == ([(1,)], 1)
+
+    write_file(folder / "corrupt.parquet", id=[2])
+    for _ in range(2):
+        raw.retry_unreadable()
+    assert (rows_of(raw.images(ACCOUNTS), "id"), raw.unreadable_files(ACCOUNTS).count()) == ([(1,), (2,)], 0)
+
+
+def test_a_message_cannot_hide_trailing_junk_behind_an_end_mark(spark):
+    forged = b'{"payload":{"after":{"id":1}}},"end of message"] junk'
+    classified = messages.classify(spark.createDataFrame(feed_rows([forged]), FEED_SCHEMA))
+    assert rows_of(classified, "reason") == [("bad_json",)]
+
+
+def test_recovering_twice_lands_each_skipped_image_once(spark, tmp_path):
+    feed = spark.createDataFrame(feed_rows([IMAGE, b'{"after":{"id":2}}', b'{"after":{}}']) * 2, FEED_SCHEMA)
+    landing = Landing(spark, str(tmp_path / "landing"))
+    assert [rows_of(landing.recover(feed), "msg_offset") for _ in range(2)] == [[(1,)], []]
+    assert landing.images().count() == 1
+
+
+def test_an_extract_beats_what_came_before_it_and_yields_to_what_came_after(spark, tmp_path, inbox):
+    landing, raw = Landing(spark, str(tmp_path / "landing")), RawZone(spark, str(tmp_path / "raw"))
+    write_dataset(inbox, "a", FEED_SCHEMA, feed_rows([b'{"payload":{"after":{"id":1,"customer_id":2}}}']))
+    landing.start(folder_feed(spark, str(inbox))).awaitTermination()
+    for day, owner in [(1, 2), (6, 6), (4, 6)]:
+        extract = spark.createDataFrame([{"id": 1, "customer_id": day}], ACCOUNTS.extract_schema)
+        landing.seed({ACCOUNTS: extract}, NOON.replace(day=day))
+        raw.load(landing.root)
+        assert rows_of(current_rows(raw.images(ACCOUNTS), ACCOUNTS), "customer_id") == [(owner,)]
 
 
 def test_whole_images_still_load_beside_a_corrupt_file(spark, tmp_path, inbox):
@@ -177,7 +233,7 @@ def test_whole_images_still_load_beside_a_corrupt_file(spark, tmp_path, inbox):
     landing.start(folder_feed(spark, str(inbox))).awaitTermination()
     for table in (ACCOUNTS, CUSTOMERS):
         (tmp_path / "landing" / table.name / "corrupt.parquet").write_bytes(NOT_PARQUET)
-    raw.load(landing.root)
+    raw.load(landing.root, foreign_files=True)
 
     [row] = raw.read(ACCOUNTS).collect()
     assert (row.v.toPython(), row.broker_time) == ({"id": 1, "extra": {"kept": [1, 2]}}, NOON)
@@ -185,21 +241,21 @@ def test_whole_images_still_load_beside_a_corrupt_file(spark, tmp_path, inbox):
     assert raw.images(CUSTOMERS).count() == 0
 
 
-def test_a_load_that_dies_before_recording_its_files_adds_nothing_when_retried(spark, tmp_path):
+def test_a_load_that_dies_before_recording_its_cut_adds_nothing_when_retried(spark, tmp_path):
     write_file(tmp_path / "landing/accounts/date=2026-01-01/a.parquet", id=[1, 2], change_pos=[1, 2])
     RawZone(spark, str(tmp_path / "raw")).load(str(tmp_path / "landing"))
-    for record in (tmp_path / "raw/accounts/_progress/commits").iterdir():
+    for record in (tmp_path / "raw/_cuts").iterdir():
         record.unlink()
     raw = RawZone(spark, str(tmp_path / "raw"))
     raw.load(str(tmp_path / "landing"))
-    assert rows_of(raw.images(ACCOUNTS), "id") == [(1,), (2,)]
+    assert rows_of(raw.pinned().images(ACCOUNTS), "id") == [(1,), (2,)]
 
 
 def test_seeding_twice_gives_back_the_extract_once(spark, tmp_path, odd_bank):
     landing, raw = Landing(spark, str(tmp_path / "landing")), RawZone(spark, str(tmp_path / "raw"))
     extracts = {table: read_extract(spark, odd_bank, table) for table in TABLES}
     for _ in range(2):
-        landing.seed(extracts, date(2026, 3, 1))
+        landing.seed(extracts, datetime(2026, 3, 1))
         raw.load(landing.root)
     for table, extract in extracts.items():
         assert raw.read(table).count() == extract.count()

@@ -11,9 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cdcmart.operators.merge import BROADCAST_KEYS, DuplicateKeyError, require_unique, upsert
+from cdcmart.storage.log import ConcurrentWriteError, Log
 from cdcmart.storage.scratch import checkpointed_with, held, workspace
-from cdcmart.storage.table import COMPACT_EVERY, NULL_PARTITION, ConcurrentWriteError, Partitioning, Table
-from tests.compare import rows_of
+from cdcmart.storage.table import COMPACT_EVERY, NULL_PARTITION, Partitioning, Table
+from cdcmart.storage.views import select_all
+from tests.compare import final_plan, rows_of, rows_on_disk
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (5, 6, 7))
 
@@ -64,11 +66,73 @@ def test_a_merge_moves_rows_adds_columns_and_spares_other_partitions(spark, conf
     tuesday = [folder for folder in table.folders() if folder.endswith(str(TUESDAY))]
     updates = [(1, WEDNESDAY, "moved"), (3, None, "changed"), (None, None, "added")]
     upsert(table, spark.createDataFrame(updates, "id int, day date, note string"), ["id"])
-    assert set(rows_of(table.read(), "id", "day", "note")) == {*updates, (2, TUESDAY, None), (None, None, None)}
+    merged = rows_of(table.read(), "id", "day", "note")
+    assert len(merged) == 5 and set(merged) == {*updates, (2, TUESDAY, None), (None, None, None)}
+    assert rows_of(table.fold().read(), "id", "day", "note") == merged
     assert table.partitions() == [str(TUESDAY), str(WEDNESDAY), NULL_PARTITION]
     assert tuesday[0] in table.folders()
 
 
+@pytest.fixture
+def large_table(spark, tmp_path) -> Table:
+    rows = spark.range(3000).select("id", F.date_add(F.lit(MONDAY), (F.col("id") % 3).cast("int")).alias("day"))
+    return Table(spark, str(tmp_path / "large"), Partitioning.by_day("day")).append(rows)
+
+
+def test_a_merge_writes_only_its_own_rows(spark, large_table):
+    for _ in range(2):
+        upsert(large_table, spark.range(2995, 3005).withColumn("day", F.lit(MONDAY)), ["id"])
+    assert rows_on_disk(f"{large_table.path}/data") == 3020
+    for rows in (large_table.read(), spark.sql(select_all(large_table))):
+        assert rows_of(rows.where("id > 2992")) == [(2993, WEDNESDAY), *((n, MONDAY) for n in range(2994, 3005))]
+
+
+@pytest.mark.parametrize(("first_id", "probed"), [(3000, False), (2999, True)])
+def test_new_ids_are_not_looked_up_and_stored_keys_are_not_shuffled(spark, configure, large_table, first_id, probed):
+    class Watched(Table):
+        def supersede(self, old, *others):
+            assert (old is not None) == probed
+            assert old is None or "hashpartitioning" not in final_plan(old)
+            return super().supersede(old, *others)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    watched = Watched(spark, large_table.path, large_table.partitioning)
+    upsert(watched, spark.range(first_id, 3010).withColumn("day", F.lit(MONDAY)), ["id"])
+    assert large_table.read().count() == 3010
+
+
+def test_a_filter_on_one_day_of_a_view_reads_only_that_day(spark, large_table):
+    upsert(large_table, spark.range(1).withColumn("day", F.lit(TUESDAY)), ["id"])
+    monday = spark.sql(select_all(large_table)).where(F.col("day") == MONDAY)
+    for file in Path(large_table.path, "data").rglob("*.parquet"):
+        if file.parent.name != f"day={MONDAY}":
+            file.write_text("damaged on purpose, so that reading it would fail")
+    assert len(monday.collect()) == 999
+
+
+def test_an_expiry_keeps_what_retained_versions_need_and_removes_only_its_own(spark, table):
+    upsert(table, spark.createDataFrame([(1, WEDNESDAY)], "id int, day date"), ["id"])
+    merged = rows_of(table.fold().read())
+    assert table.expire(before=2).left_over == []
+    assert (table.has_version(1), rows_of(table.at(2).read())) == (False, merged)
+
+    stranger = Table(spark, table.path, table.partitioning).expire(before=99)
+    assert stranger.freed_bytes == 0 and len(stranger.left_over) == 3
+    assert table.expire(before=99).freed_bytes > 0
+    assert not any(Path(path).exists() for path in stranger.left_over)
+    assert rows_of(Table(spark, table.path, table.partitioning).read()) == merged
+    assert rows_on_disk(table.path) == len(merged)
+
+
+def test_the_end_of_a_log_is_found_without_listing_it(spark, tmp_path, monkeypatch):
+    log = Log(spark, str(tmp_path))
+    log.append({"number": 1})
+    monkeypatch.setattr(Log, "numbers", None)
+    for number in range(2, 20):
+        log.append({"number": number})
+        assert Log(spark, str(tmp_path)).latest() == {"number": number}
+
+
 def test_repeated_keys_can_be_refused_before_a_merge(spark):
     rows = spark.createDataFrame([(1,), (2,), (2,), (None,), (None,)], "id int")
     assert require_unique(rows.where("NOT id <=> 2"), ["id"]).count() == 3

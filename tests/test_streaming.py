@@ -16,18 +16,19 @@ from cdcmart.sources.feed import Replay, folder_feed
 from cdcmart.streaming import queries
 from cdcmart.streaming.activity import AccountSessions, HourlyTotals
 from cdcmart.streaming.alerts import PostingMatch, StuckPending, VelocityAlerts
-from cdcmart.streaming.dedupe import MAX_STALL_HOURS, DedupedChanges
+from cdcmart.streaming.dedupe import DedupedChanges
 from cdcmart.streaming.mirrors import CustomerHistory, LatestAccounts, TransactionFacts
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, rows_of, rows_on_disk
 from tests.odd_bank import write_dataset
 
-IN_BROKER_ORDER = {
+DEDUPLICATING = {
     DedupedChanges: queries.stream_dedupe_changes,
     HourlyTotals: queries.stream_hourly_totals,
     AccountSessions: queries.stream_account_sessions,
     VelocityAlerts: queries.stream_velocity_alerts,
 }
 IN_ANY_ORDER = {
+    **DEDUPLICATING,
     LatestAccounts: queries.stream_latest_accounts,
     CustomerHistory: queries.stream_customer_history,
     PostingMatch: queries.stream_posting_match,
@@ -45,7 +46,7 @@ def crash_after_writing(job_class, spark, home, feed, *lookups):
         Crashing(spark, home, *lookups).start(feed).awaitTermination()
 
 
-@pytest.mark.parametrize("job_class", IN_BROKER_ORDER)
+@pytest.mark.parametrize("job_class", DEDUPLICATING)
 def test_other_cuts_and_a_repeated_batch_change_nothing(spark, tmp_path, odd_bank, job_class):
     replay = Replay(read_feed(spark, odd_bank), [datetime(2026, 3, 2, 0, 10), datetime(2026, 3, 7, 0, 30)])
     for wave in replay.waves():
@@ -53,7 +54,7 @@ def test_other_cuts_and_a_repeated_batch_change_nothing(spark, tmp_path, odd_ban
             crash_after_writing(job_class, spark, str(tmp_path), replay.stream())
         job = job_class(spark, str(tmp_path))
         job.start(replay.stream()).awaitTermination()
-    assert_matches_sql(job.result(), expected_sql(IN_BROKER_ORDER[job_class]), odd_bank)
+    assert_matches_sql(job.result(), expected_sql(DEDUPLICATING[job_class]), odd_bank)
 
 
 @pytest.mark.parametrize("job_class", IN_ANY_ORDER)
@@ -79,9 +80,9 @@ def test_facts_survive_a_crash_and_a_partition_that_lags(spark, tmp_path, odd_ba
     assert_matches_sql(job.result(), expected_sql(queries.stream_fact_transactions), odd_bank)
 
 
-def deliver(job, inbox, offset: int, sent: datetime, topic: str = TRANSACTIONS.topic, **image) -> None:
+def deliver(job, inbox, offset: int, sent: datetime, topic: str = TRANSACTIONS.topic, lsn=None, **image) -> None:
     """Let a job take one more insert as a batch of its own."""
-    value = json.dumps({"payload": {"op": "c", "after": image}}).encode()
+    value = json.dumps({"payload": {"op": "c", "after": image, "source": {"lsn": lsn}}}).encode()
     message = {"topic": topic, "msg_partition": 0, "msg_offset": offset, "broker_time": sent, "msg_value": value}
     inbox.mkdir(exist_ok=True)
     write_dataset(inbox, str(offset), FEED_SCHEMA, [message])
@@ -102,10 +103,59 @@ def test_an_insert_that_is_days_late_is_set_aside_rather_than_lost(spark, tmp_pa
     assert (rows_of(job.result()), rows_of(job.set_aside(), "transaction_id", "set_aside")) == ([], [(1, "far_off")])
 
 
-def test_a_longer_stall_can_be_allowed_for(spark, configure, tmp_path):
-    configure({MAX_STALL_HOURS: 30 * 24})
+def test_an_insert_counts_however_long_its_partition_was_stalled(spark, tmp_path):
     job = HourlyTotals(spark, str(tmp_path / "home"))
     for offset, day in enumerate([28, 29, 1]):
         sent = datetime(2026, 3, day)
         deliver(job, tmp_path / "inbox", offset, sent, id=offset, created_at=f"{sent.isoformat()}Z")
     assert rows_of(job.result(), "txn_count") == [(1,)] * 3
+
+
+def test_an_earlier_copy_that_is_read_second_takes_the_place_of_the_later(spark, tmp_path):
+    job, created = HourlyTotals(spark, str(tmp_path / "home")), "2026-03-01T09:00:00Z"
+    deliver(job, tmp_path / "inbox", 0, datetime(2026, 3, 1, 10, 30), id=1, amount=99, created_at=created)
+    deliver(job, tmp_path / "inbox", 1, datetime(2026, 3, 1, 9, 30), id=1, amount=10, created_at=created)
+    assert rows_of(job.result(), "txn_count", "total_amount", "delayed_count") == [(1, 10.0, 0)]
+
+
+def test_an_earlier_copy_on_another_account_splits_a_session(spark, tmp_path):
+    job = AccountSessions(spark, str(tmp_path / "home"))
+    inserts = [(1, 7, "09:40", 12), (3, 7, "10:40", 12), (4, 7, "11:05", 12), (2, 7, "10:10", 12), (2, 8, "10:10", 11)]
+    seen = []
+    for offset, (number, account, clock, sent) in enumerate(inserts):
+        image = {"id": number, "account_id": account, "created_at": f"2026-03-01T{clock}:00Z"}
+        deliver(job, tmp_path / "inbox", offset, datetime(2026, 3, 1, sent), **image)
+        seen.append(rows_of(job.result(), "account_id", "txn_count"))
+    assert seen[2:] == [[(7, 1), (7, 2)], [(7, 4)], [(7, 1), (7, 2), (8, 1)]]
+
+
+def test_a_change_that_passed_is_withdrawn_when_an_earlier_copy_turns_up(spark, tmp_path):
+    job, passed = DedupedChanges(spark, str(tmp_path / "home")), []
+    for offset, day in enumerate([7, 1, 4]):
+        deliver(job, tmp_path / "inbox", offset, datetime(2026, 3, day), lsn=5, id=1)
+        passed.append(rows_of(job.result(), "msg_offset"))
+    assert passed == [[(0,)], [(0,), (1,)], [(1,)]]
+
+
+def test_a_huge_amount_is_set_aside_and_stops_nothing(spark, tmp_path):
+    job = HourlyTotals(spark, str(tmp_path / "home"))
+    for number, amount in enumerate([1e40, 2.5]):
+        image = {"id": number, "amount": amount, "created_at": "2026-03-01T00:00:00Z"}
+        deliver(job, tmp_path / "inbox", number, datetime(2026, 3, 1), **image)
+    assert rows_of(job.result(), "total_amount") == [(2.5,)]
+    assert rows_of(job.set_aside(), "amount", "set_aside") == [(1e40, "huge_amount")]
+
+
+@pytest.mark.parametrize("table", [ACCOUNTS, CUSTOMERS, TRANSACTIONS], ids=lambda table: table.name)
+def test_a_batch_of_one_row_writes_a_handful(spark, tmp_path, odd_bank, table):
+    inbox, home = tmp_path / "inbox", str(tmp_path / "home")
+    lookups = [read_extract(spark, odd_bank, t).withColumnRenamed("id", t.key) for t in (ACCOUNTS, CUSTOMERS)]
+    job_class = {ACCOUNTS: LatestAccounts, CUSTOMERS: CustomerHistory}.get(table)
+    job = job_class(spark, home) if job_class else TransactionFacts(spark, home, *lookups)
+    read_feed(spark, odd_bank).write.parquet(str(inbox))
+    job.start(folder_feed(spark, str(inbox))).awaitTermination()
+    before = rows_on_disk(home)
+    deliver(job, inbox, 10**6, datetime(2026, 3, 9), table.topic, lsn=10**9, id=424242)
+    deliver(job, inbox, 10**6 + 1, datetime(2026, 3, 9), table.topic, lsn=10**9 + 1, id=424242)
+    assert before > 20 and rows_on_disk(home) - before == 5
+    assert job.result().where(F.col(table.key) == 424242).count() == 1

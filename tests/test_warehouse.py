@@ -2,31 +2,49 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cdcmart.crosscheck import expected_sql
 from cdcmart.ingest.messages import typed_changes
 from cdcmart.operators.scd2 import period_faults
-from cdcmart.plans.daily import run_daily
-from cdcmart.plans.drills import PlannedFailure, fail_next_write
-from cdcmart.plans.queries import run_layers_concurrently
-from cdcmart.runs import REPORT_TIME, RUNS
-from cdcmart.schema import ACCOUNTS, TRANSACTIONS
-from cdcmart.sources.datasets import read_all_landed, read_extract, read_feed, read_landed
+from cdcmart.plans import daily
+from cdcmart.plans.daily import run_daily, run_report
+from cdcmart.plans.drills import PlannedFailure, fail_next_write, failing_once
+from cdcmart.plans.flow import loaded_warehouse
+from cdcmart.plans.queries import daily_warehouse_run, expire_table_versions, run_layers_concurrently
+from cdcmart.plans.resync import resync
+from cdcmart.runs import EXTRACT_TIME, REPORT_TIME, RUNS
+from cdcmart.schema import ACCOUNTS, TABLES, TRANSACTIONS, SourceTable
+from cdcmart.sources.datasets import read_all_extracts, read_all_landed, read_extract, read_feed, read_landed
 from cdcmart.storage.scratch import checkpointed, new_table
 from cdcmart.storage.table import Partitioning
 from cdcmart.warehouse import facts, history, replicas
 from cdcmart.warehouse.catalog import FACTS, HISTORIES, Warehouse
 from cdcmart.warehouse.queries import CHANNEL
 from cdcmart.warehouse.staging import current_rows, stage
-from tests.compare import rows_of
+from tests.compare import connect, rows_of
 
 LATER = datetime(2026, 4, 1)
 
 
+def load(warehouse: Warehouse, images: dict[SourceTable, dict]) -> None:
+    """Add one whole image to each of some raw tables."""
+    position = sum(stored.version for stored in warehouse.raw.tables.values())
+    warehouse.raw.append(
+        {
+            table: warehouse.spark.createDataFrame([{"change_pos": position}], table.landed_schema)
+            .coalesce(1)
+            .withColumn("image", F.parse_json(F.lit(json.dumps(image))))
+            for table, image in images.items()
+        }
+    )
+
+
 def test_a_failed_step_stops_the_run_and_a_retry_does_only_the_rest(spark, odd_bank):
     warehouse = Warehouse.temporary(spark)
     warehouse.raw.append(read_all_landed(spark, odd_bank))
@@ -51,7 +69,7 @@ def test_condensing_changes_no_staged_row_and_spares_the_old_raw_files(spark, od
     warehouse.condense(ACCOUNTS)
     warehouse.raw.append({ACCOUNTS: RUNS[2].arrived(landed)})
 
-    view = warehouse.staging_view(ACCOUNTS, LATER)
+    view = stage(warehouse.images(ACCOUNTS), ACCOUNTS, LATER)
     assert rows_of(view) == rows_of(stage(landed, ACCOUNTS, LATER))
     assert old_files and old_files.isdisjoint(view.inputFiles())
 
@@ -128,7 +146,92 @@ def test_soft_deletes_do_not_depend_on_the_order_or_repetition_of_batches(spark,
 
 def test_nothing_is_lost_when_the_layers_run_side_by_side(spark, odd_bank):
     report = run_layers_concurrently(spark, odd_bank).collect()
-    assert [row.complete for row in report] == [True] * 3
+    assert [(row.complete, row.ownerless_facts) for row in report] == [(True, 0)] * 3
     landed = {table.name: rows.count() for table, rows in read_all_landed(spark, odd_bank).items()}
     assert all(row.raw_rows > landed[row.source_table] for row in report)
     assert spark.streams.active == []
+
+
+def test_a_load_between_two_layers_leaves_no_fact_without_its_owner(spark, monkeypatch):
+    def open_account(number: int) -> None:
+        payment = {"id": number, "account_id": number, "created_at": f"2026-01-0{number}T00:00:00Z"}
+        load(warehouse, {ACCOUNTS: {"id": number, "customer_id": 9}, TRANSACTIONS: payment})
+
+    warehouse = Warehouse.temporary(spark)
+    open_account(1)
+    monkeypatch.setattr(daily, "_merge_histories", lambda _, staged, *__: (staged(ACCOUNTS), open_account(2)))
+    run_daily(warehouse, REPORT_TIME, ["snapshots", "facts"])
+    run_daily(warehouse, LATER, ["facts"])
+    assert rows_of(warehouse.tables[FACTS].read(), "transaction_id", "customer_id") == [("1", "9"), ("2", "9")]
+
+
+def test_a_run_sees_nothing_of_a_load_that_is_only_partly_done(spark):
+    warehouse = Warehouse.temporary(spark)
+    warehouse.raw.tables[ACCOUNTS] = failing_once(warehouse.raw.tables[ACCOUNTS])
+    with pytest.raises(PlannedFailure):
+        load(warehouse, {ACCOUNTS: {"id": 1}, TRANSACTIONS: {"id": 1, "account_id": 1}})
+    assert (warehouse.images(TRANSACTIONS).count(), warehouse.pinned().images(TRANSACTIONS).count()) == (1, 0)
+
+
+def test_a_complete_load_can_follow_another_and_is_not_misled_by_compaction(spark, monkeypatch):
+    monkeypatch.setattr("cdcmart.storage.table.COMPACT_EVERY", 2)
+    warehouse = Warehouse.temporary(spark)
+    for day, (number, status) in enumerate([(1, "PENDING"), (2, "PENDING"), (3, "FAILED"), (2, "COMPLETED")], 1):
+        load(warehouse, {TRANSACTIONS: {"id": number, "status": status}})
+        run_daily(warehouse, LATER.replace(day=day), ["facts"], load_facts=facts.load_complete if day > 1 else facts.load_full)
+    written = rows_of(warehouse.tables[FACTS].read(), "transaction_id", "status", F.day("load_timestamp"))
+    assert written == [("1", "PENDING", 2), ("2", "COMPLETED", 4), ("3", "FAILED", 3)]
+
+
+def test_huge_money_is_counted_apart_or_refused_but_never_lost_silently(spark):
+    warehouse = Warehouse.temporary(spark)
+    for number, amount in enumerate([1e40, 2.5]):
+        load(warehouse, {TRANSACTIONS: {"id": number, "amount": amount}})
+    run_daily(warehouse, LATER, ["facts"])
+    assert rows_of(run_report(warehouse.tables, LATER), "row_count", "money_total", "huge_values") == [(2, 2.5, 1)]
+    exact = Warehouse(spark, warehouse.root, warehouse.namespace, exact_money=True)
+    assert rows_of(exact.set_aside(TRANSACTIONS), "amount") == [(1e40,)]
+    assert rows_of(exact.images(TRANSACTIONS), "amount") == rows_of(exact.staging_view(TRANSACTIONS, LATER), "amount")
+    with pytest.raises(PySparkException, match="too large amount"):
+        Warehouse(spark, warehouse.root, exact_money=True, strict=True).images(TRANSACTIONS).collect()
+
+
+def test_published_views_follow_the_loads_of_another_process(spark):
+    warehouse, reader = Warehouse.temporary(spark), spark.newSession()
+    run_daily(warehouse, LATER, ["staging"])
+    for number in (1, 2):
+        load(Warehouse(spark, warehouse.root), {ACCOUNTS: {"id": number}})
+        assert reader.table(f"{warehouse.namespace}.stage_accounts").count() == number
+
+
+def test_after_a_resync_only_extra_ids_differ_and_the_views_agree_with_the_runs(spark, odd_bank):
+    (warehouse, landing), extracts = loaded_warehouse(spark, odd_bank, with_feed=False), read_all_extracts(spark, odd_bank)
+    resync(warehouse, landing, extracts, EXTRACT_TIME, LATER)
+    corrections = landing.images().count()
+    again = resync(warehouse, landing, extracts, EXTRACT_TIME, LATER)
+    assert landing.images().count() == corrections > 0
+    for table in TABLES:
+        assert set(rows_of(again[table], "problem")) <= {("extra",)}
+        assert rows_of(warehouse.staging_view(table, LATER)) == rows_of(stage(warehouse.images(table), table, LATER))
+
+
+def test_an_expiry_removes_exactly_the_versions_past_their_retention(spark, odd_bank):
+    figures = connect(odd_bank).sql(expected_sql(daily_warehouse_run)).fetchall()
+    expected = {(name, time): (rows, open_rows, money) for time, name, rows, _, _, open_rows, money in figures}
+    report = expire_table_versions(spark, odd_bank).collect()
+    assert len(report) == 30
+    for row in report:
+        assert row.retained == (row.run_time >= RUNS[row.pass_no].time)
+        assert row[4:7] == (expected[row.table_name, row.run_time] if row.retained else (None,) * 3)
+        retained = [expected[row.table_name, run.time][0] for run in RUNS[row.pass_no :]]
+        assert row.stored_rows == sum(retained) if "mart" in row.table_name else row.stored_rows >= retained[-1]
+
+
+def test_runs_go_on_after_an_expiry(spark):
+    warehouse = Warehouse.temporary(spark)
+    for day in (1, 2, 3):
+        load(warehouse, {ACCOUNTS: {"id": 1, "balance": day}})
+        run_daily(warehouse, LATER.replace(day=day), ["staging", "snapshots"])
+        warehouse.expire(timedelta(0), LATER.replace(day=day, hour=1))
+    history = Warehouse(spark, warehouse.root).tables[HISTORIES[ACCOUNTS]].read()
+    assert rows_of(history, "balance") == [(1.0,), (2.0,), (3.0,)]
