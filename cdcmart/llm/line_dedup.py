@@ -95,8 +95,7 @@ def _repeats(docs: DataFrame, match: LineMatch) -> DataFrame:
         exact = _exact_repeats(lines).withColumn("exact", F.lit(True))
         near = _near_repeats(variants, match).withColumn("exact", F.lit(False))
         repeats = exact.union(near).groupBy("place.doc_id", "place.version")
-        repeats = repeats.agg(numbers(True).alias("exact_lines"), numbers(False).alias("near_lines"))
-        return stored_keys(repeats, F.size("exact_lines") + F.size("near_lines"))
+        return stored(repeats.agg(numbers(True).alias("exact_lines"), numbers(False).alias("near_lines")))
 
 
 def _placed(rows: DataFrame) -> DataFrame:
