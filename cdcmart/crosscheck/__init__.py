@@ -7,14 +7,16 @@ for the shared common table expressions in this folder's `name.sql`.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 from string import Template
 
 
 def expected_sql(query: Callable) -> str | None:
     """The statement for a query function; None if its result is approximate or open."""
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_sql(statement.read_text()) if statement.is_file() else None
 
 

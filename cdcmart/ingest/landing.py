@@ -12,7 +12,6 @@ nothing. Its receipt names them, so loaders find it without listing any dated fo
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
@@ -134,7 +133,8 @@ class Landing:
         name = f"recovered-{sum(receipt['name'].startswith('recovered-') for receipt in receipts)}"
         landed = self.images().where(F.col("batch") != name)
         missing = distinct_messages(bare_images(feed)).join(landed, ["source_table", *FEED_ORDER], "left_anti")
-        rows = missing.select(F.col("source_table").alias("folder"), day_of("broker_time").alias("date"), "image", *FEED_ORDER)
+        placed = missing.withColumns({"folder": F.col("source_table"), "date": day_of("broker_time")})
+        rows = placed.select("folder", "date", "image", *FEED_ORDER)
         self._write(rows, name, self._backfills, receipts)
         return self.images().where(F.col("batch") == name)
 

@@ -18,7 +18,6 @@ from cdcmart.ingest.landing import Landing
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import stack, stack_named
 from cdcmart.operators.merge import DuplicateKeyError
-from cdcmart.parallel import together
 from cdcmart.plans import drills
 from cdcmart.plans.daily import LAYERS, run_daily, run_report
 from cdcmart.plans.flow import catch_up, continuous_ingest, ingest, loaded_warehouse
@@ -283,7 +282,7 @@ def recover_skipped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outcomes(table: SourceTable) -> DataFrame:
         own = recovered.where(F.col("source_table") == table.name)
-        rivals, earlier = (lookup(state.images(table), own.select("id"), "id", "left_semi") for state in (warehouse, before))
+        rivals, earlier = (lookup(state.images(table), own, "id", "left_semi") for state in (warehouse, before))
         staged = latest_images(rivals, table).select("id", F.struct(*FEED_ORDER).alias("staged"))
         return lookup(lookup(own, staged, "id"), earlier.groupBy("id").count(), "id")
 
@@ -297,7 +296,8 @@ def resync_from_source(spark: SparkSession, data_dir: str, run_time: datetime =
     Changes that capture lost never come again, so only the source can repair them. There is a row per
     correction: the problem as found, the time now staged, and its open mart row or its fact.
     """
-    (warehouse, landing), extracts = loaded_warehouse(spark, data_dir, with_feed=False), read_all_extracts(spark, data_dir)
+    warehouse, landing = loaded_warehouse(spark, data_dir, with_feed=False)
+    extracts = read_all_extracts(spark, data_dir)
     run_daily(warehouse, REPORT_TIME)
     found = resync(warehouse, landing, extracts, EXTRACT_TIME, run_time)
     left = stack(differences(warehouse, extracts).values()).groupBy("problem").count()

@@ -48,7 +48,8 @@ def resync(
     for table, ids in wrong.items():
         corrections = ids.select(F.col("id").alias("corrected_id"), at(taken_at).alias("corrected_at"))
         warehouse.corrections[table].append(corrections, taken_at.isoformat())
-    landing.seed({table: extracts[table].join(ids, "id", "left_semi") for table, ids in wrong.items()}, taken_at, "resync")
+    right = {table: extracts[table].join(ids, "id", "left_semi") for table, ids in wrong.items()}
+    landing.seed(right, taken_at, "resync")
     warehouse.raw.load(landing.root)
     warehouse.publish_staging()
 

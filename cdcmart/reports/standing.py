@@ -38,7 +38,10 @@ def rebuild_reports(warehouse: Warehouse, report_day: datetime) -> DataFrame:
         reports = {
             "account_ledger": (partial(ledger.running_ledger, transactions), "signed_amount"),
             "daily_balance_totals": (partial(balances.daily_totals, history), "total_balance"),
-            "monthly_account_statement": (partial(balances.monthly_statements, history, transactions), "closing_balance"),
+            "monthly_account_statement": (
+                partial(balances.monthly_statements, history, transactions),
+                "closing_balance",
+            ),
             "daily_transaction_summary": (partial(activity.daily_summary, transactions, accounts), "completed_amount"),
             "customer_overview": (partial(activity.overview, customers, accounts, transactions), "total_balance"),
             "top_customers_by_month": (partial(activity.top_customers, transactions, accounts), "total_amount"),

@@ -68,7 +68,8 @@ class AccountSessions(NewTransactionsJob):
         onward = [str(period) for period in periods(self.journal.partitions()) if first and period >= first[0]]
         pieces = self.results.stacked_with(self.compute(self.journal.read(onward)), before)
         key = ["account_id", "session_start", F.expr(self.results.partitioning.expression)]
-        self.results.write(latest_per_key(running_sessions(pieces), key, ["session_end"]), before + onward, batch.number)
+        sessions = latest_per_key(running_sessions(pieces), key, ["session_end"])
+        self.results.write(sessions, before + onward, batch.number)
 
     def result(self) -> DataFrame:
         sessions = super().result().where("is_last").drop("is_last")

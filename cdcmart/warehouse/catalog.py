@@ -136,7 +136,8 @@ class Warehouse:
         """The tables as they were right after a run, as far as those versions are retained."""
         runs = [run["versions"] for run in self._runs.after(0) if run["time"] == run_time.isoformat()]
         versions = runs[-1].items() if runs else ()
-        return {name: self.tables[name].at(number) for name, number in versions if self.tables[name].has_version(number)}
+        tables = self.tables
+        return {name: tables[name].at(number) for name, number in versions if tables[name].has_version(number)}
 
     def expire(self, retention: timedelta, now: datetime) -> dict[str, Expired]:
         """Apply `Table.expire` to the versions that a run superseded more than `retention` before `now`."""
@@ -145,7 +146,8 @@ class Warehouse:
         return expired | {f"stage_{t.name}": table.expire(table.version - 1) for t, table in self._condensed.items()}
 
     def _usable(self, table: SourceTable) -> str:
-        return f"NOT {too_large_sql('v', table.money)}" if self.exact_money and table.money and not self.strict else "true"
+        sets_aside = self.exact_money and table.money and not self.strict
+        return f"NOT {too_large_sql('v', table.money)}" if sets_aside else "true"
 
     def _typed(self, table: SourceTable, after: int = 0) -> DataFrame:
         return self.raw.images(table, after, self._usable(table), strict=self.strict, exact_money=self.exact_money)

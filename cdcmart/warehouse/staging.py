@@ -93,8 +93,10 @@ def stage_sql(images: str, table: SourceTable, run_time: datetime | None = None)
     sources = {table.key: "id", "created_at": created, "transaction_time": created, "transaction_type": "txn_type"}
     values = {name: sources.get(name, name) for name in _VIEW_COLUMNS[table]}
     values |= {name: f"CAST({value} AS STRING)" for name, value in values.items() if name.endswith("_id")}
-    values["load_timestamp"] = f"TIMESTAMP_NTZ '{run_time}'" if run_time else "convert_timezone('UTC', localtimestamp())"
-    order = [f"{created if table is CUSTOMERS else 'created_at'} DESC NULLS FIRST", *(f"{c} DESC" for c in ARRIVAL_ORDER)]
+    now = "convert_timezone('UTC', localtimestamp())"
+    values["load_timestamp"] = f"TIMESTAMP_NTZ '{run_time}'" if run_time else now
+    order = [f"{created if table is CUSTOMERS else 'created_at'} DESC NULLS FIRST"]
+    order += [f"{column} DESC" for column in ARRIVAL_ORDER]
     return f"""
         SELECT {", ".join(f"{value} AS {name}" for name, value in values.items())}
         FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {", ".join(order)}) AS place FROM {images})

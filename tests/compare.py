@@ -10,10 +10,6 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from cdcmart.schema import TABLES
-
-DATASETS = ["change_feed", *(f"{kind}_{table.name}" for kind in ("landed", "source") for table in TABLES)]
-
 
 def given_data(size: str) -> str:
     if not (folder := os.environ.get("TEST_DATA_DIR")):
@@ -24,9 +20,8 @@ def given_data(size: str) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view per dataset."""
     database = duckdb.connect()
-    for name in DATASETS:
-        path = Path(data_dir) / f"{name}.parquet"
-        database.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 

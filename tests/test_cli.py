@@ -85,7 +85,8 @@ def test_the_check_finds_violations_that_were_landed_and_loaded(spark, tmp_path)
 
 def test_repairs_reports_and_upkeep_run_on_one_warehouse(spark, tmp_path, odd_bank, inbox, capsys):
     root, named = ["--root", str(tmp_path / "bank")], ["--namespace", "kept_up"]
-    main(["flow", *root, *named, "--feed-folder", inbox, "--run-time", "2026-03-08", "--complete", "--refuse-duplicates"])
+    merges = ["--complete", "--refuse-duplicates"]
+    main(["flow", *root, *named, *merges, "--feed-folder", inbox, "--run-time", "2026-03-08"])
     main(["recover", *root, "--data", odd_bank])
     main(["resync", *root, *named, "--data", odd_bank, "--taken-at", "2026-03-09", "--run-time", "2026-03-10"])
     main(["reports", *root, "--day", "2026-03-10"])

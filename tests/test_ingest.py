@@ -165,7 +165,8 @@ def test_a_file_that_is_damaged_behind_its_footer_is_reported(spark, tmp_path):
 def test_a_late_batch_for_an_old_day_is_loaded_and_an_idle_load_lists_no_days(spark, tmp_path, inbox, monkeypatch):
     landing, raw = Landing(spark, str(tmp_path / "landing")), RawZone(spark, str(tmp_path / "raw"))
     for offset, day in enumerate([28, 1]):
-        write_dataset(inbox, str(day), FEED_SCHEMA, [feed_rows([IMAGE], offset)[0] | {"broker_time": NOON.replace(day=day)}])
+        [message] = feed_rows([IMAGE], offset)
+        write_dataset(inbox, str(day), FEED_SCHEMA, [message | {"broker_time": NOON.replace(day=day)}])
         landing.start(folder_feed(spark, str(inbox))).awaitTermination()
         raw.load(landing.root)
     listed, names = [], Files.names

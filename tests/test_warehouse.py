@@ -178,7 +178,8 @@ def test_a_complete_load_can_follow_another_and_is_not_misled_by_compaction(spar
     warehouse = Warehouse.temporary(spark)
     for day, (number, status) in enumerate([(1, "PENDING"), (2, "PENDING"), (3, "FAILED"), (2, "COMPLETED")], 1):
         load(warehouse, {TRANSACTIONS: {"id": number, "status": status}})
-        run_daily(warehouse, LATER.replace(day=day), ["facts"], load_facts=facts.load_complete if day > 1 else facts.load_full)
+        load_facts = facts.load_complete if day > 1 else facts.load_full
+        run_daily(warehouse, LATER.replace(day=day), ["facts"], load_facts=load_facts)
     written = rows_of(warehouse.tables[FACTS].read(), "transaction_id", "status", F.day("load_timestamp"))
     assert written == [("1", "PENDING", 2), ("2", "COMPLETED", 4), ("3", "FAILED", 3)]
 
@@ -205,7 +206,8 @@ def test_published_views_follow_the_loads_of_another_process(spark):
 
 
 def test_after_a_resync_only_extra_ids_differ_and_the_views_agree_with_the_runs(spark, odd_bank):
-    (warehouse, landing), extracts = loaded_warehouse(spark, odd_bank, with_feed=False), read_all_extracts(spark, odd_bank)
+    warehouse, landing = loaded_warehouse(spark, odd_bank, with_feed=False)
+    extracts = read_all_extracts(spark, odd_bank)
     resync(warehouse, landing, extracts, EXTRACT_TIME, LATER)
     corrections = landing.images().count()
     again = resync(warehouse, landing, extracts, EXTRACT_TIME, LATER)

@@ -46,7 +46,8 @@ def run(spark, tmp_path) -> Callable[..., DataFrame]:
             landed = {**SOUND[table.name], "created_at": iso(1), "file_name": "f", "landed_at": jan(1)}
             rows = [{"change_pos": place, **landed, **row} for place, row in enumerate(given.get(table.name, ()))]
             write_dataset(tmp_path, f"landed_{table.name}", table.landed_schema, rows)
-            extract = [SOUND[table.name] | {"created_at": jan(1)} | row for row in given.get(f"source_{table.name}", ())]
+            source = SOUND[table.name] | {"created_at": jan(1)}
+            extract = [source | row for row in given.get(f"source_{table.name}", ())]
             write_dataset(tmp_path, f"source_{table.name}", table.extract_schema, extract)
         messages = [{"msg_partition": 0, "msg_offset": offset, **message} for offset, message in enumerate(feed)]
         write_dataset(tmp_path, "change_feed", FEED_SCHEMA, messages)
@@ -159,7 +160,8 @@ def test_balances_are_carried_over_quiet_days_and_move_with_their_type(run):
 
 
 def test_a_statement_averages_the_days_since_the_first_landing(run):
-    accounts = [{"id": 1, "balance": 10, "landed_at": jan(30)}, {"id": 1, "balance": 40, "landed_at": datetime(2026, 2, 3)}]
+    landings = [(10, jan(30)), (40, datetime(2026, 2, 3))]
+    accounts = [{"id": 1, "balance": balance, "landed_at": time} for balance, time in landings]
     rows = [{"id": 1, "amount": 5}, {"id": 2, "txn_type": "WITHDRAWAL", "created_at": "2026-02-01T00:00:00+09:00"}]
     assert rows_of(run("monthly_account_statement", accounts=accounts, transactions=rows)) == [
         (1, date(2026, 1, 1), 2, 10.0, 10.0, 5.0, 0.0),
@@ -178,7 +180,8 @@ def test_the_current_flag_is_inverted_for_customers_only(run):
 def test_customers_are_staged_by_time_and_accounts_by_text(run):
     # As text the whole second sorts last, since Z comes after the point.
     rows = [{"id": 1, "created_at": "2026-01-01T00:00:00Z"}, {"id": 1, "created_at": "2026-01-01T00:00:00.5Z"}]
-    assert rows_of(run("stage_customers", customers=rows[::-1]), "created_at") == [(jan(1).replace(microsecond=500_000),)]
+    later = jan(1).replace(microsecond=500_000)
+    assert rows_of(run("stage_customers", customers=rows[::-1]), "created_at") == [(later,)]
     assert rows_of(run("stage_accounts", accounts=rows), "created_at") == [(jan(1),)]
 
 
@@ -206,14 +209,16 @@ def test_each_way_of_landing_out_of_date_has_its_cause(run):
 
 
 def test_lateness_counts_from_the_first_landing_and_is_never_negative(run):
-    rows = [{"id": 1}, {"id": 1, "landed_at": jan(9)}, {"id": 2, "created_at": iso(5)}, {"id": 3}, {"id": 4, "landed_at": jan(4)}]
+    rows = [{"id": 1}, {"id": 1, "landed_at": jan(9)}, {"id": 2, "created_at": iso(5)}]
+    rows += [{"id": 3}, {"id": 4, "landed_at": jan(4)}]
     assert rows_of(run("late_arrival_profile", transactions=rows)) == [(0, 3, 3.0, 0.75), (3, 1, 1.0, 1.0)]
 
 
 def test_a_range_agrees_only_if_all_its_rows_do(run):
     source = [{"id": 63}, {"id": 64, "balance": Decimal("1.01")}, {"id": 128}]
     ranges = run("reconcile_by_checksum", accounts=[{"id": 63}, {"id": 64}], source_accounts=source)
-    assert rows_of(ranges.drop("source_table")) == [(0, 63, 1, 1, True), (64, 127, 1, 1, False), (128, 191, 1, 0, False)]
+    expected = [(0, 63, 1, 1, True), (64, 127, 1, 1, False), (128, 191, 1, 0, False)]
+    assert rows_of(ranges.drop("source_table")) == expected
 
 
 def test_a_lifecycle_keeps_the_first_time_of_each_status(run):
