@@ -81,7 +81,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows whose own text `find_contamination` clears, with all their columns."""
-    flagged = stored_keys(find_contamination(docs, benchmark, overlap).where("contaminated").select("doc_id", "version"))
+    findings = find_contamination(docs, benchmark, overlap)
+    flagged = stored_keys(findings.where("contaminated").select("doc_id", "version"))
     return docs.join(flagged, same_version(docs, flagged), "left_anti")
 
 

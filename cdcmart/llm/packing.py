@@ -56,7 +56,8 @@ def plan_sequences(tokens: DataFrame, costs: Mapping[int, float], batch_pieces:
         ties = [(name, "ascending") for name in ("doc_id", "version", "doc_offset")]
         batch = batch.drop_columns("batch").sort_by([("n_tokens", "descending"), *ties])
         bins, offsets, capacities = best_fit(batch["n_tokens"].to_pylist(), costs)
-        placed = {"sequence_id": (key[0].as_py() << 32) + bins, "sequence_offset": offsets, "capacity": capacities[bins]}
+        sequences = (key[0].as_py() << 32) + bins
+        placed = {"sequence_id": sequences, "sequence_offset": offsets, "capacity": capacities[bins]}
         return pa.table(dict(zip(batch.column_names, batch.columns)) | placed)
 
     batch = F.pmod(F.xxhash64("doc_id", "version", "doc_offset"), F.lit(max(1, math.ceil(count / batch_pieces))))

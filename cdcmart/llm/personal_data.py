@@ -163,7 +163,8 @@ def fit_personal_data_model(
     margins = trees.margins(features)
     calibration = Calibration.fit(margins[calibrating], labels[calibrating])
     found = calibration.probabilities(margins)
-    thresholds = {kind: threshold_for_recall(found[calibrating & labels & (kinds == kind)], min_recall) for kind in KINDS}
+    positives = calibrating & labels
+    thresholds = {kind: threshold_for_recall(found[positives & (kinds == kind)], min_recall) for kind in KINDS}
     return PersonalDataModel(trees, calibration, thresholds)
 
 

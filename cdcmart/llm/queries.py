@@ -121,7 +121,8 @@ def _span_report(found: DataFrame, kinds: Sequence[str], counted: Sequence[str])
 
     def entry(span: Column) -> Column:
         label = F.concat_ws(":", span["kind"], span["start"], span["end"])
-        return F.struct(span["start"], F.array_position(F.lit(list(kinds)), span["kind"]), span["end"], label.alias("label"))
+        rank = F.array_position(F.lit(list(kinds)), span["kind"])
+        return F.struct(span["start"], rank, span["end"], label.alias("label"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")

@@ -49,7 +49,7 @@ _GENERATORS = (
     _Generator("setting", False, r"""\w://[^\s?]*|[\w"'] {0,3}[:=] {0,3}["']?([^\s"',;]{6,})""", group=1, valid="."),
     _Generator("url_password", False, r"://[^\s:/@]+:([^\s/@]+)@", group=1),
     _Generator("token", False, r"[\w+/-]{16,}(?:\.[\w-]{8,})*={0,2}", valid="[0-9]|[a-z][A-Z]"),
-    _Generator("private_key", False, r"-----BEGIN [A-Z ]+-----\s+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", group=1),
+    _Generator("private_key", False, r"-----BEGIN [A-Z ]+-----\s+([\w+/=]+(?:\s+[\w+/=]+)*)", group=1),
 )
 
 KINDS = tuple(generator.kind for generator in _GENERATORS)
@@ -98,7 +98,8 @@ def fit_secret_model(labelled: DataFrame, min_recall: float = 0.99, max_texts: i
     network = CharNetwork.fit(snippets(~calibrating), labels[~calibrating])
     margins, truth = network.margins(snippets(calibrating)), labels[calibrating]
     calibration = Calibration.fit(margins, truth)
-    return SecretModel(network, calibration, threshold_for_recall(calibration.probabilities(margins[truth]), min_recall))
+    threshold = threshold_for_recall(calibration.probabilities(margins[truth]), min_recall)
+    return SecretModel(network, calibration, threshold)
 
 
 def secret_spans(text: Column, model: SecretModel) -> Column:

@@ -27,8 +27,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Each element combined with all those before it, in a logarithmic number of passes."""
 
     def widen(partial: Column, level: Column) -> Column:
-        reach = F.pow(2, level).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own))
+        step = F.pow(2, level).cast("int")
+        return F.transform(partial, lambda own, at: F.when(at >= step, combine(partial[at - step], own)).otherwise(own))
 
     def levels(bound: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))
@@ -90,7 +90,8 @@ def redact(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), between(F.array_max(reach), F.size(letters)))
 
     def redacted(spans: Column) -> Column:
-        result = let(_reach(spans), lambda reach: let(F.split(text, ""), lambda letters: rewritten(spans, reach, letters)))
+        letters = F.split(text, "")
+        result = let(_reach(spans), lambda reach: let(letters, lambda bound: rewritten(spans, reach, bound)))
         return F.when(F.size(spans) > 0, result).otherwise(text)
 
     return let(spans, redacted)

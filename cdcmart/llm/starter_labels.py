@@ -47,6 +47,7 @@ _NAME, _HOST = f"j{L * 6}", f"m{L * 7}"
 _LOCAL_PHONES = [f"({N}{D * 2}) {D * 3}-{D * 4}", f"{N}{D * 2}-{D * 3}-{D * 4}", f"{N}{D * 2}.{D * 3}.{D * 4}"]
 _PLAIN_NUMBERS = [N + D * count for count in (6, 7, 8, 9, 10)]
 _CARDS = [D * 16, D * 16, *(mark.join([D * 4] * 4) for mark in " -."), f"3{D * 3} {D * 6} {D * 5}"]
+_LONG_ADDRESSES = [f"2001:{H * 3}::{H * 4}", ":".join([H * 4] * 8)]
 
 _PERSONAL_DATA = [
     _Family("email", [f"{_NAME}@{_HOST}.com", f"{_NAME}.{D * 2}@{_HOST}{D}.co.uk", f"é{_NAME}ñ@{_HOST}.es"], _MAIL),
@@ -67,7 +68,7 @@ _PERSONAL_DATA = [
     _Family(None, [*_CARDS, D * 14, D * 18], _REFERENCES),
     _Family(None, [" ".join([f"20{D * 2}"] * 4), " ".join([f"19{D * 2}"] * 3)], _ANYWHERE),
     _Family("ip", [f"1{D * 2}.{N}{D}.{D}.1{D * 2}", f"{N}{D}.1{D * 2}.1{D * 2}.{N}{D}"], [*_ANYWHERE, "host {}"]),
-    _Family("ip", [f"1{D * 2}[.]{D * 2}[.]{D}[.]{D * 2}", f"2001:{H * 3}::{H * 4}", ":".join([H * 4] * 8)], ["{}", "IP {}"]),
+    _Family("ip", [f"1{D * 2}[.]{D * 2}[.]{D}[.]{D * 2}", *_LONG_ADDRESSES], ["{}", "IP {}"]),
     _Family(None, [f"1{D}:2{D}:3{D}", f"{D}:1{D}:0{D}", f"{D}.{D}.9{D * 2}.{D * 2}"], ["{}", "at {}", "build {}"]),
     _Family("ssn", [f"{D * 3}-{D * 2}-{D * 4}"], ["{}", "SSN {}"]),
     _Family("ssn", [D * 9, f"{D * 3} {D * 2} {D * 4}"], ["SSN: {}", "social security number {}"]),
@@ -81,14 +82,16 @@ _DIGEST_NAMES = ["commit {}", "sha256: {}", "md5={}", 'checksum = "{}"', "reques
 _PLAIN_NAMES = ["name: {}", 'title = "{}"', "host={}", '"type": "{}"', "Note: {}", "user={}", f"{_NAME}: {{}}"]
 _RANDOM = [A * 20, A * 32, B * 40, H * 32, H * 40, V * 40, f"{B * 22}=="]
 _KEY_BODY = "\n".join([B * 64] * 2)
+_WEB_TOKEN = f"eyJ{A * 17}.eyJ{A * 30}.{A * 24}"
+_LOGINS = [f"{scheme}://{_NAME}:{{}}@{_HOST}/db" for scheme in ("https", "mysql")]
 
 _SECRETS = [
     _Family("secret", _RANDOM, [*_KEY_NAMES, 'TOKEN = "{}"', "Authorization: Bearer {}", "my key is {}"]),
     _Family("secret", _RANDOM, _KEY_NAMES),
     _Family("secret", [f"ghp_{A * 36}", f"sk_live_{A * 24}", f"AKIA{U * 8}{D * 2}{U * 6}"], [*_ANYWHERE, *_KEY_NAMES]),
-    _Family("secret", [f"xoxb-{D * 11}-{A * 24}", f"AIza{A * 35}", f"eyJ{A * 17}.eyJ{A * 30}.{A * 24}"], ["{}", "key={}"]),
+    _Family("secret", [f"xoxb-{D * 11}-{A * 24}", f"AIza{A * 35}", _WEB_TOKEN], ["{}", "key={}"]),
     _Family("secret", [P * 8, P * 12, P * 16, f"{U}{_NAME}{D * 2}!", f"{_HOST}{D * 4}"], _PASSWORD_NAMES),
-    _Family("secret", [A * 10, f"{_NAME}{D * 3}"], [f"{kind}://{_NAME}:{{}}@{_HOST}/db" for kind in ("https", "mysql")]),
+    _Family("secret", [A * 10, f"{_NAME}{D * 3}"], _LOGINS),
     _Family("secret", [_KEY_BODY], [f"-----BEGIN {kind}PRIVATE KEY-----\n{{}}\n-----END" for kind in ("", "RSA ")]),
     _Family(None, [_KEY_BODY], [f"-----BEGIN {kind}-----\n{{}}\n-----END" for kind in ("PUBLIC KEY", "CERTIFICATE")]),
     _Family(None, _RANDOM, _DIGEST_NAMES),

@@ -32,7 +32,7 @@ ODD_ROWS: list[Row] = [
     (2**63 - 1, "x" * 20_000),
 ]
 
-_SYLLABLES = [start + end for start in ("b", "ch", "d", "l", "m", "r", "st", "t") for end in ("a", "en", "i", "or", "é")]
+_SYLLABLES = [start + end for start in "b ch d l m r st t".split() for end in "a en i or é".split()]
 
 
 def prose(seed: int, words: int) -> str:

@@ -52,7 +52,8 @@ def brute_force(rows: list[Row], items: list[Row]) -> list[tuple]:
             if (window := tuple(words[start : start + length])) in owners:
                 hit.update(range(start, start + length))
                 found.update(owners[window] - {None})
-        results.append((doc_id, len(words), len(hit), sorted(map(str, found)), bool(hit) and 20 * len(hit) >= len(words)))
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        results.append((doc_id, len(words), len(hit), sorted(map(str, found)), contaminated))
     return in_order(results)
 
 
@@ -68,9 +69,10 @@ def test_every_window_is_found_however_the_benchmark_is_cut(spark, benchmark, bl
 
 
 def test_the_packaged_query_digests_the_items(spark):
+    found = brute_force(given_rows("sf0.01"), given_rows("sf0.01", "benchmark"))
     expected = [
         (doc_id, words, hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), contaminated)
-        for doc_id, words, hit, items, contaminated in brute_force(given_rows("sf0.01"), given_rows("sf0.01", "benchmark"))
+        for doc_id, words, hit, items, contaminated in found
     ]
     assert any(row[-1] for row in expected)
     assert rows_of(contamination_report(spark, given_data("sf0.01"))) == expected

@@ -76,4 +76,5 @@ def test_templates_and_long_lines_keep_their_first_and_odd_rows_stay(spark):
     docs = documents(spark, [*ODD_ROWS, first, (1, edited(long, 1, 1)), *visitors, (9006, " One\tid\r\n ")])
     remaining = remove_duplicate_lines(docs)
     assert remaining.columns == docs.columns
-    assert rows_of(remaining, "doc_id", "text") == in_order([*ODD_ROWS, first, *((n, f"\nown {n}\n") for n, _ in visitors)])
+    expected = [*ODD_ROWS, first, *((n, f"\nown {n}\n") for n, _ in visitors)]
+    assert rows_of(remaining, "doc_id", "text") == in_order(expected)

@@ -41,7 +41,8 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, configure, percent, t
     texts = [prose(0, 260)]
     for seed in range(120):
         texts.append(edited(texts[seed * 7 % len(texts) // 2], seed, 2 + seed % 6))
-    rows = [(place * 37 % 127, text) for place, text in enumerate(texts)] + [(200 + n, texts[5].upper()) for n in range(40)]
+    rows = [(place * 37 % 127, text) for place, text in enumerate(texts)]
+    rows += [(200 + n, texts[5].upper()) for n in range(40)]
     expected = brute_force(rows, percent)
     assert 5 < sum(row[-1] for row in expected) < 100
     assert rows_of(near_duplicate_groups(documents(spark, rows), Similarity(percent), tile_rows)) == expected
@@ -67,7 +68,8 @@ def test_odd_rows_have_their_defined_groups(spark):
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     long = prose(1, 100_000)
     docs = documents(spark, [*ODD_ROWS, (3, long), (1, edited(long, 1, 50)), (2, long), (2, long)])
-    assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("doc_id IS NULL OR doc_id NOT IN (2, 3)").distinct())
+    expected = docs.where("doc_id IS NULL OR doc_id NOT IN (2, 3)").distinct()
+    assert rows_of(drop_near_duplicates(docs)) == rows_of(expected)
 
 
 def test_half_keys_collide_as_often_as_the_similarity_predicts():

@@ -43,7 +43,11 @@ def test_sequences_hold_every_token_once_whatever_the_layout(spark):
         assert piece.sequence_offset in sequence.starts and len(sequence.ids) == piece.capacity
         return tuple(sequence.ids[piece.sequence_offset :][: piece.n_tokens])
 
-    expected = [(r.doc_id, at, tuple(r.ids[at : at + 256])) for r in tokens.collect() for at in range(0, r.n_tokens, 256)]
+    expected = [
+        (row.doc_id, at, tuple(row.ids[at : at + 256]))
+        for row in tokens.collect()
+        for at in range(0, row.n_tokens, 256)
+    ]
     assert Counter((piece.doc_id, piece.doc_offset, content(piece)) for piece in plan.collect()) == Counter(expected)
     assert sum(own != -1 for row in sequences.values() for own in row.ids) == sum(len(piece[2]) for piece in expected)
     assert rows_of(plan) == rows_of(other_plan)

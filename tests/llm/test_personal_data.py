@@ -50,14 +50,16 @@ def model(spark):
 
 
 def test_the_rules_match_plain_patterns_on_tangled_text(spark, model):
-    fragments = [*"@._-+ (é😀\n01", "a", "255.", "256", "0000007.", "1.2.3.4", "x@y.z", "4111 1111-1111 1111", "+1 555 0100"]
+    fragments = [*"@._-+ (é😀\n01", "a", "255.", "256", "0000007.", "1.2.3.4"]
+    fragments += ["x@y.z", "4111 1111-1111 1111", "+1 555 0100"]
     texts = ["".join(random.Random(n).choices(fragments, k=25)) for n in range(1500)]
     for doc_id, spans in find_personal_data(documents(spark, enumerate(texts)), model).collect():
         assert sorted(span[:3] for span in spans if span.by_rule) == sorted(rule_spans(texts[doc_id], RULES))
 
 
 def test_long_runs_and_many_spans_neither_overflow_nor_stall(spark, model):
-    texts = ["7" * 300_000, "1 " * 50_000, "a" * 300_000 + " @", "x@" + "y." * 100_000 + "z", "me@example.org é " * 20_000]
+    texts = ["7" * 300_000, "1 " * 50_000, "a" * 300_000 + " @", "x@" + "y." * 100_000 + "z"]
+    texts.append("me@example.org é " * 20_000)
     redacted = dict(rows_of(redact_personal_data(documents(spark, enumerate(texts)), model), "doc_id", "text"))
     assert [redacted[n] for n in (0, 2, 3, 4)] == [texts[0], texts[2], "[EMAIL]", "[EMAIL] é " * 20_000]
 
@@ -106,7 +108,8 @@ def test_trees_learn_an_interaction_and_give_the_same_margins_in_sql(spark):
     trees = BoostedTrees.fit(features[:400], labels[:400], count=10)
     assert ((trees.margins(features) > 0) == labels).all()
     rows = spark.createDataFrame([(row,) for row in features.tolist()], "features array<double>")
-    assert [row[0] for row in rows.select(trees.margin(rows.features)).collect()] == pytest.approx(trees.margins(features))
+    margins = [row[0] for row in rows.select(trees.margin(rows.features)).collect()]
+    assert margins == pytest.approx(trees.margins(features))
 
 
 def test_calibration_recovers_true_odds_and_thresholds_keep_their_recall():

@@ -26,7 +26,8 @@ def measures(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_the_measures_match_plain_loops(spark):
-    rows = [*given_rows("sf0.001"), *ODD_ROWS, (-1, "a a a a"), (-2, "x <b>\n \n \nx <b>\nx <b>\r"), (-3, prose(0, 300_000))]
+    repeating = [(-1, "a a a a"), (-2, "x <b>\n \n \nx <b>\nx <b>\r"), (-3, prose(0, 300_000))]
+    rows = [*given_rows("sf0.001"), *ODD_ROWS, *repeating]
     assert rows_of(assess_quality(documents(spark, rows)), *MEASURES) == in_order(measures(*row) for row in rows)
 
 
@@ -43,7 +44,8 @@ def test_each_kind_of_bad_text_is_rejected_for_its_reason(spark):
         "odd_chunks": f"{counter} {noise}",
     }
     docs = documents(spark, enumerate(texts.values()))
-    assert rows_of(assess_quality(docs), "doc_id", "reason", "kept") == [(n, why, not why) for n, why in enumerate(texts)]
+    verdicts = rows_of(assess_quality(docs), "doc_id", "reason", "kept")
+    assert verdicts == [(n, reason, not reason) for n, reason in enumerate(texts)]
     assert rows_of(keep_good_documents(docs)) == rows_of(docs.where("doc_id = 0"))
 
 

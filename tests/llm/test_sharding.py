@@ -23,8 +23,9 @@ def test_differencing_gives_the_textbook_partition():
 
 
 def test_a_large_group_is_made_up_for_across_many_batches_and_levels(spark):
-    rows = [(n, f"{n:0{5 + n % 40}}") for n in range(9000)] + [(-n, "a copy of the very same text") for n in range(1, 2000)]
-    loads = rows_of(assign_shards(documents(spark, rows), 4, batch_groups=160).groupBy("shard").sum("size"), "sum(size)")
+    copies = [(-n, "a copy of the very same text") for n in range(1, 2000)]
+    docs = documents(spark, [(n, f"{n:0{5 + n % 40}}") for n in range(9000)] + copies)
+    loads = rows_of(assign_shards(docs, 4, batch_groups=160).groupBy("shard").sum("size"), "sum(size)")
     assert max(loads)[0] < 1.005 * min(loads)[0]
 
 
