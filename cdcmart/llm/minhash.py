@@ -16,7 +16,7 @@ import pyarrow as pa
 from cdcmart.llm.arrays import bounds_of, ranges, scramble, window_hashes
 from cdcmart.llm.words import split_words
 
-_MIN_PARITY_BITS = 256
+_MIN_PARITY_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -71,12 +71,12 @@ def half_keys(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One or two bits per shingle, each telling whether an odd number of shingles hash to it.
+    """Four to eight bits per shingle, each telling whether an odd number of shingles hash to it.
 
     Two sketches differ in no more bits than their sets do in shingles. The number of bits is a power
     of two, and the exclusive or of a sketch's halves is the sketch of half as many.
     """
-    bits = max(_MIN_PARITY_BITS, 1 << (len(shingles) - 1).bit_length())
+    bits = max(_MIN_PARITY_BITS, 4 << (len(shingles) - 1).bit_length())
     hits = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(hits & 1).view(np.int64)
 

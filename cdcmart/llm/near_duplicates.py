@@ -5,9 +5,9 @@
 3. Each document is compared with the leaders of its buckets. That is linear in a bucket's size, and
    joins up a crowd of near copies however large it is.
 4. Where a bucket still holds several groups, the documents outside its largest group are compared
-   with its other members, in tiles of bounded size. So no link between candidates is lost.
-
-Comparisons first apply bounds that can't reject a true link, so that few pairs need their full sets.
+   with its other members, so no link between candidates is lost. That is done in tiles of bounded
+   size, first on sketches that can't reject a true link, and a tile gives only the links that join
+   groups. Pairs are never listed.
 """
 
 from __future__ import annotations
@@ -15,26 +15,30 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.llm.frames import Columns, map_batches, stored, stored_keys, texts_of
 from cdcmart.llm.minhash import Similarity, half_keys, parity_sketch, shingle_sets
+from cdcmart.llm.tiles import joining_links, may_link
 from cdcmart.operators.graph import connected_components
 from cdcmart.operators.joins import lookup
 
-TILE_ROWS = 500
+TILE_SHINGLES = 1_000_000
+# In step 3 a document meets the leaders with which it shares most buckets. Step 4 covers all others.
+_FIRST_LEADERS = 3
+_TILE = ["pool", "row", "column"]
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """Per input row: `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
     The component is the least id that links lead to, and that document is the one kept. Words are
     the runs between ASCII white space, with A-Z in lower case. A null or blank text has no shingles
     and no links. A row without an id has no links either, so it is kept, with a null component. Rows
-    that share an id share their links. A task compares about `tile_rows` documents with as many.
+    that share an id share their links. Each side of a tile holds about `tile_shingles`.
     """
     texts = texts_of(docs)
     signatures = stored(_signatures(texts, similarity))
@@ -47,9 +51,9 @@ def near_duplicate_groups(
     candidates = stored_keys(members.select(F.col("node").alias("doc_id")).distinct())
     sets = stored(_full_sets(texts.join(candidates, "doc_id", "left_semi"), similarity))
 
-    groups = stored(connected_components(_confirmed(_leader_pairs(members, sets, similarity), sets, similarity)))
-    late_links = _confirmed(_remaining_pairs(members, groups, sets, similarity, tile_rows), sets, similarity)
-    mergers = stored(connected_components(_relabel(_relabel(late_links, "src", groups), "dst", groups)))
+    groups = stored(connected_components(_leader_links(members, sets, similarity.min_percent)))
+    tiles = _tiles(_pools(members, groups), sets, tile_shingles)
+    mergers = stored(connected_components(_links_in_tiles(tiles, sets, similarity.min_percent)))
 
     rows = lookup(signatures.drop("halves"), originals.drop("halves"), "digest").select(
         "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id")
@@ -111,100 +115,96 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `node`: its `shingles`, and a `sketch` with their number and parities."""
+    """Per `node`: its `shingles`, their number as `size`, and their `parity` sketch."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         return {
             "node": batch["doc_id"],
             "shingles": [shingles.view(np.int64) for shingles in sets],
-            "sketch": [{"size": len(shingles), "parity": parity_sketch(shingles)} for shingles in sets],
+            "size": [len(shingles) for shingles in sets],
+            "parity": [parity_sketch(shingles) for shingles in sets],
         }
 
-    schema = "node bigint, shingles array<bigint>, sketch struct<size: bigint, parity: array<bigint>>"
-    return map_batches(texts, describe, schema)
-
-
-def _leader_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node with the least and with the closest of the leaders that it could be linked to."""
-    pairs = members.where("node != leader").select(F.col("node").alias("src"), F.col("leader").alias("dst"))
-    own, other = F.col("src_sketch"), F.col("dst_sketch")
-    closest = F.min_by("dst", F.struct(_least_difference(own, other), "dst"))
-    return (
-        _with_both(pairs.distinct(), sets, "sketch")
-        .where(_could_link(own, other, similarity))
-        .groupBy("src")
-        .agg(F.array_distinct(F.array(F.min("dst"), closest)).alias("leaders"))
-        .select("src", F.explode("leaders").alias("dst"))
+    schema = "node bigint, shingles array<bigint>, size bigint, parity array<bigint>"
+    return map_batches(texts, describe, schema).where("size > 0")
+
+
+def _leader_links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The confirmed links from each node to its first leaders."""
+    by_buckets = F.sort_array(F.collect_list(F.struct(-F.col("count"), "leader")))["leader"]
+    pairs = (
+        members.where("node != leader")
+        .groupBy("node", "leader")
+        .count()
+        .groupBy(F.col("node").alias("src"))
+        .agg(F.explode(F.slice(by_buckets, 1, _FIRST_LEADERS)).alias("dst"))
     )
+    for end in ("src", "dst"):
+        pairs = lookup(pairs, sets.select("node", "shingles").toDF(end, f"{end}_shingles"), end, "inner")
+    common = F.size(F.array_intersect("src_shingles", "dst_shingles")).cast("bigint")
+    total = F.size("src_shingles").cast("bigint") + F.size("dst_shingles")
+    return pairs.where((100 + min_percent) * common >= min_percent * total).select("src", "dst")
 
 
-def _remaining_pairs(
-    members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity, tile_rows: int
-) -> DataFrame:
-    """The pairs that share a bucket, lie in different groups and could be linked."""
+def _pools(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes of the buckets that hold several groups, with whether each is a `stray` from the largest.
+
+    A crowd fills hundreds of buckets with much the same nodes. So the buckets with one largest group
+    form a single `pool`, wherever that means fewer comparisons than a pool for each.
+    """
     members = _relabel(members.select("bucket", "node", F.col("node").alias("group")), "group", groups)
+    main = F.min_by("group", F.struct(-F.col("count"), "group"))
     unsettled = (
         members.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
-        .agg(
-            F.max_by("group", "count").alias("main"),
-            F.ceil(F.sum("count") / tile_rows).alias("columns"),
-            F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("rows"),
-        )
-        .where("rows > 0")
+        .agg(main.alias("main"), F.sum("count").alias("nodes"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .drop("groups")
     )
-    members = stored(lookup(members, unsettled, "bucket", "inner"))
-    members = lookup(members, sets.select("node", "sketch"), "node", "inner")
-
-    def tiled(nodes: DataFrame, placed_in: str, copied_to: str) -> DataFrame:
-        placed = nodes.withColumn(placed_in, F.pmod(F.xxhash64("node"), F.col(f"{placed_in}s")))
-        return placed.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.col(f"{copied_to}s") - 1)))
-
-    strays = tiled(members.where("group != main"), "row", "column").alias("stray")
-    others = tiled(members, "column", "row").alias("other")
-    return (
-        strays.join(others, ["bucket", "row", "column"])
-        .where("other.group = other.main OR other.group < stray.group")
-        .where(_could_link(F.col("stray.sketch"), F.col("other.sketch"), similarity))
-        .select(F.col("stray.node").alias("src"), F.col("other.node").alias("dst"))
-        .distinct()
+    members = stored(lookup(members, unsettled, "bucket", "inner").withColumn("stray", F.expr("group != main")))
+    pooled = (
+        members.groupBy("main", "node", "stray")
+        .agg(F.sum("nodes").alias("met"))
+        .groupBy("main")
+        .agg(F.expr("double(count_if(stray)) * count(*) < sum(IF(stray, double(met), 0)) AS pooled"))
     )
+    pool = F.when(F.col("pooled"), F.xxhash64("main")).otherwise(F.col("bucket"))
+    return lookup(members, pooled, "main", "inner").select(pool.alias("pool"), "node", "group", "stray").distinct()
 
 
-def _could_link(one: Column, other: Column, similarity: Similarity) -> Column:
-    """False only if the sizes or the parities of two sketches prove their sets too different."""
-    percent = similarity.min_percent
-    sizes_fit = 100 * F.least(one["size"], other["size"]) >= percent * F.greatest(one["size"], other["size"])
-    allowed = (100 - percent) * (one["size"] + other["size"])
-    return sizes_fit & ((100 + percent) * _least_difference(one, other) <= allowed)
-
+def _tiles(pools: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """Cut each pool into a grid: its strays are dealt to rows as probes, and all its nodes to columns."""
+    nodes = stored(lookup(pools, sets.drop("shingles"), "node", "inner"))
+    grids = nodes.groupBy("pool").agg(
+        F.ceil(F.sum(F.when(F.col("stray"), F.col("size"))) / tile_shingles).alias("rows"),
+        F.ceil(F.sum("size") / tile_shingles).alias("columns"),
+    )
 
-def _least_difference(one: Column, other: Column) -> Column:
-    """A lower bound on the shingles in only one of two sets, neither over twice as large as the other."""
+    def cells(probe: bool, dealt_to: str, copied_to: str) -> DataFrame:
+        own = F.pmod(F.xxhash64("node"), F.col(f"{dealt_to}s"))
+        side = lookup(nodes.where("stray") if probe else nodes, grids, "pool", "inner")
+        side = side.withColumns({"probe": F.lit(probe), dealt_to: own})
+        return side.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.col(f"{copied_to}s") - 1)))
 
-    def folded(parity: Column, words: Column) -> Column:
-        halved = F.zip_with(F.slice(parity, 1, words), F.slice(parity, words + 1, words), lambda a, b: a.bitwiseXOR(b))
-        return F.when(F.size(parity) > words, halved).otherwise(parity)
+    return cells(True, "row", "column").unionByName(cells(False, "column", "row")).drop("stray", "rows", "columns")
 
-    left, right = folded(one["parity"], F.size(other["parity"])), folded(other["parity"], F.size(one["parity"]))
-    differing = F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    return F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, bits: total + bits)
 
+def _links_in_tiles(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links between groups. Full sets are sent only to the tiles in which their sketches have a partner."""
+    places = tiles.drop("size", "parity")
+    columns = places.columns
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
-    percent = similarity.min_percent
-    common = F.size(F.array_intersect("src_shingles", "dst_shingles")).cast("bigint")
-    total = F.size("src_shingles").cast("bigint") + F.size("dst_shingles")
-    return _with_both(pairs, sets, "shingles").where((100 + percent) * common >= percent * total).select("src", "dst")
+    def sift(tile: pa.Table) -> pa.Table:
+        return tile.select(columns).filter(may_link(tile, min_percent))
 
+    def link(tile: pa.Table) -> pa.Table:
+        links = np.array(list(joining_links(tile, min_percent)), np.int64).reshape(-1, 2)
+        return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
-def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    for end in ("src", "dst"):
-        pairs = lookup(pairs, sets.select("node", column).toDF(end, f"{end}_{column}"), end, "inner")
-    return pairs
+    involved = tiles.groupBy(*_TILE).applyInArrow(sift, places.schema)
+    return lookup(involved, sets, "node", "inner").groupBy(*_TILE).applyInArrow(link, "src bigint, dst bigint")
 
 
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

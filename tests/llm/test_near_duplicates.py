@@ -34,8 +34,8 @@ def test_the_packaged_query_finds_every_group(spark):
     assert rows_of(near_duplicates(spark, given_data("sf0.01"))) == brute_force(given_rows("sf0.01"), 85)
 
 
-@pytest.mark.parametrize(("percent", "tile_rows", "broadcast_keys"), [(80, 500, 1000), (85, 9, 0)])
-def test_a_crowd_around_the_threshold_loses_no_link(spark, configure, percent, tile_rows, broadcast_keys):
+@pytest.mark.parametrize(("percent", "tile_shingles", "broadcast_keys"), [(80, 10**6, 1000), (85, 9 * 256, 0)])
+def test_a_crowd_around_the_threshold_loses_no_link(spark, configure, percent, tile_shingles, broadcast_keys):
     configure({BROADCAST_KEYS: broadcast_keys})
     # The sets have about 256 shingles, so that sketches of two sizes meet.
     texts = [prose(0, 260)]
@@ -45,7 +45,7 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, configure, percent, t
     rows += [(200 + n, texts[5].upper()) for n in range(40)]
     expected = brute_force(rows, percent)
     assert 5 < sum(row[-1] for row in expected) < 100
-    assert rows_of(near_duplicate_groups(documents(spark, rows), Similarity(percent), tile_rows)) == expected
+    assert rows_of(near_duplicate_groups(documents(spark, rows), Similarity(percent), tile_shingles)) == expected
 
 
 def test_the_threshold_itself_links(spark):
