@@ -72,7 +72,9 @@ def write_token_files(
             written += len(ids)
 
     spark = docs.sparkSession
-    ordered = texts_of(docs).orderBy("doc_id", "text")
+    # Spark collects a sample of the range keys, so they hold just enough text to split a crowded id.
+    parts = texts_of(docs).repartitionByRange("doc_id", F.left("text", F.lit(16)))
+    ordered = parts.sortWithinPartitions("doc_id", "text")
     map_encoded(ordered, tokenizer_file, end_id, pack, _BLOCKS).write.parquet(f"{path}/blocks")
     sizes = dict(spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").groupBy("part").max("end_offset").collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0)
