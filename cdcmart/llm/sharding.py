@@ -121,4 +121,4 @@ def _place(groups: DataFrame, count: int, shards: int, batch_groups: int) -> Dat
     bundled = stored(bundled)
     bundles = bundled.groupBy("bundle").sum("size").toDF("group", "size")
     placed = _place(bundles, batches * shards, shards, batch_groups).toDF("bundle", "shard")
-    return stored_keys(lookup(bundled, placed, "bundle", "inner").select("group", "shard"))
+    return lookup(bundled, placed, "bundle", "inner").select("group", "shard")
