@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import to_cents
-from cdcmart.functions.times import DAY, HOUR, at, day_of, seconds_between, within
+from cdcmart.functions.money import is_huge, to_cents
+from cdcmart.functions.times import DAY, HOUR, at, day_of, floor_time, seconds_between, within
 from cdcmart.operators.band_join import next_in_band
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.ordered import count_of, max_of, nearest, scan, sum_of
@@ -102,6 +102,7 @@ def round_trips(transactions: DataFrame, limit: timedelta = 2 * DAY, least_perce
     paid = checkpointed(
         transfers(transactions)
         .where("amount > 0 AND transaction_time IS NOT NULL")
+        .where(~is_huge("amount"))
         .selectExpr(
             "transaction_id AS id",
             "transaction_time AS time",
@@ -110,14 +111,17 @@ def round_trips(transactions: DataFrame, limit: timedelta = 2 * DAY, least_perce
             "amount",
         )
     )
-    cents, pair = to_cents("amount"), ["sender", "receiver"]
-    turned = {"sender": F.col("receiver"), "receiver": F.col("sender")}
+    cents, keys = to_cents("amount"), ["sender", "receiver", "period"]
+    # With periods as long as the limit, a return answers a transfer of its own period or the one before.
+    period = floor_time("time", limit)
+    outward = paid.withColumns({"period": period, "low": cents * least_percent, "high": cents * 100})
+    back = paid.withColumns({"sender": F.col("receiver"), "receiver": F.col("sender"), "value": cents * 100})
+    back = back.withColumn("period", F.explode(F.array(period, period - F.lit(limit))))
     # Most pairs of accounts pay one way only, and need not be searched.
-    mutual = lookup(paid, paid.withColumns(turned).select(*pair).distinct(), pair, "left_semi")
-    outward = mutual.withColumns({"low": cents * least_percent, "high": cents * 100})
-    back = mutual.withColumns({**turned, "value": cents * 100})
+    outward = lookup(outward, back.select(*keys).distinct(), keys, "left_semi")
+    back = lookup(back, outward.select(*keys).distinct(), keys, "left_semi")
     return (
-        next_in_band(outward, back, pair)
+        next_in_band(outward, back, keys)
         .where(within("probe.time", "event.time", limit))
         .select(
             F.col("probe.id").alias("transaction_id"),
