@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.times import at
 from cdcmart.ingest.landing import Landing
+from cdcmart.operators.merge import upsert
 from cdcmart.parallel import together
 from cdcmart.plans.daily import run_daily
 from cdcmart.quality.reconcile import row_differences
@@ -18,7 +19,7 @@ from cdcmart.schema import TRANSACTIONS, SourceTable
 from cdcmart.storage.scratch import written_with
 from cdcmart.storage.table import Table
 from cdcmart.warehouse.catalog import Warehouse
-from cdcmart.warehouse.facts import merge_facts
+from cdcmart.warehouse.facts import COLUMNS, KEY, load_past_watermark, with_owner
 from cdcmart.warehouse.staging import stage
 
 Extracts = Mapping[SourceTable, DataFrame]
@@ -41,7 +42,7 @@ def resync(
 
     A correction supersedes all rows of its id that arrived before the extract was taken, whatever
     their `created_at`. They stay in raw. The run writes every corrected transaction to the facts,
-    and no others. Repeating the call with the same extract lands nothing.
+    besides those past the watermark. Repeating the call with the same extract lands nothing.
     """
     found = differences(warehouse, extracts)
     wrong = {table: rows.where("problem != 'extra'").selectExpr("row_id AS id") for table, rows in found.items()}
@@ -56,7 +57,8 @@ def resync(
     def load_corrected(facts: Table, images: DataFrame, accounts: DataFrame, run_time: datetime) -> None:
         corrections = warehouse.corrections[TRANSACTIONS].read().where(F.col("corrected_at") == at(taken_at))
         corrected = images.join(corrections, F.expr("id = corrected_id"), "left_semi")
-        merge_facts(facts, stage(corrected, TRANSACTIONS, run_time), accounts, run_time)
+        load_past_watermark(facts, images, accounts, run_time)
+        upsert(facts, with_owner(stage(corrected, TRANSACTIONS, run_time), accounts).select(*COLUMNS), KEY)
 
     run_daily(warehouse, run_time, load_facts=load_corrected)
     return found

@@ -14,7 +14,9 @@ def publish_views(spark: SparkSession, namespace: str, location: str, statements
     """Define or redefine a view `<namespace>.<name>` for each SELECT statement."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
     for name, statement in statements.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {statement}")
+        # Replacing a view drops it first, which a reader could notice. Altering it is one step.
+        command = "ALTER" if spark.catalog.tableExists(f"{namespace}.{name}") else "CREATE"
+        spark.sql(f"{command} VIEW {namespace}.{name} AS {statement}")
 
 
 def select_all(table: Table) -> str:
