@@ -18,7 +18,8 @@ from cdcmart.operators.latest import stack
 from cdcmart.parallel import together
 from cdcmart.runs import EXTRACT_TIME, RUNS
 from cdcmart.schema import MESSAGE_KEY, TABLES, TRANSACTIONS, SourceTable
-from cdcmart.sources.datasets import DEFAULT_BATCH_FILES, read_all_extracts, read_all_landed, read_feed, stream_feed
+from cdcmart.sources.datasets import read_all_extracts, read_all_landed, read_feed, stream_feed
+from cdcmart.sources.feed import DEFAULT_BATCH_FILES
 from cdcmart.storage.scratch import held, new_table, workspace
 from cdcmart.storage.table import Partitioning
 

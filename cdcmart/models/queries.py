@@ -12,7 +12,7 @@ from cdcmart.functions.times import at
 from cdcmart.models import anomalies, dormancy, failure, forecast, segments
 from cdcmart.schema import ACCOUNTS, TRANSACTIONS
 from cdcmart.storage.scratch import checkpointed, new_table, workspace
-from cdcmart.warehouse.staging import read_current
+from cdcmart.warehouse.staging import read_current, read_for_sums
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     K-means runs on the standardised logarithms of the three measures. The scaling and the centres are
     stored, so later customers can be placed without training again.
     """
-    transactions, accounts = (read_current(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNTS))
+    transactions, accounts = (read_for_sums(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNTS))
     measures = checkpointed(segments.customer_measures(transactions, accounts))
     if measures.isEmpty():
         return measures.withColumn("segment", F.lit(0))

@@ -220,7 +220,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Use it to choose the look-back of a fact load: `share_landed` is the part of all transactions that
     is at most `days_late` calendar days late.
     """
-    return landing_audits.lateness(read_landed(spark, data_dir, TRANSACTIONS))
+    return landing_audits.lateness(reporting_huge(read_landed(spark, data_dir, TRANSACTIONS), "amount"))
 
 
 def staging_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.schema import FEED_SCHEMA, TABLES, SourceTable
-from cdcmart.sources.feed import folder_feed
-
-# A backlog is taken in batches, so that a failure repeats a bounded amount of work.
-DEFAULT_BATCH_FILES = 5000
+from cdcmart.sources.feed import DEFAULT_BATCH_FILES, folder_feed
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from cdcmart.schema import FEED_SCHEMA, TABLES, TOPIC_PREFIX
 from cdcmart.storage.files import Files
 from cdcmart.storage.scratch import workspace
 
+# A backlog is taken in batches, so that a failure repeats a bounded amount of work.
+DEFAULT_BATCH_FILES = 5000
+
 
 def kafka_feed(
     spark: SparkSession,
@@ -79,7 +82,7 @@ class Replay:
         return cls(messages, ends[:-1])
 
     def stream(self) -> DataFrame:
-        return folder_feed(self._messages.sparkSession, f"{self._root}/delivered")
+        return folder_feed(self._messages.sparkSession, f"{self._root}/delivered", DEFAULT_BATCH_FILES)
 
     def waves(self) -> Iterator[int]:
         """Deliver the next wave, even an empty one, each time the iterator is advanced."""
