@@ -8,17 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from cdcmart.llm.arrays import bounds_of, owners_of
+from cdcmart.llm.arrays import bounds_of, owners_of, ranges
 from cdcmart.llm.words import text_bytes
 
 _NO_PIECE = -1
+# Edges are held for this many bytes of each word at a time, so a word may have any length.
+_STRETCH_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -66,55 +70,73 @@ class Pieces:
         return cls.of(dict(zip(pieces, scores)))
 
 
+class _Edges(NamedTuple):
+    """Occurrences of pieces. Those that start equally far into their words form a level, and are relaxed together."""
+
+    words: np.ndarray
+    pieces: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+    levels: list[slice]
+
+
 class Lattice:
     """All the ways to cut some words into pieces. A state is a place in a word, and an edge is a piece."""
 
     def __init__(self, words: pa.Array, pieces: Pieces) -> None:
         data, bounds = text_bytes(words)
         data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
-        owners = owners_of(np.diff(bounds))
-        starts, ends, found = _occurrences(data, bounds[1:][owners], pieces)
-
-        # Edges that end equally far into their words form a level, and are relaxed together.
-        depths = ends - bounds[owners[starts]]
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        self._levels = [slice(*level) for level in pairwise(bounds_of(np.bincount(depths)))]
-        self._words, self._pieces = owners[starts[order]], found[order]
-        self._sources, self._targets = starts[order] + self._words, ends[order] + self._words
-        self._weights, self._vocabulary_size = pieces.scores[self._pieces], len(pieces.scores)
         states = bounds + np.arange(len(bounds))
         self._firsts, self._lasts = states[:-1], states[1:] - 1
+        self._stretches = range(0, np.diff(bounds).max(), _STRETCH_BYTES)
+        self._edges = lru_cache(1)(lambda depth: _edges_from(depth, data, bounds, pieces))
+        self._vocabulary_size = len(pieces.scores)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each word's marginal probability."""
-        return self._sweep(self._firsts, self._sources, self._targets, self._levels)[self._lasts]
+        return self._forward()[self._lasts]
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if the words occur so many times."""
-        forward = self._sweep(self._firsts, self._sources, self._targets, self._levels)
-        backward = self._sweep(self._lasts, self._targets, self._sources, self._levels[::-1])
-        through = forward[self._sources] + self._weights + backward[self._targets]
-        shares = np.exp(through - forward[self._lasts][self._words])
-        return np.bincount(self._pieces, shares * word_counts[self._words], self._vocabulary_size)
-
-    def _sweep(self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, levels: list[slice]) -> np.ndarray:
-        """The log of the summed weight of all paths from the origins to each state."""
+        forward, backward, counts = self._forward(), self._starting_at(self._lasts), np.zeros(self._vocabulary_size)
+        for edges in map(self._edges, reversed(self._stretches)):
+            for level in reversed(edges.levels):
+                np.logaddexp.at(backward, edges.sources[level], backward[edges.targets[level]] + edges.weights[level])
+            through = forward[edges.sources] + edges.weights + backward[edges.targets]
+            shares = np.exp(through - forward[self._lasts[edges.words]])
+            counts += np.bincount(edges.pieces, shares * word_counts[edges.words], len(counts))
+        return counts
+
+    def _forward(self) -> np.ndarray:
+        """The log of the summed weight of all paths from a word's start to each of its states."""
+        totals = self._starting_at(self._firsts)
+        for edges in map(self._edges, self._stretches):
+            for level in edges.levels:
+                np.logaddexp.at(totals, edges.targets[level], totals[edges.sources[level]] + edges.weights[level])
+        return totals
+
+    def _starting_at(self, origins: np.ndarray) -> np.ndarray:
         totals = np.full(self._lasts[-1] + 1, -np.inf)
         totals[origins] = 0
-        for level in levels:
-            np.logaddexp.at(totals, targets[level], totals[sources[level]] + self._weights[level])
         return totals
 
 
-def _occurrences(data: np.ndarray, word_ends: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, ...]:
-    """The start, end and number of every piece within a word, by walking the trie from all bytes at once."""
-    starts = ends = np.arange(len(data))
-    nodes, edges = np.zeros(len(data), np.int64), []
-    while len(starts):
+def _edges_from(depth: int, data: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> _Edges:
+    """The pieces that start in one stretch of the words, found by walking the trie from all its bytes at once."""
+    lengths = np.clip(np.diff(bounds) - depth, 0, _STRETCH_BYTES)
+    owners, levels = owners_of(lengths), ranges(0, lengths)
+    places, word_ends = bounds[owners] + depth + levels, bounds[owners + 1]
+    walks, ends, nodes, found = np.arange(len(places)), places, np.zeros(len(places), np.int64), []
+    while len(walks):
         nodes, ends = pieces.steps.get_indexer(256 * nodes + data[ends]) + 1, ends + 1
-        found = pieces.piece_at[nodes]
-        whole = np.flatnonzero(found != _NO_PIECE)
-        edges.append((starts[whole], ends[whole], found[whole]))
-        alive = np.flatnonzero((nodes > 0) & (ends < word_ends[starts]))
-        starts, ends, nodes = starts[alive], ends[alive], nodes[alive]
-    return tuple(map(np.concatenate, zip(*edges)))
+        whole = np.flatnonzero(pieces.piece_at[nodes] != _NO_PIECE)
+        found.append((walks[whole], ends[whole], pieces.piece_at[nodes[whole]]))
+        alive = np.flatnonzero((nodes > 0) & (ends < word_ends[walks]))
+        walks, ends, nodes = walks[alive], ends[alive], nodes[alive]
+
+    walks, ends, numbers = map(np.concatenate, zip(*found))
+    order = np.argsort(levels[walks].astype(np.uint16), kind="stable")
+    walks, ends, numbers = walks[order], ends[order], numbers[order]
+    words, by_level = owners[walks], [slice(*level) for level in pairwise(bounds_of(np.bincount(levels[walks])))]
+    return _Edges(words, numbers, places[walks] + words, ends + words, pieces.scores[numbers], by_level)

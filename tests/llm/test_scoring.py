@@ -51,12 +51,18 @@ def baseline(rows: list[Row], held_out: Callable[[int | None], bool]) -> list[tu
     ]
 
 
-def test_the_forward_recursion_sums_all_segmentations():
+@pytest.fixture(params=[4096, 2])
+def any_stretch(request, monkeypatch) -> None:
+    """Short stretches make these words stand in for very long ones."""
+    monkeypatch.setattr("cdcmart.llm.lattice._STRETCH_BYTES", request.param)
+
+
+def test_the_forward_recursion_sums_all_segmentations(any_stretch):
     expected = [math.log(sum(map(chance, segmentations(b" " + word)))) for word in WORDS]
     assert Lattice(pa.array(WORDS), Pieces.of(SCORES)).log_probabilities() == pytest.approx(expected)
 
 
-def test_expected_counts_weigh_each_segmentation_by_its_posterior():
+def test_expected_counts_weigh_each_segmentation_by_its_posterior(any_stretch):
     expected, counts = Counter(), np.array([1, 2, 3, 4])
     for word, count in zip(WORDS, counts):
         ways = list(segmentations(b" " + word))
