@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.llm.arrays import bounds_of, owners_of, ranges, runs_up_to, scramble, window_hashes
-from cdcmart.llm.frames import Columns, map_batches, map_partitions, same_version, stored_keys, versions_of
+from cdcmart.llm.frames import (
+    Columns,
+    map_batches,
+    map_partitions,
+    same_version,
+    stored_keys,
+    versions_of,
+    with_small_transfers,
+)
 from cdcmart.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from cdcmart.storage.scratch import written_with
 
@@ -52,6 +60,7 @@ class Overlap:
     min_hit_percent: int = 5
 
 
+@with_small_transfers
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), block_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -79,6 +88,7 @@ def find_contamination(
     )
 
 
+@with_small_transfers
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows whose own text `find_contamination` clears, with all their columns."""
     findings = find_contamination(docs, benchmark, overlap)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cdcmart.llm.arrays import runs_up_to
+from cdcmart.session import defaults
 from cdcmart.storage.scratch import written_with
 
 # Session setting: the most keys that are broadcast to spare a large table its shuffle.
@@ -21,10 +23,23 @@ _DEFAULT_BROADCAST_KEYS = 500_000
 
 # Bytes of text that numpy works on at once. Its temporary arrays are some tens of times as large.
 BATCH_BYTES = 1 << 20
+# Spark's own limit is 64 MB, of which each task holds several copies outside the heap.
+_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 Columns = Mapping[str, Any]
 
 
+def with_small_transfers(operator: Callable) -> Callable:
+    """While the operator runs, send rows to Python in small batches, unless the session sets their size."""
+
+    @wraps(operator)
+    def run(*arguments: Any, **options: Any) -> Any:
+        with defaults(SparkSession.active(), _SMALL_TRANSFERS):
+            return operator(*arguments, **options)
+
+    return run
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """The two columns that operators read, in the types that they expect."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))

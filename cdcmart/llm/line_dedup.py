@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from cdcmart.llm.arrays import bounds_of, list_column, owners_of, ranges
 from cdcmart.llm.edits import deletion_variants, segment_keys, within_edits
-from cdcmart.llm.frames import Columns, map_batches, same_version, stored, stored_keys, texts_of, versions_of
+from cdcmart.llm.frames import (
+    Columns,
+    map_batches,
+    same_version,
+    stored,
+    stored_keys,
+    texts_of,
+    versions_of,
+    with_small_transfers,
+)
 from cdcmart.llm.spans import let
 from cdcmart.llm.words import split_words
 from cdcmart.operators.joins import lookup
@@ -85,6 +94,7 @@ def _without(text: Column, repeats: DataFrame) -> Column:
     return F.when(repeats["version"].isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
 
 
+@with_small_transfers
 def _repeats(docs: DataFrame, match: LineMatch) -> DataFrame:
     """Per document that loses any: its `exact_lines` and `near_lines`."""
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.llm.frames import Columns, map_batches, stored, stored_keys, texts_of
+from cdcmart.llm.frames import Columns, map_batches, stored, stored_keys, texts_of, with_small_transfers
 from cdcmart.llm.minhash import Similarity, half_keys, parity_sketch, shingle_sets
 from cdcmart.llm.tiles import joining_links, may_link
 from cdcmart.operators.graph import connected_components
@@ -30,6 +30,7 @@ _FIRST_LEADERS = 3
 _TILE = ["pool", "row", "column"]
 
 
+@with_small_transfers
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:

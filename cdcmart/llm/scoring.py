@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.llm.arrays import bounds_of, count_within, list_column, owners_of
-from cdcmart.llm.frames import Columns, map_batches, map_partitions, stored, texts_of
+from cdcmart.llm.frames import Columns, map_batches, map_partitions, stored, texts_of, with_small_transfers
 from cdcmart.llm.lattice import Lattice, Pieces
 from cdcmart.llm.words import split_words
 from cdcmart.operators.joins import lookup
@@ -37,6 +37,7 @@ _LATTICE_BATCHES = {"sized_by": "word", "batch_bytes": 1 << 16}
 _SUMS = ("n_known", "base_score", "score")
 
 
+@with_small_transfers
 def score_documents(
     docs: DataFrame,
     pieces: Pieces,

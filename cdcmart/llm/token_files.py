@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cdcmart.llm.arrays import bounds_of, list_column, runs_up_to
-from cdcmart.llm.frames import Columns, map_partitions, texts_of
+from cdcmart.llm.frames import Columns, map_partitions, texts_of, with_small_transfers
 from cdcmart.llm.tokens import Encoded, map_encoded
 from cdcmart.storage.files import Files
 
@@ -45,6 +45,7 @@ def unpack_bits(payload: bytes, bits: int, places: np.ndarray) -> np.ndarray:
     return ((words[first_bits >> 3] >> (first_bits & 7)) & ((1 << bits) - 1)).astype("<u4")
 
 
+@with_small_transfers
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, block_tokens: int = 1 << 16
 ) -> TokenFiles:
