@@ -3,11 +3,13 @@
 Prose compresses to a narrow band of ratios, which sinks as texts get longer. Text below the band
 repeats itself, and text above it is noise such as encoded data. The test is made on the whole
 document and on fixed chunks of it, because a repetitive and a noisy part can cancel out.
+
+The default bands are wide enough for prose in general. `fit_bands` narrows them to a corpus.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cdcmart.llm.arrays import count_within, owners_of
-from cdcmart.llm.frames import by_size, texts_of
+from cdcmart.llm.frames import by_size, texts_of, versions_of, with_small_transfers
 from cdcmart.llm.words import WHITE_SPACE, Words, is_among, split_words, text_bytes
 
 SYMBOLS = b"#*$%&|<>"
@@ -35,6 +37,9 @@ PROSE_BANDS = (
     (65536, 0.21, 0.62),
     (1048576, 0.16, 0.60),
 )
+_BANDS_PER_DOUBLING = 2
+# In a fit, the given bands weigh as much as this many documents of each length.
+_PRIOR_DOCUMENTS = 10
 
 _REPORT = pa.struct(
     {
@@ -71,6 +76,40 @@ class QualityRules:
         return np.interp(place, np.log(sizes), lows), np.interp(place, np.log(sizes), highs)
 
 
+@with_small_transfers
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), min_margin: float = 0.1) -> QualityRules:
+    """The rules with a band for each class of lengths, from all distinct texts that pass the word rules.
+
+    The limits are Tukey's fences, one and a half interquartile ranges beyond the quartiles. The lower
+    one stays `min_margin` below the median, and the upper one is never lowered, since prose that
+    compresses worse than the rest is no noise. Lengths with few documents keep close to the given bands.
+    """
+    length = F.round(_BANDS_PER_DOUBLING * F.log2(F.octet_length("text")))
+    ratio = F.when(~F.col("report.base_failed"), F.round("report.ratio", 3))
+    histogram = (
+        versions_of(docs)
+        .select("version", length.alias("length"), _report(F.col("text"), rules).alias("report"))
+        .select("version", "length", ratio.alias("ratio"))
+        .distinct()
+        .groupBy("length", "ratio")
+        .count()
+        .collect()
+    )
+    lengths, ratios, counts = np.array([row for row in histogram if row.ratio is not None]).reshape(-1, 3).T
+
+    def band(length: int) -> tuple[int, float, float]:
+        size, own = round(2 ** (length / _BANDS_PER_DOUBLING)), lengths == length
+        low, high = rules.limits(size)
+        if own.any():
+            lower, median, upper = np.percentile(ratios[own], [25, 50, 75], weights=counts[own], method="inverted_cdf")
+            reach, trust = 1.5 * (upper - lower), counts[own].sum() / (counts[own].sum() + _PRIOR_DOCUMENTS)
+            low += trust * (min(lower - reach, (1 - min_margin) * median) - low)
+            high += trust * max(upper + reach - high, 0)
+        return size, float(low), float(high)
+
+    return replace(rules, bands=tuple(map(band, range(4 * _BANDS_PER_DOUBLING, 31 * _BANDS_PER_DOUBLING))))
+
+
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """A report per input row, whatever its id: its measures, whether it is `kept`, and if not the `reason`.
 

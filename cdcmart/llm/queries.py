@@ -14,7 +14,7 @@ from cdcmart.llm.line_dedup import dedupe_lines
 from cdcmart.llm.minhash import Similarity
 from cdcmart.llm.near_duplicates import near_duplicate_groups
 from cdcmart.llm.packing import plan_sequences, sequence_costs
-from cdcmart.llm.quality import assess_quality
+from cdcmart.llm.quality import assess_quality, fit_bands
 from cdcmart.llm.scoring import score_documents
 from cdcmart.llm.sharding import assign_shards
 from cdcmart.llm.starter_labels import personal_data_labels, secret_labels
@@ -61,8 +61,9 @@ def near_duplicates(spark: SparkSession, data_dir: str, min_percent: int = 85) -
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word measures and compression ratios, and whether it is kept."""
-    return assess_quality(read_documents(spark, data_dir))
+    """Each document's word measures and compression ratios, and whether bands fitted to the corpus keep it."""
+    docs = read_documents(spark, data_dir)
+    return assess_quality(docs, fit_bands(docs))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

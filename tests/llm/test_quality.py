@@ -6,7 +6,9 @@ import base64
 import random
 from collections import Counter
 
-from cdcmart.llm.quality import assess_quality, keep_good_documents
+from pyspark.sql import functions as F
+
+from cdcmart.llm.quality import assess_quality, fit_bands, keep_good_documents
 from cdcmart.llm.queries import quality_report
 from tests.compare import given_data, in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, given_rows, prose, words_of
@@ -58,3 +60,15 @@ def test_the_bands_reject_no_document_that_is_labelled_good(spark):
     data = given_data("sf0.01")
     good = quality_report(spark, data).join(spark.read.parquet(f"{data}/labels.parquet").where("quality = 1"), "doc_id")
     assert set(rows_of(good.where("NOT base_failed"), "kept")) == {(True,)}
+
+
+def test_fitted_bands_catch_a_third_of_the_bad_documents_that_pass_the_word_rules(spark):
+    data = given_data("sf0.1")
+    labelled = quality_report(spark, data).join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id")
+    kept = dict(labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.995 and kept[0] < 2 / 3
+
+
+def test_a_crowd_of_copies_does_not_move_the_bands(spark):
+    rows = [*ODD_ROWS, *((n, prose(n, 300)) for n in range(40))]
+    assert fit_bands(documents(spark, rows + rows[-1:] * 100)) == fit_bands(documents(spark, rows))
