@@ -14,7 +14,7 @@ from cdcmart.llm.decontamination import drop_contaminated
 from cdcmart.llm.line_dedup import remove_duplicate_lines
 from cdcmart.llm.near_duplicates import drop_near_duplicates
 from cdcmart.llm.packing import plan_sequences, sequence_costs
-from cdcmart.llm.quality import keep_good_documents
+from cdcmart.llm.quality import fit_bands, keep_good_documents
 from cdcmart.llm.queries import SEQUENCE_LENGTHS, TOKENIZER, read_benchmark, read_documents
 from cdcmart.llm.tokens import tokenize, vocabulary_file
 from cdcmart.storage.files import Files
@@ -22,8 +22,8 @@ from cdcmart.storage.scratch import workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, repetitive or noise."""
-    return keep_good_documents(docs)
+    """Drop documents that are null, too short, repetitive or noise, by compression bands fitted to them."""
+    return keep_good_documents(docs, fit_bands(docs))
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
