@@ -75,11 +75,12 @@ def merge(
     number, marks = F.col(keys[0]).try_cast("bigint"), {**table.marks, **(marks or {})}
     highest = marks[_HIGHEST_KEY] if _HIGHEST_KEY in marks else table.read().agg(F.max(number)).first()[0]
     may_be_stored = F.coalesce(number <= highest, F.col(keys[0]).isNotNull())
-    figures = F.array(F.count_if(may_be_stored), F.greatest(F.max(number), F.lit(highest)))
-    with held_with(updates, figures) as (new, (doubtful, highest)):
+    figures = F.array(F.count_if(may_be_stored), F.min(number), F.greatest(F.max(number), F.lit(highest)))
+    with held_with(updates, figures) as (new, (doubtful, lowest, highest)):
         probes = new.where(may_be_stored).select(*keys)
         if doubtful <= int(table.spark.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))):
             probes = F.broadcast(probes)
-        replaced = lookup(table.read_with_origin(partitions if doubtful else ()), probes, keys, "left_semi")
+        stored = table.read_with_origin(partitions if doubtful else ()).where(number.isNull() | (number >= lowest))
+        replaced = lookup(stored, probes, keys, "left_semi")
         rows = combine(replaced.drop(ORIGIN), new)
         table.supersede(replaced if doubtful else None, keys, rows, progress, marks | {_HIGHEST_KEY: highest})

@@ -48,12 +48,14 @@ class Partitioning:
     """A date, integer or boolean column, computed by an SQL expression, that names the folders.
 
     Rows are shuffled by it before they are written, so that there are few files. Turn `gather` off
-    where a write has so few partitions that each task may as well write a file to each.
+    where a write has so few partitions that each task may as well write a file to each. Files that
+    are `sorted_by` a key let Parquet's statistics find a few keys without reading the others.
     """
 
     column: str
     expression: str
     gather: bool = True
+    sorted_by: str | None = None
 
     @classmethod
     def by_flag(cls, column: str, condition: str | None = None) -> Partitioning:
@@ -72,7 +74,7 @@ class Partitioning:
     @classmethod
     def by_id_range(cls, key: str, bits: int = 22, ranges: int = 1024) -> Partitioning:
         """Runs of `2 ** bits` ids share a folder, so that changes to recent ids touch few folders."""
-        return cls("id_range", f"CAST(pmod(shiftright({key}, {bits}), {ranges}) AS INT)")
+        return cls("id_range", f"CAST(pmod(shiftright({key}, {bits}), {ranges}) AS INT)", sorted_by=key)
 
 
 @dataclass(frozen=True)
@@ -253,11 +255,12 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Give rows their partition column and, if the partitioning asks for it, gather them by it."""
-        if not self.partitioning:
+        if not (layout := self.partitioning):
             return rows
-        rows = rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
+        rows = rows.withColumn(layout.column, F.expr(layout.expression))
         # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.partitioning.column) if self.partitioning.gather else rows
+        rows = rows.hint("rebalance", layout.column) if layout.gather else rows
+        return rows.sortWithinPartitions(layout.column, layout.sorted_by) if layout.sorted_by else rows
 
     def _commit(self, rows: DataFrame, dropped: Collection[str], progress: Progress | None, **changes: Any) -> Table:
         before, rows = self._current(), self._arranged(rows)

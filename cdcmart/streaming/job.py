@@ -27,6 +27,8 @@ from cdcmart.sources.feed import Replay
 from cdcmart.storage.table import NULL_PARTITION, Partitioning, Table
 from cdcmart.streaming.runner import start_stream
 
+_MAX_PUSHED_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -46,10 +48,14 @@ class Batch:
         return self.journal.partitions(after=self.after)
 
     def with_earlier_rows(self, key: str) -> DataFrame:
-        """All journalled rows of the batch's keys, from a journal whose partitions follow from `key`."""
-        lowest, highest = self.rows.agg(F.min(key), F.max(key)).first()
-        nearby = self.journal.read(self.partitions).where(F.col(key).between(lowest, highest))
-        return lookup(nearby, self.rows.select(key).distinct(), key, "left_semi")
+        """All journalled rows of the batch's ids, from a journal whose partitions follow from `key`.
+
+        The ids of an ordinary batch are pushed to the scan, which then skips the pages of other ids.
+        """
+        keys, journalled = self.rows.select(key).distinct(), self.journal.read(self.partitions)
+        if len(few := keys.take(_MAX_PUSHED_KEYS + 1)) > _MAX_PUSHED_KEYS:
+            return lookup(journalled, keys, key, "left_semi")
+        return journalled.where(f"{key} IN ({', '.join(f'{value}L' for (value,) in few) or 'NULL'})")
 
     def replace_its_keys(self, table: Table, rows: DataFrame, key: str) -> None:
         """In a table that is partitioned like the journal, put `rows` in place of all those of the batch's keys."""

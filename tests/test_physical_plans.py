@@ -15,10 +15,13 @@ from cdcmart.registry import packaged_queries
 from cdcmart.runs import REPORT_TIME
 from cdcmart.schema import ACCOUNTS, TRANSACTIONS
 from cdcmart.sources.datasets import read_feed, read_landed
+from cdcmart.storage.scratch import new_table
+from cdcmart.storage.table import Partitioning
+from cdcmart.streaming.job import Batch
 from cdcmart.warehouse.catalog import Warehouse
 from cdcmart.warehouse.facts import staged_after
 from cdcmart.warehouse.staging import created_since
-from tests.compare import final_plan
+from tests.compare import final_plan, rows_of
 
 FORBIDDEN = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "NestedLoopJoin")
 
@@ -84,3 +87,13 @@ def test_a_fact_load_skips_old_raw_rows_although_undated_ones_are_among_them(spa
     contenders = created_since(warehouse.images(TRANSACTIONS), datetime(2026, 2, 14))
     assert rows_scanned(contenders) <= 50_000
     assert contenders.count() == 400
+
+
+def test_a_small_batch_reads_little_of_a_long_journal(spark, monkeypatch):
+    journal = new_table(spark, "journal", Partitioning.by_id_range("id"))
+    journal.append(spark.range(500_000).selectExpr("id * 7919 % 500000 AS id")).append(spark.range(5, 500_000, 490_000))
+    batch = Batch(1, journal, after=1)
+    assert rows_scanned(batch.with_earlier_rows("id")) <= 50_000
+    pushed = rows_of(batch.with_earlier_rows("id"), "id")
+    monkeypatch.setattr("cdcmart.streaming.job._MAX_PUSHED_KEYS", 1)
+    assert rows_of(batch.with_earlier_rows("id"), "id") == pushed == [(5,), (5,), (490_005,), (490_005,)]
