@@ -32,7 +32,9 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives, without special tokens, and `end_id` after each text.
+    """Gives the ids that the tokenizer gives, and `end_id` after each text.
+
+    No special token is added, but one that a text spells out gets its id, as the tokenizer decides.
 
     A byte-level tokenizer never merges across the space before a word. For those, texts are cut
     there, and a piece that was seen lately is not encoded again. Others get whole texts.
