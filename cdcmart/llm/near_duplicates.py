@@ -25,6 +25,7 @@ from cdcmart.operators.graph import connected_components
 from cdcmart.operators.joins import lookup
 
 TILE_SHINGLES = 1_000_000
+_TILE_DOCUMENTS = 500
 # In step 3 a document meets the leaders with which it shares most buckets. Step 4 covers all others.
 _FIRST_LEADERS = 3
 _TILE = ["pool", "row", "column"]
@@ -39,7 +40,7 @@ def near_duplicate_groups(
     The component is the least id that links lead to, and that document is the one kept. Words are
     the runs between ASCII white space, with A-Z in lower case. A null or blank text has no shingles
     and no links. A row without an id has no links either, so it is kept, with a null component. Rows
-    that share an id share their links. Each side of a tile holds about `tile_shingles`.
+    that share an id share their links. Each side of a tile holds up to about `tile_shingles`.
     """
     texts = texts_of(docs)
     signatures = stored(_signatures(texts, similarity))
@@ -49,12 +50,13 @@ def near_duplicate_groups(
         .agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves"))
     )
     members = stored(_bucket_members(originals, similarity))
-    candidates = stored_keys(members.select(F.col("node").alias("doc_id")).distinct())
-    sets = stored(_full_sets(texts.join(candidates, "doc_id", "left_semi"), similarity))
+    candidates = stored_keys(members.groupBy("node").agg(F.min("leader").alias("hub")))
+    sets = stored(_full_sets(texts.join(candidates, F.expr("doc_id = node"), "left_semi"), similarity))
 
-    groups = stored(connected_components(_leader_links(members, sets, similarity.min_percent)))
-    tiles = _tiles(_pools(members, groups), sets, tile_shingles)
-    mergers = stored(connected_components(_links_in_tiles(tiles, sets, similarity.min_percent)))
+    groups = connected_components(_leader_links(members, sets, similarity.min_percent))
+    nodes = _relabel(candidates.withColumn("group", F.col("node")), "group", groups)
+    tiles = _tiles(_pools(lookup(members, nodes, "node", "inner")), sets, tile_shingles)
+    mergers = connected_components(_links_in_tiles(tiles, sets, similarity.min_percent))
 
     rows = lookup(signatures.drop("halves"), originals.drop("halves"), "digest").select(
         "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id")
@@ -98,16 +100,14 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     halves = originals.select("node", F.posexplode("halves").alias("place", "half"))
     shared = stored_keys(halves.groupBy("half").count().where("count > 1").select("half"))
     in_first = F.col("place") < similarity.collection_size
-    collections = stored(
+    keys = (
         halves.join(shared, "half", "left_semi")
         .groupBy("node")
         .agg(
             F.collect_set(F.when(in_first, F.col("half"))).alias("firsts"),
             F.collect_set(F.when(~in_first, F.col("half"))).alias("seconds"),
         )
-    )
-    keys = (
-        collections.withColumn("first", F.explode("firsts"))
+        .withColumn("first", F.explode("firsts"))
         .withColumn("second", F.explode("seconds"))
         .select("node", F.xxhash64("first", "second").alias("bucket"))
     )
@@ -148,40 +148,46 @@ def _leader_links(members: DataFrame, sets: DataFrame, min_percent: int) -> Data
     return pairs.where((100 + min_percent) * common >= min_percent * total).select("src", "dst")
 
 
-def _pools(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _pools(members: DataFrame) -> DataFrame:
     """The nodes of the buckets that hold several groups, with whether each is a `stray` from the largest.
 
-    A crowd fills hundreds of buckets with much the same nodes. So the buckets with one largest group
-    form a single `pool`, wherever that means fewer comparisons than a pool for each.
+    A crowd fills hundreds of buckets with much the same nodes, and so with the same `hub`, the least
+    leader that any of them has. A hub's buckets form a single `pool`, wherever that means fewer
+    comparisons than a pool for each.
     """
-    members = _relabel(members.select("bucket", "node", F.col("node").alias("group")), "group", groups)
-    main = F.min_by("group", F.struct(-F.col("count"), "group"))
     unsettled = (
         members.groupBy("bucket", "group")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("hub").alias("hub"))
         .groupBy("bucket")
-        .agg(main.alias("main"), F.sum("count").alias("nodes"), F.count("*").alias("groups"))
+        .agg(
+            F.min_by("group", F.struct(-F.col("count"), "group")).alias("main"),
+            F.min("hub").alias("hub"),
+            F.sum("count").alias("size"),
+            F.count("*").alias("groups"),
+        )
         .where("groups > 1")
-        .drop("groups")
     )
-    members = stored(lookup(members, unsettled, "bucket", "inner").withColumn("stray", F.expr("group != main")))
-    pooled = (
-        members.groupBy("main", "node", "stray")
-        .agg(F.sum("nodes").alias("met"))
-        .groupBy("main")
-        .agg(F.expr("double(count_if(stray)) * count(*) < sum(IF(stray, double(met), 0)) AS pooled"))
+    comparisons = F.when(F.col("group") != F.col("main"), F.col("size").cast("double"))
+    nodes = stored(
+        lookup(members.drop("hub"), unsettled, "bucket", "inner")
+        .groupBy("hub", "node", "group")
+        .agg(
+            F.sum(comparisons).alias("comparisons"),
+            F.expr("collect_list(struct(bucket AS pool, group != main AS stray)) AS apart"),
+        )
     )
-    pool = F.when(F.col("pooled"), F.xxhash64("main")).otherwise(F.col("bucket"))
-    return lookup(members, pooled, "main", "inner").select(pool.alias("pool"), "node", "group", "stray").distinct()
+    pooled = nodes.groupBy("hub").agg(F.expr("double(count(comparisons)) * count(*) < sum(comparisons) AS pooled"))
+    together = F.expr("array(struct(xxhash64(hub) AS pool, comparisons IS NOT NULL AS stray))")
+    places = F.when(F.col("pooled"), together).otherwise(F.col("apart"))
+    return lookup(nodes, pooled, "hub", "inner").select("node", "group", F.inline(places))
 
 
 def _tiles(pools: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
     """Cut each pool into a grid: its strays are dealt to rows as probes, and all its nodes to columns."""
     nodes = stored(lookup(pools, sets.drop("shingles"), "node", "inner"))
-    grids = nodes.groupBy("pool").agg(
-        F.ceil(F.sum(F.when(F.col("stray"), F.col("size"))) / tile_shingles).alias("rows"),
-        F.ceil(F.sum("size") / tile_shingles).alias("columns"),
-    )
+    share = F.greatest(F.col("size") / tile_shingles, F.lit(1 / _TILE_DOCUMENTS))
+    rows, columns = F.ceil(F.sum(F.when(F.col("stray"), share))), F.ceil(F.sum(share))
+    grids = nodes.groupBy("pool").agg(rows.alias("rows"), columns.alias("columns"))
 
     def cells(probe: bool, dealt_to: str, copied_to: str) -> DataFrame:
         own = F.pmod(F.xxhash64("node"), F.col(f"{dealt_to}s"))
