@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -14,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cdcmart.llm.arrays import runs_up_to
-from cdcmart.session import defaults
 from cdcmart.storage.scratch import written_with
 
 # Session setting: the most keys that are broadcast to spare a large table its shuffle.
@@ -24,20 +22,15 @@ _DEFAULT_BROADCAST_KEYS = 500_000
 # Bytes of text that numpy works on at once. Its temporary arrays are some tens of times as large.
 BATCH_BYTES = 1 << 20
 # Spark's own limit is 64 MB, of which each task holds several copies outside the heap.
-_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
 
-def with_small_transfers(operator: Callable) -> Callable:
-    """While the operator runs, send rows to Python in small batches, unless the session sets their size."""
-
-    @wraps(operator)
-    def run(*arguments: Any, **options: Any) -> Any:
-        with defaults(SparkSession.active(), _SMALL_TRANSFERS):
-            return operator(*arguments, **options)
-
-    return run
+def use_small_transfers(spark: SparkSession) -> None:
+    """From now on send rows to Python in small batches, unless the session sets their size itself."""
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, "4m")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -69,6 +62,7 @@ def map_partitions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream each partition through `work`, in batches with a bounded amount of text."""
+    use_small_transfers(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.llm.frames import with_small_transfers
 from cdcmart.storage.scratch import written_with
 
 _PLAN = (
@@ -35,7 +34,6 @@ def sequence_costs(lengths: Iterable[int], overhead: float = 64, attention_span:
     return {length: overhead + length + length**2 / attention_span for length in lengths}
 
 
-@with_small_transfers
 def plan_sequences(tokens: DataFrame, costs: Mapping[int, float], batch_pieces: int = 20_000) -> DataFrame:
     """Where each piece of each document goes, given the rows of `tokenize` and the cost of each length.
 

@@ -16,12 +16,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cdcmart.llm.arrays import count_within, owners_of
-from cdcmart.llm.frames import by_size, texts_of, versions_of, with_small_transfers
+from cdcmart.llm.frames import by_size, texts_of, use_small_transfers, versions_of
 from cdcmart.llm.words import WHITE_SPACE, Words, is_among, split_words, text_bytes
 
 SYMBOLS = b"#*$%&|<>"
@@ -76,7 +76,6 @@ class QualityRules:
         return np.interp(place, np.log(sizes), lows), np.interp(place, np.log(sizes), highs)
 
 
-@with_small_transfers
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), min_margin: float = 0.1) -> QualityRules:
     """The rules with a band for each class of lengths, from all distinct texts that pass the word rules.
 
@@ -127,6 +126,8 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def _report(text: Column, rules: QualityRules) -> Column:
+    use_small_transfers(SparkSession.active())
+
     @F.arrow_udf(from_arrow_type(_REPORT))
     def quality_report(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_assess(texts[run], rules) for run in by_size(texts)])

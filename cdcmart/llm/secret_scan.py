@@ -14,14 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cdcmart.llm.calibration import CALIBRATION_FOLDS, Calibration, require_both_classes, threshold_for_recall
 from cdcmart.llm.char_network import CharNetwork, Snippet
-from cdcmart.llm.frames import by_size
+from cdcmart.llm.frames import by_size, use_small_transfers
 from cdcmart.llm.spans import CONTEXT_AFTER, CONTEXT_BEFORE, SPANS, outermost, redact
 
 
@@ -104,6 +104,7 @@ def fit_secret_model(labelled: DataFrame, min_recall: float = 0.99, max_texts: i
 
 def secret_spans(text: Column, model: SecretModel) -> Column:
     """The spans of a text in order of start: all those of the rules, and those that the model adds to them."""
+    use_small_transfers(SparkSession.active())
     result = DataType.fromDDL(SPANS)
 
     @F.arrow_udf(result)

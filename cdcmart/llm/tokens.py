@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, pairwise, repeat
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,7 +20,7 @@ from cdcmart.llm.words import is_among, number_pieces, text_bytes
 
 # First bytes of characters that can't be white space: Unicode's spaces start with C2 or E1 to E3.
 _NEVER_SPACE = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 10 << 20
 _PIECES_PER_CALL = 256
 
 # A batch of rows, their token ids end to end, and the bounds of each row's.
@@ -76,13 +77,19 @@ class Encoder:
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each piece is remembered, after encoding those that weren't."""
-        if self._held_bytes > _REMEMBERED_BYTES:
+        if self._pieces.nbytes > _REMEMBERED_BYTES:
             self._forget()
         pieces = distinct.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._known.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = pieces[entries < 0].tolist()
-        entries[entries < 0] = len(self._known) + np.arange(len(new))
-        self._remember(new)
+        hashes = np.fromiter(map(hash, pieces), np.int64, len(pieces))
+        slots = np.searchsorted(self._hashes, hashes)
+        entries = self._by_hash.take(slots, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(entries), distinct))
+        entries[new] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(new)])
+        self._remember(pieces[new].tolist())
+        new = new[np.argsort(hashes[new])]
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._by_hash = np.insert(self._by_hash, slots[new], entries[new])
         return entries
 
     def _remember(self, pieces: list[bytes]) -> None:
@@ -93,14 +100,14 @@ class Encoder:
         cuts = bounds[np.append(~may_follow, True)]
         ids, _ = self._encode_whole([joined[start:end].decode() for start, end in pairwise(cuts)])
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
-        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
         self._bounds = np.append(self._bounds, len(self._ids) + ends)
         self._ids = np.append(self._ids, ids)
-        self._held_bytes += len(joined)
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids, self._bounds, self._held_bytes = np.empty(0, np.uint32), np.zeros(1, np.int64), 0
+        """Start again from the empty piece. Flat arrays take a third of the memory of a dictionary."""
+        self._pieces = pa.array([b""], pa.large_binary())
+        self._hashes, self._by_hash = np.zeros(1, np.int64), np.zeros(1, np.int32)
+        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(2, np.int64)
 
 
 def map_encoded(
