@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdcmart.llm.arrays import owners_of
 from cdcmart.storage.scratch import written_with
 
 _PLAN = (
@@ -48,20 +49,21 @@ def plan_sequences(tokens: DataFrame, costs: Mapping[int, float], batch_pieces:
         tokens.select(*(F.col(name).cast("bigint") for name in ("doc_id", "version", "n_tokens")))
         .where("n_tokens > 0")
         .withColumn("doc_offset", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))))
-        .selectExpr("doc_id", "version", "doc_offset", f"least(n_tokens - doc_offset, {longest}) AS n_tokens")
+        .groupBy("doc_id", "version", "doc_offset", F.expr(f"least(n_tokens - doc_offset, {longest}) AS n_tokens"))
+        .agg(F.count("*").alias("copies"))
     )
-    pieces, count = written_with(pieces, F.count("*"))
+    pieces, count = written_with(pieces, F.sum("copies"))
 
     def pack(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "version", "doc_offset")]
-        batch = batch.drop_columns("batch").sort_by([("n_tokens", "descending"), *ties])
+        batch = batch.sort_by([("n_tokens", "descending"), *ties])
+        batch = batch.take(owners_of(batch["copies"].to_numpy())).drop_columns(["batch", "copies"])
         bins, offsets, capacities = best_fit(batch["n_tokens"].to_pylist(), costs)
         sequences = (key[0].as_py() << 32) + bins
         placed = {"sequence_id": sequences, "sequence_offset": offsets, "capacity": capacities[bins]}
         return pa.table(dict(zip(batch.column_names, batch.columns)) | placed)
 
-    batch = F.pmod(F.xxhash64("doc_id", "version", "doc_offset"), F.lit(max(1, math.ceil(count / batch_pieces))))
-    return pieces.withColumn("batch", batch).groupBy("batch").applyInArrow(pack, _PLAN)
+    return _dealt(pieces, math.ceil((count or 1) / batch_pieces)).groupBy("batch").applyInArrow(pack, _PLAN)
 
 
 def fill_sequences(plan: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -103,3 +105,13 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[np.ndarray,
             insort(open_bins, (room - size, chosen))
     capacities = [next(capacity for capacity in by_cost if capacity >= load) for load in loads]
     return np.array(bins, np.int64), np.array(offsets, np.int64), np.array(capacities, np.int64)
+
+
+def _dealt(pieces: DataFrame, batches: int) -> DataFrame:
+    """Give each piece a `batch` by its hash. Its `copies` are shared out evenly from that batch on."""
+    return (
+        pieces.withColumn("turn", F.expr(f"explode(sequence(0, least(copies, {batches}) - 1))"))
+        .withColumn("batch", F.expr(f"(pmod(xxhash64(doc_id, version, doc_offset), {batches}) + turn) % {batches}"))
+        .withColumn("copies", F.expr(f"(copies - turn - 1) DIV {batches} + 1"))
+        .drop("turn")
+    )

@@ -53,6 +53,13 @@ def test_sequences_hold_every_token_once_whatever_the_layout(spark):
     assert rows_of(plan) == rows_of(other_plan)
 
 
+def test_a_much_repeated_row_is_shared_out_over_the_batches(spark):
+    tokens = spark.range(3001).selectExpr("IF(id < 2000, id, NULL) AS doc_id", "0 AS version", "5 AS n_tokens")
+    plan = plan_sequences(tokens, COSTS, batch_pieces=200)
+    assert rows_of(plan, "doc_id", "n_tokens") == rows_of(tokens, "doc_id", "n_tokens")
+    assert max(Counter(sequence >> 32 for (sequence,) in rows_of(plan, "sequence_id")).values()) < 250
+
+
 def test_the_packaged_plan_wastes_little(spark):
     sequences = sequence_plan(spark, given_data("sf0.01")).groupBy("sequence_id", "capacity").sum("n_tokens").collect()
     assert all(used <= capacity and (capacity == 512 or 2 * used > capacity) for _, capacity, used in sequences)
