@@ -5,8 +5,10 @@ most m of them has one of any m + 1, so only a window's m + 1 rarest shingles, i
 with the documents' (Chaudhuri et al. 2006; Xiao et al. 2008). A match fixes where the window would
 lie. If the document has room for it there, the window-sized passage is compared word by word.
 
-The benchmark is taken in blocks of bounded size. Each is broadcast for two scans of the corpus, one
-that counts how rare its shingles are and one that joins them, so no text is ever shuffled.
+The benchmark is taken in blocks of bounded size. Each is broadcast for two scans, one that counts how
+rare its shingles are and one that joins them, so the search shuffles no text. Where there are several
+blocks, one scan of the corpus serves many: it sets aside the documents that provably hold none of
+their windows, and the blocks are joined with the rest.
 """
 
 from __future__ import annotations
@@ -15,21 +17,26 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.llm.arrays import bounds_of, owners_of, ranges, runs_up_to, scramble, window_hashes
-from cdcmart.llm.frames import Columns, map_batches, map_partitions, same_version, stored_keys, versions_of
+from cdcmart.llm.frames import Columns, map_batches, map_partitions, same_version, stored, stored_keys, versions_of
+from cdcmart.llm.sieve import Sieve, join_by_id
 from cdcmart.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from cdcmart.storage.scratch import written_with
+from cdcmart.operators.latest import stack
+from cdcmart.storage.scratch import held_with, written_with
 
 _NO_WORD = -1
 _WORDS_COMPARED_AT_ONCE = 1_000_000
+# With blocks and a sieve of the default sizes, about one in 20,000 innocent runs of words passes.
+_BLOCKS_PER_SCREEN = 16
+_SCREEN_PROBES = 8
 _MATCHES = (
     "doc_id bigint, version bigint, n_words bigint, item_ids array<string>,"
     " passages array<struct<start: bigint, end: bigint>>"
@@ -51,6 +58,17 @@ class Overlap:
     containment_percent: int = 100
     min_hit_percent: int = 5
 
+    def unbroken_words(self, item_words: np.ndarray) -> np.ndarray:
+        """By an item's length, how many consecutive words any passage that contains a window has of it.
+
+        Lacking m shingles cuts the others into at most m + 1 runs, so one run has their mean length.
+        """
+        words = np.clip(item_words, 1, self.window_words)
+        width = np.minimum(words, self.shingle_words)
+        shingles = words - width + 1
+        needed = np.maximum(-(-self.containment_percent * shingles // 100), 1)
+        return -(-needed // (shingles - needed + 1)) + width - 1
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), block_bytes: int = 4 << 20
@@ -63,15 +81,24 @@ def find_contamination(
     listed. Rows equal in id and text give one result row; `version` tells apart others that share an
     id or have none. About `block_bytes` of benchmark text are held in memory at a time.
     """
-    texts = versions_of(docs)
-    found = [_matches(texts, _Windows.of(block, overlap), overlap) for block in _blocks(benchmark, block_bytes)]
+    items, blocks = _in_blocks(benchmark, block_bytes)
+    found = []
+    for first in range(0, blocks, _BLOCKS_PER_SCREEN):
+        texts, numbers = versions_of(docs), range(first, min(first + _BLOCKS_PER_SCREEN, blocks))
+        if len(numbers) > 1:
+            screened = _screen(texts, items.where(F.col("block").isin(*numbers)), overlap)
+            found.append(screened.drop("text"))
+            texts = screened.where("text IS NOT NULL")
+        for number in numbers:
+            windows = _Windows.of(items.where(F.col("block") == number).toArrow(), overlap)
+            found.append(_matches(texts, windows, overlap))
 
     def merged(column: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
 
     enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= overlap.min_hit_percent * F.col("n_words"))
     return (
-        reduce(DataFrame.union, found)
+        stack(found)
         .groupBy("doc_id", "version", "n_words")
         .agg(merged("passages"), merged("item_ids"))
         .withColumn("n_hit", _covered(F.col("passages")))
@@ -83,7 +110,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """The rows whose own text `find_contamination` clears, with all their columns."""
     findings = find_contamination(docs, benchmark, overlap)
     flagged = stored_keys(findings.where("contaminated").select("doc_id", "version"))
-    return docs.join(flagged, same_version(docs, flagged), "left_anti")
+    return join_by_id(docs, flagged, same_version(docs, flagged), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -171,12 +198,39 @@ def _words(texts: pa.Array) -> Words:
     return split_words(texts, NOT_ALPHANUMERIC, lower=True)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct items with the number of their `block`, and how many blocks there are."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text != ''")
     items, size = written_with(items.distinct(), F.sum(F.octet_length("text")))
     blocks = math.ceil((size or 1) / block_bytes)
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    return items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks)), blocks
+
+
+def _screen(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Store each row's `n_words`, with its `text` only if that may have an item's `unbroken_words`."""
+
+    def runs(batch: pa.RecordBatch) -> Columns:
+        words = _words(batch["text"])
+        hashes, widths = words.hashes(), overlap.unbroken_words(words.counts)
+        counts = words.counts - widths + 1
+        starts, widths = ranges(words.bounds[:-1], counts), np.repeat(widths, counts)
+        keys = np.zeros(len(starts), np.uint64)
+        for width in np.unique(widths):
+            keys[widths == width] = window_hashes(hashes, width)[starts[widths == width]]
+        return {"key": keys.view(np.int64), "width": widths}
+
+    with held_with(map_batches(items, runs, "key bigint, width bigint"), F.collect_set("width")) as (keys, widths):
+        passing = Sieve.of(keys, F.col("key"), _SCREEN_PROBES).for_tasks()
+
+    def screen(batch: pa.RecordBatch) -> Columns:
+        words = _words(batch["text"])
+        hashes, owners, suspect = words.hashes(), owners_of(words.counts), np.zeros(len(batch), np.bool_)
+        for width in widths:
+            suspect[owners[passing(window_hashes(hashes, width))]] = True
+        identity = {"doc_id": batch["doc_id"], "version": batch["version"]}
+        return {**identity, "n_words": words.counts, "text": pc.if_else(suspect, batch["text"], None)}
+
+    return stored(map_batches(texts, screen, "doc_id bigint, version bigint, n_words bigint, text string"))
 
 
 def _matches(texts: DataFrame, windows: _Windows, overlap: Overlap) -> DataFrame:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from itertools import product
 
+import numpy as np
 import pytest
 
+from cdcmart.llm import decontamination
 from cdcmart.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from cdcmart.llm.queries import contamination_report
+from cdcmart.llm.sieve import SIEVE_BYTES
 from tests.compare import given_data, in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, Row, documents, given_rows, prose, words_of
 
@@ -68,6 +72,33 @@ def test_every_window_is_found_however_the_benchmark_is_cut(spark, benchmark, bl
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == brute_force(ROWS, ITEMS)
 
 
+@pytest.mark.parametrize("sieve_bytes", [1 << 20, 0])
+def test_several_blocks_share_a_scan_of_the_corpus(spark, configure, monkeypatch, benchmark, sieve_bytes):
+    configure({SIEVE_BYTES: sieve_bytes})
+    monkeypatch.setattr(decontamination, "_BLOCKS_PER_SCREEN", 2)
+    quarter = sum(len(text.encode()) for _, text in set(ITEMS) if text) // 4 + 1
+    docs, scanned = documents(spark, ROWS), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    found = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark, block_bytes=quarter)
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == brute_force(ROWS, ITEMS)
+    assert scanned.value == 2 * len(ROWS)
+
+
+@pytest.mark.parametrize("percent", [100, 90, 70, 40])
+def test_every_containing_passage_has_the_unbroken_words(percent):
+    for length in range(1, 14):
+        width, unbroken = min(length, 3), Overlap(containment_percent=percent).unbroken_words(np.array(length))
+        for agreeing in map("".join, product("=x", repeat=length)):
+            shingles = [agreeing[start : start + width] for start in range(length - width + 1)]
+            if 100 * shingles.count("=" * width) >= percent * len(shingles):
+                assert "=" * int(unbroken) in agreeing
+
+
 def test_the_packaged_query_digests_the_items(spark):
     found = brute_force(given_rows("sf0.01"), given_rows("sf0.01", "benchmark"))
     expected = [
