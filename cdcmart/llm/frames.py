@@ -84,11 +84,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return written_with(rows, F.count("*"))[0]
 
 
-def stored_keys(rows: DataFrame, keys_per_row: Column | None = None) -> DataFrame:
+def stored_keys(rows: DataFrame) -> DataFrame:
     """Store a table of fixed-width keys, and mark it for broadcast if its counted size allows that.
 
     A larger one is joined by a shuffle, with the same result.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS)))
-    rows, count = written_with(rows, F.count("*") if keys_per_row is None else F.sum(keys_per_row))
+    rows, count = written_with(rows, F.count("*"))
     return F.broadcast(rows) if (count or 0) <= limit else rows

@@ -3,7 +3,8 @@
 Equal lines are found by a digest. Each distinct line then emits its deletion variants as hashed keys,
 is joined to the earliest line of each pattern under the same key, and goes if the edit distance holds.
 So a template with any number of fillings gives a pair per line. Lines that share no segment with a
-different line provably have no neighbour, and are spared their variants.
+different line provably have no neighbour, and are spared their variants. Of the text, sieves let only
+the other lines and the documents that lose some into a shuffle.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from cdcmart.llm.arrays import bounds_of, list_column, owners_of, ranges
 from cdcmart.llm.edits import deletion_variants, segment_keys, within_edits
 from cdcmart.llm.frames import Columns, map_batches, same_version, stored, stored_keys, texts_of, versions_of
+from cdcmart.llm.sieve import Sieve, join_by_id
 from cdcmart.llm.spans import let
 from cdcmart.llm.words import split_words
 from cdcmart.operators.joins import lookup
+from cdcmart.operators.latest import without_copies
 from cdcmart.storage.scratch import held
 
 
@@ -52,12 +55,10 @@ def dedupe_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     first, then by number. Blank lines stay, and a null text stays null with no lines. Rows equal in
     id and text are one document and all get its result; others with one id are ordered by a hash.
     """
-    texts = texts_of(docs)
-    repeats = _repeats(docs, match)
     none = F.array().cast("array<int>")
-    return texts.join(repeats, same_version(texts, repeats), "left").select(
-        texts["doc_id"],
-        _without(texts["text"], repeats).alias("text"),
+    return _with_repeats(texts_of(docs), match).select(
+        "document.doc_id",
+        _remaining_text().alias("text"),
         F.zeroifnull(F.array_size(F.split("text", "\n"))).cast("bigint").alias("n_lines"),
         *(F.coalesce(name, none).alias(name) for name in ("exact_lines", "near_lines")),
     )
@@ -65,24 +66,29 @@ def dedupe_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
 def remove_duplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """The rows with the texts of `dedupe_lines`, except those that thereby lose their last word."""
-    repeats = _repeats(docs, match)
-    text = _without(docs["text"].cast("string"), repeats)
-    row = F.struct(docs["*"]).withField("text", text)
+    row = F.struct("document.*").withField("text", _remaining_text())
     return (
-        docs.join(repeats, same_version(docs, repeats), "left")
-        .select(row.alias("row"), repeats["version"].isNull().alias("untouched"))
+        _with_repeats(docs, match)
+        .select(row.alias("row"), F.col("repeats.version").isNull().alias("untouched"))
         .where(F.col("untouched") | F.col("row.text").rlike(r"\S"))
         .select("row.*")
     )
 
 
-def _without(text: Column, repeats: DataFrame) -> Column:
+def _with_repeats(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """Each row as `document`, beside its `repeats` if it has any."""
+    docs, repeats = docs.alias("document"), _repeats(docs, match).alias("repeats")
+    return join_by_id(docs, repeats, same_version(docs, repeats), "left")
+
+
+def _remaining_text() -> Column:
     def remaining(lines: Column) -> Column:
-        removed = F.concat(repeats["exact_lines"], repeats["near_lines"])
+        removed = F.concat("repeats.exact_lines", "repeats.near_lines")
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return F.when(repeats["version"].isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+    text = F.col("document.text").cast("string")
+    return F.when(F.col("repeats.version").isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
 
 
 def _repeats(docs: DataFrame, match: LineMatch) -> DataFrame:
@@ -141,7 +147,7 @@ def _suspects(lines: DataFrame) -> DataFrame:
     segments = lines.withColumn("segment", F.explode("segments"))
     shared = segments.groupBy("segment").agg((F.min("high") != F.max("high")).alias("shared")).where("shared")
     sharing = segments.join(stored_keys(shared.select("segment")), "segment", "left_semi")
-    return sharing.groupBy("high", "low").agg(F.min("place").alias("place"))
+    return stored(sharing.groupBy("high", "low").agg(F.min("place").alias("place")).select("place"))
 
 
 def _variants(docs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFrame:
@@ -154,17 +160,11 @@ def _variants(docs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFra
         keys, patterns = zip(*variants)
         return {**dict(zip(batch.column_names, batch.columns)), "keys": keys, "patterns": patterns}
 
-    wanted = suspects.groupBy("place.doc_id", "place.version").agg(F.collect_list("place.number").alias("numbers"))
-    wanted, texts = stored_keys(wanted, F.size("numbers")), texts_of(docs)
-
-    def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number.alias("number"), lines[number].alias("text")))
-
-    lines = texts.join(wanted, same_version(texts, wanted)).select(
-        texts["doc_id"], "version", F.inline(let(F.split("text", "\n"), picked))
-    )
+    numbered, key = F.posexplode(F.split("text", "\n")).alias("number", "text"), F.xxhash64("place")
+    lines = Sieve.of(suspects, key).passing(_placed(versions_of(docs).select("doc_id", "version", numbered)), key)
+    lines = without_copies(lines, ["place"]).join(suspects, "place", "left_semi")
     schema = "doc_id bigint, version bigint, number int, text string, keys array<bigint>, patterns array<bigint>"
-    return _placed(map_batches(lines, vary, schema))
+    return _placed(map_batches(lines.select("place.*", "text"), vary, schema))
 
 
 def _near_repeats(lines: DataFrame, match: LineMatch) -> DataFrame:

@@ -69,6 +69,12 @@ def test_the_packaged_query_matches_all_pairs(spark):
     assert rows_of(deduplicated_lines(spark, given_data("sf0.001"))) == expected
 
 
+def test_much_repeated_rows_are_compared_once(spark):
+    line = prose(1, 12)
+    results = dedupe_lines(documents(spark, [(1, line), (2, edited(line, 0, 1))] * 20_000))
+    assert rows_of(results.groupBy("doc_id", "text").count()) == [(1, line, 20_000), (2, "", 20_000)]
+
+
 def test_templates_and_long_lines_keep_their_first_and_odd_rows_stay(spark):
     long, template = prose(0, 50_000), "You are visitor number {} on this fine page"
     first = (0, f"{long}\n\n{template.format(0)}")
