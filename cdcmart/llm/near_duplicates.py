@@ -18,11 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.llm.frames import Columns, map_batches, stored, stored_keys, texts_of
+from cdcmart.llm.frames import Columns, map_batches, stored, stored_keys, texts_of, versions_of
 from cdcmart.llm.minhash import Similarity, half_keys, parity_sketch, shingle_sets
+from cdcmart.llm.sieve import join_by_id
 from cdcmart.llm.tiles import joining_links, may_link
 from cdcmart.operators.graph import connected_components
 from cdcmart.operators.joins import lookup
+from cdcmart.operators.latest import without_copies
 
 TILE_SHINGLES = 1_000_000
 _TILE_DOCUMENTS = 500
@@ -50,7 +52,7 @@ def near_duplicate_groups(
     )
     members = stored(_bucket_members(originals, similarity))
     candidates = stored_keys(members.groupBy("node").agg(F.min("leader").alias("hub")))
-    sets = stored(_full_sets(texts.join(candidates, F.expr("doc_id = node"), "left_semi"), similarity))
+    sets = stored(_full_sets(texts, candidates, similarity))
 
     groups = connected_components(_leader_links(members, sets, similarity.min_percent))
     nodes = _relabel(candidates.withColumn("group", F.col("node")), "group", groups)
@@ -73,9 +75,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .where("NOT kept OR rows > 1")
     )
     same_id = docs["doc_id"] == verdicts["doc_id"]
-    repeated = docs.join(verdicts, same_id & verdicts["kept"], "left_semi")
+    repeated = join_by_id(docs, verdicts.where("kept"), same_id, "left_semi")
     once = repeated.groupBy("doc_id", "text").agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row"))
-    return docs.join(verdicts, same_id, "left_anti").union(once.select("row.*"))
+    return join_by_id(docs, verdicts, same_id, "left_anti").union(once.select("row.*"))
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,8 +116,8 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(keys, buckets.where("size > 1").drop("size"), "bucket", "inner")
 
 
-def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `node`: its `shingles`, their number as `size`, and their `parity` sketch."""
+def _full_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per distinct text of a candidate `node`: its `shingles`, their number as `size`, and their `parity` sketch."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -126,8 +128,10 @@ def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "parity": [parity_sketch(shingles) for shingles in sets],
         }
 
+    ids = candidates.select(F.col("node").alias("doc_id"))
+    chosen = versions_of(join_by_id(texts, ids, texts["doc_id"] == ids["doc_id"], "left_semi"))
     schema = "node bigint, shingles array<bigint>, size bigint, parity array<bigint>"
-    return map_batches(texts, describe, schema).where("size > 0")
+    return map_batches(without_copies(chosen, ["version", "doc_id"]), describe, schema).where("size > 0")
 
 
 def _leader_links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:

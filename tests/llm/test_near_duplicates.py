@@ -65,6 +65,12 @@ def test_odd_rows_have_their_defined_groups(spark):
     assert rows_of(groups.where("doc_id IS NULL")) == [(None, 0, None, True), (None, 1, None, True)]
 
 
+def test_much_repeated_rows_are_compared_once(spark):
+    rows = [(1, prose(1, 100)), (2, edited(prose(1, 100), 0, 1))] * 20_000
+    groups = near_duplicate_groups(documents(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert rows_of(groups) == [(1, 1, 20_000), (2, 1, 20_000)]
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     long = prose(1, 100_000)
     docs = documents(spark, [*ODD_ROWS, (3, long), (1, edited(long, 1, 50)), (2, long), (2, long)])
