@@ -13,8 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.ingest.landing import DEFAULT_FILE_ROWS, Landing
+from cdcmart.ingest.revisions import LandedFiles
 from cdcmart.plans import resync as repairs
 from cdcmart.plans.daily import LAYERS, run_daily, run_report
+from cdcmart.plans.erasure import erase_customers
 from cdcmart.plans.flow import catch_up, repeat
 from cdcmart.quality.rulebook import check_rules
 from cdcmart.registry import packaged_queries
@@ -131,6 +133,14 @@ def tidy(spark: SparkSession, options: Options) -> None:
             print(path)
 
 
+def erase(spark: SparkSession, options: Options) -> None:
+    """Rewrite the stores without some customers' names and emails, and print the old paths that must be deleted."""
+    warehouse = Warehouse(spark, options.root, options.namespace)
+    landed = LandedFiles(spark, f"{options.root}/landing", CUSTOMERS)
+    for path in erase_customers(warehouse, landed, options.ids, options.requested_at).left_over:
+        print(path)
+
+
 def stream(spark: SparkSession, options: Options) -> None:
     """Run one of the jobs that keep a table up to date straight from the feed."""
     make_job = STREAM_JOBS[options.job]
@@ -198,6 +208,10 @@ def build_parser() -> Parser:
     arguments.add_argument("--now", type=datetime.fromisoformat, required=True, help="UTC, without a zone")
     arguments.add_argument("--retention-days", type=float, default=7, help="how long superseded versions stay")
 
+    arguments = command(erase, _root_option, _namespace_option)
+    arguments.add_argument("--requested-at", type=datetime.fromisoformat, required=True, help="names the request")
+    arguments.add_argument("ids", type=int, nargs="+", metavar="ID", help="the customers to erase")
+
     command(stream, _root_option, _feed_options, _interval_option).add_argument("job", choices=STREAM_JOBS)
 
     arguments = command(query, _data_option)

@@ -44,9 +44,12 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.selectExpr("path", "_metadata.file_path AS uri", "content")
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: bool) -> DataFrame:
-    """Read exactly the given Parquet files or folders with one schema, noting each row's `source_file`."""
-    rows = spark.read.schema(schema).options(recursiveFileLookup=True, **options).parquet(*_literal(paths))
+def read_files(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str | None, **options: bool
+) -> DataFrame:
+    """Read exactly the given Parquet files or folders, with one schema or their own, noting each `source_file`."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = reader.options(recursiveFileLookup=True, **options).parquet(*_literal(paths))
     return rows.withColumn("source_file", F.col("_metadata.file_path"))
 
 

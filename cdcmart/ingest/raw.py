@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from cdcmart.functions.fields import text_field, typed_field_sql
 from cdcmart.ingest.drift import file_errors, list_files, read_by_layout, read_files, read_footers
 from cdcmart.ingest.landing import POSITION_SCHEMA, receipt_logs
+from cdcmart.ingest.revisions import latest_revisions, original_path
 from cdcmart.parallel import together
 from cdcmart.schema import TABLES, TRANSACTIONS, SourceTable
 from cdcmart.session import QUICK_LISTING, defaults
@@ -100,8 +101,10 @@ class RawZone:
     def read(self, table: SourceTable, after: int = 0) -> DataFrame:
         """A table's raw rows, or those added `after` one of its versions; none before the first load."""
         if not (stored := self.tables[table]).exists():
-            return to_raw(no_rows(self.spark, _file_schema(table)), table)
-        return stored.read(after=after).where(F.col("raw_version") > after) if after else stored.read()
+            return to_raw(no_rows(self.spark, file_schema(table)), table)
+        if not after:
+            return stored.read()
+        return stored.read(after=after if stored.has_version(after) else 0).where(F.col("raw_version") > after)
 
     def images(self, table: SourceTable, after: int = 0, where: str = "true", **typing: bool) -> DataFrame:
         """The raw rows that meet a condition, with their fields taken from `v` as `typed_field_sql` describes."""
@@ -166,6 +169,10 @@ class RawZone:
 
         self._for_each(TABLES, retry)
 
+    def revise(self, table: SourceTable, rewrite: Callable[[Table], None]) -> None:
+        """Let a job rewrite a table's rows, keeping their `raw_version`, and show the result like a load's."""
+        self._for_each([table], lambda own: rewrite(self.tables[own]))
+
     def _for_each(self, tables: Sequence[SourceTable], step: Callable[[SourceTable], None]) -> None:
         """Run a load's step for each table, then record the cut and show it in the published views."""
         together(self.spark, [partial(step, table) for table in tables])
@@ -194,10 +201,12 @@ class RawZone:
         listed, days = self._listed[table], Files(self.spark, folder).names(folder)
         for first in range(0, len(days), _FOLDERS_AT_ONCE):
             files = list_files(self.spark, [f"{folder}/{day}" for day in days[first : first + _FOLDERS_AT_ONCE]])
-            foreign = files.select("path").where(~F.col("path").rlike("/batch=[^/]+/[^/]+$"))
+            new = foreign = latest_revisions(files.select("path").where(~F.col("path").rlike("/batch=[^/]+/[^/]+$")))
             more = True
             while more:
-                new = foreign.join(listed.read(), "path", "left_anti") if listed.exists() else foreign
+                if listed.exists():
+                    taken = listed.read().select(original_path("path").alias("original"))
+                    new = foreign.join(taken, "original", "left_anti")
                 if paths := [row.path for row in new.orderBy("path").take(_FILES_AT_ONCE)]:
                     self._take_listed(table, paths, take)
                 more = len(paths) == _FILES_AT_ONCE
@@ -216,7 +225,7 @@ class RawZone:
             take(paths, self._progress(table, _LISTED, step))
 
     def _load_as_declared(self, table: SourceTable, load_no: int | None, paths: list[str], progress: list[int]) -> None:
-        declared = _file_schema(table)
+        declared = file_schema(table)
         try:
             rows = read_files(self.spark, paths, declared) if paths else no_rows(self.spark, declared)
             self._add(table, rows, load_no, progress)
@@ -227,7 +236,7 @@ class RawZone:
 
     def _load_by_footer(self, table: SourceTable, load_no: int | None, paths: list[str], progress: list[int]) -> None:
         """Report the unreadable files first, so that no crash can lose the report, and then add the others."""
-        declared = _file_schema(table)
+        declared = file_schema(table)
         footers = read_footers(list_files(self.spark, paths), declared) if paths else []
         with held(read_by_layout(self.spark, footers, declared)) as rows:
             errors = file_errors(footers, rows)
@@ -246,6 +255,6 @@ class RawZone:
         stored.append(to_raw(landed.withColumns(stamps), table), progress)
 
 
-def _file_schema(table: SourceTable) -> StructType:
+def file_schema(table: SourceTable) -> StructType:
     """The columns that a landed file may have: a flat image, or a whole one with its place in the feed."""
     return StructType.fromDDL(f"{table.landed_schema}, image variant, {POSITION_SCHEMA}")

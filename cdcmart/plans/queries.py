@@ -15,16 +15,18 @@ from cdcmart.functions.money import as_double, or_zero, total
 from cdcmart.functions.rules import first_match
 from cdcmart.functions.times import DAY, at
 from cdcmart.ingest.landing import Landing
+from cdcmart.ingest.revisions import LandedFiles
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import stack, stack_named
 from cdcmart.operators.merge import DuplicateKeyError
 from cdcmart.plans import drills
 from cdcmart.plans.daily import LAYERS, run_daily, run_report
+from cdcmart.plans.erasure import erase_customers
 from cdcmart.plans.flow import catch_up, continuous_ingest, ingest, loaded_warehouse
 from cdcmart.plans.resync import differences, resync
 from cdcmart.runs import EXTRACT_TIME, MIDWEEK, REPORT_TIME, RUNS, WEEK_END, Run
 from cdcmart.schema import ACCOUNTS, CUSTOMERS, FEED_ORDER, TABLES, TRANSACTIONS, SourceTable
-from cdcmart.sources.datasets import read_all_extracts, read_all_landed, read_feed, stream_feed
+from cdcmart.sources.datasets import read_all_extracts, read_all_landed, read_extract, read_feed, stream_feed
 from cdcmart.sources.feed import Replay
 from cdcmart.storage.scratch import checkpointed, new_table, workspace
 from cdcmart.warehouse.catalog import FACTS, HISTORIES, MARTS, Warehouse
@@ -319,6 +321,23 @@ def resync_from_source(spark: SparkSession, data_dir: str, run_time: datetime =
     return stack_named("source_table", {t.name: repaired(t, rows) for t, rows in _rows_in_force(warehouse).items()})
 
 
+def erase_customer(spark: SparkSession, data_dir: str, customer_ids: Sequence[int] | None = None) -> DataFrame:
+    """Erase customers' names and emails from landing, raw, the history and the mart, and report where they were.
+
+    People who have left may ask to be forgotten, and the bank must show that it did so. The four stores
+    are built by the daily runs first. Without `customer_ids`, all landed customers that the database
+    extract no longer has are erased.
+    """
+    warehouse, landed = Warehouse.temporary(spark), read_all_landed(spark, data_dir)[CUSTOMERS]
+    files = LandedFiles(spark, f"{warehouse.root}/landing", CUSTOMERS)
+    for run in RUNS:
+        files.add(run.arrived(landed))
+        warehouse.raw.load(files.root)
+        run_daily(warehouse, run.time, ["snapshots", "marts"])
+    gone = landed.select("id").distinct().join(read_extract(spark, data_dir, CUSTOMERS), "id", "left_anti")
+    return erase_customers(warehouse, files, gone if customer_ids is None else customer_ids, EXTRACT_TIME).report
+
+
 def _rows_in_force(warehouse: Warehouse) -> dict[SourceTable, DataFrame]:
     in_force = {table: warehouse.tables[name].read().where("effective_to IS NULL") for table, name in MARTS.items()}
     return in_force | {TRANSACTIONS: warehouse.tables[FACTS].read()}

@@ -19,15 +19,19 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, as Spark's listings give it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted entries of a folder, without hidden ones; none if it doesn't exist."""
+    def names(self, folder: str, hidden: bool = False) -> list[str]:
+        """The sorted entries of a folder, by default without `hidden` ones; none if it doesn't exist."""
         if not self.exists(folder):
             return []
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if hidden or not name.startswith(("_", ".")))
 
     def remove_own(self, path: str) -> int:
         """Remove a file or folder that the caller made in this run, and tell how many bytes that freed."""

@@ -253,6 +253,14 @@ class Table:
             own = [path for path in own if path in unneeded]
         return Expired(sum(map(self._files.remove_own, own)), [path for path in paths if path not in own])
 
+    def forget_past(self) -> list[str]:
+        """Expire all earlier versions. Gives what is left over of them, and the folders of failed writes."""
+        left_over, data = self.expire(self.version).left_over, f"{self.path}/data"
+        named = {folder.partition("/")[0] for n in self._versions.numbers() for folder in self._load(n).folders}
+        unnamed = (f"{data}/{name}" for name in self._files.names(data, hidden=True) if name not in named)
+        failed = (path for path in unnamed if self._files.names(path) or self._files.exists(f"{path}/_temporary"))
+        return [*left_over, *failed]
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Give rows their partition column and, if the partitioning asks for it, gather them by it."""
         if not (layout := self.partitioning):

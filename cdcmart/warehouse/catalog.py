@@ -59,7 +59,7 @@ class Warehouse:
         self.raw = RawZone(spark, f"{root}/raw")
         self.tables = {name: Table(spark, f"{root}/analytics/{name}", layout) for name, layout in _LAYOUTS.items()}
         self.corrections = {table: Table(spark, f"{root}/corrections/{table.name}") for table in TABLES}
-        self._condensed = {table: Table(spark, f"{root}/staging/{table.name}") for table in TABLES}
+        self.condensed = {table: Table(spark, f"{root}/staging/{table.name}") for table in TABLES}
         self._runs = Log(spark, f"{root}/analytics/_runs")
 
     @classmethod
@@ -79,7 +79,7 @@ class Warehouse:
 
     def images(self, table: SourceTable) -> DataFrame:
         """Those of the `versions` that staging could still pick for their id."""
-        condensed = self._condensed[table]
+        condensed = self.condensed[table]
         if not condensed.exists():
             return self.versions(table)
         return self._uncorrected(stack([condensed.read(), self._typed(table, condensed.progress)]), table)
@@ -95,7 +95,7 @@ class Warehouse:
         read a row per id and the new loads instead of every version there has ever been.
         """
         best = latest_images(self.images(table), table).select(*table.columns, *ARRIVAL_ORDER)
-        self._condensed[table].replace(best, progress=self.raw.tables[table].version)
+        self.condensed[table].replace(best, progress=self.raw.tables[table].version)
 
     def publish_staging(self, tables: Sequence[SourceTable] = TABLES, run_time: datetime | None = None) -> None:
         """Define the catalog views `<namespace>_raw.<table>`, and `<namespace>.stage_<table>` over them.
@@ -143,7 +143,7 @@ class Warehouse:
         """Apply `Table.expire` to the versions that a run superseded more than `retention` before `now`."""
         settled = [run["versions"] for run in self._runs.after(0) if run["time"] < (now - retention).isoformat()]
         expired = {name: table.expire(settled[-1][name] if settled else 0) for name, table in self.tables.items()}
-        return expired | {f"stage_{t.name}": table.expire(table.version - 1) for t, table in self._condensed.items()}
+        return expired | {f"stage_{t.name}": table.expire(table.version - 1) for t, table in self.condensed.items()}
 
     def _usable(self, table: SourceTable) -> str:
         sets_aside = self.exact_money and table.money and not self.strict
