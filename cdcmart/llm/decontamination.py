@@ -21,7 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -227,8 +226,8 @@ def _screen(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
         hashes, owners, suspect = words.hashes(), owners_of(words.counts), np.zeros(len(batch), np.bool_)
         for width in widths:
             suspect[owners[passing(window_hashes(hashes, width))]] = True
-        identity = {"doc_id": batch["doc_id"], "version": batch["version"]}
-        return {**identity, "n_words": words.counts, "text": pc.if_else(suspect, batch["text"], None)}
+        kept = batch["text"].take(pa.array(np.arange(len(batch)), mask=~suspect))
+        return {"doc_id": batch["doc_id"], "version": batch["version"], "n_words": words.counts, "text": kept}
 
     return stored(map_batches(texts, screen, "doc_id bigint, version bigint, n_words bigint, text string"))
 

@@ -89,6 +89,12 @@ def test_several_blocks_share_a_scan_of_the_corpus(spark, configure, monkeypatch
     assert scanned.value == 2 * len(ROWS)
 
 
+def test_long_texts_are_screened_in_several_batches(spark, benchmark):
+    rows = [(n, f"{'x' * 400_000} {'clean' if n % 3 else 'single'}") for n in range(8)]
+    found = find_contamination(documents(spark, rows, partitions=1), benchmark, block_bytes=300)
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == brute_force(rows, ITEMS)
+
+
 @pytest.mark.parametrize("percent", [100, 90, 70, 40])
 def test_every_containing_passage_has_the_unbroken_words(percent):
     for length in range(1, 14):
