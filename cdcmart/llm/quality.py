@@ -20,9 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cdcmart.llm.arrays import count_within, owners_of
-from cdcmart.llm.frames import by_size, texts_of, use_small_transfers, versions_of
+from cdcmart.llm.arrays import count_within, list_column, owners_of
+from cdcmart.llm.frames import Columns, by_size, map_batches, stored, texts_of, use_small_transfers
+from cdcmart.llm.minhash import Similarity, half_keys, shingle_sets
 from cdcmart.llm.words import WHITE_SPACE, Words, is_among, split_words, text_bytes
+from cdcmart.operators.joins import lookup
+from cdcmart.storage.scratch import held
 
 SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
@@ -40,6 +43,10 @@ PROSE_BANDS = (
 _BANDS_PER_DOUBLING = 2
 # In a fit, the given bands weigh as much as this many documents of each length.
 _PRIOR_DOCUMENTS = 10
+# A fit raises a lower limit by at most this share of the given band.
+_MAX_RISE = 1 / 3
+# Eight keys per text. Two texts that are 80% alike share none with a chance of 3 in 10,000.
+_NEAR_COPIES = Similarity(half_key_hashes=2, miss_chance=0.05)
 
 _REPORT = pa.struct(
     {
@@ -77,33 +84,27 @@ class QualityRules:
 
 
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), min_margin: float = 0.1) -> QualityRules:
-    """The rules with a band for each class of lengths, from all distinct texts that pass the word rules.
+    """The rules with a narrower band for each class of lengths, from the texts that the given rules keep.
 
-    The limits are Tukey's fences, one and a half interquartile ranges beyond the quartiles. The lower
-    one stays `min_margin` below the median, and the upper one is never lowered, since prose that
-    compresses worse than the rest is no noise. Lengths with few documents keep close to the given bands.
+    The lower limit rises to Tukey's fence, one and a half interquartile ranges below the lower quartile,
+    but stays `min_margin` below the median and within the lowest third of the given band. The upper one
+    stays, since prose that compresses worse than the rest is no noise. Lengths with few documents keep
+    close to the given bands.
+
+    Copies and near copies count as one text. If the documents have a `source`, none weighs more in a
+    class than the median source, or than ten texts if that is more.
     """
-    length = F.round(_BANDS_PER_DOUBLING * F.log2(F.octet_length("text")))
-    ratio = F.when(~F.col("report.base_failed"), F.round("report.ratio", 3))
-    histogram = (
-        versions_of(docs)
-        .select("version", length.alias("length"), _report(F.col("text"), rules).alias("report"))
-        .select("version", "length", ratio.alias("ratio"))
-        .distinct()
-        .groupBy("length", "ratio")
-        .count()
-        .collect()
-    )
-    lengths, ratios, counts = np.array([row for row in histogram if row.ratio is not None]).reshape(-1, 3).T
+    histogram = _ratio_histogram(_distinct_texts(docs, rules)).collect()
+    lengths, ratios, counts, weights = np.array(histogram, np.float64).reshape(-1, 4).T
 
     def band(length: int) -> tuple[int, float, float]:
         size, own = round(2 ** (length / _BANDS_PER_DOUBLING)), lengths == length
         low, high = rules.limits(size)
         if own.any():
-            lower, median, upper = np.percentile(ratios[own], [25, 50, 75], weights=counts[own], method="inverted_cdf")
-            reach, trust = 1.5 * (upper - lower), counts[own].sum() / (counts[own].sum() + _PRIOR_DOCUMENTS)
-            low += trust * (min(lower - reach, (1 - min_margin) * median) - low)
-            high += trust * max(upper + reach - high, 0)
+            lower, median, upper = np.percentile(ratios[own], [25, 50, 75], weights=weights[own], method="inverted_cdf")
+            fence = min(lower - 1.5 * (upper - lower), (1 - min_margin) * median)
+            trust = counts[own].sum() / (counts[own].sum() + _PRIOR_DOCUMENTS)
+            low += np.clip(trust * (fence - low), 0, _MAX_RISE * (high - low))
         return size, float(low), float(high)
 
     return replace(rules, bands=tuple(map(band, range(4 * _BANDS_PER_DOUBLING, 31 * _BANDS_PER_DOUBLING))))
@@ -125,6 +126,52 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return docs.where(_report(F.col("text").cast("string"), rules)["kept"])
 
 
+def _distinct_texts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `length` class, `source` and `ratio` of each kept text that comes first under all its MinHash keys."""
+    n_keys = 2 * _NEAR_COPIES.collection_size
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        report = _assess(batch["text"], rules)
+        keys = half_keys(shingle_sets(batch["text"], _NEAR_COPIES.shingle_words), _NEAR_COPIES)
+        return {
+            **{name: batch[name] for name in ("version", "length", "source")},
+            **{name: report.field(name) for name in ("kept", "ratio")},
+            "keys": list_column(keys.ravel(), n_keys * np.arange(len(batch) + 1)),
+        }
+
+    text = F.col("text").cast("string")
+    source = F.col("source") if "source" in docs.columns else F.lit(None)
+    texts = docs.select(
+        text.alias("text"),
+        F.xxhash64(text).alias("version"),
+        F.round(_BANDS_PER_DOUBLING * F.log2(F.octet_length(text))).cast("int").alias("length"),
+        F.xxhash64(source.cast("string")).alias("source"),
+    )
+    schema = "version bigint, length int, source bigint, kept boolean, ratio double, keys array<bigint>"
+    return (
+        map_batches(texts, describe, schema)
+        .where("kept")
+        .select("version", "length", "source", F.round("ratio", 3).alias("ratio"), F.explode("keys").alias("key"))
+        .groupBy("length", "key")
+        .agg(F.min(F.struct("version", "source", "ratio")).alias("first"))
+        .groupBy("length", "first.version", "first.source", "first.ratio")
+        .count()
+        .where(F.col("count") == n_keys)
+        .select("length", "source", "ratio")
+    )
+
+
+def _ratio_histogram(texts: DataFrame) -> DataFrame:
+    """Per `length` and `ratio`: how many texts there are, and their weight once large sources are scaled down."""
+    with held(texts.groupBy("length", "source", "ratio").count()) as counts:
+        sources = counts.groupBy("length", "source").agg(F.sum("count").alias("size"))
+        usual = sources.groupBy("length").agg(F.greatest(F.median("size"), F.lit(_PRIOR_DOCUMENTS)).alias("usual"))
+        weighed = lookup(lookup(counts, sources, ["length", "source"]), usual, "length")
+        # Decimals add up to the same sum in any order.
+        weight = (F.col("count") * F.least("size", "usual") / F.col("size")).cast("decimal(28, 14)")
+        return stored(weighed.groupBy("length", "ratio").agg(F.sum("count").alias("n"), F.sum(weight).alias("weight")))
+
+
 def _report(text: Column, rules: QualityRules) -> Column:
     use_small_transfers(SparkSession.active())
 

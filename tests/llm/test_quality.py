@@ -6,12 +6,13 @@ import base64
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from cdcmart.llm.quality import assess_quality, fit_bands, keep_good_documents
+from cdcmart.llm.quality import QualityRules, assess_quality, fit_bands, keep_good_documents
 from cdcmart.llm.queries import quality_report
 from tests.compare import given_data, in_order, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, given_rows, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, given_rows, prose, words_of
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -72,3 +73,45 @@ def test_fitted_bands_catch_a_third_of_the_bad_documents_that_pass_the_word_rule
 def test_a_crowd_of_copies_does_not_move_the_bands(spark):
     rows = [*ODD_ROWS, *((n, prose(n, 300)) for n in range(40))]
     assert fit_bands(documents(spark, rows + rows[-1:] * 100)) == fit_bands(documents(spark, rows))
+
+
+def junk(kind: str, seed: int) -> str:
+    """1 KB of boilerplate or noise, or 2 KB of prose mixed with either. All of it is made up for the test."""
+    draw = random.Random(seed)
+    noise = " ".join(base64.b64encode(draw.randbytes(12)).decode() for _ in range(62))
+    return {
+        "template": " ".join(f"same_entry_{100 * seed + n}" for n in range(62)),
+        "noise": noise,
+        "padded": " ".join(f"{prose(4 * seed + n, 46)} {'=' * 130}" for n in range(4)),
+        "noisy": f"{prose(seed, 150)} {noise[:900]}",
+    }[kind]
+
+
+def kept_ids(docs, rules: QualityRules) -> set[int]:
+    return {doc_id for (doc_id,) in rows_of(keep_good_documents(docs, rules), "doc_id")}
+
+
+@pytest.mark.parametrize("kind", ["template", "noise"])
+def test_junk_is_rejected_though_it_is_a_third_of_the_rows(spark, kind):
+    docs = documents(spark, [(n, prose(n, 130) if n < 200 else junk(kind, n)) for n in range(300)])
+    assert kept_ids(docs, fit_bands(docs)) == set(range(200))
+
+
+@pytest.mark.parametrize("crowd", ["near copies", "source"])
+def test_a_crowd_within_the_given_bands_does_not_set_the_quartiles(spark, crowd):
+    opening, rest = junk("padded", 200).split(" =", 1)
+    padded = [junk("padded", n) if crowd == "source" else f"{edited(opening, n, 2)} ={rest}" for n in range(200, 300)]
+    docs = documents(spark, enumerate([*(prose(n, 270) for n in range(200)), *padded]))
+    if crowd == "source":
+        docs = docs.withColumn("source", F.expr("IF(doc_id < 200, doc_id % 10, NULL)"))
+    assert kept_ids(docs, QualityRules()) == set(range(300))
+    assert kept_ids(docs, fit_bands(docs)) == set(range(200))
+
+
+@pytest.mark.parametrize("n_prose", [0, 60])
+def test_fitted_bands_stay_within_the_given_ones(spark, n_prose):
+    docs = documents(spark, [(n, prose(n, 270) if n < n_prose else junk("noisy", n)) for n in range(100)])
+    rules = QualityRules(max_odd_chunks=1)
+    for size, low, high in fit_bands(docs, rules).bands:
+        given_low, given_high = rules.limits(size)
+        assert given_low <= low <= given_low + (given_high - given_low) / 3 + 1e-9 and high == given_high
