@@ -52,6 +52,21 @@ def segment_keys(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ma
     return np.column_stack(keys).view(np.int64)
 
 
+def end_keys(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, max_edits: int, min_words: int) -> np.ndarray:
+    """Like `segment_keys` but with fewer keys, for lines of at least `min_words`, whatever their lengths.
+
+    One end of a line has at most half of the edits. They leave one of its segments whole, and move
+    it by no more words than there are segments between it and that end.
+    """
+    sums, segments, keys = _running_sums(hashes), max_edits // 2 + 1, []
+    width, salts = min_words // (2 * segments), scramble(np.arange(2 * segments)).reshape(-1, 2)
+    for segment, (head_salt, tail_salt) in enumerate(salts):
+        for depth in range(segment * (width - 1), segment * (width + 1) + 1):
+            head, tail = starts + depth, starts + lengths - depth
+            keys += [sums[head + width] - sums[head] + head_salt, sums[tail] - sums[tail - width] + tail_salt]
+    return np.column_stack(keys).view(np.int64)
+
+
 def within_edits(one: Sequence, other: Sequence, max_edits: int) -> bool:
     """Whether at most that many insertions, deletions and substitutions turn one into the other."""
     if abs(len(one) - len(other)) > max_edits:

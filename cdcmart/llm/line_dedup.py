@@ -1,10 +1,14 @@
-"""Remove lines that repeat an earlier one, exactly or but for a word, by a deletion-neighbourhood join.
+"""Remove lines that repeat an earlier one, exactly or but for a few words, by a deletion-neighbourhood join.
 
 Equal lines are found by a digest. Each distinct line then emits its deletion variants as hashed keys,
 is joined to the earliest line of each pattern under the same key, and goes if the edit distance holds.
 So a template with any number of fillings gives a pair per line. Lines that share no segment with a
 different line provably have no neighbour, and are spared their variants. Of the text, sieves let only
 the other lines and the documents that lose some into a shuffle.
+
+Long lines may differ in more words, for which they would have too many variants. Each edit takes at
+most three of a line's shingles, so such lines find each other by their few rarest ones (Xiao et al.,
+"Ed-Join", 2008). That loses no pair either.
 """
 
 from __future__ import annotations
@@ -19,15 +23,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.llm.arrays import bounds_of, list_column, owners_of, ranges
-from cdcmart.llm.edits import deletion_variants, segment_keys, within_edits
+from cdcmart.llm.arrays import bounds_of, list_column, owners_of, ranges, window_hashes
+from cdcmart.llm.edits import deletion_variants, end_keys, segment_keys, within_edits
 from cdcmart.llm.frames import Columns, map_batches, same_version, stored, stored_keys, texts_of, versions_of
 from cdcmart.llm.sieve import Sieve, join_by_id
 from cdcmart.llm.spans import let
 from cdcmart.llm.words import split_words
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.latest import without_copies
-from cdcmart.storage.scratch import held
+from cdcmart.storage.scratch import held, held_with
+
+_PLACE = "place struct<doc_id: bigint, version: bigint, number: int>"
+_SHINGLE_WORDS = 3
+_SKETCH_LONGS = 8
+# In each turn, a line that has no match yet meets this many times more of the lines under its keys.
+_TURN_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -37,14 +47,32 @@ class LineMatch:
     Lines are compared as sequences of words, the runs between ASCII white space, with case. They
     match if they are equal, or if both have `min_words` and are at most `max_edits` inserted,
     deleted or replaced words apart. A line of n words has about n ** max_edits variants.
+
+    The bound grows with the shorter line: it is `max_edits` for each full `stretch_words`, up to
+    `max_stretches` times. By default that is one word, two from 32 words on, and three from 48.
     """
 
     max_edits: int = 1
     min_words: int = 8
+    stretch_words: int = 16
+    max_stretches: int = 3
 
     def __post_init__(self) -> None:
         if not 0 <= 2 * self.max_edits < self.min_words:
             raise ValueError("min_words must be more than twice max_edits")
+        if self.max_stretches < 1:
+            raise ValueError("max_stretches must be at least 1")
+        if self.stretch_words <= self.max_edits * max(_SHINGLE_WORDS, self.max_stretches):
+            raise ValueError("stretch_words must be more than max_edits times the greater of 3 and max_stretches")
+
+    @property
+    def long_words(self) -> int:
+        """The length from which the bound may be more than `max_edits`."""
+        return max(2 * self.stretch_words, self.min_words)
+
+    def bound(self, words: int) -> int:
+        """The edits allowed if the shorter line has so many words."""
+        return self.max_edits * min(max(words // self.stretch_words, 1), self.max_stretches)
 
 
 def dedupe_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -121,14 +149,19 @@ def _lines(docs: DataFrame, match: LineMatch) -> DataFrame:
         starts, lengths = words.bounds[filled], words.counts[filled]
         digests = b"".join(xxhash.xxh3_128_digest(hashes[start:end]) for start, end in zip(starts, starts + lengths))
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        long = lengths >= match.min_words
-        segments = segment_keys(hashes, starts[long], lengths[long], match.max_edits)
+        # Lines near the border have both kinds of keys, since their neighbours may lie on either side.
+        short = (lengths >= match.min_words) & (lengths < match.long_words + match.max_edits)
+        long = lengths >= match.long_words
+        segments = segment_keys(hashes, starts[short], lengths[short], match.max_edits)
+        ends = end_keys(hashes, starts[long], lengths[long], match.max_edits * match.max_stretches, match.long_words)
+        n_segments, n_ends = short * segments.shape[1], long * ends.shape[1]
+        by_line = np.argsort(np.append(owners_of(n_segments), owners_of(n_ends)), kind="stable")
         return {
             **{name: batch[name].take(owners_of(counts)[filled]) for name in ("doc_id", "version")},
             "number": ranges(0, counts)[filled],
             "high": high,
             "low": low,
-            "segments": list_column(segments.ravel(), bounds_of(long * segments.shape[1])),
+            "segments": list_column(np.append(segments, ends)[by_line], bounds_of(n_segments + n_ends)),
         }
 
     schema = "doc_id bigint, version bigint, number int, high bigint, low bigint, segments array<bigint>"
@@ -169,17 +202,108 @@ def _variants(docs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFra
 
 def _near_repeats(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The places of the lines that are within the edit bound of an earlier one."""
-
-    def verify(batch: pa.RecordBatch) -> Columns:
-        texts = zip(batch["text"].cast(pa.binary()).to_pylist(), batch["earlier_text"].cast(pa.binary()).to_pylist())
-        close = [within_edits(own.split(), other.split(), match.max_edits) for own, other in texts]
-        return {"place": batch["place"].filter(close)}
-
     variants = lines.select("place", F.inline(F.arrays_zip("keys", "patterns"))).toDF("place", "key", "pattern")
     shared = stored_keys(lines.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1"))
     variants = stored(variants.join(shared, "key", "left_semi"))
     earliest = variants.groupBy("key", "pattern").agg(F.min("place").alias("earlier")).drop("pattern")
     pairs = lookup(variants, earliest, "key", "inner").where("earlier < place").select("place", "earlier").distinct()
+    found = _verified(pairs, lines, match)
+    return _with_long_repeats(stored(found), lines, match) if match.bound(match.long_words) > match.max_edits else found
+
+
+def _with_long_repeats(found: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Add the places of the long lines that are within their wider bound of an earlier one.
+
+    A line meets all earlier ones under its keys, in growing turns, but only until one of them matches.
+    """
+    with (
+        held(_long_lines(lines, match)) as long,
+        held_with(_in_turns(_rarest_shingles(long)), F.max("turn")) as (keys, last_turn),
+    ):
+        members = keys.join(long.select("place", "outline"), "place")
+        for turn in range((last_turn or 0) + 1):
+            partners = members.where(F.col("turn") == turn).selectExpr("key", "place AS earlier", "outline AS other")
+            pairs = lookup(members.join(found, "place", "left_anti"), partners, "key", "inner").where("earlier < place")
+            pairs = pairs.where(_may_match(F.col("outline"), F.col("other"))).select("place", "earlier").distinct()
+            found = stored(found.union(_verified(pairs, lines, match)).distinct())
+    return found
+
+
+def _long_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Per long line: its `place`, its distinct `shingles`, and an `outline` with its length, bound and sketches."""
+
+    def sketch(hashes: np.ndarray) -> np.ndarray:
+        bits = 64 * _SKETCH_LONGS
+        return np.packbits(np.bincount((hashes % bits).astype(np.int64), minlength=bits) & 1).view(np.int64)
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        words = split_words(batch["text"])
+        hashes, long = words.hashes(), np.flatnonzero(words.counts >= match.long_words)
+        own_words = [hashes[words.bounds[line] : words.bounds[line + 1]] for line in long]
+        shingles = [np.unique(window_hashes(own, _SHINGLE_WORDS)).view(np.int64) for own in own_words]
+        return {
+            "place": batch["place"].take(long),
+            "shingles": shingles,
+            "n_words": words.counts[long],
+            "bound": [match.bound(len(own)) for own in own_words],
+            "word_bits": [sketch(own) for own in own_words],
+            "shingle_bits": [sketch(own) for own in shingles],
+        }
+
+    schema = (
+        f"{_PLACE}, shingles array<bigint>, n_words int, bound int, word_bits array<bigint>, shingle_bits array<bigint>"
+    )
+    outline = F.struct("n_words", "bound", "word_bits", "shingle_bits").alias("outline")
+    return map_batches(lines.select("place", "text"), describe, schema).select("place", "shingles", outline)
+
+
+def _rarest_shingles(long: DataFrame) -> DataFrame:
+    """As `key`, one more of each line's rarest shingles than its edits can take, less those that only it has."""
+    needed = F.size("shingles") - _SHINGLE_WORDS * F.col("outline.bound")
+    shingles = long.select("place", needed.alias("needed"), F.explode("shingles").alias("key"))
+    shared = stored_keys(shingles.groupBy("key").count().where("count > 1"))
+    rarest = F.slice(F.col("ranked.key"), 1, F.greatest(F.size("ranked") - F.col("needed") + 1, F.lit(0)))
+    return stored(
+        shingles.join(shared, "key")
+        .groupBy("place", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("ranked"))
+        .select("place", F.explode(rarest).alias("key"))
+    )
+
+
+def _in_turns(keys: DataFrame) -> DataFrame:
+    """The lines of each shared key with the `turn` in which the others meet them. The earliest is in the first."""
+    groups = keys.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("size")).where("size > 1")
+    lot = F.when(F.col("place") == F.col("first"), 0).otherwise(F.pmod(F.xxhash64("place"), F.col("size")))
+    turn = F.floor(F.log(float(_TURN_GROWTH), lot + 1))
+    return lookup(keys, groups, "key", "inner").select("place", "key", turn.alias("turn"))
+
+
+def _may_match(one: Column, other: Column) -> Column:
+    """False only for outlines of lines that are beyond the bound.
+
+    A sketch's bit tells whether an odd number of hashes fall on it, so each one lost or gained flips one bit.
+    """
+
+    def differing(bits: str) -> Column:
+        return sum(F.bit_count(one[bits][n].bitwiseXOR(other[bits][n])) for n in range(_SKETCH_LONGS))
+
+    bound = F.least(one["bound"], other["bound"])
+    words_fit = differing("word_bits") + F.abs(one["n_words"] - other["n_words"]) <= 2 * bound
+    return words_fit & (differing("shingle_bits") <= 2 * _SHINGLE_WORDS * bound)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The `place` of each pair whose line is within the edit bound of the `earlier` one."""
+
+    def close(own: bytes, earlier: bytes) -> bool:
+        one, other = own.split(), earlier.split()
+        return within_edits(one, other, match.bound(min(len(one), len(other))))
+
+    def verify(batch: pa.RecordBatch) -> Columns:
+        texts = (batch[name].cast(pa.binary()).to_pylist() for name in ("text", "earlier_text"))
+        return {"place": batch["place"].filter(list(map(close, *texts)))}
+
     texts = lines.select("place", "text")
     pairs = lookup(lookup(pairs, texts, "place", "inner"), texts.toDF("earlier", "earlier_text"), "earlier", "inner")
-    return map_batches(pairs.drop("earlier"), verify, "place struct<doc_id: bigint, version: bigint, number: int>")
+    return map_batches(pairs.drop("earlier"), verify, _PLACE)

@@ -27,8 +27,10 @@ def distance(one, other) -> int:
 
 def brute_force(rows: list[Row], match: LineMatch) -> list[tuple]:
     def close(one: tuple, other: tuple) -> bool:
-        plausible = abs(len(one) - len(other)) <= match.max_edits and len(set(one) - set(other)) <= match.max_edits
-        return plausible and min(len(one), len(other)) >= match.min_words and distance(one, other) <= match.max_edits
+        shorter = min(len(one), len(other))
+        bound = match.max_edits * (1 if shorter < 32 else 2 if shorter < 48 else 3)
+        plausible = abs(len(one) - len(other)) <= bound and len(set(one) - set(other)) <= bound
+        return plausible and shorter >= match.min_words and distance(one, other) <= bound
 
     seen, results = set(), []
     for doc_id, text in sorted(rows):
@@ -69,6 +71,27 @@ def test_the_packaged_query_matches_all_pairs(spark):
     assert rows_of(deduplicated_lines(spark, given_data("sf0.001"))) == expected
 
 
+def test_the_bound_grows_with_the_line(spark):
+    rows, expected = [], []
+    for length, bound in [(31, 1), (32, 2), (47, 2), (48, 3), (106, 3), (5000, 3)]:
+        for edits in range(1, 5):
+            words = (line := prose(len(rows), length)).split()
+            for place in (0, -1, 9, -10)[:edits]:
+                words[place] = "other"
+            expected.append((len(rows), [1] if edits <= bound else []))
+            rows.append((len(rows), f"{line}\n{' '.join(words)}"))
+    assert rows_of(dedupe_lines(documents(spark, rows)), "doc_id", "near_lines") == expected
+
+
+def test_crowds_of_long_lines_match_all_pairs(spark, configure):
+    configure({BROADCAST_KEYS: 0})
+    draw = random.Random(0)
+    lines = [*(prose(n, n) for n in range(29, 53)), "la " * 49 + "la", "tra la " * 16 + "la", *[prose(0, 50)] * 10]
+    lines = [edited(line, draw.random(), draw.randint(1, 3)) for line in lines for _ in range(10)]
+    rows = list(enumerate(draw.sample(lines, len(lines))))
+    assert rows_of(dedupe_lines(documents(spark, rows))) == brute_force(rows, LineMatch())
+
+
 def test_much_repeated_rows_are_compared_once(spark):
     line = prose(1, 12)
     results = dedupe_lines(documents(spark, [(1, line), (2, edited(line, 0, 1))] * 20_000))

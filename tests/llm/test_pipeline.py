@@ -32,6 +32,7 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monke
         (5, f"{prose(5, 300)} {ITEM}"),
         (6, "spam and " * 100),
         (7, prose(7, 20_000)),
+        (8, edited(prose(2, 300), 1, 4)),
         (None, prose(8, 100)),
         *ODD_ROWS,
     ]
@@ -40,8 +41,8 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monke
 
     stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert [[doc_id for (doc_id,) in rows_of(stage, "doc_id")] for stage in stages] == [
-        [None, 1, 1, 2, 3, 4, 5, 7],
-        [None, 1, 1, 2, 4, 5, 7],
+        [None, 1, 1, 2, 3, 4, 5, 7, 8],
+        [None, 1, 1, 2, 5, 7, 8],
         [None, 1, 2, 5, 7],
         [None, 1, 2, 7],
     ]
