@@ -8,7 +8,8 @@ lie. If the document has room for it there, the window-sized passage is compared
 The benchmark is taken in blocks of bounded size. Each is broadcast for two scans, one that counts how
 rare its shingles are and one that joins them, so the search shuffles no text. Where there are several
 blocks, one scan of the corpus serves many: it sets aside the documents that provably hold none of
-their windows, and the blocks are joined with the rest.
+their windows, and the blocks are joined with the rest. A block's matches are stored and its broadcasts
+released before the next is read, so memory does not grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +27,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.llm.arrays import bounds_of, owners_of, ranges, runs_up_to, scramble, window_hashes
-from cdcmart.llm.frames import Columns, map_batches, map_partitions, same_version, stored, stored_keys, versions_of
+from cdcmart.llm.frames import (
+    Columns,
+    map_batches,
+    map_partitions,
+    same_version,
+    shared_with_tasks,
+    stored,
+    stored_keys,
+    versions_of,
+)
 from cdcmart.llm.sieve import Sieve, join_by_id
 from cdcmart.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from cdcmart.operators.latest import stack
@@ -218,9 +229,6 @@ def _screen(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
             keys[widths == width] = window_hashes(hashes, width)[starts[widths == width]]
         return {"key": keys.view(np.int64), "width": widths}
 
-    with held_with(map_batches(items, runs, "key bigint, width bigint"), F.collect_set("width")) as (keys, widths):
-        passing = Sieve.of(keys, F.col("key"), _SCREEN_PROBES).for_tasks()
-
     def screen(batch: pa.RecordBatch) -> Columns:
         words = _words(batch["text"])
         hashes, owners, suspect = words.hashes(), owners_of(words.counts), np.zeros(len(batch), np.bool_)
@@ -229,13 +237,14 @@ def _screen(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
         kept = batch["text"].take(pa.array(np.arange(len(batch)), mask=~suspect))
         return {"doc_id": batch["doc_id"], "version": batch["version"], "n_words": words.counts, "text": kept}
 
-    return stored(map_batches(texts, screen, "doc_id bigint, version bigint, n_words bigint, text string"))
+    with ExitStack() as scope:
+        with held_with(map_batches(items, runs, "key bigint, width bigint"), F.collect_set("width")) as (keys, widths):
+            passing = Sieve.of(keys, F.col("key"), _SCREEN_PROBES).for_tasks(scope)
+        return stored(map_batches(texts, screen, "doc_id bigint, version bigint, n_words bigint, text string"))
 
 
 def _matches(texts: DataFrame, windows: _Windows, overlap: Overlap) -> DataFrame:
-    """A row per text with the passages and items of one block that it holds."""
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(vars(windows))
+    """Store a row per text with the passages and items of one block that it holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         block = _Windows(**shared.value)
@@ -244,18 +253,18 @@ def _matches(texts: DataFrame, windows: _Windows, overlap: Overlap) -> DataFrame
             np.add.at(counts, block.occurrences(block.translate(_words(batch["text"])))[1], 1)
         yield {"token": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    counted = map_partitions(texts.select("text"), count, "token bigint, count bigint")
-    tokens, counts = counted.groupBy("token").sum("count").toArrow().columns
-    frequency = np.bincount(tokens.to_numpy(), counts.to_numpy(), len(windows.shingles))
-    prefixes = context.broadcast(windows.prefixes(frequency, overlap))
-
     def join(batch: pa.RecordBatch) -> Columns:
         words = _words(batch["text"])
         passages, item_ids = _join(words, _Windows(**shared.value), prefixes.value, overlap)
         identity = {"doc_id": batch["doc_id"], "version": batch["version"]}
         return {**identity, "n_words": words.counts, "item_ids": item_ids, "passages": passages}
 
-    return map_batches(texts, join, _MATCHES)
+    with shared_with_tasks(texts.sparkSession, vars(windows)) as shared:
+        counted = map_partitions(texts.select("text"), count, "token bigint, count bigint")
+        tokens, counts = counted.groupBy("token").sum("count").toArrow().columns
+        frequency = np.bincount(tokens.to_numpy(), counts.to_numpy(), len(windows.shingles))
+        with shared_with_tasks(texts.sparkSession, windows.prefixes(frequency, overlap)) as prefixes:
+            return stored(map_batches(texts, join, _MATCHES))
 
 
 def _join(words: Words, block: _Windows, prefixes: tuple[np.ndarray, ...], overlap: Overlap) -> tuple[list, list]:

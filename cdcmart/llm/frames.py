@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -79,6 +81,16 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], sche
     return map_partitions(rows, lambda batches: map(work, batches), schema, **sizing)
 
 
+@contextmanager
+def shared_with_tasks(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Broadcast a value for the length of a `with` block. Rows that need it must be stored within the block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet files in the shared checkpoint folder."""
     return written_with(rows, F.count("*"))[0]

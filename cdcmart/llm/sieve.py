@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,14 +54,19 @@ class Sieve:
         """All other rows."""
         return rows.limit(0) if self.pages is None else self._probe(rows, key, "left_anti")
 
-    def for_tasks(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function for numpy code in tasks, which gives the places of the keys that pass."""
+    def for_tasks(self, scope: ExitStack | None = None) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for numpy code in tasks, which gives the places of the keys that pass.
+
+        Given a `scope`, it works until that closes, and its broadcast is then released.
+        """
         if self.pages is None:
             return lambda keys: np.arange(len(keys))
         bitmaps, primes = np.zeros((self.size, _PAGE_BYTES), np.uint8), self.primes
         for page, bitmap in self.pages.collect():
             bitmaps[page] = np.frombuffer(bitmap, np.uint8)
         shared = self.pages.sparkSession.sparkContext.broadcast(bitmaps)
+        if scope is not None:
+            scope.callback(shared.destroy)
 
         def passing(keys: np.ndarray) -> np.ndarray:
             left, keys = np.arange(len(keys)), keys.view(np.int64)

@@ -89,6 +89,24 @@ def test_several_blocks_share_a_scan_of_the_corpus(spark, configure, monkeypatch
     assert scanned.value == 2 * len(ROWS)
 
 
+def test_only_one_block_is_broadcast_at_a_time(spark, monkeypatch, benchmark):
+    broadcast, made, alive = spark.sparkContext.broadcast, [], []
+
+    def count_alive() -> int:
+        return sum(shared._jbroadcast.isValid() for shared in made)
+
+    def recording(value):
+        made.append(broadcast(value))
+        alive.append(count_alive())
+        return made[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    found = find_contamination(documents(spark, ROWS), benchmark, block_bytes=130)
+    assert len(made) > 4
+    assert (max(alive), count_alive()) == (2, 0)
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == brute_force(ROWS, ITEMS)
+
+
 def test_long_texts_are_screened_in_several_batches(spark, benchmark):
     rows = [(n, f"{'x' * 400_000} {'clean' if n % 3 else 'single'}") for n in range(8)]
     found = find_contamination(documents(spark, rows, partitions=1), benchmark, block_bytes=300)
