@@ -8,22 +8,23 @@ from __future__ import annotations
 
 import copy
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cdcmart.functions.fields import text_field, typed_field_sql
+from cdcmart.functions.fields import id_field, text_field, typed_field_sql
 from cdcmart.ingest.drift import file_errors, list_files, read_by_layout, read_files, read_footers
 from cdcmart.ingest.landing import POSITION_SCHEMA, receipt_logs
 from cdcmart.ingest.revisions import latest_revisions, original_path
 from cdcmart.parallel import together
-from cdcmart.schema import TABLES, TRANSACTIONS, SourceTable
+from cdcmart.schema import ARRIVAL_ORDER, TABLES, TRANSACTIONS, SourceTable
 from cdcmart.session import QUICK_LISTING, defaults
 from cdcmart.storage.files import Files
 from cdcmart.storage.log import Log
@@ -51,6 +52,9 @@ _RECEIPTS_AT_ONCE = 1000
 _FOLDERS_AT_ONCE = 64
 _FILES_AT_ONCE = 20_000
 
+# About the most raw rows that one task sorts. Each takes some 600 bytes there, against 30 in a Parquet file.
+_ROWS_PER_SORT = 500_000
+
 # A raw table's progress has a number for each log of receipts, and then one for the listed files.
 _LISTED = 2
 _UNREADABLE_SCHEMA = "path string, error string"
@@ -66,17 +70,37 @@ def to_raw(landed: DataFrame, table: SourceTable) -> DataFrame:
     Transactions are sorted by it, so Parquet's statistics let a load of recent facts skip old rows.
     """
     present = set(landed.columns)
-    value, created = F.to_variant_object(F.struct(*table.columns)), F.col("created_at")
+    value = F.to_variant_object(F.struct(*table.columns))
     if "image" in present:
-        value, created = F.coalesce("image", value), F.coalesce(created, text_field("image", "$.created_at"))
+        value = F.coalesce("image", value)
     rows = landed.select(
         value.alias("v"),
-        F.substring(created, 1, len("YYYY-MM-DD")).alias("created_day"),
+        F.substring(_created_at(landed), 1, len("YYYY-MM-DD")).alias("created_day"),
         *(F.expr(name if name in present else f"CAST(NULL AS {kind}) AS {name}") for name, kind in _LINEAGE.items()),
     )
     return rows.sortWithinPartitions("created_day") if table is TRANSACTIONS else rows
 
 
+def _created_at(landed: DataFrame) -> Column:
+    flat = F.col("created_at")
+    return F.coalesce(flat, text_field("image", "$.created_at")) if "image" in landed.columns else flat
+
+
+def _spread_for_sorting(landed: DataFrame) -> DataFrame:
+    """Deal many landed rows into ranges of creation time, each small enough to sort. A few stay where they are.
+
+    A scan sizes its tasks by compressed bytes, which may stand for millions of rows. Rows of one time,
+    or of none, are told apart by a hash, so that they too can span several ranges.
+    """
+    if (ranges := math.ceil(landed.count() / _ROWS_PER_SORT)) <= 1:
+        return landed
+    identity = [F.col(name) for name in ("id", *ARRIVAL_ORDER) if name in landed.columns]
+    if "image" in landed.columns:
+        identity.append(id_field("image", "$.id"))
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    return landed.repartitionByRange(max(ranges, cores), _created_at(landed), F.xxhash64(*identity))
+
+
 class RawZone:
     """The raw tables under `root`, and the record of which landed files they hold.
 
@@ -252,6 +276,8 @@ class RawZone:
     def _add(self, table: SourceTable, landed: DataFrame, load_no: int | None, progress: list[int] | None) -> None:
         stored = self.tables[table].tidy()
         stamps = {"load_no": F.lit(load_no).cast("int"), "raw_version": F.lit(stored.version + 1).cast("bigint")}
+        if table is TRANSACTIONS:
+            landed = _spread_for_sorting(landed)
         stored.append(to_raw(landed.withColumns(stamps), table), progress)
 
 

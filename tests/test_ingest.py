@@ -25,7 +25,7 @@ from cdcmart.sources.datasets import read_extract, read_feed, read_landed, strea
 from cdcmart.sources.feed import folder_feed, from_kafka_records, kafka_feed
 from cdcmart.storage.files import Files
 from cdcmart.warehouse.staging import current_rows
-from tests.compare import connect, rows_of
+from tests.compare import connect, in_order, rows_of
 from tests.odd_bank import write_dataset
 
 NOON = datetime(2026, 3, 2, 12)
@@ -44,6 +44,12 @@ def write_file(path: Path, **columns) -> None:
     pq.write_table(pa.table(columns), path)
 
 
+def days_by_file(raw: RawZone) -> list[list[str]]:
+    """The `created_day` of each raw transaction, empty if it has none, in the order in which each file holds them."""
+    files = Path(raw.tables[TRANSACTIONS].path).rglob("*.parquet")
+    return [[day or "" for day in pq.ParquetFile(file).read(["created_day"])[0].to_pylist()] for file in files]
+
+
 @pytest.fixture
 def inbox(tmp_path) -> Path:
     folder = tmp_path / "inbox"
@@ -188,6 +194,51 @@ def test_foreign_files_are_all_loaded_in_steps_of_bounded_size(spark, tmp_path,
     assert rows_of(raw.images(ACCOUNTS), "id") == [(number,) for number in range(7)]
 
 
+@pytest.mark.parametrize(
+    "times",
+    [[None, "infinity", *(f"2026-01-{day}T10:00:00Z" for day in range(31, 9, -1))], ["2026-01-05T10:00:00Z"], [None]],
+    ids=["many days", "one instant", "undated"],
+)
+def test_a_large_file_of_transactions_is_sorted_in_bounded_parts(spark, tmp_path, monkeypatch, times):
+    monkeypatch.setattr("cdcmart.ingest.raw._ROWS_PER_SORT", 200)
+    rows = [(place, place if place % 2 else None, times[place % len(times)]) for place in range(2000)] * 2
+    names = ["change_pos", "id", "created_at"]
+    columns = map(pa.array, zip(*rows), [pa.int64(), pa.int64(), pa.string()])
+    write_file(tmp_path / "landing/transactions/date=2026-02-01/a.parquet", **dict(zip(names, columns)))
+    raw = RawZone(spark, str(tmp_path / "raw"))
+    raw.load(str(tmp_path / "landing"))
+
+    files = days_by_file(raw)
+    assert max(map(len, files)) <= 300
+    assert all(days == sorted(days) for days in files)
+    assert rows_of(raw.images(TRANSACTIONS), *names) == in_order(rows)
+
+
+def test_large_extracts_and_appends_of_transactions_are_sorted_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cdcmart.ingest.raw._ROWS_PER_SORT", 200)
+    rows = [{"id": number} for number in range(2000)]
+    landing, raw = Landing(spark, str(tmp_path / "landing")), RawZone(spark, str(tmp_path / "raw"))
+    landing.seed({TRANSACTIONS: spark.createDataFrame(rows, TRANSACTIONS.extract_schema)}, NOON)
+    raw.load(landing.root)
+    raw.append({TRANSACTIONS: spark.createDataFrame(rows, TRANSACTIONS.landed_schema).coalesce(1)})
+
+    assert max(map(len, days_by_file(raw))) <= 300
+    assert rows_of(raw.images(TRANSACTIONS), "id") == in_order((row["id"],) for row in rows * 2)
+
+
+def test_a_large_load_of_transactions_skips_a_file_that_is_damaged_behind_its_footer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cdcmart.ingest.raw._ROWS_PER_SORT", 200)
+    folder, raw = tmp_path / "landing/transactions/date=2026-01-01", RawZone(spark, str(tmp_path / "raw"))
+    write_file(folder / "sound.parquet", id=range(2000))
+    content = (folder / "sound.parquet").read_bytes()
+    (folder / "damaged.parquet").write_bytes(content[:4] + NOT_PARQUET + content[4 + len(NOT_PARQUET) :])
+    raw.load(str(tmp_path / "landing"))
+
+    assert max(map(len, days_by_file(raw))) <= 300
+    assert rows_of(raw.images(TRANSACTIONS), "id") == [(number,) for number in range(2000)]
+    assert rows_of(raw.unreadable_files(TRANSACTIONS), "error") == [("gave 0 of its 2000 rows",)]
+
+
 def test_a_corrupt_file_is_reported_across_a_crash_and_loads_once_repaired(spark, tmp_path):
     folder, raw = tmp_path / "landing/accounts/date=2026-01-01", RawZone(spark, str(tmp_path / "raw"))
     write_file(folder / "sound.parquet", id=[1])
